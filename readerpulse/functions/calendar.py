@@ -37,11 +37,6 @@ def within(day: str, days: DayRange, run_date: date) -> Column:
     return F.col(day).between(days.first_day(run_date), days.last_day(run_date))
 
 
-def each_day(first: Column | str, last: Column | str) -> Column:
-    """One row per date from ``first`` to ``last``."""
-    return F.explode(F.sequence(first, last, F.expr("INTERVAL 1 DAY")))
-
-
 def each_week(first: Column | str, last: Column | str) -> Column:
     """One row per Sunday, from the week of ``first`` to the week of ``last``."""
     return F.explode(F.sequence(week_ending(first), week_ending(last), F.expr("INTERVAL 7 DAYS")))

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from readerpulse.functions.phrases import first_match
 
+DEVICES = ("Mobile", "Tablet", "Desktop", "Unknown")
+
 # Phrases in a lower-cased product name and the class they give. The first match wins.
 DEVICE_RULES = (
     ("iphone app", "Mobile"),

@@ -24,16 +24,15 @@ def unpivot_metrics(usage: DataFrame, keep: Sequence[str], metrics: Sequence[Met
     return named.unpivot(list(keep), None, "metric_name", "metric_value")
 
 
-def metric_values(window_usage: DataFrame) -> DataFrame:
+def metric_values(window_usage: DataFrame, metrics: Sequence[Metric] = METRICS) -> DataFrame:
     """Windowed usage as a long table of its positive metrics, the only ones that are ranked."""
-    return unpivot_metrics(window_usage, ["userid", *_SEGMENT, "recency"]).where("metric_value > 0")
+    return unpivot_metrics(window_usage, ["userid", *_SEGMENT, "recency"], metrics).where("metric_value > 0")
 
 
-def metric_thresholds(window_usage: DataFrame) -> DataFrame:
-    """The exact cut points between the bins, per window, product and metric."""
-    group = [*_SEGMENT, "metric_name"]
-    thresholds = exact_percentiles(metric_values(window_usage), group, "metric_value", THRESHOLD_PERCENTS)
-    return thresholds.withColumnRenamed("size", "users")
+def metric_thresholds(values: DataFrame) -> DataFrame:
+    """From :func:`metric_values`, the exact cut points between the bins per window, product and metric."""
+    thresholds = exact_percentiles(values, [*_SEGMENT, "metric_name"], "metric_value", THRESHOLD_PERCENTS)
+    return thresholds.withColumnRenamed("size", "users").drop("total")
 
 
 def with_bins(values: DataFrame, thresholds: DataFrame, peers: Sequence[str] = tuple(_PEERS)) -> DataFrame:

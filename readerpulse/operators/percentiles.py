@@ -7,29 +7,28 @@ from pyspark.sql import functions as F
 
 
 def exact_percentiles(
-    rows: DataFrame, group: Sequence[str], value: str, percents: Mapping[str, int], weight: str = "1"
+    rows: DataFrame, group: Sequence[str], value: str, percents: Mapping[str, int]
 ) -> DataFrame:
-    """Per group, its ``size`` and one column for each named percent, interpolated linearly.
+    """Per group, its ``size``, its ``total`` and one column for each named percent, interpolated linearly.
 
-    A row stands for ``weight`` equal values; nulls are skipped. Rows are first reduced to a count per
-    distinct value, and only those counts are sorted. Whole numbers that add up to N have at most
-    sqrt(2N) distinct values, so even a group of all readers stays small. Positions are kept in integer
-    hundredths, which makes each result the double nearest to the true percentile.
+    Nulls are skipped. Rows are first reduced to a count per distinct value, and only those counts are
+    sorted. Whole numbers that add up to N have at most sqrt(2N) distinct values, so even a group of all
+    readers stays small. Positions are kept in integer hundredths, which makes each result the double
+    nearest to the true percentile.
     """
-    histogram = (
-        rows.where(f"{value} IS NOT NULL").groupBy(*group, value).agg(F.expr(f"sum({weight}) AS occurrences"))
-    )
+    known = rows.where(f"{value} IS NOT NULL")
+    histogram = known.groupBy(*group, value).agg(F.expr("count(*) AS occurrences"))
     in_group = Window.partitionBy(*group)
     up_to_value = in_group.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranked = histogram.withColumns(
         {"size": F.sum("occurrences").over(in_group), "reached": F.sum("occurrences").over(up_to_value)}
     )
 
-    neighbours, results = [], []
+    aggregates, results = [f"sum({value} * occurrences) AS total"], ["size", "total"]
     for name, percent in percents.items():
         position, below, above = f"{percent} * (size - 1)", f"{name}_below", f"{name}_above"
-        neighbours.append(f"min(if(100 * reached > {position}, double({value}), NULL)) AS {below}")
-        neighbours.append(f"min(if(100 * (reached - 1) >= {position}, double({value}), NULL)) AS {above}")
+        aggregates.append(f"min(if(100 * reached > {position}, double({value}), NULL)) AS {below}")
+        aggregates.append(f"min(if(100 * (reached - 1) >= {position}, double({value}), NULL)) AS {above}")
         between = f"(100 * {below} + ({above} - {below}) * ({position} % 100)) / 100"
         results.append(f"if({below} = {above}, {below}, {between}) AS {name}")
-    return ranked.groupBy(*group, "size").agg(*map(F.expr, neighbours)).selectExpr(*group, "size", *results)
+    return ranked.groupBy(*group, "size").agg(*map(F.expr, aggregates)).selectExpr(*group, *results)

@@ -39,6 +39,13 @@ def in_windows(weekly: DataFrame) -> DataFrame:
     return weekly.selectExpr("*", f"explode(CASE {branches} END) AS product_usage_duration")
 
 
+def seen_in_windows(hits: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The distinct ``keys`` of each window. The windows are nested, so a key's newest week decides."""
+    usable = hits.where(f"roll_cont_weeks >= {NEWEST_WEEK_OFFSET}")
+    newest = usable.groupBy(*keys).agg(F.expr("min(roll_cont_weeks) AS roll_cont_weeks"))
+    return in_windows(newest).drop("roll_cont_weeks")
+
+
 def of_window(rows: DataFrame, window: UsageWindow) -> DataFrame:
     """The rows of one window."""
     return rows.where(F.col("product_usage_duration") == window.label)

@@ -11,6 +11,9 @@ from readerpulse.functions.sections import CATALOGUE_RULES, OTHER, SECTION_COLUM
 from readerpulse.operators.joins import lookup_join
 from readerpulse.operators.periods import USER_WINDOW, in_windows
 
+# The section with the greatest weight, ties going to the first name, as an aggregate over section weights.
+FAVOURITE_SECTION = "min(struct(-weight, section)).section"
+
 
 def catalogue_names(catalogue: DataFrame) -> DataFrame:
     """The catalogue rows that have a key, with their lower-cased section ``name``."""
@@ -65,6 +68,15 @@ def section_counts(placed_hits: DataFrame) -> DataFrame:
     )
 
 
+def section_weights(placed_hits: DataFrame) -> DataFrame:
+    """Each reader's ``weight`` per ``section`` besides Other: their weekly article counts added up."""
+    return (
+        placed_hits.where(f"content_id IS NOT NULL AND final_section != '{OTHER}'")
+        .groupBy("userid", F.col("final_section").alias("section"))
+        .agg(F.count_distinct("period_active", "content_id").alias("weight"))
+    )
+
+
 def pivot_sections(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per ``keys``, one column for each standard section with its summed ``art_cnt``, or 0."""
     return counts.groupBy(*keys).agg(

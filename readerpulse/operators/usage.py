@@ -35,6 +35,9 @@ _DAY_BIT = "shiftleft(1, datediff(period_active, activity_date))"
 _WEEKEND_BITS = 0b0000011
 _WEEKDAY_BITS = 0b1111100
 
+# The distinct dates among the hits of one week, as an aggregate.
+ACTIVE_DAYS_IN_WEEK = f"bigint(bit_count(bit_or({_DAY_BIT})))"
+
 # Each measure's value for one hit, and the aggregate that combines such values.
 _MEASURES = {
     "last_active": ("activity_date", "max"),
@@ -135,7 +138,7 @@ def window_usage(weekly: DataFrame) -> DataFrame:
 
 def reading_days(hits: DataFrame) -> DataFrame:
     """Each reader's ``active_days`` per week, over all products."""
-    return hits.groupBy(*USER_WEEK).agg(F.expr(f"bigint(bit_count(bit_or({_DAY_BIT}))) AS active_days"))
+    return hits.groupBy(*USER_WEEK).agg(F.expr(f"{ACTIVE_DAYS_IN_WEEK} AS active_days"))
 
 
 def _combined_measures() -> list[Column]:

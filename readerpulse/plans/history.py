@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from readerpulse.config import DEFAULT_RUN_DATE, WEEK
 from readerpulse.operators.rollups import ROLLUP_SECTION_COLUMNS, rollup_changes
 from readerpulse.plans.publishing import EXTRACTS, publish
-from readerpulse.plans.run_plan import RunPlan
+from readerpulse.plans.run_plan import OverallRunPlan, RunPlan
 from readerpulse.plans.weekly_run import export_extract
 from readerpulse.settings import load_settings
 from readerpulse.sources.inputs import Inputs
@@ -69,7 +69,7 @@ def history_backfill(
 
     The dates share their scans of the sources, yet each gets its own ranges, thresholds and lookup.
     """
-    plan = RunPlan.open(spark, data_dir, *run_dates)
+    plan = OverallRunPlan.open(spark, data_dir, *run_dates)
     return publish(plan, Warehouse(spark, output_dir), "section_rollup").selectExpr(
         "period_current",
         "userid",

@@ -63,18 +63,13 @@ class RunPlan:
         return usage.window_usage(self.usage_master)
 
     @cached_property
-    def overall_weeks(self) -> DataFrame:
-        """The 'All' rows of ``usage_master``, without computing the others."""
-        return usage.usage_master(self.audience, by_product=False)
-
-    @cached_property
-    def overall_windows(self) -> DataFrame:
-        """The 'All' rows of ``window_usage``, without computing the others."""
-        return usage.window_usage(self.overall_weeks)
+    def ranked_usage(self) -> DataFrame:
+        """What the bins need of ``window_usage``. Sessions are costly to count and are not ranked."""
+        return self.window_usage.drop("sessions")
 
     @cached_property
     def metric_thresholds(self) -> DataFrame:
-        return metrics.metric_thresholds(self.window_usage)
+        return metrics.metric_thresholds(metrics.metric_values(self.ranked_usage))
 
     @cached_property
     def metrics_binned(self) -> DataFrame:
@@ -147,7 +142,16 @@ class RunPlan:
         return dashboard.churn_rate_by_product(self.dash_metrics)
 
     def _usage_and_thresholds(self) -> tuple[DataFrame, DataFrame]:
-        return self.stored("window_usage"), self.stored("metric_thresholds")
+        ranked = self.ranked_usage if "window_usage" in self._stored else self.stored("ranked_usage")
+        return ranked, self.stored("metric_thresholds")
+
+
+class OverallRunPlan(RunPlan):
+    """The run restricted to the rows of product 'All', for jobs that have no use for single products."""
+
+    @cached_property
+    def usage_master(self) -> DataFrame:
+        return usage.usage_master(self.audience, by_product=False)
 
 
 class LegacyRunPlan(RunPlan):
