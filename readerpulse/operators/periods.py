@@ -1,13 +1,13 @@
 """Assignment of rows to runs and to usage windows."""
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from readerpulse.config import NEWEST_WEEK_OFFSET, WINDOWS, DayRange, UsageWindow
-from readerpulse.functions.calendar import within
+from readerpulse.functions.calendar import sunday_of, within
 
 # What identifies a reader or subscriber within one window of one run.
 USER_WINDOW = ["userid", "period_current", "product_usage_duration"]
@@ -46,6 +46,13 @@ def seen_in_windows(hits: DataFrame, keys: Sequence[str]) -> DataFrame:
     return in_windows(newest).drop("roll_cont_weeks")
 
 
+def of_weeks(hits: DataFrame, window: UsageWindow, run_date: date) -> DataFrame:
+    """The hits in the weeks of one window. They are chosen by date, so that the scan skips the others."""
+    last_sunday = sunday_of(run_date) - timedelta(days=NEWEST_WEEK_OFFSET)
+    first_monday = last_sunday - timedelta(days=7 * window.weeks - 1)
+    return hits.where(F.col("activity_date").between(first_monday, last_sunday))
+
+
 def of_window(rows: DataFrame, window: UsageWindow) -> DataFrame:
     """The rows of one window."""
     return rows.where(F.col("product_usage_duration") == window.label)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from readerpulse.functions.calendar import week_offset
 from readerpulse.functions.phrases import first_match
 from readerpulse.functions.sections import CATALOGUE_RULES, OTHER, SECTION_COLUMNS, TABLET_RULES
-from readerpulse.operators.joins import lookup_join
+from readerpulse.operators.joins import lookup_join, with_known_size
 from readerpulse.operators.periods import USER_WINDOW, in_windows
 
 # The section with the greatest weight, ties going to the first name, as an aggregate over section weights.
@@ -46,7 +46,7 @@ def place_hits(hits: DataFrame, lookup: DataFrame) -> DataFrame:
     keys = [name for name in lookup.columns if name != "section"]
     keyed = hits.selectExpr("*", "if(forced_section IS NULL, content_id, NULL) AS content_key")
     return (
-        lookup_join(keyed, lookup, keys, "left", spread_by=["hit_id"])
+        lookup_join(keyed, with_known_size(lookup), keys, "left", spread_by=["hit_id"])
         .withColumn("final_section", F.coalesce("forced_section", "section", F.lit(OTHER)))
         .drop("content_key", "section")
     )

@@ -65,9 +65,15 @@ class BatchTable:
         reader = self._spark.read.schema(schema).option("basePath", self._path)
         return reader.parquet(*folders).selectExpr(*schema.names)
 
-    def append(self, batch_id: int, rows: DataFrame, clock: date | None = None) -> None:
+    def append(self, batch_id: int, rows: DataFrame) -> None:
         """Add rows to the table."""
-        self.replace(batch_id, rows, splits=(), clock=clock)
+        self.replace(batch_id, rows, splits=())
+
+    def upsert(self, batch_id: int, rows: DataFrame, keys: DataFrame, splits: Collection[date]) -> None:
+        """Put ``rows`` in the place of the stored rows that match ``keys``. Both lie within ``splits``."""
+        if self.exists() and not set(splits).isdisjoint(self.splits()):
+            rows = rows.unionByName(self.read(splits).join(keys, keys.columns, "left_anti"))
+        self.replace(batch_id, rows, splits)
 
     def replace(
         self, batch_id: int, rows: DataFrame, splits: Iterable[date] | None = None, clock: date | None = None
