@@ -1,4 +1,4 @@
-"""Finds the library's jobs: the public functions that take ``(spark, data_dir)`` and return a DataFrame."""
+"""The library's jobs and streams, by name."""
 
 import importlib
 import inspect
@@ -7,13 +7,31 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from readerpulse.streaming.churn_labels import ChurnLabels
+from readerpulse.streaming.inactivity import InactivityAlerts
+from readerpulse.streaming.ingest import ActivityIngest
+from readerpulse.streaming.live_bins import LiveBins
+from readerpulse.streaming.summaries import SectionReadership, SubscriberUsage, WeeklyUsage
+from readerpulse.streaming.visits import Visits
+
 Job = Callable[..., DataFrame]
 
+STREAMS = {
+    "activity_ingest": ActivityIngest,
+    "weekly_usage": WeeklyUsage,
+    "section_readership": SectionReadership,
+    "subscriber_usage": SubscriberUsage,
+    "churn_labels": ChurnLabels,
+    "live_bins": LiveBins,
+    "visits": Visits,
+    "inactivity_alerts": InactivityAlerts,
+}
+
 _JOB_PACKAGES = ("plans", "sources", "reports", "models", "streaming")
 
 
 def find_jobs() -> dict[str, Job]:
-    """All jobs by name."""
+    """All public functions that need just ``(spark, data_dir)`` and return a DataFrame."""
     jobs = {}
     for package_name in _JOB_PACKAGES:
         package = importlib.import_module(f"readerpulse.{package_name}")

@@ -59,9 +59,11 @@ def reader_segments(spark: SparkSession, data_dir: str, run_date: date = DEFAULT
 def _best_clustering(points: DataFrame) -> KMeansModel:
     """K-means can settle badly. It starts again while grouping by favourite section would be tighter."""
     cost_to_beat = _favourite_section_cost(points)
+    # Spark's block solver fails when there are fewer distinct points than clusters.
+    k_means = KMeans(k=SEGMENTS, solver="row", maxIter=100, tol=1e-3, predictionCol="segment")
     models = []
     for seed in range(_MAX_STARTS):
-        models.append(KMeans(k=SEGMENTS, seed=seed, maxIter=100, tol=1e-3, predictionCol="segment").fit(points))
+        models.append(k_means.setSeed(seed).fit(points))
         if models[-1].summary.trainingCost <= cost_to_beat * (1 + 1e-6) + 1e-9:
             break
     return min(models, key=lambda model: model.summary.trainingCost)

@@ -16,7 +16,6 @@ from readerpulse.storage.csv_files import read_csv
 from readerpulse.storage.scratch import materialize, scratch_folder
 from readerpulse.storage.warehouse import Warehouse
 
-DEFAULT_EXTRACT_DATES = (DEFAULT_RUN_DATE - WEEK, DEFAULT_RUN_DATE)
 DEFAULT_BACKFILL_DATES = (
     date(2024, 1, 8),
     date(2024, 1, 15),
@@ -28,13 +27,15 @@ DEFAULT_BACKFILL_DATES = (
 
 
 def engagement_current(
-    spark: SparkSession,
-    data_dir: str,
-    run_dates: Sequence[date] = DEFAULT_EXTRACT_DATES,
-    output_dir: str | None = None,
+    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE, output_dir: str | None = None
 ) -> DataFrame:
-    """Add runs to the engagement history in turn, and return the extract that the last one leaves."""
-    return _refresh_extract("engagement_current", spark, data_dir, run_dates, Warehouse(spark, output_dir))
+    """Add a run to the engagement history, and replace the engagement extract with that run's stored rows.
+
+    If the history lacks the week before, that run is caught up first.
+    """
+    warehouse = Warehouse(spark, output_dir)
+    missed = {run_date - WEEK} - set(warehouse.run_dates("engagement_rollup"))
+    return _refresh_extract("engagement_current", spark, data_dir, [*missed, run_date], warehouse)
 
 
 def section_current(

@@ -17,6 +17,10 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return pa.table(connection.sql(sql).arrow())
 
 
+def sql_rows(sql: str, data_dir: str) -> list[tuple]:
+    return _rows(run_sql(sql, data_dir), ordered=True)
+
+
 def assert_same_rows(result: DataFrame, expected: pa.Table | DataFrame, ordered: bool = False) -> None:
     """Column names, order and types must agree, and so must the rows; doubles to nine digits."""
     actual = result.toArrow()

@@ -3,7 +3,9 @@ from pathlib import Path
 
 import pytest
 
+from readerpulse.operators.joins import BROADCAST_LIMIT_SETTING
 from readerpulse.session import build_session
+from tests.tables import awkward_tables, write_inputs
 
 
 @pytest.fixture(scope="session")
@@ -24,3 +26,24 @@ def sample_dir():
 def large_sample_dir():
     """Enough subscribers to judge how well a model does."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory):
+    return write_inputs(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    return write_inputs(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def no_broadcast(spark):
+    """Treat every table as too large to broadcast, as on a cluster."""
+    settings = (BROADCAST_LIMIT_SETTING, "spark.sql.autoBroadcastJoinThreshold")
+    for setting in settings:
+        spark.conf.set(setting, "-1")
+    yield
+    for setting in settings:
+        spark.conf.unset(setting)
