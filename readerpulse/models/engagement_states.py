@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from readerpulse.config import DEFAULT_RUN_DATE, NEWEST_WEEK_OFFSET, USAGE_DAYS
 from readerpulse.functions.calendar import sunday_of
-from readerpulse.operators.outcomes import subscriber_weeks
+from readerpulse.operators.outcomes import pack_weeks, subscriber_weeks
 from readerpulse.operators.usage import USER_WEEK, reading_days
 from readerpulse.plans.run_plan import RunPlan
 
@@ -72,4 +72,5 @@ def churn_risk_by_state(spark: SparkSession, data_dir: str, run_date: date = DEF
     plan = RunPlan.open(spark, data_dir, run_date)
     last_week = sunday_of(run_date) - timedelta(days=NEWEST_WEEK_OFFSET)
     snapshots = plan.inputs.snapshots.where(F.col("dt").between(USAGE_DAYS.first_day(run_date), last_week))
-    return project_churn(weekly_moves(subscriber_weeks(snapshots), reading_days(plan.audience), last_week))
+    subscribers = subscriber_weeks(pack_weeks(snapshots))
+    return project_churn(weekly_moves(subscribers, reading_days(plan.audience), last_week))

@@ -41,9 +41,10 @@ def assign_segments(profiles: DataFrame) -> DataFrame:
         return profiles.selectExpr("*", "0 AS segment", "0D AS distance")
     points = profiles.withColumn("features", array_to_vector("profile"))
     assigned = _best_clustering(points).transform(points)
-    six_means = assigned.groupBy("segment").agg(vector_to_array(Summarizer.mean(F.col("features"))).alias("mean"))
+    # One row for each of the six segments.
+    means = assigned.groupBy("segment").agg(vector_to_array(Summarizer.mean(F.col("features"))).alias("mean"))
     squares = "zip_with(profile, mean, (share, centre) -> pow(share - centre, 2))"
-    return assigned.join(F.broadcast(six_means), "segment").selectExpr(
+    return assigned.join(F.broadcast(means), "segment").selectExpr(
         *profiles.columns, "segment", f"sqrt(aggregate({squares}, 0D, (total, x) -> total + x)) AS distance"
     )
 

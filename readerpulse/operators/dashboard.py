@@ -23,7 +23,8 @@ def dash_metrics(outcomes: DataFrame, window_usage: DataFrame, thresholds: DataF
 
     Subscribers are joined to their usage before it is unpivoted, so the long table is never shuffled.
     """
-    usage = recent_outcomes(outcomes).join(window_usage, USER_WINDOW, "left")
+    # Broadcasting the usage would leave the whole fan-out to the few tasks that read the subscribers.
+    usage = recent_outcomes(outcomes).join(window_usage.hint("merge"), USER_WINDOW, "left")
     values = unpivot_metrics(usage, [*_SUBSCRIBER, *_PRODUCT]).where(
         f"metric_value > 0 OR (product IS NULL AND metric_name = '{ACTIVE_DAYS.name}')"
     )

@@ -10,11 +10,12 @@ from readerpulse.functions.numbers import engagement_bin
 from readerpulse.operators.joins import lookup_join
 from readerpulse.operators.percentiles import exact_percentiles
 from readerpulse.operators.periods import USER_WINDOW
+from readerpulse.operators.usage import with_devices
 
 THRESHOLD_PERCENTS = {"metric_value_low_pct": LOW_PERCENTILE, "metric_value_high_pct": HIGH_PERCENTILE}
 
 # Readers are ranked against those of the same run, window and product. Devices follow from the product.
-_PEERS = ["period_current", "product_usage_duration", "product"]
+_PEERS = ("product", "product_usage_duration", "period_current")
 _SEGMENT = ["period_current", "device", "device_type", "product_usage_duration", "product"]
 
 
@@ -31,11 +32,11 @@ def metric_values(window_usage: DataFrame, metrics: Sequence[Metric] = METRICS)
 
 def metric_thresholds(values: DataFrame) -> DataFrame:
     """From :func:`metric_values`, the exact cut points between the bins per window, product and metric."""
-    thresholds = exact_percentiles(values, [*_SEGMENT, "metric_name"], "metric_value", THRESHOLD_PERCENTS)
-    return thresholds.withColumnRenamed("size", "users").drop("total")
+    thresholds = exact_percentiles(values, ["metric_name", *_PEERS], "metric_value", THRESHOLD_PERCENTS)
+    return with_devices(thresholds).selectExpr(*_SEGMENT, "metric_name", "size AS users", *THRESHOLD_PERCENTS)
 
 
-def with_bins(values: DataFrame, thresholds: DataFrame, peers: Sequence[str] = tuple(_PEERS)) -> DataFrame:
+def with_bins(values: DataFrame, thresholds: DataFrame, peers: Sequence[str] = _PEERS) -> DataFrame:
     """Add both thresholds and ``metric_value_bin`` to long metric rows; null where there are none."""
     keys = [*peers, "metric_name"]
     cuts = thresholds.select(*keys, *THRESHOLD_PERCENTS)

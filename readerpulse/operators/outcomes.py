@@ -35,13 +35,19 @@ def active_snapshots(snapshots: DataFrame) -> DataFrame:
     return snapshots.where(is_paid_contract() & is_active()).withColumnRenamed("cpn", "userid")
 
 
-def subscriber_weeks(snapshots: DataFrame) -> DataFrame:
-    """One row per subscriber and week with an active contract, with the greatest pack and pack type."""
-    return (
-        active_snapshots(snapshots)
-        .groupBy("userid", week_ending("dt").alias("period_active"))
-        .agg(F.max("mpc").alias("mpc"), F.max("print_or_digi_flag").alias("mpc_type"))
-    )
+def pack_weeks(snapshots: DataFrame) -> DataFrame:
+    """The distinct packs that each subscriber held actively in each week."""
+    week, pack_type = week_ending("dt").alias("period_active"), F.col("print_or_digi_flag").alias("mpc_type")
+    return active_snapshots(snapshots).select("userid", week, "mpc", pack_type).distinct()
+
+
+def subscriber_weeks(packs: DataFrame) -> DataFrame:
+    """From :func:`pack_weeks`, one row per subscriber and week with the greatest pack and pack type.
+
+    The result is partitioned by subscriber, so comparing a subscriber's weeks takes no further shuffle.
+    """
+    weeks = packs.repartition("userid").groupBy("userid", "period_active")
+    return weeks.agg(F.max("mpc").alias("mpc"), F.max("mpc_type").alias("mpc_type"))
 
 
 def run_contracts(snapshots: DataFrame, run_dates: Sequence[date]) -> DataFrame:

@@ -88,7 +88,7 @@ def usage_master(audience: DataFrame, by_product: bool = True) -> DataFrame:
     """Each reader's usage per run and week, over all products and, with ``by_product``, per product."""
     keys = [*USER_WEEK, "period_current"]
     totals = weekly_totals(hit_measures(audience, [*keys, "product", "session_id"]), keys, by_product)
-    return _with_devices(totals).select(
+    return with_devices(totals).select(
         "userid",
         "period_current",
         "period_active",
@@ -119,7 +119,7 @@ def window_usage(weekly: DataFrame) -> DataFrame:
             *(F.expr(f"sum({name}) AS {name}") for name in ["active_days", "weekend", *_VOLUMES]),
         )
     )
-    return _with_devices(totals).select(
+    return with_devices(totals).select(
         "userid",
         "period_current",
         "device",
@@ -141,17 +141,8 @@ def reading_days(hits: DataFrame) -> DataFrame:
     return hits.groupBy(*USER_WEEK).agg(F.expr(f"{ACTIVE_DAYS_IN_WEEK} AS active_days"))
 
 
-def _combined_measures() -> list[Column]:
-    return [F.expr(f"{combine}({name}) AS {name}") for name, (_, combine) in _MEASURES.items()]
-
-
-def _totals(groups: GroupedData) -> DataFrame:
-    sessions = F.expr("count(DISTINCT session_id) AS sessions")
-    return with_weekly_counts(groups.agg(sessions, *_combined_measures()))
-
-
-def _with_devices(totals: DataFrame) -> DataFrame:
-    """Devices follow from the product, so they are added after aggregating to keep shuffle keys short."""
+def with_devices(totals: DataFrame) -> DataFrame:
+    """Add ``device`` and ``device_type``. They follow from ``product``, so they need not be shuffled."""
     is_total = F.col("product") == ALL
     return totals.withColumn("product_name", F.lower("product")).withColumns(
         {
@@ -161,6 +152,15 @@ def _with_devices(totals: DataFrame) -> DataFrame:
     )
 
 
+def _combined_measures() -> list[Column]:
+    return [F.expr(f"{combine}({name}) AS {name}") for name, (_, combine) in _MEASURES.items()]
+
+
+def _totals(groups: GroupedData) -> DataFrame:
+    sessions = F.expr("count(DISTINCT session_id) AS sessions")
+    return with_weekly_counts(groups.agg(sessions, *_combined_measures()))
+
+
 def _percent_of(days: str, days_in_window: dict[str, int]) -> Column:
     branches = " ".join(f"WHEN '{label}' THEN {count}" for label, count in days_in_window.items())
     percent = rounded_share(days, f"CASE product_usage_duration {branches} END", scale=100)

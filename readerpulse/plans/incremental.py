@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 from datetime import date
 from functools import partial
-from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +13,7 @@ from readerpulse.operators.outcomes import eligible_snapshots
 from readerpulse.operators.usage import USER_WEEK, summed_measures, weekly_totals
 from readerpulse.plans.summary_table import SummaryTable
 from readerpulse.sources.inputs import Inputs
-from readerpulse.storage.batch_table import BatchTable
+from readerpulse.storage.batch_table import NO_BATCH, BatchTable
 from readerpulse.storage.warehouse import Warehouse
 
 DEFAULT_LOAD_CUTOFFS = (DEFAULT_RUN_DATE - 2 * WEEK, DEFAULT_RUN_DATE - WEEK, DEFAULT_RUN_DATE)
@@ -33,9 +32,16 @@ class WeeklyUsageTable:
         self._table = SummaryTable(spark, folder, USER_WEEK, totals)
 
     def merge(self, batch_id: int, hits: DataFrame) -> None:
-        """Take in one numbered load of listed hits, correcting every reader-week that it touches."""
+        """Take in one numbered batch of listed hits, correcting every reader-week that it touches."""
         self._table.merge(batch_id, summed_measures(hits, self._keys))
 
+    def merge_loads(self, hits: DataFrame, through: date) -> None:
+        """Take in the complete daily loads up to a date that are not in yet. The date numbers the batch."""
+        is_new = F.col("load_date") <= through
+        if self._table.last_batch != NO_BATCH:
+            is_new &= F.col("load_date") > date.fromordinal(self._table.last_batch)
+        self.merge(through.toordinal(), hits.where(is_new))
+
     def read(self) -> DataFrame:
         return self._table.read()
 
@@ -51,14 +57,11 @@ class SubscriberStateTable:
 
     def merge(self, snapshots: DataFrame) -> None:
         """Take in a batch of raw account snapshots."""
-        candidates = eligible_snapshots(snapshots).selectExpr(
-            "userid",
-            "dt AS last_dt",
-            "is_active",
-            "mpc",
-            "print_or_digi_flag",
-            "if(is_active, dt, NULL) AS first_active",
-            "if(is_active, dt, NULL) AS last_active",
+        contracts = eligible_snapshots(snapshots).groupBy("userid", "is_active", "mpc", "print_or_digi_flag")
+        candidates = contracts.agg(
+            F.expr("max(dt) AS last_dt"),
+            F.expr("if(is_active, min(dt), NULL) AS first_active"),
+            F.expr("if(is_active, max(dt), NULL) AS last_active"),
         )
         if self._table.exists():
             candidates = candidates.unionByName(self.read())
@@ -80,14 +83,13 @@ def usage_master_incremental(
     load_cutoffs: Sequence[date] = DEFAULT_LOAD_CUTOFFS,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Build the weekly usage table of all dates load by load: up to each cutoff, and then the rest."""
+    """Merge the hits loaded since the last run into the weekly usage table, in batches that end at the cutoffs."""
     inputs = Inputs(spark, data_dir)
     hits = listed_hits(inputs.activity, inputs.product_rules)
     table = WeeklyUsageTable(spark, Warehouse(spark, output_dir).path("weekly_usage"))
-    loaded = F.col("load_date")
-    for batch_id, (after, through) in enumerate(pairwise([None, *sorted(load_cutoffs), None])):
-        load = hits.where(loaded > after) if after else hits
-        table.merge(batch_id, load.where(loaded <= through) if through else load)
+    newest_load = inputs.activity.agg(F.max("load_date")).first()[0] or date.min
+    for load_date in sorted({min(cutoff, newest_load) for cutoff in [*load_cutoffs, newest_load]}):
+        table.merge_loads(hits, through=load_date)
     counts = ["active_days", "weekend", "events", "sessions", "views", "shares", "dwell_mins"]
     return table.read().select(*USER_WEEK, "product", "last_active", *counts)
 

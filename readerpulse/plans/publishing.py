@@ -1,5 +1,9 @@
 """How each table of the weekly run is published: replaced, added to a history, or extracted from one."""
 
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 
 from readerpulse.plans.run_plan import RunPlan
@@ -31,6 +35,17 @@ def publish(plan: RunPlan, warehouse: Warehouse, table: str) -> DataFrame:
     return stored
 
 
+def publish_together(plan: RunPlan, warehouse: Warehouse, tables: Sequence[str]) -> None:
+    """Publish independent tables as concurrent Spark jobs. A failure is raised once all have ended."""
+    with ThreadPoolExecutor(len(tables)) as threads:
+        writes = [
+            threads.submit(inheritable_thread_target(warehouse.spark)(publish), plan, warehouse, table)
+            for table in tables
+        ]
+    for write in writes:
+        write.result()
+
+
 def reuse(plan: RunPlan, warehouse: Warehouse, table: str) -> None:
     """Let the plan build on a table that has already been published for its run dates."""
     if table in HISTORIES:

@@ -4,5 +4,5 @@ SELECT
     count(*) AS users,
     round(quantile_cont(metric_value, 0.33), 2) AS metric_value_low_pct,
     round(quantile_cont(metric_value, 0.66), 2) AS metric_value_high_pct
-FROM ({metrics_long})
+FROM ({metrics_unpivoted})
 GROUP BY ALL

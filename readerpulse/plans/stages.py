@@ -45,7 +45,7 @@ def window_usage(
     return _publish("window_usage", spark, data_dir, run_date, output_dir)
 
 
-def metrics_long(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def metrics_unpivoted(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Windowed usage as one row per positive metric, for tools that set their own thresholds."""
     return metrics.metric_values(RunPlan.open(spark, data_dir, run_date).window_usage)
 

@@ -1,11 +1,13 @@
 """A stored aggregate that stays exact under batches of any age and order."""
 
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 
-from readerpulse.operators.joins import lookup_join, with_known_size
+from readerpulse.operators.joins import is_small, lookup_join
 from readerpulse.storage.batch_table import BatchTable
+from readerpulse.storage.scratch import materialized
 
 
 class SummaryTable:
@@ -31,16 +33,26 @@ class SummaryTable:
         self._scope = scope
         self._summarize = summarize
 
+    @property
+    def last_batch(self) -> int:
+        """The number of the newest batch that has been taken in."""
+        return self._partials.last_batch
+
     def merge(self, batch_id: int, partials: DataFrame) -> None:
         """Take in one batch. Repeating a batch number only finishes what was left undone."""
-        if self._summary.has_batch(batch_id):
-            return
         self._partials.append(batch_id, partials)
-        weeks = self._partials.splits(batch_id)
-        touched = with_known_size(self._partials.read(batch_id=batch_id).select(*self._scope).distinct())
-        details = [name for name in partials.columns if name not in self._scope]
-        relevant = lookup_join(self._partials.read(weeks), touched, self._scope, "left_semi", spread_by=details)
-        self._summary.upsert(batch_id, self._summarize(relevant), touched, weeks)
+        if not self._summary.exists():
+            self._summary.append(self.last_batch, self._summarize(self._partials.read()))
+        elif self._summary.last_batch < self.last_batch:
+            self._refresh(after_batch=self._summary.last_batch)
 
     def read(self) -> DataFrame:
         return self._summary.read()
+
+    def _refresh(self, after_batch: int) -> None:
+        weeks = self._partials.splits(after_batch)
+        partials = self._partials.read(weeks)
+        scopes = self._partials.read(weeks, after_batch).select(*self._scope).distinct()
+        with nullcontext(scopes) if is_small(scopes) else materialized(scopes, "scopes") as touched:
+            relevant = lookup_join(partials, touched, self._scope, "left_semi", spread_by=partials.columns)
+            self._summary.upsert(self.last_batch, self._summarize(relevant), touched, weeks)

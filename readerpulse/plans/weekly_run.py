@@ -1,17 +1,17 @@
 """The whole weekly job, from raw hits, account snapshots and article lists to every published table."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import date
 from functools import reduce
-from itertools import takewhile
+from itertools import chain, takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from readerpulse.config import DEFAULT_RUN_DATE, WEEK
 from readerpulse.plans.journal import COMPLETE, FAILED, RunJournal
-from readerpulse.plans.publishing import EXTRACTS, HISTORIES, publish, reuse
+from readerpulse.plans.publishing import EXTRACTS, HISTORIES, publish_together, reuse
 from readerpulse.plans.run_plan import RunPlan
 from readerpulse.settings import Settings, load_settings
 from readerpulse.storage.csv_files import write_csv
@@ -20,27 +20,21 @@ from readerpulse.storage.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
-# In dependency order.
-PUBLISHED_TABLES = (
-    "usage_master",
-    "window_usage",
-    "metrics_binned",
-    "metrics_wide",
-    "outcome_status",
-    "engagement_rollup",
-    "engagement_current",
-    "content_sections",
-    "section_counts",
-    "section_windows",
-    "section_rollup",
-    "section_current",
-    "dash_metrics",
+# A table only depends on those of earlier steps, so the tables of one step are written side by side.
+STEPS = (
+    ("usage_master", "outcome_status", "content_sections"),
+    ("window_usage", "section_counts"),
+    ("metrics_wide", "section_windows"),
+    ("metrics_binned", "engagement_rollup", "dash_metrics"),
+    ("engagement_current", "section_rollup"),
+    ("section_current",),
 )
+PUBLISHED_TABLES = tuple(chain.from_iterable(STEPS))
 DASHBOARD_VIEWS = ("dash_product_view", "dash_pack_view", "churn_rate_by_pack", "churn_rate_by_product")
 
 
 class RunInterrupted(RuntimeError):
-    """Raised by an ``on_published`` hook to stop a run between two tables."""
+    """Raised by an ``after_step`` hook to stop a run between two steps."""
 
 
 def run_week(
@@ -48,29 +42,30 @@ def run_week(
     data_dir: str,
     settings: Settings,
     run_date: date,
-    on_published: Callable[[str], None] | None = None,
+    after_step: Callable[[Sequence[str]], None] | None = None,
 ) -> Warehouse:
     """Publish every table for one run date, stopping at the first failure.
 
-    Running a failed date again continues after the last table that it finished. Running a completed date
-    again rebuilds it, and replaces that date in the histories. ``on_published`` is told each table's name.
+    Running a failed date again continues after the last step that it finished. Running a completed date
+    again rebuilds it, and replaces that date in the histories. ``after_step`` is told each step's tables.
     """
     plan = RunPlan.open(spark, data_dir, run_date)
     warehouse = Warehouse(spark, settings.output_dir)
-    tables = PUBLISHED_TABLES + (DASHBOARD_VIEWS if settings.dashboard_views else ())
+    steps = (*STEPS, DASHBOARD_VIEWS) if settings.dashboard_views else STEPS
     journal = RunJournal(warehouse, run_date)
     journal.begin()
     try:
-        finished = list(takewhile(journal.has_published, tables))
-        for table in finished:
+        finished = list(takewhile(lambda tables: all(map(journal.has_published, tables)), steps))
+        for table in chain.from_iterable(finished):
             logger.info("Run %s already published %s", run_date, table)
             reuse(plan, warehouse, table)
-        for table in tables[len(finished) :]:
-            publish(plan, warehouse, table)
-            journal.note_published(table)
-            logger.info("Run %s published %s", run_date, table)
-            if on_published:
-                on_published(table)
+        for tables in steps[len(finished) :]:
+            publish_together(plan, warehouse, tables)
+            for table in tables:
+                journal.note_published(table)
+            logger.info("Run %s published %s", run_date, ", ".join(tables))
+            if after_step:
+                after_step(tables)
         if settings.export_extracts:
             for extract in EXTRACTS:
                 export_extract(warehouse, extract, settings.export_dir, run_date)
@@ -125,13 +120,13 @@ def run_resume(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_
     """
     settings = load_settings("dev", scratch_folder(spark, "drill"))
 
-    def stop_after_engagement_history(table: str) -> None:
-        if table == "engagement_rollup":
-            raise RunInterrupted(f"Stopped after {table}")
+    def stop_after_engagement_history(tables: Sequence[str]) -> None:
+        if "engagement_rollup" in tables:
+            raise RunInterrupted("Stopped between the two history writes")
 
     run_week(spark, data_dir, settings, run_date - WEEK)
     try:
-        run_week(spark, data_dir, settings, run_date, on_published=stop_after_engagement_history)
+        run_week(spark, data_dir, settings, run_date, after_step=stop_after_engagement_history)
     except RunInterrupted as interruption:
         logger.warning("%s; restarting the run", interruption)
     warehouse = run_week(spark, data_dir, settings, run_date)

@@ -186,9 +186,10 @@ def abnormal_accounts(spark: SparkSession, data_dir: str, run_date: date = DEFAU
     """
     hits = RunPlan.open(spark, data_dir, run_date).audience
     weeks = materialize(hits.groupBy(*USER_WEEK).agg(F.count("*").alias("events")), "weekly_events")
-    twelve_norms = exact_percentiles(weeks, ["period_active"], "events", {"median_events": 50})
+    # One row for each of the twelve weeks.
+    norms = exact_percentiles(weeks, ["period_active"], "events", {"median_events": 50})
     flagged = materialize(
-        weeks.join(F.broadcast(twelve_norms), "period_active").where(
+        weeks.join(F.broadcast(norms), "period_active").where(
             f"events > {ABNORMAL_MEDIAN_MULTIPLE} * median_events OR {ABNORMAL_TRAFFIC_PARTS} * events > total"
         ),
         "abnormal_weeks",

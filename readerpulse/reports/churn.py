@@ -75,10 +75,11 @@ def churn_by_section(spark: SparkSession, data_dir: str, run_date: date = DEFAUL
     subscribers = recent_outcomes(plan.stored("outcome_status"))
     reading = seen_in_windows(plan.placed_hits.where("content_id IS NOT NULL"), ["userid", "final_section"])
     sections = _churn_rates(reading.join(subscribers, _SUBSCRIBER), ["product_usage_duration", "final_section"])
-    four_totals = subscribers.groupBy("product_usage_duration").agg(
+    # One row for each of the four windows.
+    totals = subscribers.groupBy("product_usage_duration").agg(
         F.count("*").alias("all_subscribers"), F.sum("outcome_churn").alias("all_churners")
     )
-    return sections.join(F.broadcast(four_totals), "product_usage_duration").selectExpr(
+    return sections.join(F.broadcast(totals), "product_usage_duration").selectExpr(
         "product_usage_duration",
         "final_section",
         "subscribers AS readers",

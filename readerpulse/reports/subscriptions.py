@@ -10,7 +10,7 @@ from readerpulse.functions.accounts import PAID_PACK_TYPES
 from readerpulse.functions.calendar import days_between, each_week, week_ending, within
 from readerpulse.functions.hits import IS_VIEW
 from readerpulse.operators.audience import listed_hits
-from readerpulse.operators.outcomes import active_snapshots, eligible_snapshots, subscriber_weeks
+from readerpulse.operators.outcomes import active_snapshots, eligible_snapshots, pack_weeks, subscriber_weeks
 from readerpulse.operators.timelines import as_of, fill_gaps, number_runs
 from readerpulse.operators.usage import USER_WEEK, reading_days
 from readerpulse.plans.run_plan import RunPlan
@@ -97,7 +97,7 @@ def weekly_subscriber_movement(spark: SparkSession, data_dir: str) -> DataFrame:
     snapshots = Inputs(spark, data_dir).snapshots
     previous_week = F.lag("period_active").over(Window.partitionBy("userid").orderBy("period_active"))
     counts = (
-        subscriber_weeks(snapshots)
+        subscriber_weeks(pack_weeks(snapshots))
         .withColumn("days_since", F.datediff("period_active", previous_week))
         .groupBy("period_active")
         .agg(
@@ -126,7 +126,7 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     snapshots = inputs.snapshots
     counts = (
-        subscriber_weeks(snapshots)
+        subscriber_weeks(pack_weeks(snapshots))
         .withColumn("cohort_week", F.min("period_active").over(Window.partitionBy("userid")))
         .where(F.col("cohort_week") > week_ending(_feed_start(snapshots)))
         .join(reading_days(listed_hits(inputs.activity, inputs.product_rules)), USER_WEEK, "left")
@@ -152,7 +152,7 @@ def pack_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     by_week = Window.partitionBy("userid").orderBy("period_active")
     moves = (
-        subscriber_weeks(inputs.snapshots)
+        subscriber_weeks(pack_weeks(inputs.snapshots))
         .select(
             *USER_WEEK,
             F.lag("period_active").over(by_week).alias("previous_week"),

@@ -57,11 +57,16 @@ class SchemaMismatchError(ValueError):
 
 def check_schema(table: str, found: StructType) -> None:
     """Raise unless ``found`` has every declared column of the table. Extra columns do no harm."""
-    types = {field.name: field.dataType.simpleString() for field in found}
+    found_types = _type_names(found)
     problems = [
-        f"{field.name} should be {field.dataType.simpleString()} but is {types.get(field.name, 'missing')}"
-        for field in SCHEMAS[table]
-        if types.get(field.name) != field.dataType.simpleString()
+        f"{column} should be {declared} but is {found_types.get(column, 'missing')}"
+        for column, declared in _type_names(SCHEMAS[table]).items()
+        if found_types.get(column) != declared
     ]
     if problems:
         raise SchemaMismatchError(f"{table}: {'; '.join(problems)}")
+
+
+def _type_names(schema: StructType) -> dict[str, str]:
+    # Whether a stored timestamp shows a time zone depends on the session, and either can be read.
+    return {field.name: field.dataType.simpleString().removesuffix("_ntz") for field in schema}

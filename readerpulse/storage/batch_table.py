@@ -1,7 +1,7 @@
 """A Parquet table that is changed one numbered batch at a time, exactly once."""
 
 import json
-from collections.abc import Collection, Iterable
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,15 +9,17 @@ from pyspark.sql.types import StructType
 
 from readerpulse.storage.files import Files
 
+NO_BATCH = -1
+
 _UNSPLIT = ""
 
 
 class BatchTable:
     """The sink of incremental and streaming jobs, optionally split by a date column.
 
-    A batch writes a folder of its own and then a commit file, which says what folders make up each
-    split from now on. Until then readers see the previous state, and afterwards the batch number is
-    refused, so a job may stop anywhere and simply be run again. A table has one writer at a time.
+    A batch writes a folder of its own and then a commit file, which lists the batches that make up each split
+    from now on. Until then readers see the previous state, and afterwards the batch number is refused, so a job
+    may stop anywhere and simply be run again. Batch numbers must rise, and a table has one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, path: str, split_by: str | None = None) -> None:
@@ -29,7 +31,7 @@ class BatchTable:
 
     @property
     def last_batch(self) -> int:
-        """The number of the newest committed batch, or -1."""
+        """The number of the newest committed batch, or ``NO_BATCH``."""
         return self._commit["batch"]
 
     @property
@@ -38,18 +40,15 @@ class BatchTable:
         return self._commit["clock"] and date.fromisoformat(self._commit["clock"])
 
     def exists(self) -> bool:
-        return self.last_batch >= 0
-
-    def has_batch(self, batch_id: int) -> bool:
-        return batch_id <= self.last_batch
+        return self.last_batch != NO_BATCH
 
-    def splits(self, batch_id: int | None = None) -> list[date]:
-        """The splits that hold rows, or only those that hold rows of one batch."""
+    def splits(self, after_batch: int = NO_BATCH) -> list[date]:
+        """The splits that hold rows, or only those that were written after some batch."""
         stored = self._commit["splits"].items()
-        return [date.fromisoformat(split) for split, batches in stored if batch_id in (None, *batches)]
+        return [date.fromisoformat(split) for split, batches in stored if max(batches) > after_batch]
 
-    def read(self, splits: Collection[date] | None = None, batch_id: int | None = None) -> DataFrame:
-        """The committed rows, optionally of some splits or of one batch. No other folder is listed."""
+    def read(self, splits: Collection[date] | None = None, after_batch: int = NO_BATCH) -> DataFrame:
+        """The committed rows, optionally only of some splits or of later batches. No other folder is listed."""
         if not self.exists():
             raise FileNotFoundError(f"No batch has been committed to {self._path}")
         schema = StructType.fromJson(self._commit["schema"])
@@ -58,7 +57,7 @@ class BatchTable:
             for split, batches in self._commit["splits"].items()
             if splits is None or date.fromisoformat(split) in splits
             for batch in batches
-            if batch_id in (None, batch)
+            if batch > after_batch
         ]
         if not folders:
             return self._spark.createDataFrame([], schema).limit(0)
@@ -71,15 +70,15 @@ class BatchTable:
 
     def upsert(self, batch_id: int, rows: DataFrame, keys: DataFrame, splits: Collection[date]) -> None:
         """Put ``rows`` in the place of the stored rows that match ``keys``. Both lie within ``splits``."""
-        if self.exists() and not set(splits).isdisjoint(self.splits()):
+        if not set(splits).isdisjoint(self.splits()):
             rows = rows.unionByName(self.read(splits).join(keys, keys.columns, "left_anti"))
         self.replace(batch_id, rows, splits)
 
     def replace(
-        self, batch_id: int, rows: DataFrame, splits: Iterable[date] | None = None, clock: date | None = None
+        self, batch_id: int, rows: DataFrame, splits: Collection[date] | None = None, clock: date | None = None
     ) -> None:
         """Put ``rows`` in the place of some splits, or of the whole table. They may be derived from it."""
-        if self.has_batch(batch_id):
+        if batch_id <= self.last_batch:
             return
         stored = self._commit["splits"]
         replaced = set(stored if splits is None else map(str, splits))
@@ -91,12 +90,11 @@ class BatchTable:
 
     def superseded_folders(self) -> list[str]:
         """Folders that the current state no longer uses, for a retention job to expire."""
-        written = [int(name.removeprefix("batch=")) for name in self._files.names(self._path) if "=" in name]
         return [
             self._folder(batch, split)
-            for batch in sorted(filter(self.has_batch, written))
+            for batch in self._committed_batches()
             for split in self._written_splits(batch)
-            if batch not in self._commit["splits"].get(split, [])
+            if batch <= self.last_batch and batch not in self._commit["splits"].get(split, [])
         ]
 
     def _write(self, batch_id: int, rows: DataFrame) -> list[str]:
@@ -116,14 +114,18 @@ class BatchTable:
         folder = f"{self._path}/batch={batch_id}"
         return f"{folder}/{self._split_by}={split}" if split else folder
 
+    def _committed_batches(self) -> list[int]:
+        names = self._files.names(f"{self._path}/_commits")
+        return sorted(int(name.removesuffix(".json")) for name in names if name.endswith(".json"))
+
     def _latest_commit(self) -> dict:
-        commits = [name for name in self._files.names(f"{self._path}/_commits") if name.endswith(".json")]
-        if not commits:
-            return {"batch": -1, "clock": None, "splits": {}}
-        return json.loads(self._files.read_text(f"{self._path}/_commits/{commits[-1]}"))
+        batches = self._committed_batches()
+        if not batches:
+            return {"batch": NO_BATCH, "clock": None, "splits": {}}
+        return json.loads(self._files.read_text(f"{self._path}/_commits/{batches[-1]}.json"))
 
     def _record(self, commit: dict) -> None:
-        name = f"{self._path}/_commits/{commit['batch']:012d}"
+        name = f"{self._path}/_commits/{commit['batch']}"
         self._files.write_text(f"{name}.pending", json.dumps(commit))
         self._files.rename(f"{name}.pending", f"{name}.json")
         self._commit = commit

@@ -1,8 +1,8 @@
 """Folder listings and marker files, on whichever file system Spark reaches a path through."""
 
 import uuid
-from collections.abc import Iterable
-from contextlib import closing
+from collections.abc import Iterable, Iterator
+from contextlib import closing, contextmanager
 from datetime import date
 from urllib.parse import unquote
 
@@ -62,18 +62,32 @@ class Files:
 
     def make_temporary_folder(self, parent: str, prefix: str) -> str:
         """Create a uniquely named folder, which is removed when the application ends."""
-        path = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
+        path = self._make_unique_folder(parent, prefix)
         system, location = self._resolve(path)
-        system.mkdirs(location)
         system.deleteOnExit(location)
         return path
 
+    @contextmanager
+    def temporary_folder(self, parent: str, prefix: str) -> Iterator[str]:
+        """Create a uniquely named folder, which is removed when the block ends."""
+        path = self._make_unique_folder(parent, prefix)
+        try:
+            yield path
+        finally:
+            system, location = self._resolve(path)
+            system.delete(location, True)
+
     def rename(self, source: str, target: str) -> None:
         """Give a file or folder a name that is not taken yet."""
         system, location = self._resolve(source)
         if self.exists(target) or not system.rename(location, self._path_class(target)):
             raise OSError(f"Cannot rename {source} to {target}")
 
+    def _make_unique_folder(self, parent: str, prefix: str) -> str:
+        path = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
+        self.make_folder(path)
+        return path
+
     def _resolve(self, path: str) -> tuple[JavaObject, JavaObject]:
         location = self._path_class(path)
         return location.getFileSystem(self._configuration), location

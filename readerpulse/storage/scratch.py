@@ -1,6 +1,8 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,7 +33,17 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
     This cuts the lineage, and unlike a cache it gives later steps column pruning and a known size.
     """
+    return _stored_in(scratch_folder(rows.sparkSession, purpose), rows)
+
+
+@contextmanager
+def materialized(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """:func:`materialize` for the length of a block, so that a long-running stream leaves nothing behind."""
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark, purpose)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    with Files(spark).temporary_folder(shared_folder(spark), f"readerpulse-{purpose}") as folder:
+        yield _stored_in(folder, rows)
+
+
+def _stored_in(folder: str, rows: DataFrame) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")

@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from readerpulse.config import WEEK
-from readerpulse.operators.outcomes import subscriber_weeks
-from readerpulse.operators.usage import USER_WEEK
+from readerpulse.operators.outcomes import pack_weeks, subscriber_weeks
 from readerpulse.sources.inputs import Inputs
 from readerpulse.storage.batch_table import BatchTable
 from readerpulse.storage.scratch import scratch_folder
@@ -32,8 +31,8 @@ class ChurnLabels(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         clock = later_of(self._labels.clock, batch.agg(F.max("dt")).first()[0])
-        self._active_weeks.append(batch_id, subscriber_weeks(batch))
-        changed = set(self._active_weeks.splits(batch_id))
+        self._active_weeks.append(batch_id, pack_weeks(batch))
+        changed = set(self._active_weeks.splits(after_batch=self._labels.last_batch))
         settled = {week for week in self._labels.splits() if changed.isdisjoint((week, week + WEEK))}
         due = [week for week in self._active_weeks.splits() if week + WEEK <= clock and week not in settled]
         self._labels.replace(batch_id, self._label(due), due, clock)
@@ -45,10 +44,8 @@ class ChurnLabels(StreamJob):
         next_week = F.lead("period_active").over(Window.partitionBy("userid").orderBy("period_active"))
         stayed = F.datediff(next_week, "period_active").eqNullSafe(WEEK.days)
         return (
-            self._active_weeks.read({*weeks, *(week + WEEK for week in weeks)})
-            .repartition("userid")
-            .groupBy(*USER_WEEK)
-            .agg(F.max("mpc").alias("mpc_current"), F.max("mpc_type").alias("mpc_type_current"))
+            subscriber_weeks(self._active_weeks.read({*weeks, *(week + WEEK for week in weeks)}))
+            .withColumnsRenamed({"mpc": "mpc_current", "mpc_type": "mpc_type_current"})
             .withColumn("outcome_churn", (~stayed).cast("long"))
             .where(F.col("period_active").isin(list(weeks)))
         )

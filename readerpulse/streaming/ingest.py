@@ -8,15 +8,17 @@ from pyspark.sql import functions as F
 
 from readerpulse.functions.calendar import sunday_of, week_ending
 from readerpulse.operators.audience import mark_listed
+from readerpulse.operators.joins import lookup_join
 from readerpulse.sources.inputs import Inputs
 from readerpulse.sources.schemas import SCHEMAS
 from readerpulse.storage.batch_table import BatchTable
-from readerpulse.storage.scratch import scratch_folder
+from readerpulse.storage.scratch import materialized, scratch_folder
 from readerpulse.streaming.job import StreamJob
 from readerpulse.streaming.replay import replay
 
 # Rows that agree in all of these columns are deliveries of the same hit.
 _IDENTITY = [name for name in SCHEMAS["activity"].names if name != "load_date"]
+_SUSPECT = ["activity_date", "hit_id"]
 
 
 class ActivityIngest(StreamJob):
@@ -33,20 +35,25 @@ class ActivityIngest(StreamJob):
 
     def prepare(self, activity: DataFrame) -> DataFrame:
         hits = mark_listed(activity, self.inputs.product_rules, F.lower("product"), "is_listed")
-        return hits.withColumn("is_clean", F.expr("is_listed AND customer_id IS NOT NULL")).drop("is_listed")
+        destination = F.expr("if(is_listed AND customer_id IS NOT NULL, 'clean', 'quarantine')")
+        return hits.withColumn("destination", destination).drop("is_listed")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        days = {row.activity_date for row in batch.select("activity_date").distinct().collect()}
-        self.clean.append(batch_id, _first_deliveries(batch.where("is_clean"), self.clean, days))
-        rejects = _first_deliveries(batch.where("NOT is_clean"), self.quarantine, set(map(sunday_of, days)))
-        self.quarantine.append(batch_id, rejects.withColumn("period_active", week_ending("activity_date")))
+        if not self.quarantine.exists():
+            self._store(_first_deliveries(batch), batch_id)
+            return
+        # Only a hit of a day that is already stored can be a copy, and only of a hit with the same id.
+        day = F.col("activity_date")
+        is_stored_day = day.isin(self.clean.splits()) | week_ending(day).isin(self.quarantine.splits())
+        with materialized(batch.where(is_stored_day).select(*_SUSPECT).distinct(), "suspects") as suspects:
+            days = {row.activity_date for row in suspects.select(day).distinct().collect()}
+            stored = lookup_join(self._stored(days), suspects, _SUSPECT, "left_semi", spread_by=_IDENTITY)
+            self._store(_first_deliveries(batch, stored), batch_id)
 
     def result(self) -> DataFrame:
         """Stored hits, late hits and readers per day and destination."""
-        clean = self.clean.read().withColumn("destination", F.lit("clean"))
-        quarantined = self.quarantine.read().drop("period_active").withColumn("destination", F.lit("quarantine"))
         return (
-            clean.unionByName(quarantined)
+            self._stored()
             .groupBy("activity_date", "destination")
             .agg(
                 F.expr("count(*) AS hits"),
@@ -55,20 +62,30 @@ class ActivityIngest(StreamJob):
             )
         )
 
+    def _stored(self, days: Collection[date] | None = None) -> DataFrame:
+        weeks = None if days is None else set(map(sunday_of, days))
+        clean = self.clean.read(days).withColumn("destination", F.lit("clean"))
+        quarantined = self.quarantine.read(weeks).withColumn("destination", F.lit("quarantine"))
+        return clean.unionByName(quarantined.drop("period_active"))
+
+    def _store(self, hits: DataFrame, batch_id: int) -> None:
+        self.clean.append(batch_id, hits.where("destination = 'clean'").drop("destination"))
+        rejects = hits.where("destination = 'quarantine'").drop("destination")
+        self.quarantine.append(batch_id, rejects.withColumn("period_active", week_ending("activity_date")))
+
 
 def stream_activity_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream all hits into a clean and a quarantine table without redeliveries, and count them per day."""
     return replay(ActivityIngest(Inputs(spark, data_dir), scratch_folder(spark, "ingest")))
 
 
-def _first_deliveries(hits: DataFrame, table: BatchTable, splits: Collection[date]) -> DataFrame:
-    """The hits that the table does not hold yet, each once. One aggregation settles both questions."""
-    deliveries = hits.selectExpr(*_IDENTITY, "load_date", "false AS is_stored")
-    if table.exists():
-        stored = table.read(splits).selectExpr(*_IDENTITY, "load_date", "true AS is_stored")
-        deliveries = deliveries.unionByName(stored)
+def _first_deliveries(hits: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """The hits that are not stored yet, each once. One aggregation settles both questions."""
+    deliveries = hits.withColumn("is_stored", F.lit(False))
+    if stored is not None:
+        deliveries = deliveries.unionByName(stored.withColumn("is_stored", F.lit(True)))
     return (
-        deliveries.groupBy(*_IDENTITY)
+        deliveries.groupBy("destination", *_IDENTITY)
         .agg(F.expr("min(load_date) AS load_date"), F.expr("bool_or(is_stored) AS is_stored"))
         .where("NOT is_stored")
         .drop("is_stored")

@@ -9,7 +9,7 @@ from readerpulse.operators.audience import listed_hits
 from readerpulse.operators.timelines import number_runs
 from readerpulse.sources.inputs import Inputs
 from readerpulse.storage.batch_table import BatchTable
-from readerpulse.storage.scratch import scratch_folder
+from readerpulse.storage.scratch import materialized, scratch_folder
 from readerpulse.streaming.job import StreamJob
 from readerpulse.streaming.replay import replay
 
@@ -39,15 +39,12 @@ class Visits(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         too_late = F.datediff("load_date", "activity_date") > MAX_DELAY_DAYS
         self.late_hits.append(batch_id, batch.where(too_late))
-
-        hits = batch.where(~too_late)
-        pieces = _half_hours(hits)
-        reach = hits.selectExpr(f"date(min(hit_time) - INTERVAL {VISIT_PAUSE})").first()[0]
-        weeks = [week for week in self._visits.splits() if reach and week >= reach]
-        if weeks:
-            pieces = pieces.unionByName(self._visits.read(weeks).drop("end_week"))
-        visits = _joined_up(pieces).withColumn("end_week", week_ending(F.to_date("visit_end")))
-        self._visits.replace(batch_id, visits, weeks)
+        with materialized(_half_hours(batch.where(~too_late)), "half_hours") as new:
+            reach = new.selectExpr(f"date(min(visit_start) - INTERVAL {VISIT_PAUSE})").first()[0]
+            weeks = [week for week in self._visits.splits() if reach and week >= reach]
+            pieces = new.unionByName(self._visits.read(weeks).drop("end_week")) if weeks else new
+            visits = _joined_up(pieces).withColumn("end_week", week_ending(F.to_date("visit_end")))
+            self._visits.replace(batch_id, visits, weeks)
 
     def result(self) -> DataFrame:
         return self._visits.read().drop("end_week")

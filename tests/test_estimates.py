@@ -28,7 +28,7 @@ def is_within_rank(estimate, ordered, fraction, error):
 def test_thresholds_are_close_in_rank(spark, data_dir):
     sql = f"""
         SELECT product_usage_duration, product, metric_name, list(metric_value ORDER BY metric_value)
-        FROM ({statement("metrics_long")}) GROUP BY ALL"""
+        FROM ({statement("metrics_unpivoted")}) GROUP BY ALL"""
     exact = keyed(sql_rows(sql, data_dir), 3)
     found = keyed(tuples(estimates.approx_metric_thresholds(spark, data_dir)), 3)
     assert found.keys() == exact.keys()

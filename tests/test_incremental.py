@@ -1,12 +1,13 @@
 """Streams and incremental tables must end the same however their rows are batched, ordered or replayed."""
 
+from contextlib import contextmanager
 from datetime import datetime, time
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from readerpulse.jobs import STREAMS
-from readerpulse.plans.incremental import SubscriberStateTable
+from readerpulse.plans.incremental import SubscriberStateTable, usage_master_incremental
 from readerpulse.sources.inputs import Inputs
 from readerpulse.sql_spec import statement
 from readerpulse.storage.batch_table import BatchTable
@@ -36,6 +37,21 @@ def feed_of(spark, tmp_path):
     return lambda name: Feed(spark, name, write_inputs(tmp_path / "inputs"), tmp_path)
 
 
+@contextmanager
+def stop_inside_batch(monkeypatch, number):
+    """Fail once the first of a job's tables has committed that batch."""
+    write_batch = BatchTable.replace
+
+    def write_then_stop(table, batch_id, *arguments, **options):
+        write_batch(table, batch_id, *arguments, **options)
+        if batch_id == number:
+            raise OSError("made to fail")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(BatchTable, "replace", write_then_stop)
+        yield
+
+
 def split_out_of_order(table, rows):
     """Recent rows first, then old ones, then a scattering of stragglers from the last month."""
     when = "activity_date" if table == "activity" else "dt"
@@ -55,17 +71,9 @@ def test_stream_survives_late_rows_and_a_stop_inside_a_batch(spark, awkward_dir,
     split = split_by_load_date if name == "activity_ingest" else split_out_of_order
     tables = awkward_tables(seed=1)
     first, second, third = ({feed: split(feed, tables[feed])[n] for feed in STREAMS[name].feeds} for n in range(3))
-    write_batch = BatchTable.replace
-
-    def stop_after_first_write(table, batch_id, *arguments, **options):
-        write_batch(table, batch_id, *arguments, **options)
-        if batch_id == 1:
-            raise OSError("made to fail")
-
     feed = Feed(spark, name, awkward_dir, tmp_path)
     feed.deliver(**first)
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made to fail"):
-        patch.setattr(BatchTable, "replace", stop_after_first_write)
+    with stop_inside_batch(monkeypatch, 1), pytest.raises(StreamingQueryException, match="made to fail"):
         feed.deliver(**second)
     assert_same_rows(feed.deliver(**third).result(), run_sql(statement(f"stream_{name}"), awkward_dir))
 
@@ -105,6 +113,21 @@ def test_a_week_is_labelled_when_the_next_is_complete_and_a_late_shard_corrects_
         assert tuples(result, "userid", "period_active", "outcome_churn") == labels
 
 
+def test_weekly_usage_picks_up_new_loads_after_a_stop_without_counting_old_ones_twice(spark, tmp_path, monkeypatch):
+    first, second, late = (hit("u", 20, session_id="s", time_spent_secs=10.0, load_date=day(n)) for n in (20, 9, 1))
+
+    def run(*hits):
+        data_dir = write_inputs(tmp_path / f"inputs{len(hits)}", activity=hits)
+        return usage_master_incremental(spark, data_dir, load_cutoffs=(), output_dir=str(tmp_path / "out"))
+
+    run(first)
+    with stop_inside_batch(monkeypatch, day(9).toordinal()), pytest.raises(OSError):
+        run(first, second)
+    for _ in range(2):
+        found = tuples(run(first, second, late), "product", "active_days", "events", "sessions", "dwell_mins")
+        assert found == [("All", 1, 3, 1, 1.0), ("Site", 1, 3, 1, 1.0)]
+
+
 def test_subscriber_state_accepts_batches_out_of_order_and_twice(spark, awkward_dir, tmp_path):
     snapshots = Inputs(spark, awkward_dir).snapshots
     for condition in ("year(dt) = 2024", "year(dt) = 2023", "month(dt) IN (1, 12)"):

@@ -62,7 +62,7 @@ def test_batch_table_takes_each_batch_once_also_after_a_restart(spark, tmp_path)
         BatchTable(spark, str(tmp_path), "period_current").append(batch_id, dated(spark, (FIRST, value)))
     table = BatchTable(spark, str(tmp_path), "period_current")
     assert tuples(table.read()) == [(FIRST, "a"), (FIRST, "b")]
-    assert tuples(table.read(batch_id=1)) == [(FIRST, "b")]
+    assert tuples(table.read(after_batch=0)) == [(FIRST, "b")]
     assert tuples(table.read([SECOND])) == []
 
 
@@ -71,7 +71,7 @@ def test_upsert_replaces_matching_keys_and_rewrites_only_their_splits(spark, tmp
     table.append(0, dated(spark, (FIRST, "a"), (SECOND, "b"), (SECOND, "c"), (THIRD, "d")))
     table.upsert(1, dated(spark, (SECOND, "new")), dated(spark, (SECOND, "b"), (THIRD, "d")), [SECOND, THIRD])
     assert tuples(table.read()) == [(FIRST, "a"), (SECOND, "c"), (SECOND, "new")]
-    assert table.splits(batch_id=1) == [SECOND]
+    assert table.splits(after_batch=0) == [SECOND]
     assert table.superseded_folders() == [f"{tmp_path}/batch=0/period_current={day}" for day in (SECOND, THIRD)]
 
 

@@ -19,9 +19,9 @@ from tests.tables import RUN, day, hit, snapshot, write_inputs
 
 
 def stop_after(last_table):
-    def hook(table):
-        if table == last_table:
-            raise RunInterrupted(table)
+    def hook(tables):
+        if last_table in tables:
+            raise RunInterrupted(last_table)
 
     return hook
 
@@ -42,7 +42,7 @@ def test_a_stopped_run_continues_and_ends_with_every_table_right(spark, sample_d
     assert (warehouse.run_dates("engagement_rollup"), warehouse.run_dates("section_rollup")) == ([RUN], [])
 
     published = []
-    run_week(spark, sample_dir, settings, RUN, published.append)
+    run_week(spark, sample_dir, settings, RUN, published.extend)
     assert RunJournal(warehouse, RUN).status == COMPLETE
     assert "section_rollup" in published
     assert not {"usage_master", "outcome_status", "engagement_rollup"} & set(published)
