@@ -5,20 +5,21 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from readerpulse.config import DEFAULT_RUN_DATE, FOUR_WEEKS, ONE_WEEK, USAGE_DAYS, WEEK
 from readerpulse.models.linear import LinearModel, fit_linear
 from readerpulse.operators.periods import of_window
+from readerpulse.operators.ranking import number_rows
 from readerpulse.plans.run_plan import OverallRunPlan
 from readerpulse.storage.scratch import materialize
 
 TRAINING_RUNS = 4
 REASONS_PER_SUBSCRIBER = 3
 
-# A subscriber is at risk from this multiple of the churn rate that the model was trained on.
-AT_RISK_MULTIPLE = 1.5
+# A subscriber is at risk from this multiple of a typical subscriber's odds of churning.
+AT_RISK_ODDS_FACTOR = 2
 
 # Keeps the weights modest when there are few churners, and fades away as the rows grow.
 _SCORE_PENALTY = 10.0
@@ -58,12 +59,16 @@ EFFECT_FEATURES = (
 
 @dataclass(frozen=True)
 class ChurnModel:
-    """Log-odds of churn, with the churn rate and the mean features of the rows that it learned from."""
+    """Log-odds of churn, with the mean features of the rows that it learned from: the typical subscriber."""
 
     log_odds: LinearModel
-    churn_rate: float
     typical: dict[str, float]
 
+    @property
+    def typical_log_odds(self) -> float:
+        weights = self.log_odds.weights
+        return self.log_odds.intercept + sum(weights[name] * mean for name, mean in self.typical.items())
+
 
 def churn_examples(plan: OverallRunPlan) -> DataFrame:
     """Each run's one-week subscribers with their label, and with features as ``log(1 + value)``.
@@ -95,7 +100,7 @@ def train_churn_model(examples: DataFrame) -> ChurnModel:
     else:
         base_odds = (churners + 0.5) / (size - churners + 0.5)
         log_odds = LinearModel(math.log(base_odds), dict.fromkeys(SCORE_FEATURES, 0.0))
-    return ChurnModel(log_odds, churners / max(size, 1), dict(zip(SCORE_FEATURES, typical)))
+    return ChurnModel(log_odds, dict(zip(SCORE_FEATURES, typical)))
 
 
 def explain_scores(subscribers: DataFrame, model: ChurnModel) -> DataFrame:
@@ -110,8 +115,8 @@ def explain_scores(subscribers: DataFrame, model: ChurnModel) -> DataFrame:
     )
     strongest = f"slice(sort_array(array({effects}), false), 1, {REASONS_PER_SUBSCRIBER})"
     return (
-        subscribers.withColumn("churn_probability", model.log_odds.probability())
-        .where(F.col("churn_probability") >= AT_RISK_MULTIPLE * model.churn_rate)
+        subscribers.where(model.log_odds.value() >= model.typical_log_odds + math.log(AT_RISK_ODDS_FACTOR))
+        .withColumn("churn_probability", model.log_odds.probability())
         .selectExpr("userid", "churn_probability", f"posexplode({strongest}) AS (position, reason)")
         .where("reason.effect > 0")
         .selectExpr(
@@ -126,6 +131,24 @@ def explain_scores(subscribers: DataFrame, model: ChurnModel) -> DataFrame:
     )
 
 
+def gains_table(scores: DataFrame) -> DataFrame:
+    """Predicted and actual churn in each tenth of the subscribers, from the highest scores down."""
+    ranked = number_rows(scores, [F.desc("churn_probability"), F.asc("userid")], "rank")
+    decile = F.floor(10 * (F.col("rank") - 1) / scores.agg(F.count("*")).scalar()) + 1
+    churners_so_far = F.sum("churners").over(Window.orderBy("decile"))
+    return (
+        ranked.withColumn("decile", decile)
+        .groupBy("decile")
+        .agg(
+            F.count("*").alias("subscribers"),
+            F.sum("outcome_churn").alias("churners"),
+            F.avg("churn_probability").alias("predicted_rate"),
+            F.avg("outcome_churn").alias("churn_rate"),
+        )
+        .withColumn("churners_reached", F.try_divide(churners_so_far, F.expr("sum(churners) OVER ()")))
+    )
+
+
 def churn_scores(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Each current subscriber's probability of churning, learned from the four runs before this one."""
     subscribers, model = _subscribers_and_model(spark, data_dir, run_date)
@@ -137,6 +160,11 @@ def churn_score_reasons(spark: SparkSession, data_dir: str, run_date: date = DEF
     return explain_scores(*_subscribers_and_model(spark, data_dir, run_date))
 
 
+def churn_score_deciles(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+    """How well the scores held up: churn per tenth of the ranking, and the share of churners reached by then."""
+    return gains_table(churn_scores(spark, data_dir, run_date))
+
+
 def churn_drivers(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """How each four-week usage metric changes the odds of churn when the others are held equal.
 

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from readerpulse.config import DEFAULT_RUN_DATE, TWELVE_WEEKS, USAGE_DAYS
+from readerpulse.config import DEFAULT_RUN_DATE, TWELVE_WEEKS, USAGE_DAYS, WEEK
 from readerpulse.functions.accounts import is_active, is_paid_contract, start_date
 from readerpulse.functions.calendar import days_between, within
 from readerpulse.functions.hits import TIMED_SECS
@@ -208,6 +208,26 @@ def abnormal_accounts(spark: SparkSession, data_dir: str, run_date: date = DEFAU
     )
 
 
+def threshold_drift(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+    """How each metric's audience and cut points moved since the previous week's run.
+
+    Bins are relative, so a product that stops reporting a metric, or reports it twice, still fills all three.
+    The break shows here instead. Changes are relative, and null where a run lacks the metric.
+    """
+    thresholds = RunPlan.open(spark, data_dir, run_date - WEEK, run_date).metric_thresholds
+    figures = {"users": "users", "low": "metric_value_low_pct", "high": "metric_value_high_pct"}
+    side_by_side = (
+        F.expr(f"max({column}) FILTER (WHERE period_current = DATE '{day}') AS {prefix}{name}")
+        for name, column in figures.items()
+        for prefix, day in (("previous_", run_date - WEEK), ("", run_date))
+    )
+    return (
+        thresholds.groupBy("product_usage_duration", "product", "metric_name")
+        .agg(*side_by_side)
+        .selectExpr("*", *(f"{name} / previous_{name} - 1 AS {name}_change" for name in figures))
+    )
+
+
 def _phrase_matches(names: DataFrame, rules: Sequence[tuple[str, str]], source: str) -> DataFrame:
     """Each article row once per phrase in its section name, or once under 'none'."""
     phrases = [phrase for phrase, _ in rules]

@@ -25,6 +25,9 @@ SNAPSHOT_VALID_DAYS = 6
 # Reading is compared over this many weeks on either side of a pack move.
 WEEKS_AROUND_MOVE = 2
 
+# A churner is won back if they are active again within this many weeks after the week that they missed.
+WIN_BACK_WEEKS = 4
+
 
 def spells(snapshots: DataFrame) -> DataFrame:
     """Each subscriber's unbroken periods of subscription.
@@ -177,6 +180,34 @@ def pack_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def churn_win_back(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many weekly churners return within four weeks, by pack type and by whether they kept reading.
+
+    The churn label looks only one week ahead; this shows how much of it is a pause. Lapses too recent to be
+    followed for all four weeks are left out.
+    """
+    inputs = Inputs(spark, data_dir)
+    next_week = F.lead("period_active").over(Window.partitionBy("userid").orderBy("period_active"))
+    lapses = (
+        subscriber_weeks(pack_weeks(inputs.snapshots))
+        .withColumn("weeks_away", F.datediff(next_week, "period_active") / 7 - 1)
+        .withColumn("period_active", F.date_add("period_active", 7))
+        .where("weeks_away IS DISTINCT FROM 0")
+        .where(F.date_add("period_active", 7 * WIN_BACK_WEEKS) <= _feed_end(inputs.snapshots))
+    )
+    is_won_back = f"weeks_away <= {WIN_BACK_WEEKS}"
+    return (
+        lapses.join(reading_days(listed_hits(inputs.activity, inputs.product_rules)), USER_WEEK, "left")
+        .groupBy("mpc_type", F.isnotnull("active_days").alias("kept_reading"))
+        .agg(
+            F.expr("count(*) AS lapses"),
+            F.expr(f"count_if({is_won_back}) AS won_back"),
+            F.expr(f"count_if({is_won_back}) / count(*) AS win_back_rate"),
+            F.expr(f"avg(weeks_away) FILTER (WHERE {is_won_back}) AS mean_weeks_away"),
+        )
+    )
+
+
 def usage_by_entitlement(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Weekly traffic per device, by the pack type that the reader held that day, 'Inactive' or 'None'."""
     plan = RunPlan.open(spark, data_dir, run_date)

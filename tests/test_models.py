@@ -7,7 +7,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from readerpulse.models.churn import REASONS_PER_SUBSCRIBER, churn_drivers, churn_score_reasons, churn_scores
+from readerpulse.models.churn import churn_drivers, churn_score_deciles, churn_score_reasons, churn_scores
 from readerpulse.models.forecast import usage_forecast
 from readerpulse.models.households import linked_accounts
 from readerpulse.models.recommendations import section_recommendations
@@ -58,11 +58,21 @@ def test_predictions_do_not_see_the_outcome_week(spark, awkward_dir, past_only_d
     assert with_future == pytest.approx(without, abs=1e-6)
 
 
+def test_deciles_match_a_ranking_in_pandas(spark, awkward_dir):
+    scores = churn_scores(spark, awkward_dir).toPandas()
+    ranked = scores.sort_values(["churn_probability", "userid"], ascending=[False, True])
+    tenths = ranked.groupby(np.arange(len(ranked)) * 10 // len(ranked) + 1)
+    churners = tenths.outcome_churn.sum()
+    figures = [tenths.size(), churners, tenths.churn_probability.mean(), tenths.outcome_churn.mean()]
+    expected = pd.concat([*figures, churners.cumsum() / churners.sum()], axis=1).reset_index()
+    assert np.array(tuples(churn_score_deciles(spark, awkward_dir))) == pytest.approx(expected.to_numpy())
+
+
 def test_reasons_raise_the_odds_and_come_strongest_first(spark, large_sample_dir):
     reasons = churn_score_reasons(spark, large_sample_dir).toPandas().sort_values("place")
     assert (reasons.odds_factor > 1).all()
     for _, own in reasons.groupby("userid"):
-        assert list(own.place) == list(range(1, min(len(own), REASONS_PER_SUBSCRIBER) + 1))
+        assert list(own.place) == [1, 2, 3][: len(own)]
         assert own.odds_factor.is_monotonic_decreasing and own.behaviour.is_unique
     labels = usage_of_subscribers(large_sample_dir, subscriber_weeks=1).outcome_churn
     assert labels[reasons.userid.unique()].mean() > 2 * labels.mean()
