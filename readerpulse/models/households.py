@@ -8,22 +8,25 @@ from pyspark.sql import functions as F
 from readerpulse.config import DEFAULT_RUN_DATE, ONE_WEEK
 from readerpulse.functions.hits import HAS_SESSION
 from readerpulse.operators.components import connected_components
-from readerpulse.operators.joins import lookup_join, with_known_size
+from readerpulse.operators.joins import is_small, lookup_join, with_known_size
 from readerpulse.plans.run_plan import RunPlan
 from readerpulse.storage.scratch import materialize
 
 
 def session_links(hits: DataFrame) -> DataFrame:
     """Links from each account of a shared session to the session's first, not between all its pairs."""
-    in_session = hits.where(HAS_SESSION)
-    shared = (
-        in_session.groupBy("session_id")
+    members = hits.where(HAS_SESSION).select("session_id", "userid")
+    shared = materialize(
+        members.groupBy("session_id")
         .agg(F.min("userid").alias("first_account"), F.max("userid").alias("last_account"))
         .where("first_account != last_account")
-        .drop("last_account")
+        .drop("last_account"),
+        "shared_sessions",
     )
-    members = lookup_join(in_session, with_known_size(shared), ["session_id"], spread_by=["hit_id"])
-    return members.selectExpr("userid AS a", "first_account AS b")
+    if not is_small(shared):
+        members = members.distinct()
+    links = lookup_join(members, shared, ["session_id"], spread_by=["userid"])
+    return links.selectExpr("userid AS a", "first_account AS b")
 
 
 def linked_accounts(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:

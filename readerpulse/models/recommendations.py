@@ -1,5 +1,6 @@
 """Section suggestions from a linear item-to-item model (Steck, 'Embarrassingly Shallow Autoencoders', 2019)."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -12,7 +13,7 @@ from readerpulse.functions.phrases import sql_text
 from readerpulse.operators.grouping import shared_users
 from readerpulse.operators.periods import of_weeks
 from readerpulse.operators.ranking import top_rows
-from readerpulse.operators.sections import place_hits, section_weights
+from readerpulse.operators.sections import place_hits, section_names, section_weights
 from readerpulse.plans.run_plan import RunPlan
 from readerpulse.storage.scratch import materialize
 
@@ -30,12 +31,12 @@ class SectionModel:
     weights: np.ndarray
 
 
-def train_section_model(reading: DataFrame) -> SectionModel:
+def train_section_model(reading: DataFrame, known_sections: Sequence[str]) -> SectionModel:
     """Regress reading each section on reading the others.
 
     All that this needs of the readers is how many each pair of sections shares: a few hundred numbers.
     """
-    pairs = shared_users(reading, "section").collect()
+    pairs = shared_users(reading, "section", known_sections).collect()
     sections = sorted({pair.item_a for pair in pairs})
     together = np.zeros((len(sections), len(sections)))
     for pair in pairs:
@@ -70,9 +71,9 @@ def section_recommendations(
 ) -> DataFrame:
     """Three sections new to each reader, from what is read together in the last four weeks."""
     plan = RunPlan.open(spark, data_dir, run_date)
-    placed = place_hits(of_weeks(plan.audience, FOUR_WEEKS, run_date), plan.content_sections)
+    placed = place_hits(of_weeks(plan.audience, FOUR_WEEKS, run_date), plan.section_lookup)
     reading = materialize(section_weights(placed).select("userid", "section"), "sections_read")
-    return suggest_sections(reading, train_section_model(reading))
+    return suggest_sections(reading, train_section_model(reading, section_names(plan.inputs.product_rules)))
 
 
 def _array(values: np.ndarray) -> str:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from readerpulse.config import DEFAULT_RUN_DATE
 from readerpulse.functions.hits import HAS_SESSION, IS_ARTICLE_VIEW
 from readerpulse.functions.sections import OTHER
-from readerpulse.operators.joins import lookup_join, with_known_size
+from readerpulse.operators.joins import lookup_join
 from readerpulse.operators.ranking import top_rows
 from readerpulse.plans.run_plan import RunPlan
 from readerpulse.storage.scratch import materialize
@@ -44,8 +44,8 @@ def section_inference(spark: SparkSession, data_dir: str, run_date: date = DEFAU
     """A likely section for each viewed article that has none but Other, with the weight behind it."""
     plan = RunPlan.open(spark, data_dir, run_date)
     views = plan.audience.where(f"{IS_ARTICLE_VIEW} AND {HAS_SESSION}").select(*_SESSION, "content_id")
-    known = plan.content_sections.where(F.col("section") != OTHER).withColumnRenamed("content_key", "content_id")
-    return spread_sections(materialize(views.distinct(), "session_views"), with_known_size(known))
+    known = plan.section_lookup.where(F.col("section") != OTHER).withColumnRenamed("content_key", "content_id")
+    return spread_sections(materialize(views.distinct(), "session_views"), known)
 
 
 def _without(views: DataFrame, articles: DataFrame) -> DataFrame:

@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 
 from readerpulse.config import DEFAULT_RUN_DATE
 from readerpulse.functions.phrases import sql_text
-from readerpulse.functions.sections import SECTIONS
-from readerpulse.operators.sections import FAVOURITE_SECTION, section_weights
+from readerpulse.operators.sections import FAVOURITE_SECTION, section_names, section_weights
 from readerpulse.plans.run_plan import RunPlan
 from readerpulse.storage.scratch import materialize
 
@@ -52,8 +51,7 @@ def assign_segments(profiles: DataFrame) -> DataFrame:
 def reader_segments(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Readers of at least ten articles, in six k-means segments by their share of reading per section."""
     plan = RunPlan.open(spark, data_dir, run_date)
-    forced = plan.inputs.product_rules.agg(F.collect_set("forced_section")).first()[0]
-    profiles = section_profiles(section_weights(plan.placed_hits), sorted({*SECTIONS, *forced}))
+    profiles = section_profiles(section_weights(plan.placed_hits), section_names(plan.inputs.product_rules))
     return assign_segments(materialize(profiles, "section_profiles")).drop("profile")
 
 

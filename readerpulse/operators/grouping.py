@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from readerpulse.config import ALL
+from readerpulse.functions.phrases import sql_text
 
 
 def with_total(rows: DataFrame, column: str) -> DataFrame:
@@ -13,19 +14,21 @@ def with_total(rows: DataFrame, column: str) -> DataFrame:
     return rows.withColumn(column, F.expr(f"explode(array({column}, '{ALL}'))"))
 
 
-def shared_users(memberships: DataFrame, item: str, by: Sequence[str] = ()) -> DataFrame:
-    """The ``users`` that each ``item_a`` and ``item_b`` share. An item paired with itself has all its users.
+def shared_users(memberships: DataFrame, column: str, items: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """The ``users`` that each ``item_a`` and ``item_b`` share, if any. An item shares all its users with itself.
 
-    Only for items from a short fixed list, such as products or sections. Users with the same set of
-    items are counted first, so that pairs are formed once per distinct set and not once per user.
+    ``items`` is the short, fixed list of the column's values, such as the products. Users with the same set of
+    items are counted first. Each item then keeps one counter per other item, so a user's pairs are never formed.
     """
+    counters = ", ".join(f"{item}, sum(if(array_contains(held, {item}), count, 0))" for item in map(sql_text, items))
     return (
         memberships.groupBy(*by, "userid")
-        .agg(F.sort_array(F.collect_set(item)).alias("items"))
-        .groupBy(*by, "items")
+        .agg(F.sort_array(F.collect_set(column)).alias("held"))
+        .groupBy(*by, "held")
         .count()
-        .withColumn("item_a", F.explode("items"))
-        .withColumn("item_b", F.explode("items"))
-        .groupBy(*by, "item_a", "item_b")
-        .agg(F.sum("count").alias("users"))
+        .withColumn("item_a", F.explode("held"))
+        .groupBy(*by, "item_a")
+        .agg(F.expr(f"CAST(map({counters}) AS MAP<STRING, BIGINT>) AS shared"))
+        .selectExpr(*by, "item_a", "explode(shared) AS (item_b, users)")
+        .where("users > 0")
     )

@@ -7,13 +7,16 @@ from pyspark.sql import functions as F
 
 from readerpulse.functions.calendar import week_offset
 from readerpulse.functions.phrases import first_match
-from readerpulse.functions.sections import CATALOGUE_RULES, OTHER, SECTION_COLUMNS, TABLET_RULES
-from readerpulse.operators.joins import lookup_join, with_known_size
+from readerpulse.functions.sections import CATALOGUE_RULES, OTHER, SECTION_COLUMNS, SECTIONS, TABLET_RULES
+from readerpulse.operators.joins import is_small, lookup_join
 from readerpulse.operators.periods import USER_WINDOW, in_windows
 
 # The section with the greatest weight, ties going to the first name, as an aggregate over section weights.
 FAVOURITE_SECTION = "min(struct(-weight, section)).section"
 
+_DATES = ("period_current", "period_active", "roll_cont_weeks", "activity_date")
+_PLACED_COLUMNS = ("userid", *_DATES, "content_id", "forced_section")
+
 
 def catalogue_names(catalogue: DataFrame) -> DataFrame:
     """The catalogue rows that have a key, with their lower-cased section ``name``."""
@@ -38,17 +41,26 @@ def content_sections(catalogue: DataFrame, tablet_articles: DataFrame, by: Seque
     return web.unionByName(tablet).distinct()
 
 
+def section_names(product_rules: DataFrame) -> list[str]:
+    """Every section that a hit can be placed in: the standard ones and those that a product forces."""
+    return sorted({*SECTIONS, *product_rules.agg(F.collect_set("forced_section")).first()[0]})
+
+
 def place_hits(hits: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Each listed hit once per ``final_section``: its product's forced one, its article's, or Other.
+    """Listed hits once per ``final_section``: their product's forced one, their article's, or Other.
 
-    A lookup that carries ``period_current`` is matched run by run.
+    Keeps the reader, the dates and the article. A row stands for ``hits`` hits, because they are counted up first
+    if the join needs a shuffle. A lookup that carries ``period_current`` is matched run by run.
     """
+    kept = [name for name in hits.columns if name in _PLACED_COLUMNS]
+    if is_small(lookup):
+        reads = hits.selectExpr(*kept, "1L AS hits")
+    else:
+        reads = hits.groupBy(*kept).agg(F.count("*").alias("hits"))
+    keyed = reads.selectExpr("*", "if(forced_section IS NULL, content_id, NULL) AS content_key")
     keys = [name for name in lookup.columns if name != "section"]
-    keyed = hits.selectExpr("*", "if(forced_section IS NULL, content_id, NULL) AS content_key")
-    return (
-        lookup_join(keyed, with_known_size(lookup), keys, "left", spread_by=["hit_id"])
-        .withColumn("final_section", F.coalesce("forced_section", "section", F.lit(OTHER)))
-        .drop("content_key", "section")
+    return lookup_join(keyed, lookup, keys, "left", spread_by=["userid", "content_id"]).selectExpr(
+        *reads.columns, f"coalesce(forced_section, section, '{OTHER}') AS final_section"
     )
 
 

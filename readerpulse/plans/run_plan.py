@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from readerpulse.config import CATALOGUE_DAYS, UsageWindow
 from readerpulse.operators import audience, dashboard, legacy, metrics, outcomes, rollups, sections, usage
+from readerpulse.operators.joins import is_small
 from readerpulse.operators.periods import in_runs, of_window
 from readerpulse.sources.inputs import Inputs
 from readerpulse.storage.scratch import materialize
@@ -101,13 +102,18 @@ class RunPlan:
         if len(self.run_dates) == 1:
             return sections.content_sections(self.catalogue, self.inputs.tablet_articles)
         tablet = self.inputs.tablet_articles.withColumn("period_current", F.explode(F.lit(self.run_dates)))
-        lookups = sections.content_sections(self.catalogue, tablet, by=["period_current"])
-        # A lookup per run is larger than its sources, so only a stored copy shows whether it is small.
-        return materialize(lookups, "content_sections")
+        return sections.content_sections(self.catalogue, tablet, by=["period_current"])
+
+    @cached_property
+    def section_lookup(self) -> DataFrame:
+        """``content_sections`` for joining: stored, unless its sources already show that it is small."""
+        if len(self.run_dates) == 1 and is_small(self.content_sections):
+            return self.content_sections
+        return self.stored("content_sections")
 
     @cached_property
     def placed_hits(self) -> DataFrame:
-        return sections.place_hits(self.audience, self.content_sections)
+        return sections.place_hits(self.audience, self.section_lookup)
 
     @cached_property
     def section_counts(self) -> DataFrame:

@@ -80,7 +80,7 @@ def run_week(
 def export_extract(warehouse: Warehouse, extract: str, export_dir: str, run_date: date) -> str:
     """Write a published extract as CSV files for downstream systems, and return their folder."""
     folder = f"{export_dir.replace('{run_date}', str(run_date))}/{extract}"
-    write_csv(warehouse.read(extract), folder)
+    write_csv(warehouse.read(extract), folder, mode="overwrite")
     return folder
 
 

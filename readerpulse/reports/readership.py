@@ -47,14 +47,16 @@ def bin_migration(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_R
 
 def product_overlap(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """The audience that each pair of listed products shares in each window, and their Jaccard index."""
-    audiences = seen_in_windows(RunPlan.open(spark, data_dir, run_date).audience, ["userid", "product_name"])
+    plan = RunPlan.open(spark, data_dir, run_date)
+    products = [rule.product_name for rule in plan.inputs.product_rules.collect()]
+    audiences = seen_in_windows(plan.audience, ["userid", "product_name"])
 
     def audience_size(product: str) -> Column:
         # No product shares more users with another than with itself.
         return F.max("users").over(Window.partitionBy("product_usage_duration", product))
 
     return (
-        shared_users(audiences, "product_name", by=["product_usage_duration"])
+        shared_users(audiences, "product_name", products, by=["product_usage_duration"])
         .withColumns({"users_a": audience_size("item_a"), "users_b": audience_size("item_b")})
         .where("item_a < item_b")
         .selectExpr(
@@ -158,9 +160,9 @@ def top_articles_by_section(
     plan = RunPlan.open(spark, data_dir, run_date)
     chart = ["period_active", "final_section"]
     articles = (
-        place_hits(plan.audience.where(IS_ARTICLE_VIEW), plan.content_sections)
+        place_hits(plan.audience.where(IS_ARTICLE_VIEW), plan.section_lookup)
         .groupBy(*chart, "content_id")
-        .agg(F.count_distinct("userid").alias("readers"), F.count("*").alias("views"))
+        .agg(F.count_distinct("userid").alias("readers"), F.sum("hits").alias("views"))
     )
     best = top_rows(articles, chart, [F.desc("readers"), F.desc("views"), F.asc("content_id")], TOP_ARTICLES)
     return best.select(*chart, "place", "content_id", "readers", "views")

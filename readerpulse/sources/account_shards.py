@@ -23,7 +23,7 @@ _SHARD_NAME = r"accounts_([0-9]{8})(?:\.csv)?"
 
 
 def write_shards(snapshots: DataFrame, shard_dir: str) -> None:
-    """Lay out dated snapshots as the shards ``accounts_yyyyMMdd``, in one pass. Large days get many files."""
+    """Lay out dated snapshots as the shards ``accounts_yyyyMMdd`` in a new folder. Large days get many files."""
     write_csv(snapshots.select(*_TABLE_SCHEMA.names).hint("rebalance", "dt"), shard_dir, split_by=["dt"])
     files = Files(snapshots.sparkSession)
     for day in files.partition_dates(shard_dir, "dt"):

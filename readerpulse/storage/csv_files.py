@@ -15,9 +15,9 @@ _DIALECT = {
 }
 
 
-def write_csv(rows: DataFrame, path: str, split_by: Sequence[str] = ()) -> None:
-    """Replace ``path`` with CSV files written in parallel, each with a header."""
-    rows.write.options(**_DIALECT).partitionBy(*split_by).mode("overwrite").csv(path)
+def write_csv(rows: DataFrame, path: str, mode: str = "errorifexists", split_by: Sequence[str] = ()) -> None:
+    """Write a folder of CSV files in parallel, each with a header."""
+    rows.write.options(**_DIALECT).partitionBy(*split_by).mode(mode).csv(path)
 
 
 def read_csv(spark: SparkSession, paths: Sequence[str], schema: StructType) -> DataFrame:

@@ -48,13 +48,13 @@ class SectionReadership(StreamJob):
 
     def prepare(self, activity: DataFrame) -> DataFrame:
         views = listed_hits(activity, self.inputs.product_rules).where(IS_VIEW)
-        return views.select(*self._DAY, "hit_id", "userid", "content_id", "forced_section")
+        return views.select(*self._DAY, "userid", "content_id", "forced_section")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         # Readers and articles are kept in separate rows, which are far fewer than their combinations.
         by_reader, by_article = [*self._DAY_SECTION, "userid"], [*self._DAY_SECTION, "content_id"]
         groups = place_hits(batch, self._lookup).groupingSets([by_reader, by_article], *by_reader, "content_id")
-        self._table.merge(batch_id, groups.agg(F.count("*").alias("views")))
+        self._table.merge(batch_id, groups.agg(F.sum("hits").alias("views")))
 
     def result(self) -> DataFrame:
         return self._table.read().drop("period_active")

@@ -109,7 +109,7 @@ def test_shared_users_counts_each_user_once_per_pair(spark):
     items = {user: rng.choices("abcde", k=rng.randint(1, 6)) for user in range(60)}
     expected = Counter((a, b) for held in items.values() for a in set(held) for b in set(held))
     rows = frame(spark, "userid item", [(user, item) for user, held in items.items() for item in held])
-    assert {(a, b): users for a, b, users in tuples(shared_users(rows, "item"))} == expected
+    assert {(a, b): users for a, b, users in tuples(shared_users(rows, "item", list("abcdef")))} == expected
 
 
 def test_components_of_a_long_chain_a_star_and_loops(spark):

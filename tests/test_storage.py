@@ -92,10 +92,10 @@ def test_a_stop_before_the_commit_leaves_the_previous_state(spark, tmp_path, mon
 def test_csv_keeps_every_kind_of_text(spark, tmp_path):
     # Deliberately troublesome text, made up for this test.
     texts = [None, "", " ", " a ", '"', '""', 'a "b"', "a,b", "\\", '\\"', "\\N", "null", "#", "é\U0001f4f0"]
-    texts += ["a\nb", "a\r\nb", "\r", "a\r", "\n", "\t", "\x00", "﻿", ' "a"', '"a" ']
+    texts += ["a\nb", "a\r\nb", "\r", "a\r", "\n", "\t", "\x00", "\ufeff", ' "a"', '"a" ']
     rows = spark.createDataFrame(pa.table({"a": texts, "b": texts[::-1], "c": texts}))
-    write_csv(rows, str(tmp_path))
-    assert_same_rows(read_csv(spark, [str(tmp_path)], rows.schema), rows)
+    write_csv(rows, f"{tmp_path}/csv")
+    assert_same_rows(read_csv(spark, [f"{tmp_path}/csv"], rows.schema), rows)
 
 
 def test_scratch_tables_lie_in_the_shared_folder(spark):
