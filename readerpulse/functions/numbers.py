@@ -13,6 +13,4 @@ def rounded_share(part: str, whole: str, scale: int) -> Column:
 
 def engagement_bin(value: str, low: str, high: str) -> Column:
     """The bin of a value. High is tested first, so where all readers tie they are all High."""
-    return F.expr(
-        f"CASE WHEN {value} >= {high} THEN '{HIGH}' WHEN {value} > {low} THEN '{MEDIUM}' ELSE '{LOW}' END"
-    )
+    return F.expr(f"CASE WHEN {value} >= {high} THEN '{HIGH}' WHEN {value} > {low} THEN '{MEDIUM}' ELSE '{LOW}' END")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from readerpulse.config import DEFAULT_RUN_DATE, ONE_WEEK
 from readerpulse.functions.hits import HAS_SESSION
 from readerpulse.operators.components import connected_components
-from readerpulse.operators.joins import is_small, lookup_join, with_known_size
+from readerpulse.operators.joins import lookup_join, prefilter
 from readerpulse.plans.run_plan import RunPlan
 from readerpulse.storage.scratch import materialize
 
@@ -23,9 +23,8 @@ def session_links(hits: DataFrame) -> DataFrame:
         .drop("last_account"),
         "shared_sessions",
     )
-    if not is_small(shared):
-        members = members.distinct()
-    links = lookup_join(members, shared, ["session_id"], spread_by=["userid"])
+    candidates = prefilter(members, shared, ["session_id"]).distinct()
+    links = lookup_join(candidates, shared, ["session_id"], spread_by=["userid"])
     return links.selectExpr("userid AS a", "first_account AS b")
 
 
@@ -41,16 +40,17 @@ def linked_accounts(spark: SparkSession, data_dir: str, run_date: date = DEFAULT
         .join(plan.subscribers(ONE_WEEK).selectExpr("userid", "1L AS subscribes"), "userid", "left"),
         "accounts",
     )
-    groups = (
+    groups = materialize(
         accounts.where("component IS NOT NULL")
         .groupBy("component")
         .agg(
             F.min("userid").alias("first_account"),
             F.count("*").alias("members"),
             F.count("subscribes").alias("subscribers"),
-        )
+        ),
+        "account_groups",
     )
-    return lookup_join(accounts, with_known_size(groups), ["component"], "left", spread_by=["userid"]).selectExpr(
+    return lookup_join(accounts, groups, ["component"], "left", spread_by=["userid"]).selectExpr(
         "userid",
         "coalesce(first_account, userid) AS group_id",
         "coalesce(members, 1) AS group_size",

@@ -66,9 +66,7 @@ def suggest_sections(reading: DataFrame, model: SectionModel) -> DataFrame:
     return best.select("userid", "place", "section", "score")
 
 
-def section_recommendations(
-    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
-) -> DataFrame:
+def section_recommendations(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Three sections new to each reader, from what is read together in the last four weeks."""
     plan = RunPlan.open(spark, data_dir, run_date)
     placed = place_hits(of_weeks(plan.audience, FOUR_WEEKS, run_date), plan.section_lookup)

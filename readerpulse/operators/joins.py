@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from readerpulse.storage.files import Files
-from readerpulse.storage.scratch import materialize
 
 # The most Parquet bytes that a broadcast side may be derived from. Negative turns the hint off.
 BROADCAST_LIMIT_SETTING = "spark.readerpulse.broadcastLimitBytes"
@@ -34,9 +33,9 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if is_small(table) else table
 
 
-def with_known_size(lookup: DataFrame) -> DataFrame:
-    """Store a lookup that is condensed from large files, so that :func:`is_small` sees its own size."""
-    return lookup if is_small(lookup) else materialize(lookup, "lookup")
+def prefilter(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Spare later steps the rows without a match in ``wanted``, but only if that takes no shuffle."""
+    return rows.join(F.broadcast(wanted), list(on), "left_semi") if is_small(wanted) else rows
 
 
 def lookup_join(

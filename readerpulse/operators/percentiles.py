@@ -6,9 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def exact_percentiles(
-    rows: DataFrame, group: Sequence[str], value: str, percents: Mapping[str, int]
-) -> DataFrame:
+def exact_percentiles(rows: DataFrame, group: Sequence[str], value: str, percents: Mapping[str, int]) -> DataFrame:
     """Per group, its ``size``, its ``total`` and one column for each named percent, interpolated linearly.
 
     Nulls are skipped. Rows are first reduced to a count per distinct value, and only those counts are

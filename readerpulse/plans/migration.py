@@ -11,16 +11,12 @@ from readerpulse.operators.periods import USER_WINDOW
 from readerpulse.plans.run_plan import LegacyRunPlan, RunPlan
 
 
-def engagement_rollup_legacy(
-    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
-) -> DataFrame:
+def engagement_rollup_legacy(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """The engagement rollup as the old job wrote it: no dwell in 'All' rows, and doubled one-week rows."""
     return LegacyRunPlan.open(spark, data_dir, run_date).engagement_rollup
 
 
-def section_windows_legacy(
-    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
-) -> DataFrame:
+def section_windows_legacy(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Section counts as the old job wrote them: one day per week, Weekend and World only beside News."""
     return LegacyRunPlan.open(spark, data_dir, run_date).section_windows
 
@@ -42,15 +38,11 @@ def legacy_parity_report(spark: SparkSession, data_dir: str, run_date: date = DE
     def counts_as(side: str, plan: RunPlan) -> DataFrame:
         return plan.section_windows.selectExpr(*USER_WINDOW, f"struct({', '.join(columns)}) AS {side}")
 
-    pairs = ", ".join(
-        f"'{column}', coalesce(new.{column}, 0), coalesce(old.{column}, 0)" for column in columns
-    )
+    pairs = ", ".join(f"'{column}', coalesce(new.{column}, 0), coalesce(old.{column}, 0)" for column in columns)
     return (
         counts_as("new", RunPlan.open(spark, data_dir, run_date))
         .join(counts_as("old", LegacyRunPlan.open(spark, data_dir, run_date)), USER_WINDOW, "full")
-        .selectExpr(
-            "product_usage_duration", f"stack({len(columns)}, {pairs}) AS (column_name, new_count, old_count)"
-        )
+        .selectExpr("product_usage_duration", f"stack({len(columns)}, {pairs}) AS (column_name, new_count, old_count)")
         .groupBy("product_usage_duration", "column_name")
         .agg(
             F.expr("count(*) AS users"),

@@ -157,9 +157,7 @@ def churn_rate_by_product(
     return _publish("churn_rate_by_product", spark, data_dir, run_date, output_dir)
 
 
-def _publish(
-    table: str, spark: SparkSession, data_dir: str, run_date: date, output_dir: str | None
-) -> DataFrame:
+def _publish(table: str, spark: SparkSession, data_dir: str, run_date: date, output_dir: str | None) -> DataFrame:
     return publish(RunPlan.open(spark, data_dir, run_date), Warehouse(spark, output_dir), table)
 
 

@@ -5,7 +5,7 @@ from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 
-from readerpulse.operators.joins import is_small, lookup_join
+from readerpulse.operators.joins import is_small, prefilter
 from readerpulse.storage.batch_table import BatchTable
 from readerpulse.storage.scratch import materialized
 
@@ -54,5 +54,9 @@ class SummaryTable:
         partials = self._partials.read(weeks)
         scopes = self._partials.read(weeks, after_batch).select(*self._scope).distinct()
         with nullcontext(scopes) if is_small(scopes) else materialized(scopes, "scopes") as touched:
-            relevant = lookup_join(partials, touched, self._scope, "left_semi", spread_by=partials.columns)
-            self._summary.upsert(self.last_batch, self._summarize(relevant), touched, weeks)
+            if is_small(touched):
+                relevant = prefilter(partials, touched, self._scope)
+                self._summary.upsert(self.last_batch, self._summarize(relevant), touched, weeks)
+            else:
+                # Picking out this many scopes would take a larger shuffle than redoing their weeks.
+                self._summary.replace(self.last_batch, self._summarize(partials), weeks)

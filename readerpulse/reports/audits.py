@@ -13,7 +13,7 @@ from readerpulse.functions.hits import TIMED_SECS
 from readerpulse.functions.phrases import first_match
 from readerpulse.functions.sections import CATALOGUE_RULES, OTHER, TABLET_RULES
 from readerpulse.operators.audience import mark_listed
-from readerpulse.operators.joins import lookup_join
+from readerpulse.operators.joins import prefilter
 from readerpulse.operators.percentiles import exact_percentiles
 from readerpulse.operators.sections import catalogue_names, tablet_names
 from readerpulse.operators.timelines import fill_gaps
@@ -128,9 +128,7 @@ def unlisted_products(spark: SparkSession, data_dir: str, run_date: date = DEFAU
     return mark_listed(products, rules, F.trim("product_name"), "listed_if_trimmed")
 
 
-def section_coverage_audit(
-    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
-) -> DataFrame:
+def section_coverage_audit(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Per product, how many hits the section lookup places once, several times, or not at all."""
     plan = RunPlan.open(spark, data_dir, run_date)
     articles = plan.audience.groupBy("product_name", "forced_section", "content_id").count()
@@ -195,7 +193,7 @@ def abnormal_accounts(spark: SparkSession, data_dir: str, run_date: date = DEFAU
         "abnormal_weeks",
     )
     return (
-        lookup_join(hits, flagged, USER_WEEK, "left_semi", spread_by=["hit_id"])
+        prefilter(hits, flagged, USER_WEEK)
         .groupBy(*USER_WEEK)
         .agg(
             F.count_distinct("session_id").alias("sessions"),

@@ -180,9 +180,7 @@ def dormant_subscribers(spark: SparkSession, data_dir: str, run_date: date = DEF
     )
 
 
-def engagement_decline_watchlist(
-    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
-) -> DataFrame:
+def engagement_decline_watchlist(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Paying subscribers whose weekly reading days have at least halved, ranked by the days lost.
 
     The last four weeks are compared with the eight before them.

@@ -26,9 +26,7 @@ TOP_ARTICLE_PARTS = 1000
 TOP_ARTICLE_COUNTERS = 10_000
 
 
-def approx_metric_thresholds(
-    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
-) -> DataFrame:
+def approx_metric_thresholds(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """The cut points between Low, Medium and High, to within 0.05 percent in rank."""
     fractions = f"array({LOW_PERCENTILE / 100}, {HIGH_PERCENTILE / 100})"
     summaries = ", ".join(
@@ -79,9 +77,7 @@ def approx_window_reach(
     return window_reach(Warehouse(spark, output_dir).replace("reach_summaries", summaries))
 
 
-def approx_dwell_quantiles(
-    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
-) -> DataFrame:
+def approx_dwell_quantiles(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Typical and extreme seconds per page view by week and device, which expose broken timers."""
     views = RunPlan.open(spark, data_dir, run_date).audience.where(f"{IS_VIEW} AND {TIMED_SECS} IS NOT NULL")
     return (

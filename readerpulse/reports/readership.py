@@ -153,9 +153,7 @@ def reading_streaks(spark: SparkSession, data_dir: str, run_date: date = DEFAULT
     )
 
 
-def top_articles_by_section(
-    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
-) -> DataFrame:
+def top_articles_by_section(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """The ten articles with the most readers in each section and week."""
     plan = RunPlan.open(spark, data_dir, run_date)
     chart = ["period_active", "final_section"]

@@ -37,9 +37,7 @@ def find_shards(spark: SparkSession, shard_dir: str, first_day: date, last_day:
     return {path: day for path, day in dated.items() if first_day <= day <= last_day}
 
 
-def load_shards(
-    spark: SparkSession, shard_dir: str, table_dir: str, first_day: date, last_day: date
-) -> DataFrame:
+def load_shards(spark: SparkSession, shard_dir: str, table_dir: str, first_day: date, last_day: date) -> DataFrame:
     """Load a range of shards into a table split by ``dt``, and return the table.
 
     A loaded shard replaces its day. Days without a shard, and days outside the range, stay as they are.

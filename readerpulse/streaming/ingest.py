@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from readerpulse.functions.calendar import sunday_of, week_ending
 from readerpulse.operators.audience import mark_listed
-from readerpulse.operators.joins import lookup_join
+from readerpulse.operators.joins import prefilter
 from readerpulse.sources.inputs import Inputs
 from readerpulse.sources.schemas import SCHEMAS
 from readerpulse.storage.batch_table import BatchTable
@@ -47,7 +47,7 @@ class ActivityIngest(StreamJob):
         is_stored_day = day.isin(self.clean.splits()) | week_ending(day).isin(self.quarantine.splits())
         with materialized(batch.where(is_stored_day).select(*_SUSPECT).distinct(), "suspects") as suspects:
             days = {row.activity_date for row in suspects.select(day).distinct().collect()}
-            stored = lookup_join(self._stored(days), suspects, _SUSPECT, "left_semi", spread_by=_IDENTITY)
+            stored = prefilter(self._stored(days), suspects, _SUSPECT)
             self._store(_first_deliveries(batch, stored), batch_id)
 
     def result(self) -> DataFrame:

@@ -12,6 +12,9 @@ from readerpulse.sources.inputs import Inputs
 from readerpulse.sources.schemas import SCHEMAS
 from readerpulse.storage.batch_table import BatchTable
 
+# By default Spark passes over a file that was written a week before the newest, even if it lands only now.
+_FEED_OPTIONS = {"recursiveFileLookup": True, "maxFileAge": "3650d"}
+
 
 class StreamJob(ABC):
     """Reads feeds of Parquet files as they land, and keeps its tables and checkpoint under ``folder``.
@@ -50,7 +53,7 @@ class StreamJob(ABC):
     def start(self, landing_dir: str, interval: str | None = None) -> StreamingQuery:
         """Follow ``<landing_dir>/<feed>``: at an interval such as '5 minutes', or else until caught up."""
         streams = (
-            self.spark.readStream.schema(SCHEMAS[feed]).parquet(f"{landing_dir}/{feed}", recursiveFileLookup=True)
+            self.spark.readStream.schema(SCHEMAS[feed]).options(**_FEED_OPTIONS).parquet(f"{landing_dir}/{feed}")
             for feed in self.feeds
         )
         trigger = {"processingTime": interval} if interval else {"availableNow": True}

@@ -89,9 +89,7 @@ class SubscriberUsage(StreamJob):
     def prepare(self, activity: DataFrame, snapshots: DataFrame) -> DataFrame:
         hits = listed_hits(activity, self.inputs.product_rules)
         reading = hits.selectExpr("userid", "activity_date AS dt", "string(NULL) AS mpc_type", "1 AS hits")
-        paying = active_snapshots(snapshots).selectExpr(
-            "userid", "dt", "print_or_digi_flag AS mpc_type", "0 AS hits"
-        )
+        paying = active_snapshots(snapshots).selectExpr("userid", "dt", "print_or_digi_flag AS mpc_type", "0 AS hits")
         return reading.unionByName(paying).withColumn("period_active", week_ending("dt"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:

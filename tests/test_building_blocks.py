@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from readerpulse.operators.components import connected_components
 from readerpulse.operators.grouping import shared_users
-from readerpulse.operators.joins import BROADCAST_LIMIT_SETTING, is_small, salted_join, with_known_size
+from readerpulse.operators.joins import BROADCAST_LIMIT_SETTING, is_small, salted_join
 from readerpulse.operators.percentiles import exact_percentiles
 from readerpulse.operators.ranking import number_rows
 from readerpulse.operators.timelines import as_of, fill_gaps, number_runs
@@ -75,7 +75,7 @@ def test_only_tables_of_a_known_small_size_count_as_small(spark, tmp_path):
     kinds = session.read.parquet(path).select("kind").distinct()
     assert not is_small(session.range(1))
     assert not is_small(kinds)
-    assert is_small(with_known_size(kinds))
+    assert is_small(materialize(kinds, "kinds"))
 
 
 def test_rows_are_numbered_across_many_partitions(fixed_partitions):

@@ -12,6 +12,17 @@ JOBS = find_jobs()
 SPECIFIED = sorted(set(JOBS) & set(statement_names()))
 SORTED_VIEWS = ("dash_product_view", "dash_pack_view")
 
+# Between them, these jobs take every path that depends on the size of a lookup.
+SIZE_DEPENDENT = (
+    "section_rollup",
+    "dash_metrics",
+    "top_articles_by_section",
+    "usage_master_incremental",
+    "abnormal_accounts",
+    "linked_accounts",
+    "section_inference",
+)
+
 
 @pytest.mark.parametrize("name", SPECIFIED)
 def test_job_matches_its_statement_on_awkward_rows(spark, awkward_dir, name):
@@ -20,7 +31,7 @@ def test_job_matches_its_statement_on_awkward_rows(spark, awkward_dir, name):
     assert_same_rows(JOBS[name](spark, awkward_dir), expected, ordered=name in SORTED_VIEWS)
 
 
-@pytest.mark.parametrize("name", ["section_rollup", "dash_metrics", "abnormal_accounts", "section_inference"])
+@pytest.mark.parametrize("name", SIZE_DEPENDENT)
 def test_job_matches_when_nothing_can_be_broadcast(spark, awkward_dir, no_broadcast, name):
     assert_same_rows(JOBS[name](spark, awkward_dir), run_sql(statement(name), awkward_dir))
 
