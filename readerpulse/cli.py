@@ -58,8 +58,8 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _list(_: argparse.Namespace) -> None:
-    for name, job in sorted(find_jobs().items()):
-        print(f"{name:30} {inspect.getdoc(job).splitlines()[0]}")
+    jobs = sorted(find_jobs().items())
+    print("\n".join(f"{name:30} {inspect.getdoc(job).splitlines()[0]}" for name, job in jobs))
 
 
 def _run(options: argparse.Namespace) -> None:

@@ -1,7 +1,6 @@
 """The device behind a hit, told from the name of its product."""
 
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 from readerpulse.functions.phrases import first_match
 
@@ -27,13 +26,9 @@ DEVICE_TYPE_RULES = (
 
 def device(product_name: str) -> Column:
     """Mobile, Tablet or Desktop, for a column of lower-cased product names."""
-    return _unless_unnamed(product_name, first_match(product_name, DEVICE_RULES, "Desktop"))
+    return first_match(product_name, DEVICE_RULES, "Desktop", exact={"": "Unknown"})
 
 
 def device_type(product_name: str) -> Column:
     """IPhone, Android, IPad, Kindle or Website, for a column of lower-cased product names."""
-    return _unless_unnamed(product_name, first_match(product_name, DEVICE_TYPE_RULES, "Website"))
-
-
-def _unless_unnamed(product_name: str, label: Column) -> Column:
-    return F.when(F.col(product_name) == "", "Unknown").otherwise(label)
+    return first_match(product_name, DEVICE_TYPE_RULES, "Website", exact={"": "Unknown"})

@@ -1,6 +1,6 @@
 """Classification of text by ordered phrase rules."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,9 +12,14 @@ def sql_text(value: str) -> str:
     return f"'{escaped}'"
 
 
-def first_match(column: str, rules: Iterable[tuple[str, str]], default: str) -> Column:
-    """The label of the first ``(phrase, label)`` rule whose phrase occurs anywhere in the column."""
-    branches = " ".join(
-        f"WHEN contains({column}, {sql_text(phrase)}) THEN {sql_text(label)}" for phrase, label in rules
-    )
+def first_match(
+    column: str, rules: Iterable[tuple[str, str]], default: str, exact: Mapping[str, str] | None = None
+) -> Column:
+    """The label of the first ``(phrase, label)`` rule whose phrase occurs anywhere in the column.
+
+    ``exact`` gives the labels of whole values, which take precedence.
+    """
+    tests = [(f"{column} = {sql_text(value)}", label) for value, label in (exact or {}).items()]
+    tests += [(f"contains({column}, {sql_text(phrase)})", label) for phrase, label in rules]
+    branches = " ".join(f"WHEN {test} THEN {sql_text(label)}" for test, label in tests)
     return F.expr(f"CASE {branches} ELSE {sql_text(default)} END")

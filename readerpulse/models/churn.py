@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from readerpulse.config import DEFAULT_RUN_DATE, FOUR_WEEKS, ONE_WEEK, USAGE_DAYS, WEEK
 from readerpulse.models.linear import LinearModel, fit_linear
+from readerpulse.operators.outcomes import outcome_status, run_contracts
 from readerpulse.operators.periods import of_window
 from readerpulse.operators.ranking import number_rows
-from readerpulse.plans.run_plan import OverallRunPlan
+from readerpulse.plans.run_plan import OverallRunPlan, RunPlan
 from readerpulse.storage.scratch import materialize
 
 TRAINING_RUNS = 4
@@ -76,13 +77,14 @@ def churn_examples(plan: OverallRunPlan) -> DataFrame:
     Features only use hits and snapshots from before the outcome week.
     """
     subscriber = ["userid", "period_current"]
-    last_week = plan.contracts.where(f"days_back <= {ONE_WEEK.days.oldest}")
+    contracts = materialize(run_contracts(plan.inputs.snapshots, plan.run_dates, ONE_WEEK.days), "contracts")
+    last_week = contracts.where("days_back IS NOT NULL")
 
     def features(rows: DataFrame, definitions: dict[str, str]) -> DataFrame:
         return rows.groupBy(*subscriber).agg(*(F.expr(f"{sql} AS {name}") for name, sql in definitions.items()))
 
     return (
-        plan.subscribers(ONE_WEEK)
+        of_window(outcome_status(contracts), ONE_WEEK)
         .select(*subscriber, "outcome_churn")
         .join(features(last_week, _CONTRACT_FEATURES), subscriber)
         .join(features(plan.usage_master, _USAGE_FEATURES), subscriber, "left")
@@ -171,10 +173,10 @@ def churn_drivers(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_R
     The ratios come from a logistic regression on ``log(1 + value)`` with a unit ridge penalty. They are
     null unless some subscribers churned and some stayed.
     """
-    plan = OverallRunPlan.open(spark, data_dir, run_date)
+    plan = RunPlan.open(spark, data_dir, run_date)
     observations = materialize(
         plan.subscribers(FOUR_WEEKS)
-        .join(of_window(plan.window_usage, FOUR_WEEKS), "userid", "left")
+        .join(plan.overall_usage(FOUR_WEEKS), "userid", "left")
         .selectExpr("outcome_churn", *map(_logarithm, EFFECT_FEATURES)),
         "observations",
     )
@@ -193,9 +195,7 @@ def churn_drivers(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_R
 
 def _subscribers_and_model(spark: SparkSession, data_dir: str, run_date: date) -> tuple[DataFrame, ChurnModel]:
     run_dates = [run_date - weeks * WEEK for weeks in range(TRAINING_RUNS + 1)]
-    plan = OverallRunPlan.open(spark, data_dir, *run_dates)
-    plan.stored("contracts")
-    examples = materialize(churn_examples(plan), "churn_examples")
+    examples = materialize(churn_examples(OverallRunPlan.open(spark, data_dir, *run_dates)), "churn_examples")
     is_current = F.col("period_current") == run_date
     return examples.where(is_current), train_churn_model(examples.where(~is_current))
 

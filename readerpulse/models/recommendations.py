@@ -69,7 +69,7 @@ def suggest_sections(reading: DataFrame, model: SectionModel) -> DataFrame:
 def section_recommendations(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Three sections new to each reader, from what is read together in the last four weeks."""
     plan = RunPlan.open(spark, data_dir, run_date)
-    placed = place_hits(of_weeks(plan.audience, FOUR_WEEKS, run_date), plan.section_lookup)
+    placed = place_hits(of_weeks(plan.audience, FOUR_WEEKS, plan.run_dates), plan.section_lookup)
     reading = materialize(section_weights(placed).select("userid", "section"), "sections_read")
     return suggest_sections(reading, train_section_model(reading, section_names(plan.inputs.product_rules)))
 

@@ -1,5 +1,6 @@
 """Audience segments: readers clustered by the mix of sections that they read."""
 
+import math
 from collections.abc import Sequence
 from datetime import date
 
@@ -63,7 +64,8 @@ def _best_clustering(points: DataFrame) -> KMeansModel:
     models = []
     for seed in range(_MAX_STARTS):
         models.append(k_means.setSeed(seed).fit(points))
-        if models[-1].summary.trainingCost <= cost_to_beat * (1 + 1e-6) + 1e-9:
+        cost = models[-1].summary.trainingCost
+        if cost < cost_to_beat or math.isclose(cost, cost_to_beat, rel_tol=1e-6, abs_tol=1e-9):
             break
     return min(models, key=lambda model: model.summary.trainingCost)
 
@@ -74,6 +76,7 @@ def _favourite_section_cost(points: DataFrame) -> float:
     favourites = points.groupBy("top_section").agg(moments).select("top_section", "moments.*").collect()
     ranked = sorted(favourites, key=lambda row: (-row["count"], row.top_section))
     groups = [*([row] for row in ranked[: SEGMENTS - 1]), ranked[SEGMENTS - 1 :]]
+    # Around its mean, a group has the squared length of its points less that of their sum over their count.
     cost = sum(row.normL2.dot(row.normL2) for row in favourites)
     for group in filter(None, groups):
         total = sum(row.sum.toArray() for row in group)

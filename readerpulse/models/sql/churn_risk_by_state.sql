@@ -9,18 +9,18 @@ WITH RECURSIVE weeks AS (
     LEFT JOIN (FROM ({usage_master}) WHERE product = 'All') USING (userid, period_active)
 ),
 observed AS (
-    SELECT w.state, n.state AS next_state, count(*) AS times
+    SELECT w.state, n.state AS next_state, count(*) AS occurrences
     FROM weeks w LEFT JOIN weeks n ON n.userid = w.userid AND n.period_active = w.period_active + 7
     WHERE w.period_active < {run_date} - 8
     GROUP BY ALL
 ),
 states AS (
-    SELECT state, coalesce(sum(times), 0)::BIGINT AS moves
+    SELECT state, coalesce(sum(occurrences), 0)::BIGINT AS moves
     FROM (SELECT DISTINCT state FROM weeks) LEFT JOIN observed USING (state)
     GROUP BY ALL
 ),
 steps AS (
-    SELECT state, next_state, times / moves AS chance FROM observed JOIN states USING (state)
+    SELECT state, next_state, occurrences / moves AS chance FROM observed JOIN states USING (state)
     UNION ALL
     SELECT state, state, 1 FROM states WHERE moves = 0
 ),

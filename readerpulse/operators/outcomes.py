@@ -50,20 +50,20 @@ def subscriber_weeks(packs: DataFrame) -> DataFrame:
     return weeks.agg(F.max("mpc").alias("mpc"), F.max("mpc_type").alias("mpc_type"))
 
 
-def run_contracts(snapshots: DataFrame, run_dates: Sequence[date]) -> DataFrame:
-    """Condense the daily rows that each run reads into one row per active contract.
+def run_contracts(snapshots: DataFrame, run_dates: Sequence[date], days: DayRange = USAGE_DAYS) -> DataFrame:
+    """Condense each run's usage ``days`` and outcome week into one row per active contract.
 
-    ``days_back`` counts back to the contract's last day in the usage weeks, and is null if it had none.
+    ``days_back`` counts back to the contract's last usage day, and is null if it had none.
     All windows end on the same day, so this one number tells which of them hold the contract. Start
     dates are parsed here, once per contract rather than once per day.
     """
-    read_days = DayRange(USAGE_DAYS.oldest, OUTCOME_DAYS.newest)
+    read_days = DayRange(days.oldest, OUTCOME_DAYS.newest)
     return (
         in_runs(active_snapshots(snapshots), "dt", read_days, run_dates)
         .withColumn("age", F.datediff("period_current", "dt"))
         .groupBy("userid", "period_current", "mpc", "print_or_digi_flag", "contract_start_date")
         .agg(
-            F.expr(f"min(if(age >= {USAGE_DAYS.newest}, age, NULL)) AS days_back"),
+            F.expr(f"min(if(age >= {days.newest}, age, NULL)) AS days_back"),
             F.expr(f"bool_or(age <= {OUTCOME_DAYS.oldest}) AS in_outcome_week"),
             F.expr(f"bool_or(age BETWEEN {TENURE_DAYS.newest} AND {TENURE_DAYS.oldest}) AS gives_tenure"),
         )

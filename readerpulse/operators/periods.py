@@ -46,10 +46,10 @@ def seen_in_windows(hits: DataFrame, keys: Sequence[str]) -> DataFrame:
     return in_windows(newest).drop("roll_cont_weeks")
 
 
-def of_weeks(hits: DataFrame, window: UsageWindow, run_date: date) -> DataFrame:
-    """The hits in the weeks of one window. They are chosen by date, so that the scan skips the others."""
-    last_sunday = sunday_of(run_date) - timedelta(days=NEWEST_WEEK_OFFSET)
-    first_monday = last_sunday - timedelta(days=7 * window.weeks - 1)
+def of_weeks(hits: DataFrame, window: UsageWindow, run_dates: Sequence[date]) -> DataFrame:
+    """The hits in the weeks that a window spans for these runs. They are chosen by date, so scans can prune."""
+    first_monday = sunday_of(min(run_dates)) - timedelta(days=window.oldest_offset + 6)
+    last_sunday = sunday_of(max(run_dates)) - timedelta(days=NEWEST_WEEK_OFFSET)
     return hits.where(F.col("activity_date").between(first_monday, last_sunday))
 
 

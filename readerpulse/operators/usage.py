@@ -57,9 +57,9 @@ def hit_measures(hits: DataFrame, keys: Sequence[str]) -> DataFrame:
     return hits.selectExpr(*keys, *(f"{value} AS {name}" for name, (value, _) in _MEASURES.items()))
 
 
-def summed_measures(hits: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The columns of :func:`hit_measures`, reduced to one row per ``keys``."""
-    return hit_measures(hits, keys).groupBy(*keys).agg(*_combined_measures())
+def combine_measures(measures: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Reduce :func:`hit_measures`, or earlier results of this function, to one row per ``keys``."""
+    return measures.groupBy(*keys).agg(*_measure_aggregates())
 
 
 def with_weekly_counts(totals: DataFrame) -> DataFrame:
@@ -152,13 +152,13 @@ def with_devices(totals: DataFrame) -> DataFrame:
     )
 
 
-def _combined_measures() -> list[Column]:
+def _measure_aggregates() -> list[Column]:
     return [F.expr(f"{combine}({name}) AS {name}") for name, (_, combine) in _MEASURES.items()]
 
 
 def _totals(groups: GroupedData) -> DataFrame:
     sessions = F.expr("count(DISTINCT session_id) AS sessions")
-    return with_weekly_counts(groups.agg(sessions, *_combined_measures()))
+    return with_weekly_counts(groups.agg(sessions, *_measure_aggregates()))
 
 
 def _percent_of(days: str, days_in_window: dict[str, int]) -> Column:

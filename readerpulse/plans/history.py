@@ -34,15 +34,17 @@ def engagement_current(
     If the history lacks the week before, that run is caught up first.
     """
     warehouse = Warehouse(spark, output_dir)
-    missed = {run_date - WEEK} - set(warehouse.run_dates("engagement_rollup"))
-    return _refresh_extract("engagement_current", spark, data_dir, [*missed, run_date], warehouse)
+    if run_date - WEEK not in warehouse.run_dates("engagement_rollup"):
+        _refresh_extract(RunPlan.open(spark, data_dir, run_date - WEEK), warehouse, "engagement_current")
+    return _refresh_extract(RunPlan.open(spark, data_dir, run_date), warehouse, "engagement_current")
 
 
 def section_current(
     spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE, output_dir: str | None = None
 ) -> DataFrame:
     """Add a run to the section history, and replace the section extract with that run's stored rows."""
-    return _refresh_extract("section_current", spark, data_dir, [run_date], Warehouse(spark, output_dir))
+    plan = OverallRunPlan.open(spark, data_dir, run_date)
+    return _refresh_extract(plan, Warehouse(spark, output_dir), "section_current")
 
 
 def extract_csv_export(
@@ -55,7 +57,7 @@ def extract_csv_export(
     """Export a run's engagement extract as CSV files, and read them back as a downstream system would."""
     settings = load_settings(environment, root or scratch_folder(spark, "export"))
     warehouse = Warehouse(spark, settings.output_dir)
-    extract = _refresh_extract("engagement_current", spark, data_dir, [run_date], warehouse)
+    extract = _refresh_extract(RunPlan.open(spark, data_dir, run_date), warehouse, "engagement_current")
     folder = export_extract(warehouse, "engagement_current", settings.export_dir, run_date)
     return read_csv(spark, [folder], extract.schema)
 
@@ -110,11 +112,6 @@ def history_restatement(
     return restate_run(Inputs(spark, data_dir), warehouse, run_date)
 
 
-def _refresh_extract(
-    extract: str, spark: SparkSession, data_dir: str, run_dates: Sequence[date], warehouse: Warehouse
-) -> DataFrame:
-    for run_date in run_dates:
-        plan = RunPlan.open(spark, data_dir, run_date)
-        publish(plan, warehouse, EXTRACTS[extract])
-        publish(plan, warehouse, extract)
-    return warehouse.read(extract)
+def _refresh_extract(plan: RunPlan, warehouse: Warehouse, extract: str) -> DataFrame:
+    publish(plan, warehouse, EXTRACTS[extract])
+    return publish(plan, warehouse, extract)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from readerpulse.config import DEFAULT_RUN_DATE, WEEK
 from readerpulse.operators.audience import listed_hits
 from readerpulse.operators.outcomes import eligible_snapshots
-from readerpulse.operators.usage import USER_WEEK, summed_measures, weekly_totals
+from readerpulse.operators.usage import USER_WEEK, combine_measures, hit_measures, weekly_totals
 from readerpulse.plans.summary_table import SummaryTable
 from readerpulse.sources.inputs import Inputs
 from readerpulse.storage.batch_table import NO_BATCH, BatchTable
@@ -31,16 +31,20 @@ class WeeklyUsageTable:
         totals = partial(weekly_totals, keys=USER_WEEK, by_product=by_product)
         self._table = SummaryTable(spark, folder, USER_WEEK, totals)
 
-    def merge(self, batch_id: int, hits: DataFrame) -> None:
-        """Take in one numbered batch of listed hits, correcting every reader-week that it touches."""
-        self._table.merge(batch_id, summed_measures(hits, self._keys))
+    def measures(self, hits: DataFrame) -> DataFrame:
+        """What the table needs to know of each listed hit."""
+        return hit_measures(hits, self._keys)
+
+    def merge(self, batch_id: int, measures: DataFrame) -> None:
+        """Take in one numbered batch of :meth:`measures`, correcting every reader-week that it touches."""
+        self._table.merge(batch_id, combine_measures(measures, self._keys))
 
     def merge_loads(self, hits: DataFrame, through: date) -> None:
         """Take in the complete daily loads up to a date that are not in yet. The date numbers the batch."""
         is_new = F.col("load_date") <= through
         if self._table.last_batch != NO_BATCH:
             is_new &= F.col("load_date") > date.fromordinal(self._table.last_batch)
-        self.merge(through.toordinal(), hits.where(is_new))
+        self.merge(through.toordinal(), self.measures(hits.where(is_new)))
 
     def read(self) -> DataFrame:
         return self._table.read()

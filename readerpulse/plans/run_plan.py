@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from readerpulse.config import CATALOGUE_DAYS, UsageWindow
 from readerpulse.operators import audience, dashboard, legacy, metrics, outcomes, rollups, sections, usage
 from readerpulse.operators.joins import is_small
-from readerpulse.operators.periods import in_runs, of_window
+from readerpulse.operators.periods import in_runs, of_weeks, of_window
 from readerpulse.sources.inputs import Inputs
 from readerpulse.storage.scratch import materialize
 
@@ -31,9 +31,11 @@ class RunPlan:
 
     @classmethod
     def open(cls, spark: SparkSession, data_dir: str, *run_dates: date) -> Self:
+        """The plan over the input tables in a folder."""
         return cls(Inputs(spark, data_dir), *run_dates)
 
     def table(self, name: str) -> DataFrame:
+        """Any of the tables below, by name."""
         return getattr(self, name)
 
     def use(self, name: str, stored_rows: DataFrame) -> None:
@@ -48,8 +50,14 @@ class RunPlan:
         return self.table(name)
 
     def subscribers(self, window: UsageWindow) -> DataFrame:
-        """The outcome rows of one window."""
-        return of_window(self.outcome_status, window)
+        """The ``outcome_status`` rows of one window, read from no more days than they need."""
+        contracts = outcomes.run_contracts(self.inputs.snapshots, self.run_dates, window.days)
+        return of_window(outcomes.outcome_status(contracts), window)
+
+    def overall_usage(self, window: UsageWindow) -> DataFrame:
+        """The 'All' rows of ``window_usage`` for one window, read from no more days than they need."""
+        weekly = usage.usage_master(of_weeks(self.audience, window, self.run_dates), by_product=False)
+        return of_window(usage.window_usage(weekly), window)
 
     @cached_property
     def audience(self) -> DataFrame:

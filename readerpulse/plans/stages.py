@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from readerpulse.config import DEFAULT_RUN_DATE
 from readerpulse.operators import metrics, outcomes, sections
 from readerpulse.plans.publishing import publish
-from readerpulse.plans.run_plan import RunPlan
+from readerpulse.plans.run_plan import OverallRunPlan, RunPlan
 from readerpulse.sources.inputs import Inputs
 from readerpulse.storage.warehouse import Warehouse
 
@@ -119,7 +119,7 @@ def section_rollup(
     spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE, output_dir: str | None = None
 ) -> DataFrame:
     """Subscribers' all-product engagement next to their section counts, added to the section history."""
-    return _publish("section_rollup", spark, data_dir, run_date, output_dir)
+    return publish(OverallRunPlan.open(spark, data_dir, run_date), Warehouse(spark, output_dir), "section_rollup")
 
 
 def dash_metrics(

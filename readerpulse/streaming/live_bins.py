@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from readerpulse.config import DEFAULT_RUN_DATE, METRICS, ONE_WEEK, USAGE_DAYS
 from readerpulse.operators.audience import listed_hits
 from readerpulse.operators.metrics import metric_thresholds, metric_values, unpivot_metrics, with_bins
-from readerpulse.operators.periods import of_window
-from readerpulse.operators.usage import USER_WEEK, summed_measures, with_weekly_counts
-from readerpulse.plans.run_plan import OverallRunPlan
+from readerpulse.operators.usage import USER_WEEK, combine_measures, hit_measures, with_weekly_counts
+from readerpulse.plans.run_plan import RunPlan
 from readerpulse.sources.inputs import Inputs
 from readerpulse.storage.batch_table import BatchTable
 from readerpulse.storage.scratch import scratch_folder
@@ -31,14 +30,14 @@ class LiveBins(StreamJob):
 
     def __init__(self, inputs: Inputs, folder: str, run_date: date = DEFAULT_RUN_DATE) -> None:
         super().__init__(inputs, folder)
-        self._last_batch_day = USAGE_DAYS.last_day(run_date)
-        last_week = of_window(OverallRunPlan(inputs, run_date).window_usage, ONE_WEEK)
+        self._last_usage_day = USAGE_DAYS.last_day(run_date)
+        last_week = RunPlan(inputs, run_date).overall_usage(ONE_WEEK)
         self._thresholds = self.fixed_table("thresholds", metric_thresholds(metric_values(last_week, LIVE_METRICS)))
         self._bins = BatchTable(self.spark, f"{folder}/bins", "period_active")
 
     def prepare(self, activity: DataFrame) -> DataFrame:
-        hits = listed_hits(activity, self.inputs.product_rules)
-        totals = summed_measures(hits.where(F.col("activity_date") > self._last_batch_day), USER_WEEK)
+        hits = listed_hits(activity, self.inputs.product_rules).where(F.col("activity_date") > self._last_usage_day)
+        totals = combine_measures(hit_measures(hits, USER_WEEK), USER_WEEK)
         return unpivot_metrics(with_weekly_counts(totals), USER_WEEK, LIVE_METRICS).where("metric_value > 0")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:

@@ -25,7 +25,7 @@ class WeeklyUsage(StreamJob):
         self._table = WeeklyUsageTable(self.spark, folder, by_product=False)
 
     def prepare(self, activity: DataFrame) -> DataFrame:
-        return listed_hits(activity, self.inputs.product_rules)
+        return self._table.measures(listed_hits(activity, self.inputs.product_rules))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self._table.merge(batch_id, batch)

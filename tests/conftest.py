@@ -29,7 +29,7 @@ def sample_dir():
 
 @pytest.fixture(scope="session")
 def large_sample_dir():
-    """Enough subscribers to judge how well a model does."""
+    """Enough subscribers to tell how well a model does."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
 
 

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from readerpulse.config import ONE_WEEK
 from readerpulse.plans.run_plan import RunPlan
 from readerpulse.reports.readership import top_articles_by_section
 from readerpulse.sources.inputs import Inputs
@@ -50,6 +51,11 @@ def test_all_windows_of_all_runs_share_one_scan(spark, awkward_dir, explain):
     assert explain(runs.section_windows).count("activity.parquet") == 1
 
 
+def test_a_single_window_reads_only_its_own_days(plan, explain):
+    assert "GreaterThanOrEqual(dt,2024-01-22)" in explain(plan.subscribers(ONE_WEEK))
+    assert "GreaterThanOrEqual(activity_date,2024-01-22)" in explain(plan.overall_usage(ONE_WEEK))
+
+
 def test_charts_are_cut_to_their_top_rows_before_the_shuffle(spark, awkward_dir, explain):
     assert re.search(r"row_number\(\), 10, Partial", explain(top_articles_by_section(spark, awkward_dir)))
 
