@@ -23,10 +23,12 @@ def listed_hits(activity: DataFrame, product_rules: DataFrame) -> DataFrame:
     products = broadcast_if_small(product_rules).withColumns(
         {"device": device("product_name"), "device_type": device_type("product_name")}
     )
+    # A join key that may be null would be lower-cased twice per hit: once more to test it.
+    product_name = F.expr("lower(coalesce(product, ''))")
     return (
-        activity.where("customer_id IS NOT NULL")
+        activity.where("customer_id IS NOT NULL AND product IS NOT NULL")
         .withColumnRenamed("customer_id", "userid")
-        .withColumns({"product_name": F.lower("product"), "period_active": week_ending("activity_date")})
+        .withColumns({"product_name": product_name, "period_active": week_ending("activity_date")})
         .join(products, "product_name")
     )
 

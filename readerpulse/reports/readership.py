@@ -25,18 +25,19 @@ TOP_ARTICLES = 10
 def bin_migration(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """How readers' all-product bins moved between the previous week's run and this one."""
     wide = OverallRunPlan.open(spark, data_dir, run_date - WEEK, run_date).metrics_wide
-    reader = ["userid", "product_usage_duration"]
-
-    def bins_on(day: date, side: str) -> DataFrame:
-        bins = (f"if({m.prefix}_value > 0, {m.prefix}_cat, NULL) AS {side}_{m.prefix}" for m in METRICS)
-        return wide.where(F.col("period_current") == day).selectExpr(*reader, *bins)
-
-    moves = ", ".join(f"struct('{m.name}', from_{m.prefix} AS col2, to_{m.prefix} AS col3)" for m in METRICS)
+    bins = ", ".join(f"if({metric.prefix}_value > 0, {metric.prefix}_cat, NULL)" for metric in METRICS)
+    names = F.lit([metric.name for metric in METRICS])
+    is_current = F.col("period_current") == run_date
     origin = ["product_usage_duration", "metric_name", "from_bin"]
     return (
-        bins_on(run_date - WEEK, "from")
-        .join(bins_on(run_date, "to"), reader, "full")
-        .selectExpr("product_usage_duration", f"inline(array({moves})) AS (metric_name, from_bin, to_bin)")
+        wide.withColumn("bins", F.expr(f"array({bins})"))
+        .groupBy("userid", "product_usage_duration")
+        .agg(
+            F.first(F.when(~is_current, F.col("bins")), ignorenulls=True).alias("before"),
+            F.first(F.when(is_current, F.col("bins")), ignorenulls=True).alias("after"),
+        )
+        .select("*", F.posexplode(names).alias("position", "metric_name"))
+        .withColumns({"from_bin": F.get("before", "position"), "to_bin": F.get("after", "position")})
         .dropna(how="all", subset=["from_bin", "to_bin"])
         .fillna(NO_USAGE)
         .groupBy(*origin, "to_bin")

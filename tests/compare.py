@@ -1,10 +1,10 @@
 """Comparison of Spark results with SQL statements run by DuckDB."""
 
-import math
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from readerpulse.sources.schemas import SCHEMAS
@@ -18,7 +18,7 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
 
 
 def sql_rows(sql: str, data_dir: str) -> list[tuple]:
-    return _rows(run_sql(sql, data_dir), ordered=True)
+    return _rows(run_sql(sql, data_dir))
 
 
 def assert_same_rows(result: DataFrame, expected: pa.Table | DataFrame, ordered: bool = False) -> None:
@@ -27,27 +27,34 @@ def assert_same_rows(result: DataFrame, expected: pa.Table | DataFrame, ordered:
     expected = expected.toArrow() if isinstance(expected, DataFrame) else expected
     assert _columns(actual) == _columns(expected), f"{_columns(actual)} != {_columns(expected)}"
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows, expected {expected.num_rows}"
-    for found, wanted in zip(_rows(actual, ordered), _rows(expected, ordered)):
-        assert found == wanted or all(map(_close, found, wanted)), f"{found} != {wanted}"
+    if not ordered:
+        actual, expected = _sorted(actual), _sorted(expected)
+    for name, found, wanted in zip(actual.column_names, actual.columns, expected.columns):
+        row = pc.index(_agree(found, wanted), False).as_py()
+        assert row < 0, f"{name} differs: {_rows(actual.slice(row, 1))} != {_rows(expected.slice(row, 1))}"
 
 
 def tuples(result: DataFrame, *columns: str) -> list[tuple]:
     """Some or all columns of a result, as sorted tuples."""
-    return _rows((result.select(*columns) if columns else result).toArrow(), ordered=False)
+    return _rows(_sorted((result.select(*columns) if columns else result).toArrow()))
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type)) for field in table.schema]
 
 
-def _rows(table: pa.Table, ordered: bool) -> list[tuple]:
-    if not ordered:
-        exact_first = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
-        table = table.sort_by([(field.name, "ascending") for field in exact_first])
+def _sorted(table: pa.Table) -> pa.Table:
+    exact_first = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
+    return table.sort_by([(field.name, "ascending") for field in exact_first])
+
+
+def _rows(table: pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
-def _close(found: object, wanted: object) -> bool:
-    if isinstance(found, float) and isinstance(wanted, float):
-        return math.isclose(found, wanted, rel_tol=1e-9, abs_tol=1e-12)
-    return found == wanted
+def _agree(found: pa.ChunkedArray, wanted: pa.ChunkedArray) -> pa.ChunkedArray:
+    same = pc.equal(found, wanted)
+    if pa.types.is_floating(found.type):
+        tolerance = pc.max_element_wise(pc.multiply(pc.abs(wanted), 1e-9), 1e-12)
+        same = pc.or_(same, pc.less_equal(pc.abs(pc.subtract(found, wanted)), tolerance))
+    return pc.coalesce(same, pc.and_(found.is_null(), wanted.is_null()))
