@@ -16,6 +16,7 @@ from readerpulse.storage.csv_files import read_csv
 from readerpulse.storage.scratch import materialize, scratch_folder
 from readerpulse.storage.warehouse import Warehouse
 
+# The five weekly runs up to the default run date, and a month-start run on a Thursday.
 DEFAULT_BACKFILL_DATES = (
     date(2024, 1, 8),
     date(2024, 1, 15),

@@ -77,6 +77,7 @@ def snapshot_feed_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     distinct_rows = snapshots.groupBy(*snapshots.columns).count()
     days = distinct_rows.groupBy("dt").agg(*(count.alias(name) for name, count in counts.items()))
 
+    # From here on there is one row per calendar day, so the windows need no partition.
     recent_best = F.max("active_subscribers").over(Window.orderBy("dt").rowsBetween(-7, -1))
     verdict = (
         F.when(F.col("row_count") == 0, "missing")

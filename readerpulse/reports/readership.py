@@ -49,6 +49,7 @@ def bin_migration(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_R
 def product_overlap(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """The audience that each pair of listed products shares in each window, and their Jaccard index."""
     plan = RunPlan.open(spark, data_dir, run_date)
+    # The product list is configuration, and does not grow with the audience.
     products = [rule.product_name for rule in plan.inputs.product_rules.collect()]
     audiences = seen_in_windows(plan.audience, ["userid", "product_name"])
 
@@ -82,6 +83,7 @@ def rolling_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     longest = max(ROLLING_SPANS)
     hits = listed_hits(inputs.activity, inputs.product_rules)
     next_day = F.lead("activity_date").over(Window.partitionBy("userid", "device").orderBy("activity_date"))
+    # This window only sees the counts per device, date and gap.
     whole_calendar = Window.partitionBy()
     gaps = (
         with_total(hits.select("userid", "device", "activity_date").distinct().repartition("userid"), "device")

@@ -112,6 +112,7 @@ def weekly_subscriber_movement(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     bounds = snapshots.agg(F.min("dt").alias("first_day"), F.max("dt").alias("last_day"))
     calendar = bounds.select(each_week("first_day", "last_day").alias("period_active"))
+    # There is one row per calendar week, so the window needs no partition.
     previous_base = F.lag("subscribers", 1, 0).over(Window.orderBy("period_active"))
     return (
         calendar.join(counts, "period_active", "left")

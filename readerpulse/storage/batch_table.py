@@ -11,6 +11,9 @@ from readerpulse.storage.files import Files
 
 NO_BATCH = -1
 
+# A split that has been appended to this often is rewritten into one folder, which keeps reads short.
+MAX_FOLDERS_PER_SPLIT = 64
+
 _UNSPLIT = ""
 
 
@@ -48,7 +51,7 @@ class BatchTable:
         return [date.fromisoformat(split) for split, batches in stored if max(batches) > after_batch]
 
     def read(self, splits: Collection[date] | None = None, after_batch: int = NO_BATCH) -> DataFrame:
-        """The committed rows, optionally only of some splits or of later batches. No other folder is listed."""
+        """The committed rows, or only those of some splits or written after some batch."""
         if not self.exists():
             raise FileNotFoundError(f"No batch has been committed to {self._path}")
         schema = StructType.fromJson(self._commit["schema"])
@@ -66,7 +69,12 @@ class BatchTable:
 
     def append(self, batch_id: int, rows: DataFrame) -> None:
         """Add rows to the table."""
-        self.replace(batch_id, rows, splits=())
+        crowded = [
+            date.fromisoformat(split)
+            for split, batches in self._commit["splits"].items()
+            if self._split_by and len(batches) >= MAX_FOLDERS_PER_SPLIT
+        ]
+        self.replace(batch_id, rows.unionByName(self.read(crowded)) if crowded else rows, crowded)
 
     def upsert(self, batch_id: int, rows: DataFrame, keys: DataFrame, splits: Collection[date]) -> None:
         """Put ``rows`` in the place of the stored rows that match ``keys``. Both lie within ``splits``."""

@@ -71,6 +71,7 @@ def test_stream_survives_late_rows_and_a_stop_inside_a_batch(spark, awkward_dir,
     split = split_by_load_date if name == "activity_ingest" else split_out_of_order
     tables = awkward_tables(seed=1)
     first, second, third = ({feed: split(feed, tables[feed])[n] for feed in STREAMS[name].feeds} for n in range(3))
+    monkeypatch.setattr("readerpulse.storage.batch_table.MAX_FOLDERS_PER_SPLIT", 2)
     feed = Feed(spark, name, awkward_dir, tmp_path)
     feed.deliver(**first)
     with stop_inside_batch(monkeypatch, 1), pytest.raises(StreamingQueryException, match="made to fail"):

@@ -66,6 +66,16 @@ def test_batch_table_takes_each_batch_once_also_after_a_restart(spark, tmp_path)
     assert tuples(table.read([SECOND])) == []
 
 
+def test_a_split_with_many_appends_is_gathered_into_one_folder(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("readerpulse.storage.batch_table.MAX_FOLDERS_PER_SPLIT", 2)
+    table = BatchTable(spark, str(tmp_path), "period_current")
+    rows = [(SECOND, "a"), (FIRST, "b"), (FIRST, "c"), (FIRST, "d")]
+    for batch_id, row in enumerate(rows):
+        table.append(batch_id, dated(spark, row))
+    assert tuples(table.read()) == sorted(rows)
+    assert len(table.read([FIRST]).inputFiles()) == 1
+
+
 def test_upsert_replaces_matching_keys_and_rewrites_only_their_splits(spark, tmp_path):
     table = BatchTable(spark, str(tmp_path), "period_current")
     table.append(0, dated(spark, (FIRST, "a"), (SECOND, "b"), (SECOND, "c"), (THIRD, "d")))
