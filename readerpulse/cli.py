@@ -51,7 +51,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("name", choices=sorted(STREAMS))
     stream.add_argument("--landing-dir", required=True, help="folder with one subfolder per feed")
     stream.add_argument("--output-dir", required=True, help="folder for the stream's tables and checkpoint")
-    stream.add_argument("--interval", help="such as '5 minutes'; without it, stop when caught up")
+    stream.add_argument("--interval", help="such as '1 hour'; without it, stop when caught up")
     stream.add_argument("--run-date", type=date.fromisoformat, help="the run that live_bins compares with")
     stream.set_defaults(action=_stream)
     return parser

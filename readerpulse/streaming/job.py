@@ -51,7 +51,7 @@ class StreamJob(ABC):
         return table.read()
 
     def start(self, landing_dir: str, interval: str | None = None) -> StreamingQuery:
-        """Follow ``<landing_dir>/<feed>``: at an interval such as '5 minutes', or else until caught up."""
+        """Follow ``<landing_dir>/<feed>``: at an interval such as '1 hour', or else until caught up."""
         streams = (
             self.spark.readStream.schema(SCHEMAS[feed]).options(**_FEED_OPTIONS).parquet(f"{landing_dir}/{feed}")
             for feed in self.feeds
