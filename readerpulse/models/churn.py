@@ -1,9 +1,10 @@
 """Churn models: a score for each subscriber, the reasons behind it, and the effect of each usage metric."""
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,6 +23,10 @@ REASONS_PER_SUBSCRIBER = 3
 # A subscriber is at risk from this multiple of a typical subscriber's odds of churning.
 AT_RISK_ODDS_FACTOR = 2
 
+# A week's mean score may differ from the learned churn rate by this factor. A greater swing is more likely a
+# fault in a feed, which makes everyone look idle or lapsed at once, than a change in the subscribers.
+MAX_RATE_SWING = 1.5
+
 # Keeps the weights modest when there are few churners, and fades away as the rows grow.
 _SCORE_PENALTY = 10.0
 
@@ -60,9 +65,10 @@ EFFECT_FEATURES = (
 
 @dataclass(frozen=True)
 class ChurnModel:
-    """Log-odds of churn, with the mean features of the rows that it learned from: the typical subscriber."""
+    """Log-odds of churn, with the churn rate and the mean, or typical, features of the rows that it learned from."""
 
     log_odds: LinearModel
+    churn_rate: float
     typical: dict[str, float]
 
     @property
@@ -96,13 +102,32 @@ def train_churn_model(examples: DataFrame) -> ChurnModel:
     """Fit a logistic regression. Unless both labels occur, everyone gets the same smoothed base rate."""
     means = (f"coalesce(avg({name}), 0)" for name in SCORE_FEATURES)
     size, churners, *typical = examples.selectExpr("count(*)", "count_if(outcome_churn = 1)", *means).first()
+    churn_rate = (churners + 0.5) / (size + 1)
     if 0 < churners < size:
         estimator = LogisticRegression(regParam=_SCORE_PENALTY / size, tol=1e-5)
         log_odds = fit_linear(estimator, examples, SCORE_FEATURES, "outcome_churn")
     else:
-        base_odds = (churners + 0.5) / (size - churners + 0.5)
-        log_odds = LinearModel(math.log(base_odds), dict.fromkeys(SCORE_FEATURES, 0.0))
-    return ChurnModel(log_odds, dict(zip(SCORE_FEATURES, typical)))
+        log_odds = LinearModel(math.log(churn_rate / (1 - churn_rate)), dict.fromkeys(SCORE_FEATURES, 0.0))
+    return ChurnModel(log_odds, churn_rate, dict(zip(SCORE_FEATURES, typical)))
+
+
+def limit_swing(model: ChurnModel, subscribers: DataFrame) -> ChurnModel:
+    """Shift all odds alike, as little as brings the mean score within ``MAX_RATE_SWING``. The ranking stays.
+
+    It looks at no label, only at a histogram of the log-odds in steps of 0.01.
+    """
+    histogram = subscribers.groupBy(F.round(model.log_odds.value(), 2)).count().collect()
+    if not histogram:
+        return model
+    log_odds, counts = np.array(histogram).T
+
+    def is_plausible(shift: float) -> bool:
+        mean_score = np.average(1 / (1 + np.exp(-log_odds - shift)), weights=counts)
+        return model.churn_rate / MAX_RATE_SWING <= mean_score <= model.churn_rate * MAX_RATE_SWING
+
+    shifts = sorted((step / 20 for step in range(-400, 401)), key=abs)
+    intercept = model.log_odds.intercept + next(filter(is_plausible, shifts), 0.0)
+    return replace(model, log_odds=replace(model.log_odds, intercept=intercept))
 
 
 def explain_scores(subscribers: DataFrame, model: ChurnModel) -> DataFrame:
@@ -197,7 +222,8 @@ def _subscribers_and_model(spark: SparkSession, data_dir: str, run_date: date) -
     run_dates = [run_date - weeks * WEEK for weeks in range(TRAINING_RUNS + 1)]
     examples = materialize(churn_examples(OverallRunPlan.open(spark, data_dir, *run_dates)), "churn_examples")
     is_current = F.col("period_current") == run_date
-    return examples.where(is_current), train_churn_model(examples.where(~is_current))
+    subscribers = examples.where(is_current)
+    return subscribers, limit_swing(train_churn_model(examples.where(~is_current)), subscribers)
 
 
 def _logarithm(name: str) -> str:

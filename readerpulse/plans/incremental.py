@@ -18,6 +18,8 @@ from readerpulse.storage.warehouse import Warehouse
 
 DEFAULT_LOAD_CUTOFFS = (DEFAULT_RUN_DATE - 2 * WEEK, DEFAULT_RUN_DATE - WEEK, DEFAULT_RUN_DATE)
 
+_BEFORE_ANY_LOAD = date(1970, 1, 1)
+
 
 class WeeklyUsageTable:
     """Each reader's weekly usage, over all products and optionally per product.
@@ -91,7 +93,7 @@ def usage_master_incremental(
     inputs = Inputs(spark, data_dir)
     hits = listed_hits(inputs.activity, inputs.product_rules)
     table = WeeklyUsageTable(spark, Warehouse(spark, output_dir).path("weekly_usage"))
-    newest_load = inputs.activity.agg(F.max("load_date")).first()[0] or date.min
+    newest_load = inputs.activity.agg(F.max("load_date")).first()[0] or _BEFORE_ANY_LOAD
     for load_date in sorted({min(cutoff, newest_load) for cutoff in [*load_cutoffs, newest_load]}):
         table.merge_loads(hits, through=load_date)
     counts = ["active_days", "weekend", "events", "sessions", "views", "shares", "dwell_mins"]

@@ -7,9 +7,17 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from readerpulse.models.churn import churn_drivers, churn_score_deciles, churn_score_reasons, churn_scores
+from readerpulse.models.churn import (
+    ChurnModel,
+    churn_drivers,
+    churn_score_deciles,
+    churn_score_reasons,
+    churn_scores,
+    limit_swing,
+)
 from readerpulse.models.forecast import usage_forecast
 from readerpulse.models.households import linked_accounts
+from readerpulse.models.linear import LinearModel
 from readerpulse.models.recommendations import section_recommendations
 from readerpulse.models.section_inference import section_inference
 from readerpulse.models.segments import reader_segments
@@ -58,6 +66,14 @@ def test_predictions_do_not_see_the_outcome_week(spark, awkward_dir, past_only_d
     assert with_future == pytest.approx(without, abs=1e-6)
 
 
+@pytest.mark.parametrize(("lapsed_percent", "mean_score"), [(0, 0.02), (2, 0.0273), (100, 0.045)])
+def test_only_an_implausible_mean_score_is_pulled_back(spark, lapsed_percent, mean_score):
+    model = ChurnModel(LinearModel(-4.8, {"lapsed": 8.0}), churn_rate=0.03, typical={"lapsed": 0.02})
+    subscribers = spark.range(100).selectExpr(f"int(id < {lapsed_percent}) AS lapsed")
+    scores = subscribers.select(limit_swing(model, subscribers).log_odds.probability().alias("score"))
+    assert np.mean(tuples(scores)) == pytest.approx(mean_score, rel=0.05)
+
+
 def test_deciles_match_a_ranking_in_pandas(spark, awkward_dir):
     scores = churn_scores(spark, awkward_dir).toPandas()
     ranked = scores.sort_values(["churn_probability", "userid"], ascending=[False, True])

@@ -23,6 +23,17 @@ SIZE_DEPENDENT = (
     "section_inference",
 )
 
+# Jobs that decide what to do next from the data that they find.
+DATA_DEPENDENT = (
+    "engagement_run",
+    "account_shard_load",
+    "usage_master_incremental",
+    "subscriber_state_upsert",
+    "linked_accounts",
+    "churn_risk_by_state",
+    *(name for name in SPECIFIED if name.startswith("stream_")),
+)
+
 
 @pytest.mark.parametrize("name", SPECIFIED)
 def test_job_matches_its_statement_on_awkward_rows(spark, awkward_dir, name):
@@ -36,6 +47,11 @@ def test_job_matches_when_nothing_can_be_broadcast(spark, awkward_dir, no_broadc
     assert_same_rows(JOBS[name](spark, awkward_dir), run_sql(statement(name), awkward_dir))
 
 
+@pytest.mark.parametrize("name", DATA_DEPENDENT)
+def test_job_matches_on_empty_tables(spark, empty_dir, name):
+    assert_same_rows(JOBS[name](spark, empty_dir), run_sql(statement(name), empty_dir))
+
+
 def test_run_date_need_not_be_a_monday(spark, sample_dir):
     thursday = date(2024, 1, 18)
     expected = run_sql(statement("section_rollup", thursday), sample_dir)
