@@ -24,7 +24,7 @@ def session_links(hits: DataFrame) -> DataFrame:
         "shared_sessions",
     )
     candidates = prefilter(members, shared, ["session_id"]).distinct()
-    links = lookup_join(candidates, shared, ["session_id"], spread_by=["userid"])
+    links = lookup_join(candidates, shared, ["session_id"], spread_by=["userid"], hot_keys_from=members)
     return links.selectExpr("userid AS a", "first_account AS b")
 
 

@@ -1,5 +1,7 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = _stored_edges(links)
     renamings = [_leaders(edges, seed=0)]
     while True:
-        edges = _stored_edges(_renamed(_renamed(edges, "a", renamings[-1]), "b", renamings[-1]))
+        edges = _stored_edges(_renamed(edges, ["a", "b"], renamings[-1]))
         if edges.isEmpty():
             break
         # Keeping an order for two steps collapses any star: first its hub takes the least name, then its rim.
@@ -25,7 +27,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     labels = renamings.pop()
     for earlier in reversed(renamings):
-        labels = materialize(_renamed(earlier, "leader", labels), "components")
+        labels = materialize(_renamed(earlier, ["leader"], labels), "components")
     return labels.withColumnRenamed("leader", "component")
 
 
@@ -40,7 +42,11 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     return materialize(candidates.groupBy("node").agg(F.expr("min(candidate).name AS leader")), "leaders")
 
 
-def _renamed(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
-    names = leaders.selectExpr(f"node AS {column}", "leader AS new_name")
-    joined = lookup_join(rows, names, [column], "left", spread_by=rows.columns)
-    return joined.withColumn(column, F.coalesce("new_name", column)).select(*rows.columns)
+def _renamed(stored: DataFrame, columns: Sequence[str], leaders: DataFrame) -> DataFrame:
+    """Replace the nodes in some columns by their leaders, where they have one."""
+    rows = stored
+    for column in columns:
+        names = leaders.selectExpr(f"node AS {column}", "leader AS new_name")
+        joined = lookup_join(rows, names, [column], "left", spread_by=stored.columns, hot_keys_from=stored)
+        rows = joined.withColumn(column, F.coalesce("new_name", column)).select(*stored.columns)
+    return rows

@@ -39,31 +39,52 @@ def prefilter(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFram
 
 
 def lookup_join(
-    facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", *, spread_by: Sequence[str]
+    facts: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    *,
+    spread_by: Sequence[str],
+    hot_keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """Join by broadcast if the lookup is small, and by a shuffle with salted hot keys if it is not.
 
-    ``how`` is inner, left, left_semi or left_anti. ``spread_by`` names columns of ``facts`` that vary
-    among the rows of one key.
+    ``how`` is inner, left, left_semi or left_anti. ``spread_by`` names columns of ``facts`` that vary among the
+    rows of one key. Finding the hot keys takes a pass over ``facts``. If they are costly to compute,
+    ``hot_keys_from`` may give the plainer table that their keys come from.
     """
     if is_small(lookup):
         return facts.join(F.broadcast(lookup), list(on), how)
-    return salted_join(facts, lookup, on, how, spread_by=spread_by)
+    hot_keys = find_hot_keys(facts if hot_keys_from is None else hot_keys_from, on)
+    return salted_join(facts, lookup, on, how, spread_by=spread_by, hot_keys=hot_keys)
+
+
+def find_hot_keys(rows: DataFrame, on: Sequence[str]) -> list[int]:
+    """The hashes of at most ``1 / HOT_KEY_SHARE`` keys, among them every key that has that share of the rows."""
+    return rows.selectExpr(f"{_key_hash(on)} AS key").freqItems(["key"], HOT_KEY_SHARE).first()[0]
 
 
 def salted_join(
-    facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", *, spread_by: Sequence[str]
+    facts: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    *,
+    spread_by: Sequence[str],
+    hot_keys: Sequence[int],
 ) -> DataFrame:
     """A shuffle join that spreads each hot key of ``facts``, null included, over many tasks.
 
-    One pass over the key columns finds at most ``1 / HOT_KEY_SHARE`` candidates, and only their lookup
-    rows are copied. The salt is a hash of the row, so a retried task sends every row to the same place.
+    Only the lookup rows of hot keys are copied. The salt is a hash of the row, so a retried task sends every
+    row to the same place.
     """
-    key = f"xxhash64({', '.join(on)})"
-    hot_keys = facts.selectExpr(f"{key} AS key").freqItems(["key"], HOT_KEY_SHARE).first()[0]
     if not hot_keys:
         return facts.join(lookup, list(on), how)
-    salts = f"if({key} IN ({', '.join(f'{hot_key}L' for hot_key in hot_keys)}), {SALTS}, 1)"
+    salts = f"if({_key_hash(on)} IN ({', '.join(f'{hot_key}L' for hot_key in hot_keys)}), {SALTS}, 1)"
     spread = facts.withColumn("_salt", F.expr(f"pmod(hash({', '.join(spread_by)}), {salts})"))
     copied = lookup.withColumn("_salt", F.expr(f"explode(sequence(0, {salts} - 1))"))
     return spread.join(copied, [*on, "_salt"], how).drop("_salt")
+
+
+def _key_hash(on: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(on)})"

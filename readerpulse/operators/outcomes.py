@@ -72,15 +72,17 @@ def run_contracts(snapshots: DataFrame, run_dates: Sequence[date], days: DayRang
     )
 
 
-def outcome_status(contracts: DataFrame) -> DataFrame:
+def outcome_status(contracts: DataFrame, with_window_tenure: bool = False) -> DataFrame:
     """From :func:`run_contracts`, each subscriber of each window with pack, tenure and churn label.
 
     Tenure is read in the outcome week, so it is null for every churner and must not be used to predict churn.
+    ``with_window_tenure`` adds ``window_tenure_days``, which is read inside the window and so gives nothing away.
     """
     packs = ", ".join(
         f"struct('{label}' AS product_usage_duration,"
         f" max(if(days_back <= {days.oldest}, mpc, NULL)) AS mpc_current,"
-        f" max(if(days_back <= {days.oldest}, print_or_digi_flag, NULL)) AS mpc_type_current)"
+        f" max(if(days_back <= {days.oldest}, print_or_digi_flag, NULL)) AS mpc_type_current,"
+        f" min(if(days_back <= {days.oldest}, start_date, NULL)) AS earliest_start)"
         for label, days in OUTCOME_WINDOWS.items()
     )
     subscribers = contracts.groupBy("userid", "period_current").agg(
@@ -105,6 +107,7 @@ def outcome_status(contracts: DataFrame) -> DataFrame:
             "1L AS active_current",
             "active_next",
             "1 - active_next AS outcome_churn",
+            *(["datediff(period_current, earliest_start) AS window_tenure_days"] if with_window_tenure else []),
         )
     )
 

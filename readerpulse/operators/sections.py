@@ -52,16 +52,17 @@ def place_hits(hits: DataFrame, lookup: DataFrame) -> DataFrame:
     Keeps the reader, the dates and the article. A row stands for ``hits`` hits, because they are counted up first
     if the join needs a shuffle. A lookup that carries ``period_current`` is matched run by run.
     """
-    kept = [name for name in hits.columns if name in _PLACED_COLUMNS]
+    keyed = hits.selectExpr(
+        *(name for name in hits.columns if name in _PLACED_COLUMNS),
+        "if(forced_section IS NULL, content_id, NULL) AS content_key",
+    )
     if is_small(lookup):
-        reads = hits.selectExpr(*kept, "1L AS hits")
+        reads = keyed.selectExpr("*", "1L AS hits")
     else:
-        reads = hits.groupBy(*kept).agg(F.count("*").alias("hits"))
-    keyed = reads.selectExpr("*", "if(forced_section IS NULL, content_id, NULL) AS content_key")
+        reads = keyed.groupBy(*keyed.columns).agg(F.count("*").alias("hits"))
     keys = [name for name in lookup.columns if name != "section"]
-    return lookup_join(keyed, lookup, keys, "left", spread_by=["userid", "content_id"]).selectExpr(
-        *reads.columns, f"coalesce(forced_section, section, '{OTHER}') AS final_section"
-    )
+    matched = lookup_join(reads, lookup, keys, "left", spread_by=["userid", "content_id"], hot_keys_from=keyed)
+    return matched.selectExpr(*reads.columns, f"coalesce(forced_section, section, '{OTHER}') AS final_section")
 
 
 def section_counts(placed_hits: DataFrame) -> DataFrame:

@@ -15,7 +15,6 @@ from readerpulse.config import (
     NO_USAGE,
     ONE_WEEK,
     TWELVE_WEEKS,
-    WINDOWS,
 )
 from readerpulse.functions.accounts import DIGITAL_PACK_TYPES
 from readerpulse.functions.calendar import days_between
@@ -23,7 +22,7 @@ from readerpulse.functions.devices import DEVICES
 from readerpulse.operators.audience import listed_hits
 from readerpulse.operators.grouping import with_total
 from readerpulse.operators.metrics import metric_thresholds, metric_values, with_bins
-from readerpulse.operators.outcomes import recent_outcomes
+from readerpulse.operators.outcomes import outcome_status, recent_outcomes
 from readerpulse.operators.percentiles import exact_percentiles
 from readerpulse.operators.periods import USER_WINDOW, seen_in_windows
 from readerpulse.operators.ranking import number_rows, top_rows
@@ -45,22 +44,11 @@ def churn_by_tenure(spark: SparkSession, data_dir: str, run_date: date = DEFAULT
     Tenure is read inside the window. That of the outcome table is null for churners, and gives them away.
     """
     plan = OverallRunPlan.open(spark, data_dir, run_date)
-    windows = ", ".join(f"'{window.label}', {window.days.oldest}" for window in WINDOWS)
-    subscribers = (
-        plan.contracts.selectExpr("*", f"explode(map({windows})) AS (product_usage_duration, oldest_day)")
-        .where("days_back <= oldest_day OR in_outcome_week")
-        .groupBy(*USER_WINDOW)
-        .agg(
-            F.expr("bool_or(days_back <= oldest_day) AS is_subscriber"),
-            F.expr("max(if(days_back <= oldest_day, datediff(period_current, start_date), NULL)) AS tenure"),
-            F.expr("bigint(NOT bool_or(in_outcome_week)) AS outcome_churn"),
-        )
-        .where("is_subscriber")
-    )
+    subscribers = recent_outcomes(outcome_status(plan.contracts, with_window_tenure=True))
     active_days = materialize(metric_values(plan.window_usage, [ACTIVE_DAYS]), "active_days")
     bins = with_bins(active_days, materialize(metric_thresholds(active_days), "metric_thresholds"))
 
-    bands = " ".join(f"WHEN tenure >= {first_day} THEN '{band}'" for band, first_day in TENURE_BANDS.items())
+    bands = " ".join(f"WHEN window_tenure_days >= {days} THEN '{band}'" for band, days in TENURE_BANDS.items())
     segment = [
         "product_usage_duration",
         F.expr(f"CASE {bands} ELSE 'Unknown' END AS tenure_band"),

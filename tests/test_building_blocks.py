@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from readerpulse.operators.components import connected_components
 from readerpulse.operators.grouping import shared_users
-from readerpulse.operators.joins import BROADCAST_LIMIT_SETTING, is_small, salted_join
+from readerpulse.operators.joins import BROADCAST_LIMIT_SETTING, is_small, lookup_join
 from readerpulse.operators.percentiles import exact_percentiles
 from readerpulse.operators.ranking import number_rows
 from readerpulse.operators.timelines import as_of, fill_gaps, number_runs
@@ -53,15 +53,15 @@ def test_percentiles_equal_exact_fractions(spark):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_salted_join_equals_a_plain_join(spark, how):
+def test_salted_join_equals_a_plain_join(spark, no_broadcast, how):
     facts = spark.range(6000).selectExpr("id", "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END AS key")
     lookup = frame(spark, "key label", [(7, "a"), (7, "b"), (10, "c"), (None, "d"), (-1, "e")])
-    assert_same_rows(salted_join(facts, lookup, ["key"], how, spread_by=["id"]), facts.join(lookup, "key", how))
+    assert_same_rows(lookup_join(facts, lookup, ["key"], how, spread_by=["id"]), facts.join(lookup, "key", how))
 
 
 def test_salted_join_spreads_a_hot_key_evenly(fixed_partitions):
     facts = fixed_partitions.range(60_000).selectExpr("id", "if(id % 2 = 0, 1, id) AS key")
-    joined = salted_join(facts, fixed_partitions.range(60_000).toDF("key"), ["key"], spread_by=["id"])
+    joined = lookup_join(facts, fixed_partitions.range(60_000).toDF("key"), ["key"], spread_by=["id"])
     sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 60_000
     assert max(sizes) < 1.5 * min(sizes)
