@@ -13,7 +13,8 @@ from readerpulse.sources.schemas import SCHEMAS
 from readerpulse.storage.csv_files import read_csv, write_csv
 from readerpulse.storage.files import Files
 from readerpulse.storage.partitions import replace_partitions
-from readerpulse.storage.scratch import scratch_folder
+from readerpulse.storage.scratch import short_lived_folder
+from readerpulse.storage.warehouse import Warehouse
 
 _TABLE_SCHEMA = SCHEMAS["account_snapshots"]
 _SHARD_SCHEMA = StructType([field for field in _TABLE_SCHEMA if field.name != "dt"])
@@ -56,8 +57,8 @@ def account_shard_load(
     spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE, output_dir: str | None = None
 ) -> DataFrame:
     """Deliver the snapshots as daily CSV shards, then load those that a run needs into one dated table."""
-    scratch = scratch_folder(spark, "shards")
-    write_shards(Inputs(spark, data_dir).snapshots, f"{scratch}/delivery")
     first_day, last_day = USAGE_DAYS.first_day(run_date), OUTCOME_DAYS.last_day(run_date)
-    table_dir = f"{output_dir or scratch}/account_snapshots"
-    return load_shards(spark, f"{scratch}/delivery", table_dir, first_day, last_day)
+    table_dir = Warehouse(spark, output_dir).path("account_snapshots")
+    with short_lived_folder(spark, "shards") as folder:
+        write_shards(Inputs(spark, data_dir).snapshots, f"{folder}/delivery")
+        return load_shards(spark, f"{folder}/delivery", table_dir, first_day, last_day)

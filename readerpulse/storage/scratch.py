@@ -2,7 +2,7 @@
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,6 +28,11 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return Files(spark).make_temporary_folder(shared_folder(spark), f"readerpulse-{purpose}")
 
 
+def short_lived_folder(spark: SparkSession, purpose: str) -> AbstractContextManager[str]:
+    """A new, empty folder inside the shared folder, which lasts until the end of a ``with`` block."""
+    return Files(spark).temporary_folder(shared_folder(spark), f"readerpulse-{purpose}")
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once into a scratch table and continue from there.
 
@@ -39,8 +44,7 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 @contextmanager
 def materialized(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
     """:func:`materialize` for the length of a block, so that a long-running stream leaves nothing behind."""
-    spark = rows.sparkSession
-    with Files(spark).temporary_folder(shared_folder(spark), f"readerpulse-{purpose}") as folder:
+    with short_lived_folder(rows.sparkSession, purpose) as folder:
         yield _stored_in(folder, rows)
 
 

@@ -31,6 +31,7 @@ class StreamJob(ABC):
         self.spark = inputs.spark
         self.inputs = inputs
         self.folder = folder
+        self.checkpoint = f"{folder}/checkpoint"
 
     @abstractmethod
     def prepare(self, *streams: DataFrame) -> DataFrame:
@@ -61,7 +62,7 @@ class StreamJob(ABC):
             self.prepare(*streams)
             .writeStream.foreachBatch(self.apply)
             .outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.folder}/checkpoint")
+            .option("checkpointLocation", self.checkpoint)
             .trigger(**trigger)
             .start()
         )

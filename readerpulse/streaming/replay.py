@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from readerpulse.storage.files import Files
-from readerpulse.storage.scratch import scratch_folder
+from readerpulse.storage.scratch import short_lived_folder
 from readerpulse.streaming.job import StreamJob
 
 DEFAULT_DELIVERIES = 3
@@ -19,15 +19,18 @@ def replay(job: StreamJob, deliveries: int = DEFAULT_DELIVERIES) -> DataFrame:
     The job is started afresh from its checkpoint for each delivery, as a scheduled job would be.
     """
     files = Files(job.spark)
-    waiting, landing = scratch_folder(job.spark, "deliveries"), scratch_folder(job.spark, "landing")
-    for feed in job.feeds:
-        _write_deliveries(job.inputs.read(feed), _ARRIVAL_DATES[feed], deliveries, f"{waiting}/{feed}")
-        files.make_folder(f"{landing}/{feed}")
-    for number in range(deliveries):
+    if files.exists(job.checkpoint):
+        raise FileExistsError(f"{job.folder} has been fed before, so a replay would count its rows twice")
+    with short_lived_folder(job.spark, "replay") as folder:
+        waiting, landing = f"{folder}/waiting", f"{folder}/landing"
         for feed in job.feeds:
-            if files.exists(delivery := f"{waiting}/{feed}/delivery={number}"):
-                files.rename(delivery, f"{landing}/{feed}/{number}")
-        job.start(landing).awaitTermination()
+            _write_deliveries(job.inputs.read(feed), _ARRIVAL_DATES[feed], deliveries, f"{waiting}/{feed}")
+            files.make_folder(f"{landing}/{feed}")
+        for number in range(deliveries):
+            for feed in job.feeds:
+                if files.exists(delivery := f"{waiting}/{feed}/delivery={number}"):
+                    files.rename(delivery, f"{landing}/{feed}/{number}")
+            job.start(landing).awaitTermination()
     return job.result()
 
 

@@ -11,6 +11,7 @@ from readerpulse.plans.incremental import SubscriberStateTable, usage_master_inc
 from readerpulse.sources.inputs import Inputs
 from readerpulse.sql_spec import statement
 from readerpulse.storage.batch_table import BatchTable
+from readerpulse.streaming.replay import replay
 from tests.compare import assert_same_rows, run_sql, tuples
 from tests.tables import awkward_tables, day, hit, snapshot, write_inputs, write_table
 
@@ -89,6 +90,12 @@ def test_a_late_hit_joins_two_visits_and_a_too_late_one_is_set_aside(feed_of):
     assert tuples(job.late_hits.read(), "customer_id") == [("too_late",)]
 
 
+def test_a_stream_that_has_been_fed_cannot_be_replayed_into(feed_of):
+    job = feed_of("visits").deliver(activity=[hit("u", 8)])
+    with pytest.raises(FileExistsError):
+        replay(job)
+
+
 def test_an_alert_is_raised_by_the_clock_then_closed_then_withdrawn(feed_of):
     feed = feed_of("inactivity_alerts")
     steps = [
