@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from readerpulse.config import DEFAULT_RUN_DATE, WEEK
 from readerpulse.plans.journal import COMPLETE, FAILED, RunJournal
 from readerpulse.plans.publishing import EXTRACTS, HISTORIES, publish_together, reuse
-from readerpulse.plans.run_plan import RunPlan
+from readerpulse.plans.run_plan import LegacyRunPlan, RunPlan
 from readerpulse.settings import Settings, load_settings
 from readerpulse.storage.csv_files import write_csv
 from readerpulse.storage.scratch import scratch_folder
@@ -49,7 +49,7 @@ def run_week(
     Running a failed date again continues after the last step that it finished. Running a completed date
     again rebuilds it, and replaces that date in the histories. ``after_step`` is told each step's tables.
     """
-    plan = RunPlan.open(spark, data_dir, run_date)
+    plan = (LegacyRunPlan if settings.legacy_faults else RunPlan).open(spark, data_dir, run_date)
     warehouse = Warehouse(spark, settings.output_dir)
     steps = (*STEPS, DASHBOARD_VIEWS) if settings.dashboard_views else STEPS
     journal = RunJournal(warehouse, run_date)

@@ -11,7 +11,7 @@ _ENVIRONMENTS = resources.files("readerpulse") / "environments"
 
 @dataclass(frozen=True)
 class Settings:
-    """Where a weekly run publishes, and which optional outputs it adds.
+    """Where a weekly run publishes, and which of its options are on. The environment files explain each.
 
     ``export_dir`` may contain ``{run_date}``, to keep one folder of CSV extracts per run.
     """
@@ -20,6 +20,7 @@ class Settings:
     export_dir: str
     export_extracts: bool = False
     dashboard_views: bool = False
+    legacy_faults: bool = False
 
 
 def environments() -> list[str]:

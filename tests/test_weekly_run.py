@@ -55,6 +55,13 @@ def test_a_stopped_run_continues_and_ends_with_every_table_right(spark, sample_d
         assert_same_rows(read_csv(spark, [f"{tmp_path}/prod/exports/{RUN}/{table}"], extract.schema), extract)
 
 
+def test_a_run_can_publish_with_the_old_jobs_faults(spark, awkward_dir, tmp_path):
+    warehouse = run_week(spark, awkward_dir, replace(load_settings("dev", str(tmp_path)), legacy_faults=True), RUN)
+    for table in ("engagement_current", "section_windows", "section_current", "dash_metrics"):
+        expected = run_sql(statement(f"{EXTRACTS.get(table, table)}_legacy"), awkward_dir)
+        assert_same_rows(warehouse.read(table), expected)
+
+
 def test_a_restart_rebuilds_tables_that_another_run_has_replaced_meanwhile(spark, tmp_path):
     data_dir = write_inputs(tmp_path, activity=[hit("u", 9), hit("u", 16)], account_snapshots=[snapshot("u", 9)])
     settings = load_settings("dev", str(tmp_path))
