@@ -58,11 +58,9 @@ def _strongest_sections(waiting: DataFrame, voter_views: DataFrame, voters: Data
     Adding up shared sessions over an article's neighbours is the same as adding up neighbours over its
     sessions. So each session is reduced to a count per section, and no pairs of articles are formed.
     """
-    ballots = (
-        lookup_join(voter_views, voters, ["content_id"], spread_by=_SESSION)
-        .groupBy(*_SESSION, "section")
-        .agg(F.count("*").alias("votes"))
-    )
+    votes = lookup_join(voter_views, voters, ["content_id"], spread_by=_SESSION)
+    # A join may be larger than its inputs, so only a stored copy shows whether the ballots can be broadcast.
+    ballots = materialize(votes.groupBy(*_SESSION, "section").agg(F.count("*").alias("votes")), "ballots")
     support = (
         lookup_join(waiting, ballots, _SESSION, spread_by=["content_id"])
         .groupBy("content_id", "section")
