@@ -1,8 +1,8 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
-from collections.abc import Iterator
-from contextlib import AbstractContextManager, contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +10,8 @@ from readerpulse.storage.files import Files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+Store = Callable[[DataFrame, str], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session gets a temporary one if it has none."""
@@ -48,6 +50,13 @@ def materialized(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
         yield _stored_in(folder, rows)
 
 
+@contextmanager
+def scratch_tables() -> Iterator[Store]:
+    """A function like :func:`materialize` whose tables all last until the end of the block."""
+    with ExitStack() as tables:
+        yield lambda rows, purpose: tables.enter_context(materialized(rows, purpose))
+
+
 def _stored_in(folder: str, rows: DataFrame) -> DataFrame:
     rows.write.parquet(f"{folder}/rows")
     return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
