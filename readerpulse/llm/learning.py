@@ -1,6 +1,6 @@
 """What the numpy models share: bounded training samples, sparse rows, an optimiser and batch scoring."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -16,7 +16,7 @@ class SampleBound(NamedTuple):
     """The most distinct texts, and the most UTF-8 bytes of them, that one training sample holds."""
 
     texts: int = 20_000
-    bytes: int = 40 * 2**20
+    bytes: int = 24 * 2**20
 
 
 class SparseRows(NamedTuple):
@@ -25,6 +25,10 @@ class SparseRows(NamedTuple):
     columns: Ragged
     values: np.ndarray
 
+    @classmethod
+    def chain(cls, parts: Sequence["SparseRows"]) -> "SparseRows":
+        return cls(Ragged.chain([part.columns for part in parts]), np.concatenate([part.values for part in parts]))
+
     def times(self, weights: np.ndarray) -> np.ndarray:
         return self.columns.sums(weights[self.columns.values] * self.values)
 

@@ -165,8 +165,7 @@ def _fit_scorer(texts: pa.Array, good: np.ndarray, steps: int = 80, penalty: flo
     """Logistic regression on soft labels."""
     weights = np.zeros(FEATURE_BUCKETS)
     if len(texts):
-        parts = [_features(texts[part])[0] for part in slices(texts)]
-        rows = SparseRows(Ragged.chain([part.columns for part in parts]), np.concatenate([p.values for p in parts]))
+        rows = SparseRows.chain([_features(texts[part])[0] for part in slices(texts)])
         optimiser = Adam(weights, rate=0.1, floor=1e-4)
         for _ in range(steps):
             errors = (sigmoid(rows.times(weights)) - good) / len(good)

@@ -21,12 +21,12 @@ from readerpulse.llm.learning import (
     score_column,
     sigmoid,
 )
-from readerpulse.llm.tokens import AT_PUNCTUATION, Lexicon, Ragged, hashed_words, mix, slices, text_bytes
+from readerpulse.llm.tokens import AT_PUNCTUATION, Lexicon, Ragged, hashed_words, slices, text_bytes
 from readerpulse.operators.joins import broadcast_if_small
 from readerpulse.storage.scratch import materialized
 
 # A word also counts by its first so many bytes, so that other forms of a toxic word are recognised.
-STEM_BYTES = (4, 5)
+STEM_BYTES = (4, 6)
 
 
 @dataclass(frozen=True)
@@ -37,7 +37,7 @@ class ToxicityModel:
     weights: np.ndarray
 
     def scores(self, texts: pa.Array) -> np.ndarray:
-        return sigmoid(_present(_terms(texts), self.terms).times(self.weights) + self.weights[-1])
+        return sigmoid(_present(texts, self.terms).times(self.weights) + self.weights[-1])
 
 
 def fit_toxicity_model(
@@ -85,13 +85,12 @@ def fit_on_examples(
     Terms can only add to the score, so padding a toxic text with harmless words does not hide it. A penalty on the
     logarithm of each weight leaves the few terms that explain many examples, not the many that explain one.
     """
-    all_terms = Ragged.chain([_terms(texts[part]) for part in slices(texts)])
-    terms = Lexicon(_telling_terms(all_terms, confirmed, unlabelled, prior))
-    rows = _present(all_terms, terms)
+    terms = Lexicon(_telling_terms(texts.filter(confirmed), texts.filter(unlabelled), prior))
+    rows = SparseRows.chain([_present(texts[part], terms) for part in slices(texts)])
 
     weights = np.append(np.zeros(len(terms)), np.log(prior / (1 - prior)))
     optimiser = Adam(weights, rate=0.05, floor=0.1 * prior / confirmed.sum())
-    penalty = 0.05 * prior / confirmed.sum() ** 0.75
+    penalty = 0.08 * prior / confirmed.sum() ** 0.75
     for _ in range(steps):
         slopes = risk_slopes(rows.times(weights) + weights[-1], confirmed, unlabelled, prior)
         optimiser.step(np.append(rows.gradient(slopes, len(terms)) + penalty / (1 + weights[:-1]), slopes.sum()))
@@ -113,24 +112,29 @@ def risk_slopes(margins: np.ndarray, confirmed: np.ndarray, unlabelled: np.ndarr
 
 
 def _terms(texts: pa.Array) -> Ragged:
+    """Each text's distinct words and stems. One that it uses repeatedly gives a second term, which says so."""
     text = text_bytes(texts)
     words = hashed_words(text, AT_PUNCTUATION)
-    stems = [mix(hashed_words(text, AT_PUNCTUATION, size).values) for size in STEM_BYTES]
-    return Ragged(np.stack([words.values, *stems], axis=1).ravel(), words.offsets * (1 + len(stems))).distinct()
+    stems = [hashed_words(text, AT_PUNCTUATION, size).values + size for size in STEM_BYTES]
+    used, counts = Ragged(np.stack([words.values, *stems], axis=1).ravel(), words.offsets * (1 + len(stems))).counted()
+    both = Ragged(np.stack([used.values, ~used.values], axis=1).ravel(), 2 * used.offsets)
+    return both.where((counts[:, None] > (0, 1)).ravel())
 
 
-def _present(found: Ragged, terms: Lexicon) -> SparseRows:
+def _present(texts: pa.Array, terms: Lexicon) -> SparseRows:
+    found = _terms(texts)
     numbers = terms.numbers(found.values)
     columns = Ragged(numbers, found.offsets).where(numbers < len(terms))
     return SparseRows(columns, np.ones(len(columns.values)))
 
 
-def _telling_terms(terms: Ragged, confirmed: np.ndarray, unlabelled: np.ndarray, prior: float) -> np.ndarray:
+def _telling_terms(confirmed: pa.Array, unlabelled: pa.Array, prior: float) -> np.ndarray:
     """The terms of several toxic examples for which Bayes' rule says that a text holding them is likely toxic."""
-    candidates, in_confirmed = np.unique(terms.values[np.repeat(confirmed, terms.lengths())], return_counts=True)
-    repeated = in_confirmed >= min(2, confirmed.sum())
-    lexicon = Lexicon(candidates[repeated])
-    numbers = lexicon.numbers(terms.values[np.repeat(unlabelled, terms.lengths())])
-    in_unlabelled = np.bincount(numbers, minlength=len(lexicon) + 1)[:-1]
-    expected_toxic = prior * unlabelled.sum() * in_confirmed[repeated] / confirmed.sum()
-    return lexicon.entries[expected_toxic >= (1 + prior) / 2 * in_unlabelled]
+    held = np.concatenate([_terms(confirmed[part]).values for part in slices(confirmed)])
+    candidates, in_confirmed = np.unique(held, return_counts=True)
+    repeated = in_confirmed >= min(2, len(confirmed))
+    terms = Lexicon(candidates[repeated])
+    found = (_present(unlabelled[part], terms).columns.values for part in slices(unlabelled))
+    in_unlabelled = sum(np.bincount(numbers, minlength=len(terms)) for numbers in found)
+    expected_toxic = prior * len(unlabelled) * in_confirmed[repeated] / len(confirmed)
+    return terms.entries[expected_toxic >= (1 + prior) / 2 * in_unlabelled]
