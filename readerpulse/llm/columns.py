@@ -66,9 +66,8 @@ def with_findings(docs: DataFrame, findings: DataFrame, derive: Callable[[Column
 
 def on_id_and_text(docs: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Let an operator drop rows or change texts, but return the columns of ``docs`` whatever it adds or replaces."""
-    others = [name for name in docs.columns if name not in ("doc_id", "text")]
-    rows = step(docs.select("doc_id", "text", *(literal_column(name).alias(f"_{n}") for n, name in enumerate(others))))
-    return rows.select(*(F.col(f"_{others.index(name)}" if name in others else name).alias(name) for name in docs.columns))
+    working = [name if name in ("doc_id", "text") else f"_{place}" for place, name in enumerate(docs.columns)]
+    return step(docs.toDF(*working)).select(*working).toDF(*docs.columns)
 
 
 def literal_column(name: str) -> Column:

@@ -32,8 +32,8 @@ def linked_groups(links: DataFrame, store: Store, links_per_task: int) -> DataFr
 
     def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if found := list(batches):
-            table = pa.Table.from_batches(found)
-            yield pa.record_batch([*spanning_links(table["a"].to_numpy(), table["b"].to_numpy())], ["node", "component"])
+            ends = (column.to_numpy() for column in pa.Table.from_batches(found).columns)
+            yield pa.record_batch([*spanning_links(*ends)], ["node", "component"])
 
     if links.count() > links_per_task:
         groups = connected_components(links)

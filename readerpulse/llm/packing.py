@@ -71,8 +71,10 @@ def token_count(tokenizer_file: str) -> Column:
         tokenizer.encode_special_tokens = True
         tokenizer.no_truncation()
         for texts in batches:
-            parts = (tokenizer.encode_batch(texts[part].to_pylist(), add_special_tokens=False) for part in slices(texts))
-            yield pa.array([len(tokens) for part in parts for tokens in part], pa.int64())
+            counts = []
+            for part in slices(texts):
+                counts += map(len, tokenizer.encode_batch(texts[part].to_pylist(), add_special_tokens=False))
+            yield pa.array(counts, pa.int64())
 
     return count(whole_text())
 

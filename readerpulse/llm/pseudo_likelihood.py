@@ -85,7 +85,7 @@ def score_pseudo_likelihood(docs: DataFrame, model: MaskedModel) -> DataFrame:
         parts = scores.selectExpr("row_key", "n_tokens", "part", "1 AS rows").unionByName(
             counted.selectExpr("row_key", "ln(count) AS part"), allowMissingColumns=True
         )
-        totals = parts.groupBy("row_key").agg(F.max("n_tokens").alias("n"), (F.sum("part") / F.sum("rows")).alias("sum"))
+        totals = parts.groupBy("row_key").agg(F.expr("max(n_tokens) AS n"), F.expr("sum(part) / sum(rows) AS sum"))
         findings = materialize(totals, "likelihoods")
 
     def derive(found: Column) -> dict[str, Column]:

@@ -83,7 +83,7 @@ def _sampled_splitters(keys: DataFrame, ranges: dict[str, np.ndarray], parts: np
     sample = keys.select("key", draws.alias("draws")).where(chance < F.col("draws")).toArrow().sort_by("key")
     sampled = np.repeat(sample["key"].to_numpy(), np.maximum(sample["draws"].to_numpy().round(), 1).astype(int))
     by_range = np.split(sampled, np.searchsorted(sampled, ranges["first"][1:]))
-    quantiles = [found[np.arange(1, count) * len(found) // count] for found, count in zip(by_range, parts) if len(found)]
+    quantiles = [own[np.arange(1, count) * len(own) // count] for own, count in zip(by_range, parts) if len(own)]
     return np.concatenate([np.empty(0, np.int64), *quantiles])
 
 

@@ -62,7 +62,8 @@ def write_archives(
 
     payload = F.coalesce("html", F.lit("")).cast("binary")
     shareable = F.col("page_id").isNotNull() & (F.length(payload) >= min_revisit_bytes)
-    keyed = pages.select("page_id", "url", payload.alias("payload"), F.when(shareable, F.sha2(payload, 256)).alias("key"))
+    key = F.when(shareable, F.sha2(payload, 256))
+    keyed = pages.select("page_id", "url", payload.alias("payload"), key.alias("key"))
     copies = keyed.dropna(subset="key").groupBy("key").agg(F.max("page_id").alias("last"), F.count("*").alias("rows"))
     with materialized(copies.where("rows > 1").drop("rows"), "originals") as originals:
         planned = lookup_join(keyed, originals, ["key"], "left", spread_by=["page_id", "url"])
@@ -147,7 +148,8 @@ def _write_package(folder: str, name: str, rows: Iterator[dict], captured: datet
     system, path = FileSystem.from_uri(folder)
     unfinished = f"{path}/.{uuid.uuid4().hex}.tmp"
     lines, size, checksum = [], 0, sha256()
-    with system.open_output_stream(unfinished, buffer_size=_BUFFER_BYTES) as sink, zipfile.ZipFile(sink, "w") as package:
+    sink = system.open_output_stream(unfinished, buffer_size=_BUFFER_BYTES)
+    with sink, zipfile.ZipFile(sink, "w") as package:
         with package.open(f"archive/{_WARC_NAME}", "w", force_zip64=True) as member:
             for row in rows:
                 uri = target_uri(row["url"])
