@@ -11,6 +11,8 @@ from pyspark.sql import SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
 
+_LONGEST_HEADER = 4096
+
 
 class Files:
     """A thin view of Hadoop's ``FileSystem``. It handles names and markers, never table data."""
@@ -51,6 +53,19 @@ class Files:
         with closing(system.open(location)) as stream:
             return bytes(stream.readAllBytes()).decode()
 
+    def first_line(self, path: str) -> str:
+        """The first line of a text file, or of the first file in a folder that has one."""
+        system, location = self._resolve(path)
+        for status in system.listStatus(location):
+            if status.getLen() and not status.getPath().getName().startswith(("_", ".")):
+                with closing(system.open(status.getPath())) as stream:
+                    return bytes(stream.readNBytes(_LONGEST_HEADER)).splitlines()[0].decode("utf-8-sig")
+        return ""
+
+    def holds_files(self, folder: str) -> bool:
+        system, location = self._resolve(folder)
+        return system.getContentSummary(location).getFileCount() > 0
+
     def write_text(self, path: str, text: str = "") -> None:
         system, location = self._resolve(path)
         with closing(system.create(location, True)) as stream:

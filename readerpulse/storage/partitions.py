@@ -1,4 +1,4 @@
-"""Replacing single days of a Parquet table that is split by date."""
+"""Replacing single partitions of a Parquet table."""
 
 from collections.abc import Collection
 from datetime import date
@@ -8,20 +8,18 @@ from pyspark.sql import DataFrame
 from readerpulse.storage.files import Files
 
 
-def replace_partitions(rows: DataFrame, path: str, column: str, days: Collection[date]) -> None:
-    """Make ``rows`` all that the table holds for these days, and keep every other day.
+def replace_partitions(rows: DataFrame, path: str, column: str, values: Collection[date | str]) -> None:
+    """Make ``rows`` all that the table holds for these values of a column, and keep every other partition.
 
-    A day's earlier rows stay readable until the new ones are complete.
+    Spark writes the new rows aside and swaps them in once they are complete, so a partition's earlier rows stay
+    readable until then, and stay for good if the write fails.
     """
     files = Files(rows.sparkSession)
-    folders = {day: f"{path}/{column}={day}" for day in days}
-    stored = set(days) & set(files.partition_dates(path, column))
-    files_before = {day: files.names(folders[day]) for day in stored}
+    files_before = {folder: files.names(folder) for folder in (f"{path}/{column}={value}" for value in values)}
 
     rows.write.partitionBy(column).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
 
-    # Dynamic overwrite passes over a day without rows, which would leave its old rows in place.
-    absent = set(days) - set(files.partition_dates(path, column))
-    stale = {day for day, names in files_before.items() if files.names(folders[day]) == names}
-    for day in absent | stale:
-        rows.drop(column).limit(0).write.mode("overwrite").parquet(folders[day])
+    # Dynamic overwrite passes over a partition without rows, which would leave its old rows in place.
+    for folder, names in files_before.items():
+        if not files.exists(folder) or (names and files.names(folder) == names):
+            rows.drop(column).limit(0).write.mode("overwrite").parquet(folder)

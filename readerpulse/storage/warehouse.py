@@ -11,6 +11,8 @@ from readerpulse.storage.partitions import replace_partitions
 from readerpulse.storage.scratch import scratch_folder
 
 _RUN_PARTITION = "run_date"
+# A table that is replaced whole has this one partition, because Spark only stages and swaps partitions.
+_EDITION_PARTITION, _EDITION = "edition", "current"
 
 
 class UnfinishedTableError(RuntimeError):
@@ -20,8 +22,8 @@ class UnfinishedTableError(RuntimeError):
 class Warehouse:
     """Holds tables that each run replaces, and histories with one partition per run date.
 
-    A table or partition only counts as written once it has its success marker. Without a ``root``,
-    the tables go to a scratch folder that lasts as long as the application.
+    Old rows stay readable until the new ones are complete, and a partition only counts as written once it has its
+    success marker. Without a ``root``, the tables go to a scratch folder that lasts as long as the application.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
@@ -29,24 +31,32 @@ class Warehouse:
         self.root = root or scratch_folder(spark, "tables")
         self.files = Files(spark)
 
-    def path(self, table: str, run_date: date | None = None) -> str:
-        """The folder of a table, or of one run in a history."""
-        folder = f"{self.root}/{table}"
-        return f"{folder}/{_RUN_PARTITION}={run_date}" if run_date else folder
+    def path(self, table: str) -> str:
+        return f"{self.root}/{table}"
+
+    def rows_path(self, table: str, run_date: date | None = None) -> str:
+        """The folder with the files of a table, or of one run in a history."""
+        partition = f"{_RUN_PARTITION}={run_date}" if run_date else f"{_EDITION_PARTITION}={_EDITION}"
+        return f"{self.path(table)}/{partition}"
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Replace a whole table and return it as stored."""
-        rows.write.mode("overwrite").parquet(self.path(table))
-        return self.spark.read.schema(rows.schema).parquet(self.path(table))
+        edition = rows.withColumn(_EDITION_PARTITION, F.lit(_EDITION))
+        replace_partitions(edition, self.path(table), _EDITION_PARTITION, [_EDITION])
+        self.files.write_text(f"{self.rows_path(table)}/{SUCCESS_MARKER}")
+        return self.spark.read.schema(rows.schema).parquet(self.rows_path(table))
+
+    def holds(self, table: str) -> bool:
+        return self.files.exists(f"{self.rows_path(table)}/{SUCCESS_MARKER}")
 
     def read(self, table: str) -> DataFrame:
-        return self.spark.read.parquet(self._finished(self.path(table)))
+        return self.spark.read.parquet(self._finished(self.rows_path(table)))
 
     def replace_runs(
         self, history: str, rows: DataFrame, run_dates: Sequence[date], date_column: str = "period_current"
     ) -> DataFrame:
         """Make ``rows`` all that a history holds for these run dates, and return them as stored."""
-        folders = [self.path(history, run_date) for run_date in sorted(set(run_dates))]
+        folders = [self.rows_path(history, run_date) for run_date in sorted(set(run_dates))]
         # A constant partition value spares the writer its sort.
         partition = F.lit(run_dates[0]) if len(folders) == 1 else F.to_date(date_column)
         dated = rows.withColumn(_RUN_PARTITION, partition)
@@ -66,8 +76,13 @@ class Warehouse:
             raise UnfinishedTableError(f"No run has been written to {self.path(history)}")
         wanted = [run_date for run_date in stored if run_dates is None or run_date in run_dates]
         if not wanted:
-            return self.spark.read.parquet(self.path(history, stored[-1])).limit(0)
-        return self.spark.read.parquet(*(self._finished(self.path(history, run_date)) for run_date in wanted))
+            return self.spark.read.parquet(self.rows_path(history, stored[-1])).limit(0)
+        return self.spark.read.parquet(*(self._finished(self.rows_path(history, run_date)) for run_date in wanted))
+
+    def abandoned_writes(self, table: str) -> list[str]:
+        """Hidden folders with the files of writes that were killed before Spark could clear them away."""
+        folders = (f"{self.path(table)}/{name}" for name in self.files.names(self.path(table)))
+        return [folder for folder in folders if "/.spark-staging-" in folder and self.files.holds_files(folder)]
 
     def _finished(self, folder: str) -> str:
         if not self.files.exists(f"{folder}/{SUCCESS_MARKER}"):

@@ -48,14 +48,22 @@ def test_a_failed_rerun_leaves_the_published_rows(spark, tmp_path):
     assert tuples(warehouse.read_runs("h")) == [(FIRST, "a")]
 
 
-def test_a_half_written_table_cannot_be_read(spark, tmp_path):
+def test_a_table_changes_only_when_its_write_succeeds(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path))
-    warehouse.replace("t", dated(spark, (FIRST, "a")))
     with pytest.raises(PySparkException):
-        warehouse.replace("t", failing(dated(spark, (FIRST, "b"))))
+        warehouse.replace("t", failing(dated(spark, (FIRST, "never"))))
     with pytest.raises(UnfinishedTableError):
         warehouse.read("t")
 
+    warehouse.replace("t", dated(spark, (FIRST, "a")))
+    with pytest.raises(PySparkException):
+        warehouse.replace("t", failing(dated(spark, (FIRST, "b"))))
+    assert tuples(warehouse.read("t")) == [(FIRST, "a")]
+    assert warehouse.abandoned_writes("t") == []
+
+    warehouse.replace("t", dated(spark))
+    assert_same_rows(warehouse.read("t"), dated(spark))
+
 
 def test_batch_table_takes_each_batch_once_also_after_a_restart(spark, tmp_path):
     for batch_id, value in [(0, "a"), (0, "again"), (1, "b"), (0, "once more")]:
