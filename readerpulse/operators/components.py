@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from readerpulse.operators.joins import lookup_join
-from readerpulse.storage.scratch import materialize
+from readerpulse.storage.scratch import Store, materialize, scratch_tables
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -14,32 +14,33 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     In each step every node takes the name of the neighbour, or itself, that comes first in a
     pseudo-random order, and nodes of the same name become one. The graph shrinks geometrically, so even
-    a long chain needs only a logarithmic number of steps. Each step is stored, to cut the lineage.
+    a long chain needs only a logarithmic number of steps. Each is stored until the end, to cut the lineage.
     """
-    edges = _stored_edges(links)
-    renamings = [_leaders(edges, seed=0)]
-    while True:
-        edges = _stored_edges(_renamed(edges, ["a", "b"], renamings[-1]))
-        if edges.isEmpty():
-            break
-        # Keeping an order for two steps collapses any star: first its hub takes the least name, then its rim.
-        renamings.append(_leaders(edges, seed=len(renamings) // 2))
-
-    labels = renamings.pop()
-    for earlier in reversed(renamings):
-        labels = materialize(_renamed(earlier, ["leader"], labels), "components")
-    return labels.withColumnRenamed("leader", "component")
-
-
-def _stored_edges(links: DataFrame) -> DataFrame:
+    with scratch_tables() as store:
+        edges = _stored_edges(links, store)
+        renamings = [_leaders(edges, 0, store)]
+        while True:
+            edges = _stored_edges(_renamed(edges, ["a", "b"], renamings[-1]), store)
+            if edges.isEmpty():
+                break
+            # Keeping an order for two steps collapses any star: first its hub takes the least name, then its rim.
+            renamings.append(_leaders(edges, len(renamings) // 2, store))
+
+        labels = renamings.pop()
+        for earlier in reversed(renamings):
+            labels = store(_renamed(earlier, ["leader"], labels), "components")
+        return materialize(labels.withColumnRenamed("leader", "component"), "components")
+
+
+def _stored_edges(links: DataFrame, store: Store) -> DataFrame:
     edges = links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
-    return materialize(edges, "edges")
+    return store(edges, "edges")
 
 
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
+def _leaders(edges: DataFrame, seed: int, store: Store) -> DataFrame:
     ends = ", ".join(f"struct(xxhash64({seed}, {end}) AS position, {end} AS name)" for end in ("a", "b"))
     candidates = edges.selectExpr("explode(array(a, b)) AS node", f"least({ends}) AS candidate")
-    return materialize(candidates.groupBy("node").agg(F.expr("min(candidate).name AS leader")), "leaders")
+    return store(candidates.groupBy("node").agg(F.expr("min(candidate).name AS leader")), "leaders")
 
 
 def _renamed(stored: DataFrame, columns: Sequence[str], leaders: DataFrame) -> DataFrame:

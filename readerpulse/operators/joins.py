@@ -16,6 +16,9 @@ DEFAULT_BROADCAST_LIMIT = 16 * 1024 * 1024
 HOT_KEY_SHARE = 0.002
 SALTS = 256
 
+# The most 64-bit words in a Bloom filter. It lets a tenth of other keys through at about 25 million wanted ones.
+FILTER_WORDS = 1 << 21
+
 
 def is_small(table: DataFrame) -> bool:
     """Whether the files behind ``table`` are small enough to broadcast.
@@ -34,8 +37,18 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
 
 
 def prefilter(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Spare later steps the rows without a match in ``wanted``, but only if that takes no shuffle."""
-    return rows.join(F.broadcast(wanted), list(on), "left_semi") if is_small(wanted) else rows
+    """Spare later steps most rows without a match in the stored table ``wanted``, without shuffling them.
+
+    If its keys are too many to broadcast, a Bloom filter of bounded size stands in for them. That lets some other
+    keys through, each with all its rows.
+    """
+    if is_small(wanted):
+        return rows.join(F.broadcast(wanted.select(*on)), list(on), "left_semi")
+    word = F.expr(f"{_key_hash(on)} & {FILTER_WORDS - 1}")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({_key_hash(on)}, {at}) & 63))" for at in (40, 48, 56)))
+    bloom = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    is_set = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+    return rows.join(F.broadcast(bloom), is_set, "left_semi")
 
 
 def lookup_join(
