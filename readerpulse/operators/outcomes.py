@@ -58,10 +58,17 @@ def run_contracts(snapshots: DataFrame, run_dates: Sequence[date], days: DayRang
     dates are parsed here, once per contract rather than once per day.
     """
     read_days = DayRange(days.oldest, OUTCOME_DAYS.newest)
+    contract = ["userid", "mpc", "print_or_digi_flag", "contract_start_date"]
+    rows = active_snapshots(snapshots)
+    if len(set(run_dates)) > 1:
+        # A contract's days are brought together first, so that they are copied to the runs after the shuffle.
+        taken = F.col("dt").between(read_days.first_day(min(run_dates)), read_days.last_day(max(run_dates)))
+        gathered = rows.where(taken).groupBy(*contract).agg(F.collect_set("dt").alias("days"))
+        rows = gathered.select(*contract, F.explode("days").alias("dt"))
     return (
-        in_runs(active_snapshots(snapshots), "dt", read_days, run_dates)
+        in_runs(rows, "dt", read_days, run_dates)
         .withColumn("age", F.datediff("period_current", "dt"))
-        .groupBy("userid", "period_current", "mpc", "print_or_digi_flag", "contract_start_date")
+        .groupBy(*contract, "period_current")
         .agg(
             F.expr(f"min(if(age >= {days.newest}, age, NULL)) AS days_back"),
             F.expr(f"bool_or(age <= {OUTCOME_DAYS.oldest}) AS in_outcome_week"),

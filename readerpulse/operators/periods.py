@@ -2,11 +2,13 @@
 
 from collections.abc import Sequence
 from datetime import date, timedelta
+from itertools import groupby
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from readerpulse.config import NEWEST_WEEK_OFFSET, WINDOWS, DayRange, UsageWindow
+from readerpulse.config import NEWEST_WEEK_OFFSET, USAGE_DAYS, WINDOWS, DayRange, UsageWindow
 from readerpulse.functions.calendar import sunday_of, within
 
 # What identifies a reader or subscriber within one window of one run.
@@ -28,6 +30,23 @@ def in_runs(rows: DataFrame, day: str, days: DayRange, run_dates: Sequence[date]
     )
 
 
+def in_spans(hits: DataFrame, run_dates: Sequence[date]) -> DataFrame:
+    """Each hit once for every ``span`` that holds it: the days of one week that some of the runs take.
+
+    Monday runs all take whole weeks, so however many there are, no hit is copied. A midweek run adds a span at
+    each of its ends. Aggregate by span, then hand the results to :func:`spans_to_runs`.
+    """
+    days = [(day, span) for span, (own_days, _) in enumerate(_spans(run_dates)) for day in own_days]
+    in_range = hits.where(F.col("activity_date").between(min(days)[0], max(days)[0]))
+    return in_range.join(_span_table(hits, "activity_date", days), "activity_date")
+
+
+def spans_to_runs(rows: DataFrame, run_dates: Sequence[date]) -> DataFrame:
+    """Each row once for every run that takes its ``span``, with that run as ``period_current``."""
+    runs = [(run, span) for span, (_, own_runs) in enumerate(_spans(run_dates)) for run in own_runs]
+    return rows.join(_span_table(rows, "period_current", runs), "span").drop("span")
+
+
 def in_windows(weekly: DataFrame) -> DataFrame:
     """Each row once for every window that holds its ``roll_cont_weeks``, as ``product_usage_duration``."""
     labels = [f"'{window.label}'" for window in WINDOWS]
@@ -56,3 +75,18 @@ def of_weeks(hits: DataFrame, window: UsageWindow, run_dates: Sequence[date]) ->
 def of_window(rows: DataFrame, window: UsageWindow) -> DataFrame:
     """The rows of one window."""
     return rows.where(F.col("product_usage_duration") == window.label)
+
+
+def _spans(run_dates: Sequence[date]) -> list[tuple[tuple[date, ...], list[date]]]:
+    runs_of: dict[tuple[date, ...], list[date]] = {}
+    for run in sorted(set(run_dates)):
+        days = (run - timedelta(days=age) for age in range(USAGE_DAYS.newest, USAGE_DAYS.oldest + 1))
+        for _, week in groupby(days, sunday_of):
+            runs_of.setdefault(tuple(week), []).append(run)
+    return list(runs_of.items())
+
+
+def _span_table(rows: DataFrame, name: str, pairs: list[tuple[date, int]]) -> DataFrame:
+    """The calendar bounds this table: it has at most one row per day and run."""
+    days, spans = zip(*pairs)
+    return F.broadcast(rows.sparkSession.createDataFrame(pa.table({name: days, "span": spans})))

@@ -1,6 +1,7 @@
 """Reading by section: the article lookup, and article counts per week and window."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,13 +10,15 @@ from readerpulse.functions.calendar import week_offset
 from readerpulse.functions.phrases import first_match
 from readerpulse.functions.sections import CATALOGUE_RULES, OTHER, SECTION_COLUMNS, SECTIONS, TABLET_RULES
 from readerpulse.operators.joins import is_small, lookup_join
-from readerpulse.operators.periods import USER_WINDOW, in_windows
+from readerpulse.operators.periods import USER_WINDOW, in_windows, spans_to_runs
+from readerpulse.storage.scratch import Store, materialize
 
 # The section with the greatest weight, ties going to the first name, as an aggregate over section weights.
 FAVOURITE_SECTION = "min(struct(-weight, section)).section"
 
-_DATES = ("period_current", "period_active", "roll_cont_weeks", "activity_date")
+_DATES = ("period_current", "period_active", "roll_cont_weeks", "activity_date", "span")
 _PLACED_COLUMNS = ("userid", *_DATES, "content_id", "forced_section")
+_FINAL_SECTION = f"coalesce(forced_section, section, '{OTHER}') AS final_section"
 
 
 def catalogue_names(catalogue: DataFrame) -> DataFrame:
@@ -46,23 +49,49 @@ def section_names(product_rules: DataFrame) -> list[str]:
     return sorted({*SECTIONS, *product_rules.agg(F.collect_set("forced_section")).first()[0]})
 
 
-def place_hits(hits: DataFrame, lookup: DataFrame) -> DataFrame:
+def place_hits(hits: DataFrame, lookup: DataFrame, store: Store = materialize) -> DataFrame:
     """Listed hits once per ``final_section``: their product's forced one, their article's, or Other.
 
-    Keeps the reader, the dates and the article. A row stands for ``hits`` hits, because they are counted up first
-    if the join needs a shuffle. A lookup that carries ``period_current`` is matched run by run.
+    Keeps the reader, the dates and the article. A row stands for ``hits`` hits, because they are counted up and
+    put in ``store`` first if the join needs a shuffle.
     """
-    keyed = hits.selectExpr(
-        *(name for name in hits.columns if name in _PLACED_COLUMNS),
-        "if(forced_section IS NULL, content_id, NULL) AS content_key",
-    )
+    keyed = _with_content_key(hits)
     if is_small(lookup):
         reads = keyed.selectExpr("*", "1L AS hits")
     else:
-        reads = keyed.groupBy(*keyed.columns).agg(F.count("*").alias("hits"))
-    keys = [name for name in lookup.columns if name != "section"]
-    matched = lookup_join(reads, lookup, keys, "left", spread_by=["userid", "content_id"], hot_keys_from=keyed)
-    return matched.selectExpr(*reads.columns, f"coalesce(forced_section, section, '{OTHER}') AS final_section")
+        reads = store(keyed.groupBy(*keyed.columns).agg(F.count("*").alias("hits")), "reads")
+    return _looked_up(reads, lookup).selectExpr(*reads.columns, _FINAL_SECTION)
+
+
+def place_reads_of_runs(span_hits: DataFrame, lookup: DataFrame, run_dates: Sequence[date]) -> DataFrame:
+    """Each reader's distinct articles of a week, once per run and ``final_section``, by each run's own lookup.
+
+    They are reduced, looked up and brought together by reader-week once, and only then copied to the runs.
+    """
+    placements = lookup.groupBy("content_key", "section").agg(F.collect_set("period_current").alias("runs"))
+    by_article = placements.groupBy("content_key").agg(F.expr("collect_list(struct(section, runs)) AS placements"))
+    reads = _with_content_key(span_hits.drop("activity_date")).distinct()
+    matched = _looked_up(reads if is_small(by_article) else materialize(reads, "reads"), by_article)
+    own_sections = F.expr("explode_outer(filter(placements, p -> array_contains(p.runs, period_current)).section)")
+    return (
+        spans_to_runs(matched.repartition("userid", "period_active"), run_dates)
+        .withColumn("section", own_sections)
+        .selectExpr("userid", "period_current", "period_active", "content_id", _FINAL_SECTION)
+    )
+
+
+def _with_content_key(hits: DataFrame) -> DataFrame:
+    kept = (name for name in hits.columns if name in _PLACED_COLUMNS)
+    return hits.selectExpr(*kept, "if(forced_section IS NULL, content_id, NULL) AS content_key")
+
+
+def _looked_up(reads: DataFrame, lookup: DataFrame) -> DataFrame:
+    """If the join needs a shuffle, ``reads`` must be stored, and those without a key stay out of it."""
+    if is_small(lookup):
+        return reads.join(F.broadcast(lookup), "content_key", "left")
+    keyed = reads.where("content_key IS NOT NULL")
+    matched = lookup_join(keyed, lookup, ["content_key"], "left", spread_by=["userid"])
+    return matched.unionByName(reads.where("content_key IS NULL"), allowMissingColumns=True)
 
 
 def section_counts(placed_hits: DataFrame) -> DataFrame:

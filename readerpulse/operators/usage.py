@@ -7,6 +7,7 @@ over all tasks, and drops it from plans that do not use it.
 """
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from readerpulse.functions.calendar import days_between, week_offset
 from readerpulse.functions.devices import device, device_type
 from readerpulse.functions.hits import IS_SEARCH_VIEW, IS_VIEW, TIMED_SECS
 from readerpulse.functions.numbers import rounded_share
-from readerpulse.operators.periods import USER_WINDOW, in_windows
+from readerpulse.operators.periods import USER_WINDOW, in_windows, spans_to_runs
 
 USER_WEEK = ["userid", "period_active"]
 
@@ -46,7 +47,9 @@ _MEASURES = {
     "views": (f"if({IS_VIEW}, 1, 0)", "sum"),
     "views_from_search": (f"if({IS_SEARCH_VIEW}, 1, 0)", "sum"),
     **{action: (flag, "sum") for action, flag in ACTIONS.items()},
-    "dwell_secs": (TIMED_SECS, "sum"),
+    # Whole numbers add up alike in any order, which fractions of a second would not.
+    "whole_secs": (f"rint({TIMED_SECS})", "sum"),
+    "nanos": (f"bigint(rint(({TIMED_SECS} - rint({TIMED_SECS})) * 1e9))", "sum"),
 }
 
 _VOLUMES = ["events", "sessions", "views", "views_from_search", *ACTIONS, "dwell_mins"]
@@ -69,7 +72,7 @@ def with_weekly_counts(totals: DataFrame) -> DataFrame:
         "bigint(bit_count(day_mask)) AS active_days",
         f"bigint(bit_count(day_mask & {_WEEKEND_BITS})) AS weekend",
         f"bigint(bit_count(day_mask & {_WEEKDAY_BITS})) AS weekdays",
-        "round(dwell_secs / 60) AS dwell_mins",
+        "round((whole_secs + nanos / 1e9) / 60) AS dwell_mins",
     )
 
 
@@ -86,8 +89,20 @@ def weekly_totals(measures: DataFrame, keys: Sequence[str], by_product: bool = T
 
 def usage_master(audience: DataFrame, by_product: bool = True) -> DataFrame:
     """Each reader's usage per run and week, over all products and, with ``by_product``, per product."""
-    keys = [*USER_WEEK, "period_current"]
-    totals = weekly_totals(hit_measures(audience, [*keys, "product", "session_id"]), keys, by_product)
+    return _master_columns(_reader_weeks(audience, "period_current", by_product))
+
+
+def usage_master_of_runs(span_hits: DataFrame, run_dates: Sequence[date], by_product: bool = True) -> DataFrame:
+    """:func:`usage_master` for several runs. A week is totalled once, and only its totals are copied to the runs."""
+    return _master_columns(spans_to_runs(_reader_weeks(span_hits, "span", by_product), run_dates))
+
+
+def _reader_weeks(hits: DataFrame, period: str, by_product: bool) -> DataFrame:
+    keys = [*USER_WEEK, period]
+    return weekly_totals(hit_measures(hits, [*keys, "product", "session_id"]), keys, by_product)
+
+
+def _master_columns(totals: DataFrame) -> DataFrame:
     return with_devices(totals).select(
         "userid",
         "period_current",
