@@ -1,4 +1,4 @@
-"""Run the weekly job, a backfill, any single job or a stream from the command line."""
+"""Run the weekly job, its repairs, any single job or a stream from the command line."""
 
 import argparse
 import inspect
@@ -7,11 +7,16 @@ from collections.abc import Callable, Sequence
 from datetime import date
 
 from readerpulse.jobs import STREAMS, find_jobs
-from readerpulse.plans.history import history_backfill
-from readerpulse.plans.weekly_run import engagement_run
+from readerpulse.plans.erasure import erase_readers
+from readerpulse.plans.history import rebuild_runs, sync_histories
+from readerpulse.plans.run_plan import PUBLISHED_DIR_SETTING
+from readerpulse.plans.weekly_run import published_counts, refresh_dashboard, run_week
 from readerpulse.session import build_session
-from readerpulse.settings import environments, load_settings
+from readerpulse.settings import Settings, load_settings
+from readerpulse.sources.account_shards import load_shards
 from readerpulse.sources.inputs import Inputs
+from readerpulse.sources.shards import SHARD_PREFIXES
+from readerpulse.storage.warehouse import Warehouse
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -24,9 +29,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _parser() -> argparse.ArgumentParser:
     reading = argparse.ArgumentParser(add_help=False)
     reading.add_argument("--data-dir", required=True, help="folder of the input tables")
-    publishing = argparse.ArgumentParser(add_help=False, parents=[reading])
-    publishing.add_argument("environment", type=str.lower, choices=environments())
-    publishing.add_argument("--root", required=True, help="folder for the environment's relative locations")
+    published = argparse.ArgumentParser(add_help=False)
+    published.add_argument("environment", help="dev, prod, or a .toml file of your own")
+    published.add_argument("--root", required=True, help="folder for the environment's relative locations")
+    publishing = argparse.ArgumentParser(add_help=False, parents=[published])
+    publishing.add_argument("--data-dir", help="folder of the input tables that the environment does not place")
 
     parser = argparse.ArgumentParser(prog="readerpulse", description=__doc__)
     commands = parser.add_subparsers(required=True)
@@ -36,13 +43,34 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("run_date", type=date.fromisoformat)
     run.set_defaults(action=_run)
 
-    backfill = commands.add_parser("backfill", parents=[publishing], help="fill the section history")
+    backfill = commands.add_parser("backfill", parents=[publishing], help="build some run dates anew in both histories")
     backfill.add_argument("run_dates", type=date.fromisoformat, nargs="+")
     backfill.set_defaults(action=_backfill)
 
+    sync = commands.add_parser("sync", parents=[publishing], help="repair dates on which the histories disagree")
+    sync.add_argument("run_date", type=date.fromisoformat, help="the run that the extracts should show")
+    sync.set_defaults(action=_sync)
+
+    refresh = commands.add_parser("refresh", parents=[published], help="add a finished run to the dashboard views")
+    refresh.add_argument("run_date", type=date.fromisoformat)
+    refresh.set_defaults(action=lambda options: refresh_dashboard(_warehouse(options), options.run_date))
+
+    erase = commands.add_parser("erase", parents=[published], help="remove customers from all published tables")
+    erase.add_argument("ids", help="Parquet table with a column userid")
+    erase.set_defaults(action=_erase)
+
+    load = commands.add_parser("load", help="load delivered daily CSV shards into a dated Parquet table")
+    load.add_argument("table", choices=sorted(SHARD_PREFIXES))
+    load.add_argument("first_day", type=date.fromisoformat)
+    load.add_argument("last_day", type=date.fromisoformat)
+    load.add_argument("--shard-dir", required=True)
+    load.add_argument("--table-dir", required=True)
+    load.set_defaults(action=_load)
+
     job = commands.add_parser("job", parents=[reading], help="run one job and show or save its result")
     job.add_argument("name", choices=sorted(find_jobs()), metavar="name")
-    job.add_argument("--run-date", type=date.fromisoformat)
+    job.add_argument("--run-date", type=date.fromisoformat, help="required for a job that has one")
+    job.add_argument("--published-dir", help="start from the tables that the weekly run has published here")
     job.add_argument("--output-dir", help="where a job that publishes tables keeps them")
     job.add_argument("--save", help="new folder for the result, as Parquet")
     job.set_defaults(action=_job)
@@ -63,20 +91,36 @@ def _list(_: argparse.Namespace) -> None:
 
 
 def _run(options: argparse.Namespace) -> None:
-    spark = build_session()
-    engagement_run(spark, options.data_dir, options.run_date, options.environment, options.root).show()
+    settings = _settings(options)
+    published_counts(run_week(build_session(), options.data_dir, settings, options.run_date)).show()
 
 
 def _backfill(options: argparse.Namespace) -> None:
-    output_dir = load_settings(options.environment, options.root).output_dir
-    rows = history_backfill(build_session(), options.data_dir, options.run_dates, output_dir)
-    rows.groupBy("period_current").count().orderBy("period_current").show(len(options.run_dates))
+    rebuild_runs(_inputs(options), _warehouse(options), options.run_dates, _settings(options).legacy_faults)
+
+
+def _sync(options: argparse.Namespace) -> None:
+    found = sync_histories(_inputs(options), _warehouse(options), options.run_date, _settings(options).legacy_faults)
+    found.orderBy("period_current").show(found.count())
+
+
+def _erase(options: argparse.Namespace) -> None:
+    counts = erase_readers(_warehouse(options), build_session().read.parquet(options.ids))
+    counts.orderBy("table_name", "period_current").show(counts.count())
+
+
+def _load(options: argparse.Namespace) -> None:
+    days = options.first_day, options.last_day
+    load_shards(build_session(), options.shard_dir, options.table_dir, *days, options.table)
 
 
 def _job(options: argparse.Namespace) -> None:
     job = find_jobs()[options.name]
     given = _given_options(options, job, "run_date", "output_dir")
-    result = job(build_session(), options.data_dir, **given)
+    if "run_dates" in inspect.signature(job).parameters:
+        raise SystemExit(f"{options.name} takes several dates; use the backfill command")
+    spark = build_session(options={PUBLISHED_DIR_SETTING: options.published_dir} if options.published_dir else None)
+    result = job(spark, options.data_dir, **given)
     if options.save:
         result.write.parquet(options.save)
     else:
@@ -90,10 +134,28 @@ def _stream(options: argparse.Namespace) -> None:
     job.start(options.landing_dir, options.interval).awaitTermination()
 
 
+def _settings(options: argparse.Namespace) -> Settings:
+    try:
+        return load_settings(options.environment, options.root)
+    except ValueError as error:
+        raise SystemExit(str(error)) from error
+
+
+def _inputs(options: argparse.Namespace) -> Inputs:
+    return Inputs(build_session(), options.data_dir, sources=_settings(options).sources)
+
+
+def _warehouse(options: argparse.Namespace) -> Warehouse:
+    return Warehouse(build_session(), _settings(options).output_dir)
+
+
 def _given_options(options: argparse.Namespace, target: Callable, *names: str) -> dict[str, object]:
-    """The optional arguments that were given. It is an error to give one that the target has no use for."""
+    """The optional arguments that were given. The target must have a use for each, and get a date if it takes one."""
     given = {name: getattr(options, name) for name in names if getattr(options, name)}
+    parameters = inspect.signature(target).parameters
     for name in given:
-        if name not in inspect.signature(target).parameters:
+        if name not in parameters:
             raise SystemExit(f"{options.name} does not take --{name.replace('_', '-')}")
+    if "run_date" in parameters and "run_date" not in given:
+        raise SystemExit(f"{options.name} needs --run-date")
     return given

@@ -1,5 +1,7 @@
 """The two wide tables that downstream systems receive, with no null in any column."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,7 +36,9 @@ def engagement_rollup(metrics_wide: DataFrame, outcomes: DataFrame) -> DataFrame
         for prefix in METRIC_PREFIXES
         for column in (f"bigint(rint({prefix}_value)) AS {prefix}_value", f"{prefix}_cat")
     ]
-    return metrics_wide.join(outcomes, USER_WINDOW).selectExpr(
+    too_long = F.raise_error(F.format_string("The dwell time of %s is too large; see the job broken_timers", "userid"))
+    dwell = F.when(F.col("dwell_time_value") >= 2.0**63, too_long).otherwise(F.col("dwell_time_value"))
+    return metrics_wide.join(outcomes, USER_WINDOW).withColumn("dwell_time_value", dwell).selectExpr(
         "userid",
         "string(period_current) AS period_current",
         "product_usage_duration",
@@ -64,6 +68,20 @@ def section_rollup(engagement: DataFrame, section_windows: DataFrame) -> DataFra
     )
 
 
+def history_mismatches(engagement: DataFrame | None, sections: DataFrame | None) -> DataFrame:
+    """Per run, the readers and windows whose all-product row differs between the two rollups or is in only one."""
+    sides = []
+    if engagement is not None:
+        overall = engagement.where(F.col("product") == ALL).withColumnsRenamed(_SECTION_ROLLUP_NAMES)
+        sides.append(overall.withColumn("side", F.lit(1)))
+    if sections is not None:
+        sides.append(sections.drop(*ROLLUP_SECTION_COLUMNS).withColumn("side", F.lit(-1)))
+    rows = reduce(DataFrame.unionByName, sides)
+    balances = rows.groupBy(*rows.drop("side").columns).agg(F.sum("side").alias("balance"))
+    differing = "count(DISTINCT userid, product_usage_duration) FILTER (WHERE balance != 0) AS mismatches"
+    return balances.groupBy(F.to_date("period_current").alias("period_current")).agg(F.expr(differing))
+
+
 def rollup_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """The keys that were added, changed or removed between two versions of one run's engagement rollup."""
     key = ["userid", "product_usage_duration", "product"]

@@ -1,4 +1,4 @@
-"""Jobs on the stored histories: current extracts, their CSV export, backfills and restatements."""
+"""Jobs on the stored histories: current extracts, their CSV export, backfills, restatements and repairs."""
 
 from collections.abc import Sequence
 from datetime import date
@@ -6,15 +6,16 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from readerpulse.config import DEFAULT_RUN_DATE, WEEK
-from readerpulse.operators.rollups import ROLLUP_SECTION_COLUMNS, rollup_changes
-from readerpulse.plans.publishing import EXTRACTS, publish
-from readerpulse.plans.run_plan import OverallRunPlan, RunPlan
+from readerpulse.operators.rollups import ROLLUP_SECTION_COLUMNS, history_mismatches, rollup_changes
+from readerpulse.plans.publishing import publish, publish_together
+from readerpulse.plans.run_plan import LegacyRunPlan, OverallRunPlan, RunPlan
+from readerpulse.plans.tables import EXTRACTS
 from readerpulse.plans.weekly_run import export_extract
 from readerpulse.settings import load_settings
 from readerpulse.sources.inputs import Inputs
 from readerpulse.storage.csv_files import read_csv
 from readerpulse.storage.scratch import materialize, scratch_folder
-from readerpulse.storage.warehouse import Warehouse
+from readerpulse.storage.warehouse import UnfinishedTableError, Warehouse
 
 # The five weekly runs up to the default run date, and a month-start run on a Thursday.
 DEFAULT_BACKFILL_DATES = (
@@ -36,15 +37,15 @@ def engagement_current(
     """
     warehouse = Warehouse(spark, output_dir)
     if run_date - WEEK not in warehouse.run_dates("engagement_rollup"):
-        _refresh_extract(RunPlan.open(spark, data_dir, run_date - WEEK), warehouse, "engagement_current")
-    return _refresh_extract(RunPlan.open(spark, data_dir, run_date), warehouse, "engagement_current")
+        _refresh_extract(RunPlan(Inputs(spark, data_dir), run_date - WEEK), warehouse, "engagement_current")
+    return _refresh_extract(RunPlan(Inputs(spark, data_dir), run_date), warehouse, "engagement_current")
 
 
 def section_current(
     spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE, output_dir: str | None = None
 ) -> DataFrame:
     """Add a run to the section history, and replace the section extract with that run's stored rows."""
-    plan = OverallRunPlan.open(spark, data_dir, run_date)
+    plan = OverallRunPlan(Inputs(spark, data_dir), run_date)
     return _refresh_extract(plan, Warehouse(spark, output_dir), "section_current")
 
 
@@ -58,7 +59,7 @@ def extract_csv_export(
     """Export a run's engagement extract as CSV files, and read them back as a downstream system would."""
     settings = load_settings(environment, root or scratch_folder(spark, "export"))
     warehouse = Warehouse(spark, settings.output_dir)
-    extract = _refresh_extract(RunPlan.open(spark, data_dir, run_date), warehouse, "engagement_current")
+    extract = _refresh_extract(RunPlan(Inputs(spark, data_dir), run_date), warehouse, "engagement_current")
     folder = export_extract(warehouse, "engagement_current", settings.export_dir, run_date)
     return read_csv(spark, [folder], extract.schema)
 
@@ -72,8 +73,10 @@ def history_backfill(
     """Fill the section history for several run dates at once, and return the main figures of its new rows.
 
     The dates share their scans of the sources, yet each gets its own ranges, thresholds and lookup.
+    :func:`rebuild_runs` fills the engagement history as well.
     """
-    plan = OverallRunPlan.open(spark, data_dir, *run_dates)
+    plan = OverallRunPlan(Inputs(spark, data_dir), *run_dates)
+    plan.inputs.check()
     return publish(plan, Warehouse(spark, output_dir), "section_rollup").selectExpr(
         "period_current",
         "userid",
@@ -89,13 +92,40 @@ def history_backfill(
     )
 
 
+def rebuild_runs(inputs: Inputs, warehouse: Warehouse, run_dates: Sequence[date], legacy_faults: bool = False) -> None:
+    """Build some run dates anew in both histories, and in the extracts if they show one of these dates."""
+    plan = (LegacyRunPlan if legacy_faults else RunPlan)(inputs.for_runs(run_dates), *run_dates)
+    plan.inputs.check()
+    _publish_histories(plan, warehouse, list(EXTRACTS.values()))
+
+
+def sync_histories(inputs: Inputs, warehouse: Warehouse, current: date, legacy_faults: bool = False) -> DataFrame:
+    """Rebuild the run dates on which the two histories disagree, and make both extracts show the ``current`` run.
+
+    Returns each stored date's ``mismatches`` as they were found. Dates without any are not touched.
+    """
+    stored = [warehouse.read_runs(history) if warehouse.run_dates(history) else None for history in EXTRACTS.values()]
+    if stored == [None, None]:
+        raise UnfinishedTableError(f"No run has been written to {warehouse.root}")
+    mismatches = materialize(history_mismatches(*stored), "mismatches")
+    if run_dates := [row.period_current for row in mismatches.where("mismatches > 0").collect()]:
+        rebuild_runs(inputs, warehouse, run_dates, legacy_faults)
+    publish_together(RunPlan(inputs, current), warehouse, list(EXTRACTS))
+    return mismatches
+
+
 def restate_run(inputs: Inputs, warehouse: Warehouse, run_date: date) -> DataFrame:
-    """Rebuild one run of the engagement history from today's inputs, and list the rows that changed."""
-    plan = RunPlan(inputs, run_date)
+    """Rebuild one run of the engagement history from today's inputs, and list the rows that changed.
+
+    The section history and the extracts follow, if they hold that run.
+    """
+    plan = RunPlan(inputs.for_runs([run_date]), run_date)
+    plan.inputs.check()
     published = warehouse.read_runs("engagement_rollup", [run_date])
     # The comparison has to be complete before the rows that it reads are replaced.
     changes = materialize(rollup_changes(published, plan.stored("engagement_rollup")), "restatement")
-    publish(plan, warehouse, "engagement_rollup")
+    with_sections = ["section_rollup"] if run_date in warehouse.run_dates("section_rollup") else []
+    _publish_histories(plan, warehouse, ["engagement_rollup", *with_sections])
     return changes
 
 
@@ -109,10 +139,21 @@ def history_restatement(
     warehouse = Warehouse(spark, output_dir)
     if run_date not in warehouse.run_dates("engagement_rollup"):
         first_run = RunPlan(Inputs(spark, data_dir, loaded_by=run_date), run_date)
+        first_run.inputs.check()
         publish(first_run, warehouse, "engagement_rollup")
     return restate_run(Inputs(spark, data_dir), warehouse, run_date)
 
 
+def _publish_histories(plan: RunPlan, warehouse: Warehouse, histories: Sequence[str]) -> None:
+    for history in histories:
+        publish(plan, warehouse, history)
+    for extract in (name for name in EXTRACTS if EXTRACTS[name] in histories and warehouse.holds(name)):
+        shown = warehouse.read(extract).selectExpr("date(period_current)").first()
+        if shown and shown[0] in plan.run_dates:
+            publish(RunPlan(plan.inputs, shown[0]), warehouse, extract)
+
+
 def _refresh_extract(plan: RunPlan, warehouse: Warehouse, extract: str) -> DataFrame:
+    plan.inputs.check()
     publish(plan, warehouse, EXTRACTS[extract])
     return publish(plan, warehouse, extract)

@@ -1,45 +1,53 @@
-"""The stored record of how far a weekly run has come."""
+"""The stored record of how far a weekly run has come, and of what it was started with."""
 
+import json
 import uuid
 from datetime import date
 
-from readerpulse.plans.publishing import HISTORIES
+from readerpulse.plans.tables import HISTORIES
 from readerpulse.storage.warehouse import Warehouse
 
 RUNNING, FAILED, COMPLETE = "running", "failed", "complete"
+ATTEMPT_MARKER = "_ATTEMPT_"
 
 
 class RunJournal:
-    """Tracks the latest attempt at one run date, in ``_runs/<date>`` and in a marker file per table.
+    """Tracks the latest attempt at one run date, in ``_runs/<date>.json`` and in a marker file per table.
 
-    The marker lies inside the table's own folder, so it disappears as soon as anything else starts to
-    overwrite the table. A restart therefore only skips tables that still hold exactly its own rows.
+    The marker lies among the table's own files, so it goes as soon as anything else replaces them. A restart
+    therefore only skips tables that still hold exactly its own rows. ``setup`` is whatever else decides those
+    rows: where the sources are, and which rules apply.
     """
 
     def __init__(self, warehouse: Warehouse, run_date: date) -> None:
         self._warehouse = warehouse
         self._files = warehouse.files
         self._run_date = run_date
-        self._path = f"{warehouse.root}/_runs/{run_date}"
-        entry = self._files.read_text(self._path) if self._files.exists(self._path) else ""
-        self._attempt, _, self.status = entry.partition(" ")
-
-    def begin(self) -> None:
-        """Take up an attempt that did not complete, or else start a new one."""
-        if self.status not in (RUNNING, FAILED):
-            self._attempt = uuid.uuid4().hex
+        self._path = f"{warehouse.root}/_runs/{run_date}.json"
+        entry = json.loads((self._files.exists(self._path) and self._files.read_text(self._path)) or "{}")
+        self._attempt, self.status, self.setup = entry.get("attempt"), entry.get("status"), entry.get("setup")
+
+    def begin(self, setup: dict) -> None:
+        """Take up an attempt with the same setup that did not complete, or else start a new one."""
+        if self.status not in (RUNNING, FAILED) or setup != self.setup:
+            self._attempt, self.setup = uuid.uuid4().hex, setup
         self.report(RUNNING)
 
     def report(self, status: str) -> None:
         self.status = status
-        self._files.write_text(self._path, f"{self._attempt} {status}")
+        entry = {"attempt": self._attempt, "status": status, "setup": self.setup}
+        self._files.write_text(self._path, json.dumps(entry))
 
     def has_published(self, table: str) -> bool:
         return self._files.exists(self._marker(table))
 
+    def vouches_for(self, table: str) -> bool:
+        """Whether the run is complete, and the table still holds that run's rows."""
+        return self.status == COMPLETE and self.has_published(table)
+
     def note_published(self, table: str) -> None:
         self._files.write_text(self._marker(table))
 
     def _marker(self, table: str) -> str:
-        folder = self._warehouse.path(table, self._run_date if table in HISTORIES else None)
-        return f"{folder}/_ATTEMPT_{self._attempt}"
+        folder = self._warehouse.rows_path(table, self._run_date if table in HISTORIES else None)
+        return f"{folder}/{ATTEMPT_MARKER}{self._attempt}"

@@ -7,21 +7,9 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 
 from readerpulse.plans.run_plan import RunPlan
+from readerpulse.plans.tables import EXTRACTS, HISTORIES
 from readerpulse.storage.warehouse import Warehouse
 
-# Tables that keep every run, and their column with the run date.
-HISTORIES = {
-    "engagement_rollup": "period_current",
-    "section_rollup": "period_current",
-    "dash_product_view": "period_current",
-    "dash_pack_view": "period_current",
-    "churn_rate_by_pack": "period",
-    "churn_rate_by_product": "period",
-}
-
-# Extracts for downstream systems, and the history that each is read from.
-EXTRACTS = {"engagement_current": "engagement_rollup", "section_current": "section_rollup"}
-
 
 def publish(plan: RunPlan, warehouse: Warehouse, table: str) -> DataFrame:
     """Write one table and return the plan's rows as stored. The plan's later tables build on that copy."""
@@ -46,9 +34,6 @@ def publish_together(plan: RunPlan, warehouse: Warehouse, tables: Sequence[str])
         write.result()
 
 
-def reuse(plan: RunPlan, warehouse: Warehouse, table: str) -> None:
-    """Let the plan build on a table that has already been published for its run dates."""
-    if table in HISTORIES:
-        plan.use(table, warehouse.read_runs(table, plan.run_dates))
-    elif table not in EXTRACTS:
-        plan.use(table, warehouse.read(table))
+def read_published(warehouse: Warehouse, table: str) -> DataFrame:
+    """All stored rows of a table or history."""
+    return warehouse.read_runs(table) if table in HISTORIES else warehouse.read(table)

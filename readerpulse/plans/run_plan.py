@@ -7,21 +7,31 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from readerpulse.config import CATALOGUE_DAYS, UsageWindow
+from readerpulse.config import ALL, CATALOGUE_DAYS, NO_USAGE, UsageWindow
 from readerpulse.operators import audience, dashboard, legacy, metrics, outcomes, rollups, sections, usage
 from readerpulse.operators.joins import is_small
-from readerpulse.operators.periods import in_runs, of_weeks, of_window
+from readerpulse.operators.periods import in_runs, in_spans, of_weeks, of_window
+from readerpulse.plans.journal import RunJournal
+from readerpulse.plans.tables import EXTRACTS, HISTORIES, PUBLISHED_TABLES
 from readerpulse.sources.inputs import Inputs
+from readerpulse.sources.schemas import SCHEMAS
 from readerpulse.storage.scratch import materialize
+from readerpulse.storage.warehouse import Warehouse
+
+# Where the weekly run publishes. If this is set, reports and models start from its tables.
+PUBLISHED_DIR_SETTING = "spark.readerpulse.publishedDir"
 
 
 class RunPlan:
     """The tables of one or more run dates, each built when it is first asked for.
 
     Tables stay lazy, except those that a later table reads twice: they are stored once. With several run
-    dates each source is still scanned once, and ``period_current`` tells the runs apart.
+    dates each source is still scanned and shuffled once, and ``period_current`` tells the runs apart.
     """
 
+    by_product = True
+    legacy_faults = False
+
     def __init__(self, inputs: Inputs, *run_dates: date) -> None:
         if not run_dates:
             raise ValueError("A plan needs at least one run date")
@@ -30,9 +40,36 @@ class RunPlan:
         self._stored: set[str] = set()
 
     @classmethod
-    def open(cls, spark: SparkSession, data_dir: str, *run_dates: date) -> Self:
-        """The plan over the input tables in a folder."""
-        return cls(Inputs(spark, data_dir), *run_dates)
+    def open(cls, spark: SparkSession, data_dir: str, *run_dates: date, published_dir: str | None = None) -> Self:
+        """The plan over the input tables in a folder, which takes what it can from a published run.
+
+        That must be a complete run of the same date, sources and rules, whose tables nothing has replaced since.
+        """
+        plan = cls(Inputs(spark, data_dir), *run_dates)
+        published_dir = spark.conf.get(PUBLISHED_DIR_SETTING, None) or published_dir
+        if published_dir and len(plan.run_dates) == 1:
+            warehouse = Warehouse(spark, published_dir)
+            journal = RunJournal(warehouse, *plan.run_dates)
+            if journal.setup == plan.setup:
+                for table in filter(journal.vouches_for, PUBLISHED_TABLES):
+                    plan.reuse(warehouse, table)
+        return plan
+
+    @property
+    def setup(self) -> dict:
+        """What decides the plan's rows, besides its run dates."""
+        return {
+            "sources": {table: self.inputs.source(table).location for table in SCHEMAS},
+            "loaded_by": self.inputs.loaded_by and str(self.inputs.loaded_by),
+            "legacy_faults": self.legacy_faults,
+        }
+
+    def reuse(self, warehouse: Warehouse, name: str) -> None:
+        """Build on a table that has already been published for the plan's run dates."""
+        if name not in EXTRACTS:
+            rows = warehouse.read_runs(name, self.run_dates) if name in HISTORIES else warehouse.read(name)
+            is_wanted = self.by_product or "product" not in rows.columns
+            self.use(name, rows if is_wanted else rows.where(F.col("product").isin(ALL, NO_USAGE)))
 
     def table(self, name: str) -> DataFrame:
         """Any of the tables below, by name."""
@@ -43,19 +80,26 @@ class RunPlan:
         setattr(self, name, stored_rows)
         self._stored.add(name)
 
+    def has_stored(self, name: str) -> bool:
+        return name in self._stored
+
     def stored(self, name: str) -> DataFrame:
         """A table that is cheap to read again: its published copy, or else one in scratch space."""
-        if name not in self._stored:
+        if not self.has_stored(name):
             self.use(name, materialize(self.table(name), name))
         return self.table(name)
 
     def subscribers(self, window: UsageWindow) -> DataFrame:
         """The ``outcome_status`` rows of one window, read from no more days than they need."""
+        if self.has_stored("outcome_status"):
+            return of_window(self.outcome_status, window)
         contracts = outcomes.run_contracts(self.inputs.snapshots, self.run_dates, window.days)
         return of_window(outcomes.outcome_status(contracts), window)
 
     def overall_usage(self, window: UsageWindow) -> DataFrame:
         """The 'All' rows of ``window_usage`` for one window, read from no more days than they need."""
+        if self.has_stored("window_usage"):
+            return of_window(self.window_usage, window).where(F.col("product") == ALL)
         weekly = usage.usage_master(of_weeks(self.audience, window, self.run_dates), by_product=False)
         return of_window(usage.window_usage(weekly), window)
 
@@ -63,9 +107,16 @@ class RunPlan:
     def audience(self) -> DataFrame:
         return audience.audience(self.inputs.activity, self.inputs.product_rules, self.run_dates)
 
+    @cached_property
+    def span_hits(self) -> DataFrame:
+        """The audience of all runs together, with a hit just once for all the runs that take its whole week."""
+        return in_spans(audience.listed_hits(self.inputs.activity, self.inputs.product_rules), self.run_dates)
+
     @cached_property
     def usage_master(self) -> DataFrame:
-        return usage.usage_master(self.audience)
+        if len(self.run_dates) == 1:
+            return usage.usage_master(self.audience, self.by_product)
+        return usage.usage_master_of_runs(self.span_hits, self.run_dates, self.by_product)
 
     @cached_property
     def window_usage(self) -> DataFrame:
@@ -125,7 +176,10 @@ class RunPlan:
 
     @cached_property
     def section_counts(self) -> DataFrame:
-        return sections.section_counts(self.placed_hits)
+        if len(self.run_dates) == 1:
+            return sections.section_counts(self.placed_hits)
+        reads = sections.place_reads_of_runs(self.span_hits, self.section_lookup, self.run_dates)
+        return sections.section_counts(reads)
 
     @cached_property
     def section_windows(self) -> DataFrame:
@@ -156,24 +210,24 @@ class RunPlan:
         return dashboard.churn_rate_by_product(self.dash_metrics)
 
     def _usage_and_thresholds(self) -> tuple[DataFrame, DataFrame]:
-        ranked = self.ranked_usage if "window_usage" in self._stored else self.stored("ranked_usage")
+        ranked = self.ranked_usage if self.has_stored("window_usage") else self.stored("ranked_usage")
         return ranked, self.stored("metric_thresholds")
 
 
 class OverallRunPlan(RunPlan):
     """The run restricted to the rows of product 'All', for jobs that have no use for single products."""
 
-    @cached_property
-    def usage_master(self) -> DataFrame:
-        return usage.usage_master(self.audience, by_product=False)
+    by_product = False
 
 
 class LegacyRunPlan(RunPlan):
     """The run with the old job's faults, which carry through to the rollups and the dashboard table."""
 
+    legacy_faults = True
+
     @cached_property
     def usage_master(self) -> DataFrame:
-        return legacy.without_overall_dwell(usage.usage_master(self.audience))
+        return legacy.without_overall_dwell(super().usage_master)
 
     @cached_property
     def outcome_status(self) -> DataFrame:

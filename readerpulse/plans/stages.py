@@ -1,7 +1,7 @@
 """Jobs that build a single table of the weekly run, straight from the inputs.
 
 Those that take ``output_dir`` publish their table there, or in scratch space without one, and return it
-as stored.
+as stored. The four dashboard views start from the run's ``dash_metrics`` if that has been published.
 """
 
 from datetime import date
@@ -12,6 +12,7 @@ from readerpulse.config import DEFAULT_RUN_DATE
 from readerpulse.operators import metrics, outcomes, sections
 from readerpulse.plans.publishing import publish
 from readerpulse.plans.run_plan import OverallRunPlan, RunPlan
+from readerpulse.plans.tables import DASHBOARD_VIEWS
 from readerpulse.sources.inputs import Inputs
 from readerpulse.storage.warehouse import Warehouse
 
@@ -119,7 +120,7 @@ def section_rollup(
     spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE, output_dir: str | None = None
 ) -> DataFrame:
     """Subscribers' all-product engagement next to their section counts, added to the section history."""
-    return publish(OverallRunPlan.open(spark, data_dir, run_date), Warehouse(spark, output_dir), "section_rollup")
+    return _publish("section_rollup", spark, data_dir, run_date, output_dir)
 
 
 def dash_metrics(
@@ -158,7 +159,13 @@ def churn_rate_by_product(
 
 
 def _publish(table: str, spark: SparkSession, data_dir: str, run_date: date, output_dir: str | None) -> DataFrame:
-    return publish(RunPlan.open(spark, data_dir, run_date), Warehouse(spark, output_dir), table)
+    if table in DASHBOARD_VIEWS:
+        plan = RunPlan.open(spark, data_dir, run_date, published_dir=output_dir)
+    else:
+        plan = (OverallRunPlan if table == "section_rollup" else RunPlan)(Inputs(spark, data_dir), run_date)
+    if output_dir and not plan.has_stored("dash_metrics"):
+        plan.inputs.check()
+    return publish(plan, Warehouse(spark, output_dir), table)
 
 
 def _in_display_order(view: DataFrame) -> DataFrame:

@@ -11,26 +11,18 @@ from pyspark.sql import functions as F
 
 from readerpulse.config import DEFAULT_RUN_DATE, WEEK
 from readerpulse.plans.journal import COMPLETE, FAILED, RunJournal
-from readerpulse.plans.publishing import EXTRACTS, HISTORIES, publish_together, reuse
+from readerpulse.plans.publishing import publish_together, read_published
 from readerpulse.plans.run_plan import LegacyRunPlan, RunPlan
+from readerpulse.plans.tables import DASHBOARD_VIEWS, EXTRACTS, PUBLISHED_TABLES, STEPS
 from readerpulse.settings import Settings, load_settings
+from readerpulse.sources.inputs import Inputs
 from readerpulse.storage.csv_files import write_csv
 from readerpulse.storage.scratch import scratch_folder
-from readerpulse.storage.warehouse import Warehouse
+from readerpulse.storage.warehouse import UnfinishedTableError, Warehouse
 
 logger = logging.getLogger(__name__)
 
-# A table only depends on those of earlier steps, so the tables of one step are written side by side.
-STEPS = (
-    ("usage_master", "outcome_status", "content_sections"),
-    ("window_usage", "section_counts"),
-    ("metrics_wide", "section_windows"),
-    ("metrics_binned", "engagement_rollup", "dash_metrics"),
-    ("engagement_current", "section_rollup"),
-    ("section_current",),
-)
-PUBLISHED_TABLES = tuple(chain.from_iterable(STEPS))
-DASHBOARD_VIEWS = ("dash_product_view", "dash_pack_view", "churn_rate_by_pack", "churn_rate_by_product")
+StepHook = Callable[[Sequence[str]], None]
 
 
 class RunInterrupted(RuntimeError):
@@ -38,27 +30,32 @@ class RunInterrupted(RuntimeError):
 
 
 def run_week(
-    spark: SparkSession,
-    data_dir: str,
-    settings: Settings,
-    run_date: date,
-    after_step: Callable[[Sequence[str]], None] | None = None,
+    spark: SparkSession, data_dir: str | None, settings: Settings, run_date: date, after_step: StepHook | None = None
 ) -> Warehouse:
-    """Publish every table for one run date, stopping at the first failure.
+    """:func:`publish_week` from and to the locations that the settings give. ``data_dir`` has the other sources."""
+    inputs = Inputs(spark, data_dir, sources=settings.sources)
+    return publish_week(inputs, Warehouse(spark, settings.output_dir), settings, run_date, after_step)
 
-    Running a failed date again continues after the last step that it finished. Running a completed date
-    again rebuilds it, and replaces that date in the histories. ``after_step`` is told each step's tables.
+
+def publish_week(
+    inputs: Inputs, warehouse: Warehouse, settings: Settings, run_date: date, after_step: StepHook | None = None
+) -> Warehouse:
+    """Check the sources' columns, then publish every table for one run date, stopping at the first failure.
+
+    Running a failed date again continues after the last step that it finished, unless the sources or rules have
+    changed. Running a completed date again rebuilds it, and replaces that date in the histories. ``after_step``
+    is told each step's tables.
     """
-    plan = (LegacyRunPlan if settings.legacy_faults else RunPlan).open(spark, data_dir, run_date)
-    warehouse = Warehouse(spark, settings.output_dir)
+    plan = (LegacyRunPlan if settings.legacy_faults else RunPlan)(inputs.for_runs([run_date]), run_date)
     steps = (*STEPS, DASHBOARD_VIEWS) if settings.dashboard_views else STEPS
     journal = RunJournal(warehouse, run_date)
-    journal.begin()
+    journal.begin(plan.setup)
     try:
+        plan.inputs.check()
         finished = list(takewhile(lambda tables: all(map(journal.has_published, tables)), steps))
         for table in chain.from_iterable(finished):
             logger.info("Run %s already published %s", run_date, table)
-            reuse(plan, warehouse, table)
+            plan.reuse(warehouse, table)
         for tables in steps[len(finished) :]:
             publish_together(plan, warehouse, tables)
             for table in tables:
@@ -77,6 +74,15 @@ def run_week(
     return warehouse
 
 
+def refresh_dashboard(warehouse: Warehouse, run_date: date) -> None:
+    """Add a finished run to the histories of the four dashboard views, from its stored ``dash_metrics`` alone."""
+    if not RunJournal(warehouse, run_date).vouches_for("dash_metrics"):
+        raise UnfinishedTableError(f"The stored dash_metrics is not that of a finished run of {run_date}")
+    plan = RunPlan(Inputs(warehouse.spark, data_dir=None), run_date)
+    plan.reuse(warehouse, "dash_metrics")
+    publish_together(plan, warehouse, DASHBOARD_VIEWS)
+
+
 def export_extract(warehouse: Warehouse, extract: str, export_dir: str, run_date: date) -> str:
     """Write a published extract as CSV files for downstream systems, and return their folder."""
     folder = f"{export_dir.replace('{run_date}', str(run_date))}/{extract}"
@@ -93,10 +99,14 @@ def engagement_run(
 ) -> DataFrame:
     """Run the whole weekly job in an environment, and count the rows and users of each published table."""
     settings = load_settings(environment, root or scratch_folder(spark, "run"))
-    warehouse = run_week(spark, data_dir, settings, run_date)
+    return published_counts(run_week(spark, data_dir, settings, run_date))
+
+
+def published_counts(warehouse: Warehouse) -> DataFrame:
+    """The rows and distinct users of each table that the weekly run publishes."""
 
     def users_of(table: str) -> DataFrame:
-        rows = _read(warehouse, table)
+        rows = read_published(warehouse, table)
         user = "userid" if "userid" in rows.columns else "string(NULL)"
         return rows.selectExpr(f"'{table}' AS table_name", f"{user} AS userid")
 
@@ -105,7 +115,7 @@ def engagement_run(
         .groupBy("table_name")
         .agg(F.count("*").alias("row_count"), F.count_distinct("userid").alias("user_count"))
     )
-    tables = spark.range(1).select(F.explode(F.lit(list(PUBLISHED_TABLES))).alias("table_name"))
+    tables = warehouse.spark.range(1).select(F.explode(F.lit(list(PUBLISHED_TABLES))).alias("table_name"))
     return tables.join(counts, "table_name", "left").selectExpr(
         "table_name",
         "coalesce(row_count, 0) AS row_count",
@@ -130,9 +140,14 @@ def run_resume(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_
     except RunInterrupted as interruption:
         logger.warning("%s; restarting the run", interruption)
     warehouse = run_week(spark, data_dir, settings, run_date)
+    return labelled_counts(warehouse, [*EXTRACTS.values(), *EXTRACTS, "dash_metrics"])
+
+
+def labelled_counts(warehouse: Warehouse, tables: Sequence[str]) -> DataFrame:
+    """The rows, users and churners per run and window of some published tables that have a churn label."""
 
     def labels_of(table: str) -> DataFrame:
-        return _read(warehouse, table).selectExpr(
+        return read_published(warehouse, table).selectExpr(
             f"'{table}' AS table_name",
             "date(period_current) AS period_current",
             "product_usage_duration",
@@ -142,7 +157,7 @@ def run_resume(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_
 
     group = ["table_name", "period_current", "product_usage_duration"]
     return (
-        reduce(DataFrame.unionByName, map(labels_of, [*EXTRACTS.values(), *EXTRACTS, "dash_metrics"]))
+        reduce(DataFrame.unionByName, map(labels_of, tables))
         .groupBy(*group, "userid")
         .agg(F.count("*").alias("rows"), F.max("outcome_churn").alias("churned"))
         .groupBy(*group)
@@ -152,7 +167,3 @@ def run_resume(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_
             F.sum("churned").alias("churners"),
         )
     )
-
-
-def _read(warehouse: Warehouse, table: str) -> DataFrame:
-    return warehouse.read_runs(table) if table in HISTORIES else warehouse.read(table)

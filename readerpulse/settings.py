@@ -2,16 +2,20 @@
 
 import posixpath
 import tomllib
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from importlib import resources
+from pathlib import Path
 from urllib.parse import urlparse
 
+from readerpulse.sources.inputs import Source
+
 _ENVIRONMENTS = resources.files("readerpulse") / "environments"
 
 
 @dataclass(frozen=True)
 class Settings:
-    """Where a weekly run publishes, and which of its options are on. The environment files explain each.
+    """Where a weekly run reads and publishes, and which of its options are on. The environment files explain each.
 
     ``export_dir`` may contain ``{run_date}``, to keep one folder of CSV extracts per run.
     """
@@ -21,6 +25,7 @@ class Settings:
     export_extracts: bool = False
     dashboard_views: bool = False
     legacy_faults: bool = False
+    sources: Mapping[str, Source] = field(default_factory=dict)
 
 
 def environments() -> list[str]:
@@ -30,12 +35,21 @@ def environments() -> list[str]:
 
 
 def load_settings(environment: str, root: str) -> Settings:
-    """Load an environment by name, in any case. Its relative locations lie under ``root``."""
-    name = environment.lower()
-    if name not in environments():
-        raise ValueError(f"Unknown environment {environment!r}; expected one of {environments()}")
-    values = tomllib.loads((_ENVIRONMENTS / f"{name}.toml").read_text(encoding="utf-8"))
-    for location in ("output_dir", "export_dir"):
-        if not urlparse(values[location]).scheme:
-            values[location] = posixpath.join(root, values[location])
+    """Load an environment by name, in any case, or from a ``.toml`` file. Relative locations lie under ``root``."""
+    if environment.endswith(".toml"):
+        file = Path(environment)
+    elif environment.lower() in environments():
+        file = _ENVIRONMENTS / f"{environment.lower()}.toml"
+    else:
+        raise ValueError(f"Unknown environment {environment!r}; expected one of {environments()} or a .toml file")
+
+    def placed(location: str) -> str:
+        return location if urlparse(location).scheme else posixpath.join(root, location)
+
+    values = tomllib.loads(file.read_text(encoding="utf-8"))
+    values |= {name: placed(values[name]) for name in ("output_dir", "export_dir")}
+    values["sources"] = {
+        table: Source(**source | {"location": placed(source["location"])})
+        for table, source in values.get("sources", {}).items()
+    }
     return Settings(**values)

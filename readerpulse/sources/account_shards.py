@@ -1,56 +1,33 @@
-"""The account export as it is delivered: one CSV shard per day, dated only by its name."""
+"""Loading delivered daily shards into a dated Parquet table."""
 
-import re
-from datetime import date, datetime
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from readerpulse.config import DEFAULT_RUN_DATE, OUTCOME_DAYS, USAGE_DAYS
 from readerpulse.sources.inputs import Inputs
 from readerpulse.sources.schemas import SCHEMAS
-from readerpulse.storage.csv_files import read_csv, write_csv
+from readerpulse.sources.shards import find_shards, read_shards, shards_by_header, write_shards
 from readerpulse.storage.files import Files
 from readerpulse.storage.partitions import replace_partitions
 from readerpulse.storage.scratch import short_lived_folder
 from readerpulse.storage.warehouse import Warehouse
 
-_TABLE_SCHEMA = SCHEMAS["account_snapshots"]
-_SHARD_SCHEMA = StructType([field for field in _TABLE_SCHEMA if field.name != "dt"])
+_ACCOUNTS = "account_snapshots"
 
-# A shard is a single file or a folder of files.
-_SHARD_NAME = r"accounts_([0-9]{8})(?:\.csv)?"
 
-
-def write_shards(snapshots: DataFrame, shard_dir: str) -> None:
-    """Lay out dated snapshots as the shards ``accounts_yyyyMMdd`` in a new folder. Large days get many files."""
-    write_csv(snapshots.select(*_TABLE_SCHEMA.names).hint("rebalance", "dt"), shard_dir, split_by=["dt"])
-    files = Files(snapshots.sparkSession)
-    for day in files.partition_dates(shard_dir, "dt"):
-        files.rename(f"{shard_dir}/dt={day}", f"{shard_dir}/accounts_{day:%Y%m%d}")
-
-
-def find_shards(spark: SparkSession, shard_dir: str, first_day: date, last_day: date) -> dict[str, date]:
-    """The path and date of each shard whose name lies in the range. No file is opened."""
-    names = (re.fullmatch(_SHARD_NAME, name) for name in Files(spark).names(shard_dir))
-    dated = {f"{shard_dir}/{name[0]}": datetime.strptime(name[1], "%Y%m%d").date() for name in names if name}
-    return {path: day for path, day in dated.items() if first_day <= day <= last_day}
-
-
-def load_shards(spark: SparkSession, shard_dir: str, table_dir: str, first_day: date, last_day: date) -> DataFrame:
+def load_shards(
+    spark: SparkSession, shard_dir: str, table_dir: str, first_day: date, last_day: date, table: str = _ACCOUNTS
+) -> DataFrame:
     """Load a range of shards into a table split by ``dt``, and return the table.
 
     A loaded shard replaces its day. Days without a shard, and days outside the range, stay as they are.
     """
     Files(spark).make_folder(table_dir)
-    shards = find_shards(spark, shard_dir, first_day, last_day)
+    shards = find_shards(spark, table, shard_dir, first_day, last_day)
     if shards:
-        records = read_csv(spark, list(shards), _SHARD_SCHEMA)
-        shard_date = F.regexp_extract("_metadata.file_path", rf"/{_SHARD_NAME}(?:/[^/]+)?$", 1)
-        dated = records.withColumn("dt", F.to_date(shard_date, "yyyyMMdd"))
-        replace_partitions(dated, table_dir, "dt", set(shards.values()))
-    return spark.read.schema(_TABLE_SCHEMA).parquet(table_dir)
+        replace_partitions(read_shards(spark, table, shards_by_header(spark, shards)), table_dir, "dt", shards.values())
+    return spark.read.schema(SCHEMAS[table]).parquet(table_dir)
 
 
 def account_shard_load(
@@ -58,7 +35,7 @@ def account_shard_load(
 ) -> DataFrame:
     """Deliver the snapshots as daily CSV shards, then load those that a run needs into one dated table."""
     first_day, last_day = USAGE_DAYS.first_day(run_date), OUTCOME_DAYS.last_day(run_date)
-    table_dir = Warehouse(spark, output_dir).path("account_snapshots")
+    table_dir = Warehouse(spark, output_dir).path(_ACCOUNTS)
     with short_lived_folder(spark, "shards") as folder:
-        write_shards(Inputs(spark, data_dir).snapshots, f"{folder}/delivery")
+        write_shards(_ACCOUNTS, Inputs(spark, data_dir).snapshots, f"{folder}/delivery")
         return load_shards(spark, f"{folder}/delivery", table_dir, first_day, last_day)

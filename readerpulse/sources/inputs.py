@@ -1,24 +1,58 @@
 """Access to the five input tables."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from datetime import date
+from functools import cached_property
+from typing import Self
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from readerpulse.sources.schemas import SCHEMAS, check_schema
+from readerpulse.config import CATALOGUE_DAYS, OUTCOME_DAYS, USAGE_DAYS, DayRange
+from readerpulse.sources.schemas import SCHEMAS, SchemaMismatchError, schema_faults
+from readerpulse.sources.shards import SHARD_PREFIXES, find_shards, read_shards, shards_by_header, text_schema
+from readerpulse.storage.files import Files
+
+# The date column of each dated source, and the days of it that a run takes.
+DAYS_TAKEN = {
+    "activity": ("activity_date", USAGE_DAYS),
+    "account_snapshots": ("dt", DayRange(USAGE_DAYS.oldest, OUTCOME_DAYS.newest)),
+    "content_catalogue": ("dt", CATALOGUE_DAYS),
+}
+
+
+@dataclass(frozen=True)
+class Source:
+    """Where a table is delivered: as Parquet, or ``sharded`` as a folder of date-named daily CSV shards."""
+
+    location: str
+    sharded: bool = False
 
 
 @dataclass(frozen=True)
 class Inputs:
-    """The tables ``<data_dir>/<name>.parquet``, each a file or a folder that may be split by date.
+    """The tables that ``sources`` places, and otherwise ``<data_dir>/<name>.parquet``, which may be split by date.
 
     With ``loaded_by``, the clickstream is seen as it stood on that day, without the hits that came later.
     """
 
     spark: SparkSession
-    data_dir: str
+    data_dir: str | None
     loaded_by: date | None = None
+    sources: Mapping[str, Source] = field(default_factory=dict)
+    run_dates: Sequence[date] = ()
+
+    def __post_init__(self) -> None:
+        for table, source in self.sources.items():
+            if table not in (SHARD_PREFIXES if source.sharded else SCHEMAS):
+                raise ValueError(f"{table} is not a source, or does not come in shards")
+
+    def for_runs(self, run_dates: Sequence[date]) -> Self:
+        """These inputs without the shards that none of the runs takes."""
+        return replace(self, run_dates=tuple(run_dates))
 
     @property
     def activity(self) -> DataFrame:
@@ -46,13 +80,43 @@ class Inputs:
         """The products that count as audience, by lower-cased name."""
         return self.read("product_rules")
 
+    def source(self, table: str) -> Source:
+        if table not in self.sources and self.data_dir is None:
+            raise ValueError(f"Neither the environment nor a data folder says where {table} is")
+        return self.sources.get(table) or Source(f"{self.data_dir.rstrip('/')}/{table}.parquet")
+
     def read(self, table: str) -> DataFrame:
         """A table with its declared schema."""
-        return self.spark.read.schema(SCHEMAS[table]).parquet(self._path(table))
+        if self.source(table).sharded:
+            return read_shards(self.spark, table, self._shards[table])
+        return self.spark.read.schema(SCHEMAS[table]).parquet(self.source(table).location)
+
+    def check(self, *tables: str) -> None:
+        """Raise, naming every fault, if some or all sources lack or retype a column. A read would give nulls."""
+        faults = {
+            table: dict.fromkeys(fault for found in self._schemas(table) for fault in schema_faults(table, found))
+            for table in tables or SCHEMAS
+        }
+        if any(faults.values()):
+            raise SchemaMismatchError("\n".join(f"{name}: {'; '.join(own)}" for name, own in faults.items() if own))
 
-    def check(self, table: str) -> None:
-        """Raise if the stored files lack a declared column, which a plain read would fill with nulls."""
-        check_schema(table, self.spark.read.parquet(self._path(table)).schema)
+    def _schemas(self, table: str) -> list[StructType]:
+        """The header of every shard, or the footers of the first and the last Parquet file by name."""
+        source = self.source(table)
+        if source.sharded:
+            return [text_schema(header).add("dt", "date") for header in self._shards[table]]
+        stored = self.spark.read.parquet(source.location)
+        if len(files := stored.inputFiles()) == 1:
+            return [stored.schema]
+        return [stored.schema, self.spark.read.option("basePath", source.location).parquet(unquote(max(files))).schema]
 
-    def _path(self, table: str) -> str:
-        return f"{self.data_dir}/{table}.parquet"
+    @cached_property
+    def _shards(self) -> dict[str, dict[tuple[str, ...], list[str]]]:
+        found = {}
+        for table in (table for table, source in self.sources.items() if source.sharded):
+            folder, days = self.sources[table].location, DAYS_TAKEN[table][1]
+            if not Files(self.spark).exists(folder):
+                raise FileNotFoundError(f"There is no folder {folder} with the shards of {table}")
+            span = (days.first_day(min(self.run_dates)), days.last_day(max(self.run_dates))) if self.run_dates else ()
+            found[table] = shards_by_header(self.spark, find_shards(self.spark, table, folder, *span))
+        return found

@@ -1,5 +1,7 @@
 """Declared schemas of the input tables."""
 
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DataType,
     DateType,
@@ -55,16 +57,29 @@ class SchemaMismatchError(ValueError):
     """A source lacks a declared column or holds it with another type."""
 
 
-def check_schema(table: str, found: StructType) -> None:
-    """Raise unless ``found`` has every declared column of the table. Extra columns do no harm."""
+def column_report(table: str, delivered: DataFrame) -> DataFrame:
+    """For each declared or delivered column, its status (ok, missing, wrong_type or extra) and its null rows."""
+    found_types = _type_names(delivered.schema)
+    statuses = dict.fromkeys(found_types, "extra")
+    for column, declared in _type_names(SCHEMAS[table]).items():
+        statuses[column] = {None: "missing", declared: "ok"}.get(found_types.get(column), "wrong_type")
+
+    def line(column: str, status: str) -> Column:
+        nulls = F.lit(None).cast("long") if status == "missing" else F.count_if(delivered[f"`{column}`"].isNull())
+        return F.struct(F.lit(column).alias("column_name"), F.lit(status).alias("status"), nulls.alias("null_rows"))
+
+    lines = delivered.agg(F.array(*(line(*entry) for entry in statuses.items())).alias("lines"))
+    return lines.select(F.lit(table).alias("source"), F.inline("lines"))
+
+
+def schema_faults(table: str, found: StructType) -> list[str]:
+    """What is wrong with each declared column that ``found`` lacks or retypes. Extra columns do no harm."""
     found_types = _type_names(found)
-    problems = [
+    return [
         f"{column} should be {declared} but is {found_types.get(column, 'missing')}"
         for column, declared in _type_names(SCHEMAS[table]).items()
         if found_types.get(column) != declared
     ]
-    if problems:
-        raise SchemaMismatchError(f"{table}: {'; '.join(problems)}")
 
 
 def _type_names(schema: StructType) -> dict[str, str]:

@@ -26,7 +26,26 @@ def test_job_publishes_for_the_given_run_date(spark, data_dir, tmp_path):
 
 def test_backfill_writes_to_the_environments_location(spark, data_dir, tmp_path):
     main(["backfill", "PROD", str(day(7)), str(day(0)), f"--data-dir={data_dir}", f"--root={tmp_path}"])
-    assert Warehouse(spark, f"{tmp_path}/prod/tables").run_dates("section_rollup") == [day(7), day(0)]
+    for history in ("engagement_rollup", "section_rollup"):
+        assert Warehouse(spark, f"{tmp_path}/prod/tables").run_dates(history) == [day(7), day(0)]
+
+
+def test_a_run_can_be_refreshed_synced_and_erased(spark, data_dir, tmp_path):
+    spark.sql("SELECT 'u' AS userid").write.parquet(f"{tmp_path}/ids")
+    main(["run", "dev", str(day(7)), f"--data-dir={data_dir}", f"--root={tmp_path}"])
+    main(["refresh", "dev", str(day(7)), f"--root={tmp_path}"])
+    main(["sync", "dev", str(day(7)), f"--data-dir={data_dir}", f"--root={tmp_path}"])
+    main(["erase", "dev", f"{tmp_path}/ids", f"--root={tmp_path}"])
+    warehouse = Warehouse(spark, f"{tmp_path}/dev/tables")
+    assert warehouse.run_dates("dash_pack_view") == [day(7)]
+    assert warehouse.read("section_current").isEmpty()
+
+
+def test_delivered_shards_can_be_loaded(spark, tmp_path):
+    (tmp_path / f"catalogue_{day(3):%Y%m%d}.csv").write_text("content_key,section_level2\na,Law\n")
+    folders = [f"--shard-dir={tmp_path}", f"--table-dir={tmp_path}/t"]
+    main(["load", "content_catalogue", str(day(5)), str(day(1)), *folders])
+    assert tuples(spark.read.parquet(f"{tmp_path}/t")) == [("a", "Law", day(3))]
 
 
 def test_stream_stops_when_it_has_caught_up(spark, data_dir, tmp_path):
@@ -41,8 +60,10 @@ def test_stream_stops_when_it_has_caught_up(spark, data_dir, tmp_path):
     [
         ["run", "staging", "2024-02-05", "--data-dir=x", "--root=y"],
         ["job", "subscription_spells", "--data-dir=x", "--run-date=2024-02-05"],
+        ["job", "usage_master", "--data-dir=x"],
+        ["stream", "live_bins", "--data-dir=x", "--landing-dir=y", "--output-dir=z"],
     ],
 )
-def test_unknown_environments_and_useless_options_are_refused(arguments):
+def test_unknown_environments_useless_options_and_missing_dates_are_refused(arguments):
     with pytest.raises(SystemExit):
         main(arguments)

@@ -8,8 +8,8 @@ from pyspark.errors import AnalysisException
 from readerpulse.config import WEEK
 from readerpulse.plans import history
 from readerpulse.plans.journal import COMPLETE, FAILED, RunJournal
-from readerpulse.plans.publishing import EXTRACTS, HISTORIES
-from readerpulse.plans.weekly_run import DASHBOARD_VIEWS, PUBLISHED_TABLES, RunInterrupted, run_week
+from readerpulse.plans.tables import DASHBOARD_VIEWS, EXTRACTS, HISTORIES, PUBLISHED_TABLES
+from readerpulse.plans.weekly_run import RunInterrupted, run_week
 from readerpulse.settings import load_settings
 from readerpulse.sql_spec import statement
 from readerpulse.storage.csv_files import read_csv
