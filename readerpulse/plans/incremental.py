@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +12,7 @@ from readerpulse.operators.outcomes import eligible_snapshots
 from readerpulse.operators.usage import USER_WEEK, combine_measures, hit_measures, weekly_totals
 from readerpulse.plans.summary_table import SummaryTable
 from readerpulse.sources.inputs import Inputs
-from readerpulse.storage.batch_table import NO_BATCH, BatchTable
+from readerpulse.storage.batch_table import BatchTable
 from readerpulse.storage.warehouse import Warehouse
 
 DEFAULT_LOAD_CUTOFFS = (DEFAULT_RUN_DATE - 2 * WEEK, DEFAULT_RUN_DATE - WEEK, DEFAULT_RUN_DATE)
@@ -30,8 +29,8 @@ class WeeklyUsageTable:
 
     def __init__(self, spark: SparkSession, folder: str, by_product: bool = True) -> None:
         self._keys = [*USER_WEEK, "session_id", *(["product"] if by_product else [])]
-        totals = partial(weekly_totals, keys=USER_WEEK, by_product=by_product)
-        self._table = SummaryTable(spark, folder, USER_WEEK, totals)
+        self._by_product = by_product
+        self._table = SummaryTable(spark, folder, USER_WEEK, self._totals)
 
     def measures(self, hits: DataFrame) -> DataFrame:
         """What the table needs to know of each listed hit."""
@@ -39,18 +38,29 @@ class WeeklyUsageTable:
 
     def merge(self, batch_id: int, measures: DataFrame) -> None:
         """Take in one numbered batch of :meth:`measures`, correcting every reader-week that it touches."""
-        self._table.merge(batch_id, combine_measures(measures, self._keys))
+        final = combine_measures(measures, self._keys).withColumn("provisional", F.lit(False))
+        self._table.merge(batch_id, final)
 
     def merge_loads(self, hits: DataFrame, through: date) -> None:
-        """Take in the complete daily loads up to a date that are not in yet. The date numbers the batch."""
-        is_new = F.col("load_date") <= through
-        if self._table.last_batch != NO_BATCH:
-            is_new &= F.col("load_date") > date.fromordinal(self._table.last_batch)
-        self.merge(through.toordinal(), self.measures(hits.where(is_new)))
+        """Take in the hits loaded up to a date that are not in yet.
+
+        More may still be loaded on that date, so its hits are kept as provisional. The next call reads the day
+        again, and what it finds takes their place.
+        """
+        since = self._table.clock or date.min
+        if through >= since:
+            loaded = hits.where(f"load_date BETWEEN DATE '{since}' AND DATE '{through}'")
+            keys = [*self._keys, "provisional"]
+            measures = hit_measures(loaded.withColumn("provisional", F.col("load_date") == through), keys)
+            self._table.merge(self._table.last_batch + 1, combine_measures(measures, keys), clock=through)
 
     def read(self) -> DataFrame:
         return self._table.read()
 
+    def _totals(self, partials: DataFrame) -> DataFrame:
+        standing = partials.where(f"NOT provisional OR version = {self._table.last_batch}")
+        return weekly_totals(standing, USER_WEEK, self._by_product)
+
 
 class SubscriberStateTable:
     """Each subscriber's latest contract, and the first and last day on which they were active.

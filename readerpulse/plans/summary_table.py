@@ -1,32 +1,33 @@
-"""A stored aggregate that stays exact under batches of any age and order."""
+"""Stored aggregates that stay exact under batches of any age and order, at a cost that follows the batch."""
 
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
-from contextlib import nullcontext
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from readerpulse.operators.joins import is_small, prefilter
+from readerpulse.operators.joins import prefilter
 from readerpulse.storage.batch_table import BatchTable
 from readerpulse.storage.scratch import materialized
 
+# A week is summarised anew once a batch brings this share of its partials.
+REDO_SHARE = 0.2
 
-class SummaryTable:
-    """Keeps each batch's partial aggregates, and recomputes just the summary rows that a batch touches.
+
+class _Summary(ABC):
+    """Keeps each batch's partial aggregates, and summarises again just the scopes that a batch touches.
 
     Both tables are split by the week ``period_active``, so a batch only reads the weeks that it has rows
     for. Unlike streaming state, old weeks cost nothing until a late row needs them, and so no watermark
     has to give them up.
 
-    ``scope`` names the columns, ``period_active`` among them, that tie summary rows to their partials.
-    ``summarize`` turns all partials of some scopes into their summary rows.
+    ``scope`` names the columns, never null and ``period_active`` among them, whose partials belong together.
+    ``summarize`` turns all partials of some scopes into summary rows.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        scope: Sequence[str],
-        summarize: Callable[[DataFrame], DataFrame],
+        self, spark: SparkSession, folder: str, scope: Sequence[str], summarize: Callable[[DataFrame], DataFrame]
     ) -> None:
         self._partials = BatchTable(spark, f"{folder}/partials", "period_active")
         self._summary = BatchTable(spark, f"{folder}/summary", "period_active")
@@ -38,25 +39,81 @@ class SummaryTable:
         """The number of the newest batch that has been taken in."""
         return self._partials.last_batch
 
-    def merge(self, batch_id: int, partials: DataFrame) -> None:
+    @property
+    def clock(self) -> date | None:
+        """The date that the newest batch was given."""
+        return self._partials.clock
+
+    def merge(self, batch_id: int, partials: DataFrame, clock: date | None = None) -> None:
         """Take in one batch. Repeating a batch number only finishes what was left undone."""
-        self._partials.append(batch_id, partials)
+        self._partials.append(batch_id, partials.withColumn("version", F.lit(batch_id).cast("long")), clock)
+        done = self._summary.last_batch
         if not self._summary.exists():
-            self._summary.append(self.last_batch, self._summarize(self._partials.read()))
-        elif self._summary.last_batch < self.last_batch:
-            self._refresh(after_batch=self._summary.last_batch)
+            self._summary.append(self.last_batch, self._versioned(self._summarize(self._partials.read())))
+        elif done < self.last_batch:
+            weeks = self._partials.splits(done)
+            self._refresh(weeks, self._partials.read(weeks, done).where(F.col("version") > done))
 
+    @abstractmethod
     def read(self) -> DataFrame:
-        return self._summary.read()
-
-    def _refresh(self, after_batch: int) -> None:
-        weeks = self._partials.splits(after_batch)
-        partials = self._partials.read(weeks)
-        scopes = self._partials.read(weeks, after_batch).select(*self._scope).distinct()
-        with nullcontext(scopes) if is_small(scopes) else materialized(scopes, "scopes") as touched:
-            if is_small(touched):
-                relevant = prefilter(partials, touched, self._scope)
-                self._summary.upsert(self.last_batch, self._summarize(relevant), touched, weeks)
-            else:
-                # Picking out this many scopes would take a larger shuffle than redoing their weeks.
-                self._summary.replace(self.last_batch, self._summarize(partials), weeks)
+        """The summary of all batches so far."""
+
+    @abstractmethod
+    def _refresh(self, weeks: list[date], new_partials: DataFrame) -> None:
+        """Commit what the new partials, which lie in these weeks, change in the summary."""
+
+    def _versioned(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("version", F.lit(self.last_batch).cast("long"))
+
+
+class SummaryTable(_Summary):
+    """A summary with rows for each scope. A few late rows add newer versions and leave their week's files alone."""
+
+    def read(self) -> DataFrame:
+        amended = [week for week, batches in self._summary.batch_counts().items() if batches > 1]
+        newest = F.max("version").over(Window.partitionBy(*self._scope))
+        current = self._summary.read(amended).withColumn("newest", newest).where("version = newest").drop("newest")
+        return self._summary.read(set(self._summary.splits()) - set(amended)).union(current).drop("version")
+
+    def _refresh(self, weeks: list[date], new_partials: DataFrame) -> None:
+        is_new = (F.col("version") > self._summary.last_batch).cast("int")
+        shares = self._partials.read(weeks).groupBy("period_active").agg(F.avg(is_new)).collect()
+        redone = {week for week, share in shares if share >= REDO_SHARE} | set(self._summary.crowded_splits())
+        amended = list(set(weeks) - redone)
+        scopes = new_partials.where(F.col("period_active").isin(amended)).select(*self._scope).distinct()
+        with materialized(scopes, "scopes") as touched:
+            partials = self._partials.read(redone).union(
+                prefilter(self._partials.read(amended), touched, self._scope).select(*new_partials.columns)
+            )
+            self._summary.replace(self.last_batch, self._versioned(self._summarize(partials)), redone)
+
+
+class AdditiveSummary(_Summary):
+    """A summary per ``group`` whose other columns add up over the scopes. A batch stores only what it changes."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        scope: Sequence[str],
+        summarize: Callable[[DataFrame], DataFrame],
+        group: Sequence[str],
+    ) -> None:
+        super().__init__(spark, folder, scope, summarize)
+        self._group = group
+
+    def read(self) -> DataFrame:
+        return self._added_up(self._summary.read().drop("version"))
+
+    def _refresh(self, weeks: list[date], new_partials: DataFrame) -> None:
+        with materialized(new_partials.select(*self._scope).distinct(), "scopes") as touched:
+            partials = prefilter(self._partials.read(weeks), touched, self._scope)
+            before = self._summarize(partials.where(F.col("version") <= self._summary.last_batch))
+            undone = before.withColumns({name: -F.col(name) for name in before.columns if name not in self._group})
+            change = self._added_up(self._summarize(partials).union(undone))
+            self._summary.append(self.last_batch, self._versioned(change))
+
+    def _added_up(self, changes: DataFrame) -> DataFrame:
+        amounts = [name for name in changes.columns if name not in self._group]
+        totals = changes.groupBy(*self._group).agg(*(F.sum(name).alias(name) for name in amounts))
+        return totals.where(" OR ".join(f"{name} != 0" for name in amounts))

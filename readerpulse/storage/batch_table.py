@@ -67,14 +67,17 @@ class BatchTable:
         reader = self._spark.read.schema(schema).option("basePath", self._path)
         return reader.parquet(*folders).selectExpr(*schema.names)
 
-    def append(self, batch_id: int, rows: DataFrame) -> None:
+    def batch_counts(self) -> dict[date, int]:
+        """How many batches each split is made up of."""
+        return {date.fromisoformat(split): len(batches) for split, batches in self._commit["splits"].items() if split}
+
+    def crowded_splits(self) -> list[date]:
+        return [split for split, batches in self.batch_counts().items() if batches >= MAX_FOLDERS_PER_SPLIT]
+
+    def append(self, batch_id: int, rows: DataFrame, clock: date | None = None) -> None:
         """Add rows to the table."""
-        crowded = [
-            date.fromisoformat(split)
-            for split, batches in self._commit["splits"].items()
-            if self._split_by and len(batches) >= MAX_FOLDERS_PER_SPLIT
-        ]
-        self.replace(batch_id, rows.unionByName(self.read(crowded)) if crowded else rows, crowded)
+        crowded = self.crowded_splits()
+        self.replace(batch_id, rows.unionByName(self.read(crowded)) if crowded else rows, crowded, clock)
 
     def upsert(self, batch_id: int, rows: DataFrame, keys: DataFrame, splits: Collection[date]) -> None:
         """Put ``rows`` in the place of the stored rows that match ``keys``. Both lie within ``splits``."""

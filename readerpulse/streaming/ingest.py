@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from readerpulse.functions.calendar import sunday_of, week_ending
 from readerpulse.operators.audience import mark_listed
-from readerpulse.operators.joins import prefilter
+from readerpulse.operators.joins import is_small, prefilter
 from readerpulse.sources.inputs import Inputs
 from readerpulse.sources.schemas import SCHEMAS
 from readerpulse.storage.batch_table import BatchTable
-from readerpulse.storage.scratch import materialized, scratch_folder
+from readerpulse.storage.scratch import scratch_folder, scratch_tables
 from readerpulse.streaming.job import StreamJob
 from readerpulse.streaming.replay import replay
 
@@ -25,7 +25,8 @@ class ActivityIngest(StreamJob):
     """Stores each hit once, with the load date of its first delivery.
 
     A copy may come any time later, so copies are looked for in the stored tables, on the days that a
-    batch has hits for, and not in streaming state.
+    batch has hits for, and not in streaming state. A hit stays where its first delivery went, even if the
+    product list has changed by the time of a copy.
     """
 
     def __init__(self, inputs: Inputs, folder: str) -> None:
@@ -34,9 +35,7 @@ class ActivityIngest(StreamJob):
         self.quarantine = BatchTable(self.spark, f"{folder}/quarantine", "period_active")
 
     def prepare(self, activity: DataFrame) -> DataFrame:
-        hits = mark_listed(activity, self.inputs.product_rules, F.lower("product"), "is_listed")
-        destination = F.expr("if(is_listed AND customer_id IS NOT NULL, 'clean', 'quarantine')")
-        return hits.withColumn("destination", destination).drop("is_listed")
+        return activity
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if not self.quarantine.exists():
@@ -45,10 +44,13 @@ class ActivityIngest(StreamJob):
         # Only a hit of a day that is already stored can be a copy, and only of a hit with the same id.
         day = F.col("activity_date")
         is_stored_day = day.isin(self.clean.splits()) | week_ending(day).isin(self.quarantine.splits())
-        with materialized(batch.where(is_stored_day).select(*_SUSPECT).distinct(), "suspects") as suspects:
-            days = {row.activity_date for row in suspects.select(day).distinct().collect()}
-            stored = prefilter(self._stored(days), suspects, _SUSPECT)
-            self._store(_first_deliveries(batch, stored), batch_id)
+        with scratch_tables() as store:
+            late = store(batch.where(is_stored_day).select(*_SUSPECT).distinct(), "late_ids")
+            stored = self._stored({row.activity_date for row in late.select(day).distinct().collect()})
+            # Dates and ids alone tell the few stored hits that are worth comparing in full.
+            nearby = prefilter(stored.select(*_SUSPECT), late, _SUSPECT)
+            suspects = late if is_small(late) else store(late.join(nearby.distinct(), _SUSPECT), "suspects")
+            self._store(_first_deliveries(batch, prefilter(stored, suspects, _SUSPECT)), batch_id)
 
     def result(self) -> DataFrame:
         """Stored hits, late hits and readers per day and destination."""
@@ -69,8 +71,10 @@ class ActivityIngest(StreamJob):
         return clean.unionByName(quarantined.drop("period_active"))
 
     def _store(self, hits: DataFrame, batch_id: int) -> None:
-        self.clean.append(batch_id, hits.where("destination = 'clean'").drop("destination"))
-        rejects = hits.where("destination = 'quarantine'").drop("destination")
+        marked = mark_listed(hits, self.inputs.product_rules, F.lower("product"), "is_listed")
+        is_clean = F.expr("is_listed AND customer_id IS NOT NULL")
+        self.clean.append(batch_id, marked.where(is_clean).drop("is_listed"))
+        rejects = marked.where(~is_clean).drop("is_listed")
         self.quarantine.append(batch_id, rejects.withColumn("period_active", week_ending("activity_date")))
 
 
@@ -83,9 +87,9 @@ def _first_deliveries(hits: DataFrame, stored: DataFrame | None = None) -> DataF
     """The hits that are not stored yet, each once. One aggregation settles both questions."""
     deliveries = hits.withColumn("is_stored", F.lit(False))
     if stored is not None:
-        deliveries = deliveries.unionByName(stored.withColumn("is_stored", F.lit(True)))
+        deliveries = deliveries.unionByName(stored.drop("destination").withColumn("is_stored", F.lit(True)))
     return (
-        deliveries.groupBy("destination", *_IDENTITY)
+        deliveries.groupBy(*_IDENTITY)
         .agg(F.expr("min(load_date) AS load_date"), F.expr("bool_or(is_stored) AS is_stored"))
         .where("NOT is_stored")
         .drop("is_stored")

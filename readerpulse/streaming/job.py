@@ -1,8 +1,6 @@
 """What all streaming jobs have in common."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -13,7 +11,8 @@ from readerpulse.sources.schemas import SCHEMAS
 from readerpulse.storage.batch_table import BatchTable
 
 # By default Spark passes over a file that was written a week before the newest, even if it lands only now.
-_FEED_OPTIONS = {"recursiveFileLookup": True, "maxFileAge": "3650d"}
+# A backlog is worked off in batches of bounded size.
+_FEED_OPTIONS = {"recursiveFileLookup": True, "maxFileAge": "3650d", "maxBytesPerTrigger": 256 * 2**30}
 
 
 class StreamJob(ABC):
@@ -25,7 +24,6 @@ class StreamJob(ABC):
     """
 
     feeds: tuple[str, ...] = ("activity",)
-    output_mode = "append"
 
     def __init__(self, inputs: Inputs, folder: str) -> None:
         self.spark = inputs.spark
@@ -61,22 +59,12 @@ class StreamJob(ABC):
         return (
             self.prepare(*streams)
             .writeStream.foreachBatch(self.apply)
-            .outputMode(self.output_mode)
             .option("checkpointLocation", self.checkpoint)
             .trigger(**trigger)
             .start()
         )
 
 
-@contextmanager
-def cached(batch: DataFrame) -> Iterator[DataFrame]:
-    """Keep a batch for as long as it is being read more than once."""
-    try:
-        yield batch.persist()
-    finally:
-        batch.unpersist()
-
-
 def later_of(clock: date | None, seen: date | None) -> date | None:
     """Advance an event-time clock. Either date may be missing."""
     return max(filter(None, (clock, seen)), default=None)

@@ -10,10 +10,10 @@ from readerpulse.operators.audience import listed_hits
 from readerpulse.operators.metrics import metric_thresholds, metric_values, unpivot_metrics, with_bins
 from readerpulse.operators.usage import USER_WEEK, combine_measures, hit_measures, with_weekly_counts
 from readerpulse.plans.run_plan import RunPlan
+from readerpulse.plans.summary_table import SummaryTable
 from readerpulse.sources.inputs import Inputs
-from readerpulse.storage.batch_table import BatchTable
 from readerpulse.storage.scratch import scratch_folder
-from readerpulse.streaming.job import StreamJob, cached
+from readerpulse.streaming.job import StreamJob
 from readerpulse.streaming.replay import replay
 
 LIVE_METRICS = [m for m in METRICS if m.name in ("Active Days", "Events", "Views", "Dwell_time")]
@@ -22,34 +22,31 @@ LIVE_METRICS = [m for m in METRICS if m.name in ("Active Days", "Events", "Views
 class LiveBins(StreamJob):
     """Each reader's running totals and bins for the weeks after one run's windows.
 
-    The totals are streaming state of a few numbers per reader and week. A job belongs to one run date,
-    so that state ends when the next weekly run starts a job of its own.
+    The totals lie in a table split by week, so a past week costs nothing unless a late hit touches it.
     """
 
-    output_mode = "update"
-
     def __init__(self, inputs: Inputs, folder: str, run_date: date = DEFAULT_RUN_DATE) -> None:
         super().__init__(inputs, folder)
         self._last_usage_day = USAGE_DAYS.last_day(run_date)
         last_week = RunPlan(inputs, run_date).overall_usage(ONE_WEEK)
         self._thresholds = self.fixed_table("thresholds", metric_thresholds(metric_values(last_week, LIVE_METRICS)))
-        self._bins = BatchTable(self.spark, f"{folder}/bins", "period_active")
+        self._bins = SummaryTable(self.spark, f"{folder}/bins", USER_WEEK, self._binned)
 
     def prepare(self, activity: DataFrame) -> DataFrame:
         hits = listed_hits(activity, self.inputs.product_rules).where(F.col("activity_date") > self._last_usage_day)
-        totals = combine_measures(hit_measures(hits, USER_WEEK), USER_WEEK)
-        return unpivot_metrics(with_weekly_counts(totals), USER_WEEK, LIVE_METRICS).where("metric_value > 0")
+        return hit_measures(hits, USER_WEEK)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        # Reading the batch is what updates the state, so it is read in full even when it is a replay.
-        with cached(batch) as values:
-            weeks = [row.period_active for row in values.select("period_active").distinct().collect()]
-            binned = with_bins(values, self._thresholds, peers=()).select(*values.columns, "metric_value_bin")
-            self._bins.upsert(batch_id, binned, values.select(*USER_WEEK, "metric_name"), weeks)
+        self._bins.merge(batch_id, combine_measures(batch, USER_WEEK))
 
     def result(self) -> DataFrame:
         return self._bins.read()
 
+    def _binned(self, partials: DataFrame) -> DataFrame:
+        totals = with_weekly_counts(combine_measures(partials, USER_WEEK))
+        values = unpivot_metrics(totals, USER_WEEK, LIVE_METRICS).where("metric_value > 0")
+        return with_bins(values, self._thresholds, peers=()).select(*values.columns, "metric_value_bin")
+
 
 def stream_live_bins(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Stream the hits after a run's windows into a table of readers' running values and bins."""

@@ -10,9 +10,9 @@ from readerpulse.operators.outcomes import active_snapshots
 from readerpulse.operators.sections import content_sections, place_hits
 from readerpulse.operators.usage import USER_WEEK
 from readerpulse.plans.incremental import WeeklyUsageTable
-from readerpulse.plans.summary_table import SummaryTable
+from readerpulse.plans.summary_table import AdditiveSummary
 from readerpulse.sources.inputs import Inputs
-from readerpulse.storage.scratch import scratch_folder
+from readerpulse.storage.scratch import scratch_folder, scratch_tables
 from readerpulse.streaming.job import StreamJob
 from readerpulse.streaming.replay import replay
 
@@ -44,7 +44,7 @@ class SectionReadership(StreamJob):
     def __init__(self, inputs: Inputs, folder: str) -> None:
         super().__init__(inputs, folder)
         self._lookup = self.fixed_table("lookup", content_sections(inputs.catalogue, inputs.tablet_articles))
-        self._table = SummaryTable(self.spark, folder, self._DAY, self._summarize)
+        self._table = AdditiveSummary(self.spark, folder, [*self._DAY, "member"], self._summarize, self._DAY_SECTION)
 
     def prepare(self, activity: DataFrame) -> DataFrame:
         views = listed_hits(activity, self.inputs.product_rules).where(IS_VIEW)
@@ -53,8 +53,11 @@ class SectionReadership(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         # Readers and articles are kept in separate rows, which are far fewer than their combinations.
         by_reader, by_article = [*self._DAY_SECTION, "userid"], [*self._DAY_SECTION, "content_id"]
-        groups = place_hits(batch, self._lookup).groupingSets([by_reader, by_article], *by_reader, "content_id")
-        self._table.merge(batch_id, groups.agg(F.sum("hits").alias("views")))
+        with scratch_tables() as store:
+            placed = place_hits(batch, self._lookup, store)
+            groups = placed.groupingSets([by_reader, by_article], *by_reader, "content_id")
+            partials = groups.agg(F.sum("hits").alias("views"))
+            self._table.merge(batch_id, partials.withColumn("member", F.coalesce("userid", "content_id")))
 
     def result(self) -> DataFrame:
         return self._table.read().drop("period_active")
@@ -84,7 +87,8 @@ class SubscriberUsage(StreamJob):
 
     def __init__(self, inputs: Inputs, folder: str) -> None:
         super().__init__(inputs, folder)
-        self._table = SummaryTable(self.spark, folder, self._DAY, self._summarize)
+        subscriber_day = [*self._DAY, "userid"]
+        self._table = AdditiveSummary(self.spark, folder, subscriber_day, self._summarize, [*self._DAY, "mpc_type"])
 
     def prepare(self, activity: DataFrame, snapshots: DataFrame) -> DataFrame:
         hits = listed_hits(activity, self.inputs.product_rules)
@@ -97,7 +101,7 @@ class SubscriberUsage(StreamJob):
         self._table.merge(batch_id, partials)
 
     def result(self) -> DataFrame:
-        return self._table.read().drop("period_active")
+        return self._table.read().drop("period_active").withColumn("reach", F.expr("readers / subscribers"))
 
     def _summarize(self, partials: DataFrame) -> DataFrame:
         return (
@@ -109,7 +113,6 @@ class SubscriberUsage(StreamJob):
                 F.expr("count(*) AS subscribers"),
                 F.expr("count_if(hits > 0) AS readers"),
                 F.expr("sum(hits) AS hits"),
-                F.expr("count_if(hits > 0) / count(*) AS reach"),
             )
         )
 

@@ -14,6 +14,7 @@ from readerpulse.storage.batch_table import BatchTable
 from readerpulse.streaming.replay import replay
 from tests.compare import assert_same_rows, run_sql, tuples
 from tests.tables import awkward_tables, day, hit, snapshot, write_inputs, write_table
+from tests.work import measured
 
 
 class Feed:
@@ -129,13 +130,46 @@ def test_weekly_usage_picks_up_new_loads_after_a_stop_without_counting_old_ones_
         return usage_master_incremental(spark, data_dir, load_cutoffs=(), output_dir=str(tmp_path / "out"))
 
     run(first)
-    with stop_inside_batch(monkeypatch, day(9).toordinal()), pytest.raises(OSError):
+    with stop_inside_batch(monkeypatch, 1), pytest.raises(OSError):
         run(first, second)
     for _ in range(2):
         found = tuples(run(first, second, late), "product", "active_days", "events", "sessions", "dwell_mins")
         assert found == [("All", 1, 3, 1, 1.0), ("Site", 1, 3, 1, 1.0)]
 
 
+def test_weekly_usage_counts_a_second_delivery_of_the_same_load_date(spark, tmp_path):
+    hits = [hit("u", 9), hit("u", 9), hit("u", 9, load_date=day(8))]
+    for delivered in (1, 2, 2, 3, 3):
+        data_dir = write_inputs(tmp_path / f"inputs{delivered}", activity=hits[:delivered])
+        result = usage_master_incremental(spark, data_dir, load_cutoffs=(), output_dir=str(tmp_path / "out"))
+        assert tuples(result, "events") == [(delivered,)] * 2
+
+
+def test_a_copy_that_comes_after_its_product_was_listed_is_not_stored_again(feed_of, tmp_path):
+    feed, first = feed_of("activity_ingest"), hit("u", 9, product="New")
+    feed.deliver(activity=[first])
+    write_table(tmp_path / "inputs/product_rules.parquet", "product_rules", [{"product_name": "new"}])
+    job = feed.deliver(activity=[first | {"load_date": day(2)}, hit("v", 2, product="New")])
+    assert tuples(job.result(), "destination", "hits") == [("clean", 1), ("quarantine", 1)]
+
+
+@pytest.mark.parametrize(
+    "name", ["weekly_usage", "live_bins", "section_readership", "subscriber_usage", "activity_ingest"]
+)
+def test_a_few_late_hits_cost_a_few_rows_even_without_broadcasts(spark, feed_of, no_broadcast, tmp_path, name):
+    stored = [hit(f"u{number}", 3, content_id=f"a{number}") for number in range(2000)]
+    late = [stored[0] | {"load_date": day(0)}, hit("u1", 3, load_date=day(0)), hit("new", 3, load_date=day(0))]
+    paying = [snapshot(user, 3) for user in ("u0", "new", "idle")]
+    feed = feed_of(name)
+    feed.deliver(activity=stored, account_snapshots=paying)
+    with measured(spark) as work:
+        job = feed.deliver(activity=late)
+    assert work.shuffled_rows() < 100 and work.written_rows() < 100
+    whole = write_inputs(tmp_path / "whole", activity=stored + late, account_snapshots=paying)
+    assert_same_rows(job.result(), run_sql(statement(f"stream_{name}"), whole))
+    assert not (tmp_path / "job/checkpoint/state").exists()
+
+
 def test_subscriber_state_accepts_batches_out_of_order_and_twice(spark, awkward_dir, tmp_path):
     snapshots = Inputs(spark, awkward_dir).snapshots
     for condition in ("year(dt) = 2024", "year(dt) = 2023", "month(dt) IN (1, 12)"):
