@@ -1,11 +1,12 @@
 """Churn models: a score for each subscriber, the reasons behind it, and the effect of each usage metric."""
 
 import math
-from dataclasses import dataclass, replace
+from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import date
 
-import numpy as np
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.linalg import Matrices
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,34 +24,34 @@ REASONS_PER_SUBSCRIBER = 3
 # A subscriber is at risk from this multiple of a typical subscriber's odds of churning.
 AT_RISK_ODDS_FACTOR = 2
 
-# A week's mean score may differ from the learned churn rate by this factor. A greater swing is more likely a
-# fault in a feed, which makes everyone look idle or lapsed at once, than a change in the subscribers.
-MAX_RATE_SWING = 1.5
-
-# Keeps the weights modest when there are few churners, and fades away as the rows grow.
-_SCORE_PENALTY = 10.0
+# Ridge penalties to choose from. They keep the weights modest when there are few churners, and fade as rows grow.
+_PENALTIES = (100.0, 10.0)
 
 _RECENT = f"roll_cont_weeks <= {FOUR_WEEKS.oldest_offset}"
+_RECENT_DAYS, _EARLIER_DAYS = f"sum(if({_RECENT}, active_days, 0))", f"sum(if({_RECENT}, 0, active_days))"
 
 # Features from a subscriber's weekly usage. All are 0 for someone without any.
 _USAGE_FEATURES = {
     "days_last_week": f"sum(if(roll_cont_weeks <= {ONE_WEEK.oldest_offset}, active_days, 0))",
-    "days_last_4_weeks": f"sum(if({_RECENT}, active_days, 0))",
-    "days_earlier_8_weeks": f"sum(if({_RECENT}, 0, active_days))",
+    "days_last_4_weeks": _RECENT_DAYS,
+    # Against the eight weeks before. The added days keep a rare reader from looking like a lost one.
+    "share_of_days_lost": f"greatest({_EARLIER_DAYS} - 2 * {_RECENT_DAYS}, 0) / ({_EARLIER_DAYS} + 2)",
     "views_last_4_weeks": f"sum(if({_RECENT}, views, 0))",
     "minutes_last_4_weeks": f"sum(if({_RECENT}, dwell_mins, 0))",
 }
 
-# Features from the contracts that were active in the last usage week.
+# Features from the contracts that were active in the last usage week. Whether a contract has already stopped is left
+# out on purpose: that is churn observed, not a risk that the retention team could still act on.
 _CONTRACT_FEATURES = {
-    # One missing day is more likely a missing shard than a lapse.
-    "contract_lapsed": f"int(min(days_back) > {USAGE_DAYS.newest + 1})",
     "print_only": "int(bool_and(print_or_digi_flag = 'Print'))",
     "first_90_days": "int(max(datediff(period_current, start_date)) BETWEEN 0 AND 89)",
     "first_year": "int(max(datediff(period_current, start_date)) BETWEEN 0 AND 364)",
 }
 
 SCORE_FEATURES = (*_USAGE_FEATURES, *_CONTRACT_FEATURES)
+_CANDIDATES = [(features, penalty) for features in (tuple(_USAGE_FEATURES), SCORE_FEATURES) for penalty in _PENALTIES]
+_LABEL_COUNTS = ("count(*)", "count_if(outcome_churn = 1)")
+
 EFFECT_FEATURES = (
     "active_days",
     "views",
@@ -65,10 +66,9 @@ EFFECT_FEATURES = (
 
 @dataclass(frozen=True)
 class ChurnModel:
-    """Log-odds of churn, with the churn rate and the mean, or typical, features of the rows that it learned from."""
+    """Log-odds of churn, with the mean, or typical, features of the rows that it learned from."""
 
     log_odds: LinearModel
-    churn_rate: float
     typical: dict[str, float]
 
     @property
@@ -99,45 +99,29 @@ def churn_examples(plan: OverallRunPlan) -> DataFrame:
 
 
 def train_churn_model(examples: DataFrame) -> ChurnModel:
-    """Fit a logistic regression. Unless both labels occur, everyone gets the same smoothed base rate."""
+    """Fit a logistic regression. Unless both labels occur, everyone gets the same smoothed base rate.
+
+    Its features and penalty are those that, fitted on the earlier runs, best predict the latest training run.
+    """
     means = (f"coalesce(avg({name}), 0)" for name in SCORE_FEATURES)
-    size, churners, *typical = examples.selectExpr("count(*)", "count_if(outcome_churn = 1)", *means).first()
-    churn_rate = (churners + 0.5) / (size + 1)
+    latest, size, churners, *typical = examples.selectExpr("max(period_current)", *_LABEL_COUNTS, *means).first()
     if 0 < churners < size:
-        estimator = LogisticRegression(regParam=_SCORE_PENALTY / size, tol=1e-5)
-        log_odds = fit_linear(estimator, examples, SCORE_FEATURES, "outcome_churn")
+        log_odds = _fit(examples, size, *_best_candidate(examples, latest))
     else:
-        log_odds = LinearModel(math.log(churn_rate / (1 - churn_rate)), dict.fromkeys(SCORE_FEATURES, 0.0))
-    return ChurnModel(log_odds, churn_rate, dict(zip(SCORE_FEATURES, typical)))
-
-
-def limit_swing(model: ChurnModel, subscribers: DataFrame) -> ChurnModel:
-    """Shift all odds alike, as little as brings the mean score within ``MAX_RATE_SWING``. The ranking stays.
-
-    It looks at no label, only at a histogram of the log-odds in steps of 0.01.
-    """
-    histogram = subscribers.groupBy(F.round(model.log_odds.value(), 2)).count().collect()
-    if not histogram:
-        return model
-    log_odds, counts = np.array(histogram).T
-
-    def is_plausible(shift: float) -> bool:
-        mean_score = np.average(1 / (1 + np.exp(-log_odds - shift)), weights=counts)
-        return model.churn_rate / MAX_RATE_SWING <= mean_score <= model.churn_rate * MAX_RATE_SWING
-
-    shifts = sorted((step / 20 for step in range(-400, 401)), key=abs)
-    intercept = model.log_odds.intercept + next(filter(is_plausible, shifts), 0.0)
-    return replace(model, log_odds=replace(model.log_odds, intercept=intercept))
+        log_odds = LinearModel(math.log((churners + 0.5) / (size - churners + 0.5)), dict.fromkeys(SCORE_FEATURES, 0.0))
+    return ChurnModel(log_odds, dict(zip(SCORE_FEATURES, typical)))
 
 
 def explain_scores(subscribers: DataFrame, model: ChurnModel) -> DataFrame:
     """For subscribers at risk, the features that raise their odds most over a typical subscriber's.
 
-    The model is linear, so the ``odds_factor`` of all features multiply to exactly that difference.
+    The model is linear, so the ``odds_factor`` of all features multiply to exactly that difference. ``kind``
+    tells a behaviour, which a campaign may change, from a property of the contract.
     """
     effects = ", ".join(
-        f"struct({weight!r}D * ({name} - {model.typical[name]!r}D) AS effect, '{name}' AS behaviour,"
-        f" round(expm1({name})) AS value, {math.expm1(model.typical[name])!r}D AS typical_value)"
+        f"struct({weight!r}D * ({name} - {model.typical[name]!r}D) AS effect, '{name}' AS name,"
+        f" '{'behaviour' if name in _USAGE_FEATURES else 'contract'}' AS kind,"
+        f" round(expm1({name}), 6) AS value, {math.expm1(model.typical[name])!r}D AS typical_value)"
         for name, weight in model.log_odds.weights.items()
     )
     strongest = f"slice(sort_array(array({effects}), false), 1, {REASONS_PER_SUBSCRIBER})"
@@ -150,7 +134,8 @@ def explain_scores(subscribers: DataFrame, model: ChurnModel) -> DataFrame:
             "userid",
             "churn_probability",
             "bigint(position + 1) AS place",
-            "reason.behaviour",
+            "reason.name AS reason",
+            "reason.kind",
             "reason.value",
             "reason.typical_value",
             "exp(reason.effect) AS odds_factor",
@@ -183,7 +168,7 @@ def churn_scores(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RU
 
 
 def churn_score_reasons(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
-    """Up to three behaviours behind the score of each subscriber at risk, beside a typical subscriber's."""
+    """Up to three reasons behind the score of each subscriber at risk, beside a typical subscriber's."""
     return explain_scores(*_subscribers_and_model(spark, data_dir, run_date))
 
 
@@ -222,8 +207,26 @@ def _subscribers_and_model(spark: SparkSession, data_dir: str, run_date: date) -
     run_dates = [run_date - weeks * WEEK for weeks in range(TRAINING_RUNS + 1)]
     examples = materialize(churn_examples(OverallRunPlan.open(spark, data_dir, *run_dates)), "churn_examples")
     is_current = F.col("period_current") == run_date
-    subscribers = examples.where(is_current)
-    return subscribers, limit_swing(train_churn_model(examples.where(~is_current)), subscribers)
+    return examples.where(is_current), train_churn_model(examples.where(~is_current))
+
+
+def _best_candidate(examples: DataFrame, latest: date) -> tuple[Sequence[str], float]:
+    earlier = examples.where(F.col("period_current") < latest)
+    size, churners = earlier.selectExpr(*_LABEL_COUNTS).first()
+    if not 0 < churners < size:
+        return _CANDIDATES[0]
+    wrong_way = 1 - 2 * F.col("outcome_churn")
+    losses = [F.sum(F.log1p(F.exp(wrong_way * _fit(earlier, size, *tried).value()))) for tried in _CANDIDATES]
+    found = examples.where(F.col("period_current") == latest).agg(F.array(*losses)).first()[0]
+    return _CANDIDATES[found.index(min(found))]
+
+
+def _fit(examples: DataFrame, size: int, features: Sequence[str], penalty: float) -> LinearModel:
+    """More reading may only lower the odds. Its measures overlap, so one could otherwise offset the others."""
+    is_reading = [name in _USAGE_FEATURES and name != "share_of_days_lost" for name in features]
+    ceilings = Matrices.dense(1, len(features), [0.0 if reading else math.inf for reading in is_reading])
+    estimator = LogisticRegression(regParam=penalty / size, tol=1e-5, upperBoundsOnCoefficients=ceilings)
+    return fit_linear(estimator, examples, features, "outcome_churn")
 
 
 def _logarithm(name: str) -> str:

@@ -1,6 +1,5 @@
 """Audience segments: readers clustered by the mix of sections that they read."""
 
-import math
 from collections.abc import Sequence
 from datetime import date
 
@@ -21,7 +20,9 @@ SEGMENTS = 6
 # Readers with fewer articles have too noisy a mix to be placed.
 MIN_ARTICLES = 10
 
-_MAX_STARTS = 10
+# K-means can settle badly, so it is started this often and the tightest result is kept.
+STARTS = 3
+_MAX_STEPS = 40
 
 
 def section_profiles(weights: DataFrame, sections: Sequence[str]) -> DataFrame:
@@ -57,28 +58,7 @@ def reader_segments(spark: SparkSession, data_dir: str, run_date: date = DEFAULT
 
 
 def _best_clustering(points: DataFrame) -> KMeansModel:
-    """K-means can settle badly. It starts again while grouping by favourite section would be tighter."""
-    cost_to_beat = _favourite_section_cost(points)
     # Spark's block solver fails when there are fewer distinct points than clusters.
-    k_means = KMeans(k=SEGMENTS, solver="row", maxIter=100, tol=1e-3, predictionCol="segment")
-    models = []
-    for seed in range(_MAX_STARTS):
-        models.append(k_means.setSeed(seed).fit(points))
-        cost = models[-1].summary.trainingCost
-        if cost < cost_to_beat or math.isclose(cost, cost_to_beat, rel_tol=1e-6, abs_tol=1e-9):
-            break
+    k_means = KMeans(k=SEGMENTS, solver="row", maxIter=_MAX_STEPS, tol=1e-3, predictionCol="segment")
+    models = [k_means.setSeed(seed).fit(points) for seed in range(STARTS)]
     return min(models, key=lambda model: model.summary.trainingCost)
-
-
-def _favourite_section_cost(points: DataFrame) -> float:
-    """The summed squared distance with one group per common favourite section, and one for the rest."""
-    moments = Summarizer.metrics("count", "sum", "normL2").summary(F.col("features")).alias("moments")
-    favourites = points.groupBy("top_section").agg(moments).select("top_section", "moments.*").collect()
-    ranked = sorted(favourites, key=lambda row: (-row["count"], row.top_section))
-    groups = [*([row] for row in ranked[: SEGMENTS - 1]), ranked[SEGMENTS - 1 :]]
-    # Around its mean, a group has the squared length of its points less that of their sum over their count.
-    cost = sum(row.normL2.dot(row.normL2) for row in favourites)
-    for group in filter(None, groups):
-        total = sum(row.sum.toArray() for row in group)
-        cost -= total.dot(total) / sum(row["count"] for row in group)
-    return cost

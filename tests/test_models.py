@@ -3,24 +3,18 @@
 import math
 from collections import Counter, defaultdict
 
+import duckdb
 import numpy as np
 import pandas as pd
 import pytest
 
-from readerpulse.models.churn import (
-    ChurnModel,
-    churn_drivers,
-    churn_score_deciles,
-    churn_score_reasons,
-    churn_scores,
-    limit_swing,
-)
+from readerpulse.models.churn import churn_drivers, churn_score_deciles, churn_score_reasons, churn_scores
 from readerpulse.models.forecast import usage_forecast
 from readerpulse.models.households import linked_accounts
-from readerpulse.models.linear import LinearModel
 from readerpulse.models.recommendations import section_recommendations
 from readerpulse.models.section_inference import section_inference
 from readerpulse.models.segments import reader_segments
+from readerpulse.sources.schemas import SCHEMAS
 from readerpulse.sql_spec import statement
 from tests.compare import assert_same_rows, run_sql, sql_rows, tuples
 from tests.tables import article, awkward_tables, day, hit, snapshot, write_inputs
@@ -50,14 +44,30 @@ def past_only_dir(tmp_path_factory):
     return write_inputs(tmp_path_factory.mktemp("past"), **tables)
 
 
-def test_scores_rank_churners_better_than_active_days_alone(spark, large_sample_dir):
-    scores = churn_scores(spark, large_sample_dir).toPandas().set_index("userid").sort_index()
-    truth = usage_of_subscribers(large_sample_dir, subscriber_weeks=1)
+@pytest.fixture
+def tenfold_dir(sample_dir, tmp_path):
+    """The small sample with every customer copied ten times, which invites a model to overfit."""
+    for table in SCHEMAS:
+        user = {"activity": "customer_id", "account_snapshots": "cpn"}.get(table)
+        copies = f", range(10) SELECT t.* REPLACE ({user} || range AS {user})" if user else ""
+        duckdb.sql(f"FROM '{sample_dir}/{table}.parquet' t {copies}").write_parquet(f"{tmp_path}/{table}.parquet")
+    return str(tmp_path)
+
+
+@pytest.mark.parametrize("tables", ["large_sample_dir", "tenfold_dir"])
+def test_scores_rank_churners_better_than_active_days_alone(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    scores = churn_scores(spark, data_dir).toPandas().set_index("userid").sort_index()
+    truth = usage_of_subscribers(data_dir, subscriber_weeks=1)
     assert scores.outcome_churn.equals(truth.outcome_churn)
     assert scores.churn_probability.between(0, 1).all()
     baseline = area_under_curve(-truth.active_days.fillna(0), truth.outcome_churn)
     assert area_under_curve(scores.churn_probability, truth.outcome_churn) > baseline
     assert 0.5 < scores.churn_probability.mean() / truth.outcome_churn.mean() < 2
+    earlier = " UNION ALL ".join(f"({statement('outcome_status', day(7 * weeks))})" for weeks in range(1, 5))
+    one_week = "product_usage_duration = 'Recent 1 week usage'"
+    [(learned,)] = sql_rows(f"SELECT avg(outcome_churn) FROM ({earlier}) WHERE {one_week}", data_dir)
+    assert 0.5 < scores.churn_probability.mean() / learned < 2
 
 
 @pytest.mark.parametrize(("job", "column"), [(churn_scores, "churn_probability"), (usage_forecast, "predicted_days")])
@@ -66,12 +76,21 @@ def test_predictions_do_not_see_the_outcome_week(spark, awkward_dir, past_only_d
     assert with_future == pytest.approx(without, abs=1e-6)
 
 
-@pytest.mark.parametrize(("lapsed_percent", "mean_score"), [(0, 0.02), (2, 0.0273), (100, 0.045)])
-def test_only_an_implausible_mean_score_is_pulled_back(spark, lapsed_percent, mean_score):
-    model = ChurnModel(LinearModel(-4.8, {"lapsed": 8.0}), churn_rate=0.03, typical={"lapsed": 0.02})
-    subscribers = spark.range(100).selectExpr(f"int(id < {lapsed_percent}) AS lapsed")
-    scores = subscribers.select(limit_swing(model, subscribers).log_odds.probability().alias("score"))
-    assert np.mean(tuples(scores)) == pytest.approx(mean_score, rel=0.05)
+def test_a_wave_of_fading_readers_raises_the_mean_and_moves_nobody_elses_score(spark, tmp_path):
+    def subscriber(user, reading, paying):
+        return [hit(user, days_back) for days_back in reading], [snapshot(user, days_back) for days_back in paying]
+
+    def scores(name, people):
+        hits, rows = (sum(parts, []) for parts in zip(*people))
+        data_dir = write_inputs(tmp_path / name, activity=hits, account_snapshots=rows)
+        return pd.Series(dict(tuples(churn_scores(spark, data_dir), "userid", "churn_probability")))
+
+    base = [subscriber(f"steady{n}", range(8, 120, 2), range(3, 45, 7)) for n in range(30)]
+    base += [subscriber(f"faded{n}", range(50, 120, 2), [17]) for n in range(15)]
+    wave = [subscriber(f"fading{n}", range(43, 120, 2), [10]) for n in range(100)]
+    calm, stormy = scores("calm", base), scores("stormy", base + wave)
+    assert stormy[calm.index].to_numpy() == pytest.approx(calm.to_numpy(), abs=1e-6)
+    assert stormy.mean() > 2 * 15 / 135 > calm.mean()
 
 
 def test_deciles_match_a_ranking_in_pandas(spark, awkward_dir):
@@ -89,7 +108,10 @@ def test_reasons_raise_the_odds_and_come_strongest_first(spark, large_sample_dir
     assert (reasons.odds_factor > 1).all()
     for _, own in reasons.groupby("userid"):
         assert list(own.place) == [1, 2, 3][: len(own)]
-        assert own.odds_factor.is_monotonic_decreasing and own.behaviour.is_unique
+        assert own.odds_factor.is_monotonic_decreasing and own.reason.is_unique
+    behaviour = reasons[reasons.kind == "behaviour"]
+    assert ((behaviour.value < behaviour.typical_value) == (behaviour.reason != "share_of_days_lost")).all()
+    assert set(reasons[reasons.kind == "contract"].reason) <= {"print_only", "first_90_days", "first_year"}
     labels = usage_of_subscribers(large_sample_dir, subscriber_weeks=1).outcome_churn
     assert labels[reasons.userid.unique()].mean() > 2 * labels.mean()
 
