@@ -13,9 +13,9 @@ from readerpulse.plans.run_plan import RunPlan
 from readerpulse.storage.scratch import materialize
 
 
-def session_links(hits: DataFrame) -> DataFrame:
-    """Links from each account of a shared session to the session's first, not between all its pairs."""
-    members = hits.where(HAS_SESSION).select("session_id", "userid")
+def session_links(sessions: DataFrame) -> DataFrame:
+    """From distinct sessions and accounts, links from each account to the session's first, not between all pairs."""
+    members = sessions.where(HAS_SESSION)
     shared = materialize(
         members.groupBy("session_id")
         .agg(F.min("userid").alias("first_account"), F.max("userid").alias("last_account"))
@@ -23,7 +23,7 @@ def session_links(hits: DataFrame) -> DataFrame:
         .drop("last_account"),
         "shared_sessions",
     )
-    candidates = prefilter(members, shared, ["session_id"]).distinct()
+    candidates = prefilter(members, shared, ["session_id"])
     links = lookup_join(candidates, shared, ["session_id"], spread_by=["userid"], hot_keys_from=members)
     return links.selectExpr("userid AS a", "first_account AS b")
 
@@ -32,9 +32,10 @@ def linked_accounts(spark: SparkSession, data_dir: str, run_date: date = DEFAULT
     """Every account with the group that chains of shared sessions put it in, and the group's subscribers."""
     plan = RunPlan.open(spark, data_dir, run_date)
     hits = plan.inputs.activity.where("customer_id != ''").withColumnRenamed("customer_id", "userid")
-    components = connected_components(session_links(hits)).withColumnRenamed("node", "userid")
+    sessions = materialize(hits.select("session_id", "userid").distinct(), "sessions")
+    components = connected_components(session_links(sessions)).withColumnRenamed("node", "userid")
     accounts = materialize(
-        hits.select("userid")
+        sessions.select("userid")
         .distinct()
         .join(components, "userid", "left")
         .join(plan.subscribers(ONE_WEEK).selectExpr("userid", "1L AS subscribes"), "userid", "left"),

@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from readerpulse.config import DEFAULT_RUN_DATE
 from readerpulse.functions.sections import SECTION_COLUMNS
+from readerpulse.operators.legacy import single_day_section_counts
 from readerpulse.operators.periods import USER_WINDOW
+from readerpulse.operators.sections import section_counts, section_windows
 from readerpulse.plans.run_plan import LegacyRunPlan, RunPlan
+from readerpulse.storage.scratch import materialize
 
 
 def engagement_rollup_legacy(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
@@ -34,14 +37,16 @@ def dash_metrics_legacy(spark: SparkSession, data_dir: str, run_date: date = DEF
 def legacy_parity_report(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """How far each section count moves, per window, when the corrected job replaces the old one."""
     columns = SECTION_COLUMNS.values()
+    placed_hits = RunPlan.open(spark, data_dir, run_date).placed_hits
+    reads = materialize(placed_hits.drop("hits", "content_key", "forced_section").distinct(), "reads")
 
-    def counts_as(side: str, plan: RunPlan) -> DataFrame:
-        return plan.section_windows.selectExpr(*USER_WINDOW, f"struct({', '.join(columns)}) AS {side}")
+    def counts_as(side: str, counts: DataFrame) -> DataFrame:
+        return section_windows(counts).selectExpr(*USER_WINDOW, f"struct({', '.join(columns)}) AS {side}")
 
     pairs = ", ".join(f"'{column}', coalesce(new.{column}, 0), coalesce(old.{column}, 0)" for column in columns)
     return (
-        counts_as("new", RunPlan.open(spark, data_dir, run_date))
-        .join(counts_as("old", LegacyRunPlan.open(spark, data_dir, run_date)), USER_WINDOW, "full")
+        counts_as("new", section_counts(reads))
+        .join(counts_as("old", single_day_section_counts(reads)), USER_WINDOW, "full")
         .selectExpr("product_usage_duration", f"stack({len(columns)}, {pairs}) AS (column_name, new_count, old_count)")
         .groupBy("product_usage_duration", "column_name")
         .agg(

@@ -28,6 +28,7 @@ ABNORMAL_MEDIAN_MULTIPLE = 20
 ABNORMAL_TRAFFIC_PARTS = 20
 
 NO_PHRASE = "none"
+SECONDS_PER_DAY = 86_400
 
 
 def activity_drop_audit(
@@ -100,23 +101,25 @@ def unlisted_products(spark: SparkSession, data_dir: str, run_date: date = DEFAU
         .selectExpr("customer_id AS userid", "lower(product) AS product_name", "activity_date")
         .dropna()
     )
-    by_user = (
+    # All listed products are folded into one without a name, so one pass tells who has a listed hit as well.
+    by_user = materialize(
         mark_listed(signed_in, rules, F.col("product_name"), "is_listed")
-        .where("NOT is_listed")
-        .groupBy("product_name", "userid")
+        .groupBy(F.expr("if(is_listed, NULL, product_name) AS product_name"), "userid")
         .agg(
             F.count("*").alias("hits"),
             F.min("activity_date").alias("first_seen"),
             F.max("activity_date").alias("last_seen"),
-        )
+        ),
+        "products_by_user",
     )
     hidden = (
         plan.subscribers(TWELVE_WEEKS)
-        .join(plan.audience.select("userid").distinct(), "userid", "left_anti")
+        .join(by_user.where("product_name IS NULL"), "userid", "left_anti")
         .selectExpr("userid", "true AS is_hidden")
     )
     products = (
-        by_user.join(hidden, "userid", "left")
+        by_user.where("product_name IS NOT NULL")
+        .join(hidden, "userid", "left")
         .groupBy("product_name")
         .agg(
             F.sum("hits").alias("hits"),
@@ -129,6 +132,16 @@ def unlisted_products(spark: SparkSession, data_dir: str, run_date: date = DEFAU
     return mark_listed(products, rules, F.trim("product_name"), "listed_if_trimmed")
 
 
+def broken_timers(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+    """Readers' weeks with single hits that claim a whole day or more. The run counts such times as they are."""
+    hits = RunPlan.open(spark, data_dir, run_date).audience.where(f"{TIMED_SECS} >= {SECONDS_PER_DAY}")
+    return hits.groupBy(*USER_WEEK, "product_name").agg(
+        F.expr("count(*) AS hits"),
+        F.expr("max(time_spent_secs) AS longest_secs"),
+        F.expr("min(hit_id) AS first_hit_id"),
+    )
+
+
 def section_coverage_audit(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Per product, how many hits the section lookup places once, several times, or not at all."""
     plan = RunPlan.open(spark, data_dir, run_date)

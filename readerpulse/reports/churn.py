@@ -25,7 +25,7 @@ from readerpulse.operators.metrics import metric_thresholds, metric_values, with
 from readerpulse.operators.outcomes import outcome_status, recent_outcomes
 from readerpulse.operators.percentiles import exact_percentiles
 from readerpulse.operators.periods import USER_WINDOW, seen_in_windows
-from readerpulse.operators.ranking import number_rows, top_rows
+from readerpulse.operators.ranking import number_rows
 from readerpulse.plans.run_plan import OverallRunPlan, RunPlan
 from readerpulse.storage.scratch import materialize
 
@@ -142,19 +142,22 @@ def pre_churn_trajectory(spark: SparkSession, data_dir: str, run_date: date = DE
 def dormant_subscribers(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Digital subscribers who still pay but read nothing for four weeks, with when and where they last did."""
     plan = RunPlan.open(spark, data_dir, run_date)
-    # Within the four weeks, only the fact of a hit matters, so those days are folded into the first.
-    window_start = F.lit(FOUR_WEEKS.days.first_day(run_date))
-    latest_first = [F.desc("last_active"), F.desc("last_time"), F.asc("product_name")]
-    product_days = (
+    window_start = FOUR_WEEKS.days.first_day(run_date)
+    # The smallest of these is the latest hit, ties going to the first product.
+    age = f"DATE '{run_date}' - activity_date, TIMESTAMP_NTZ '{run_date}' - hit_time"
+    latest_hits = (
         listed_hits(plan.inputs.activity, plan.inputs.product_rules)
         .where(F.col("activity_date") <= FOUR_WEEKS.days.last_day(run_date))
-        .groupBy("userid", "product_name", F.least("activity_date", window_start).alias("last_active"))
-        .agg(F.max("hit_time").alias("last_time"))
+        .groupBy("userid")
+        .agg(
+            F.expr("max(activity_date) AS last_active"),
+            F.expr(f"min(struct({age}, product_name)).product_name AS product_name"),
+        )
     )
     return (
         plan.subscribers(FOUR_WEEKS)
         .where((F.col("outcome_churn") == 0) & F.col("mpc_type_current").isin(*DIGITAL_PACK_TYPES))
-        .join(top_rows(product_days, ["userid"], latest_first, 1), "userid", "left")
+        .join(latest_hits, "userid", "left")
         .where(F.isnull("last_active") | (F.col("last_active") < window_start))
         .select(
             "userid",

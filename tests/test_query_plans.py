@@ -5,12 +5,15 @@ import re
 import pytest
 
 from readerpulse.config import ONE_WEEK
+from readerpulse.jobs import find_jobs
+from readerpulse.plans.history import history_backfill
 from readerpulse.plans.run_plan import RunPlan
 from readerpulse.reports.readership import top_articles_by_section
 from readerpulse.sources.inputs import Inputs
 from readerpulse.sources.schemas import SCHEMAS
-from tests.compare import assert_same_rows
-from tests.tables import RUN, day
+from tests.compare import assert_same_rows, tuples
+from tests.tables import RUN, article, day, hit, snapshot, write_inputs
+from tests.work import measured
 
 
 @pytest.fixture
@@ -51,6 +54,26 @@ def test_all_windows_of_all_runs_share_one_scan(spark, awkward_dir, explain):
     assert explain(runs.section_windows).count("activity.parquet") == 1
 
 
+@pytest.mark.parametrize("name", ["section_counts", "linked_accounts", "legacy_parity_report", "unlisted_products"])
+def test_hits_are_scanned_once_even_without_broadcasts(spark, awkward_dir, no_broadcast, name):
+    with measured(spark) as work:
+        find_jobs()[name](spark, awkward_dir).toArrow()
+    assert work.scans("customer_id") == 1
+
+
+def test_more_mondays_in_a_backfill_do_not_shuffle_the_hits_again(spark, tmp_path, no_broadcast):
+    hits = [hit("u", 60, session_id=str(number), content_id=str(number)) for number in range(5000)]
+    rows, catalogue = [snapshot("u", days_back) for days_back in range(120)], [article("1", "Law", 60)]
+    data_dir, shuffled = write_inputs(tmp_path, activity=hits, account_snapshots=rows, content_catalogue=catalogue), []
+    for mondays in (2, 6):
+        with measured(spark) as work:
+            result = history_backfill(spark, data_dir, [day(7 * weeks) for weeks in range(mondays)])
+        assert set(tuples(result, "events_value", "total_articles")) == {(5000, 5000)}
+        shuffled.append(work.shuffled_rows())
+    # Each run does add its own thresholds, once per salt.
+    assert shuffled[1] - shuffled[0] < len(hits) / 2
+
+
 def test_a_single_window_reads_only_its_own_days(plan, explain):
     assert "GreaterThanOrEqual(dt,2024-01-22)" in explain(plan.subscribers(ONE_WEEK))
     assert "GreaterThanOrEqual(activity_date,2024-01-22)" in explain(plan.overall_usage(ONE_WEEK))

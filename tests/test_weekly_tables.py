@@ -1,12 +1,16 @@
 """The rules of the weekly tables, on rows small enough to work out by hand."""
 
 from datetime import date
+from itertools import permutations
 
 import pytest
+from pyspark.errors import PySparkException
 
 from readerpulse.config import ONE_WEEK, TWELVE_WEEKS, TWO_WEEKS
 from readerpulse.operators.periods import of_window
+from readerpulse.plans import stages
 from readerpulse.plans.run_plan import LegacyRunPlan, RunPlan
+from readerpulse.reports.audits import broken_timers
 from tests.compare import tuples
 from tests.tables import RUN, article, day, hit, snapshot, write_inputs
 
@@ -160,3 +164,17 @@ def test_legacy_rollup_doubles_one_week_rows_and_loses_overall_dwell(plan_of):
         ("Site", "MP1", 2),
         ("Site", "TI1", 2),
     ]
+
+
+def test_fractions_of_seconds_add_up_alike_in_any_order(spark, tmp_path):
+    orders = enumerate(permutations([29.4, 0.4, 0.2]))
+    hits = [hit(str(user), 9, time_spent_secs=seconds) for user, order in orders for seconds in order]
+    assert set(tuples(stages.usage_master(spark, write_inputs(tmp_path, activity=hits)), "dwell_mins")) == {(1.0,)}
+
+
+def test_an_absurd_time_stops_the_rollup_and_is_listed_by_the_audit(spark, tmp_path):
+    hits = [hit("u", 9, time_spent_secs=1e30), hit("u", 9, time_spent_secs=86_399.0)]
+    data_dir = write_inputs(tmp_path, activity=hits, account_snapshots=[snapshot("u", 9)])
+    with pytest.raises(PySparkException, match="broken_timers"):
+        stages.engagement_rollup(spark, data_dir)
+    assert tuples(broken_timers(spark, data_dir), "userid", "hits", "longest_secs") == [("u", 1, 1e30)]
