@@ -23,6 +23,11 @@ def statement_names() -> list[str]:
 
 def statement(name: str, run_date: date = DEFAULT_RUN_DATE) -> str:
     """The self-contained SQL statement of that name."""
+    return expanded(_FILES[name].read_text(encoding="utf-8"), run_date)
+
+
+def expanded(sql: str, run_date: date = DEFAULT_RUN_DATE) -> str:
+    """Any SQL text with its placeholders filled in."""
 
     def expand(placeholder: re.Match[str]) -> str:
         included, other_date = placeholder.groups()
@@ -30,4 +35,4 @@ def statement(name: str, run_date: date = DEFAULT_RUN_DATE) -> str:
             return f"DATE '{run_date}'"
         return statement(included, date.fromisoformat(other_date) if other_date else run_date)
 
-    return _PLACEHOLDER.sub(expand, _FILES[name].read_text(encoding="utf-8"))
+    return _PLACEHOLDER.sub(expand, sql)
