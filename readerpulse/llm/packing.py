@@ -4,6 +4,7 @@ from bisect import bisect_left, insort
 from collections.abc import Iterator, Sequence
 from math import ceil
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -104,12 +105,19 @@ def best_fit(
 
 
 def _packed(pieces: pa.Table, capacity: int, first_bin: int) -> pa.Table:
-    pieces = pieces.sort_by([("n_tokens", "descending"), *((name, "ascending") for name in pieces.column_names)])
+    """Longest first, but the commonest source ahead of all: its pieces need a bin each, which the others then fill."""
+
+    def numbers(name: str) -> np.ndarray:
+        """From 1 for each distinct value, and 0 for null."""
+        return pieces[name].combine_chunks().dictionary_encode().indices.fill_null(-1).to_numpy() + 1
 
     def bits(name: str) -> list[int]:
-        numbers = pieces[name].combine_chunks().dictionary_encode().indices.to_pylist()
-        return [0 if number is None else 1 << number for number in numbers]
+        return [1 << number >> 1 for number in numbers(name).tolist()]
 
+    pieces = pieces.sort_by([("n_tokens", "descending"), *((name, "ascending") for name in pieces.column_names)])
+    sources = numbers("source") * (pieces["n_tokens"].to_numpy() > 0)
+    commonest = 1 + np.bincount(sources, minlength=2)[1:].argmax()
+    pieces = pieces.take(np.argsort(sources != commonest, kind="stable"))
     lengths = [length for length in pieces["n_tokens"].to_pylist() if length]
     places = list(best_fit(lengths, bits("source"), bits("cluster_hash"), capacity))
     unplaced = [None] * (pieces.num_rows - len(places))
