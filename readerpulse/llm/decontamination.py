@@ -137,10 +137,11 @@ def _with_surroundings(seeds: DataFrame, window_words: int) -> DataFrame:
 
 def _extend(matches: DataFrame) -> DataFrame:
     """The document's words where a window with this fingerprint would have to lie."""
+    # Spark may cut the words before it has applied the filter, so the cut must be valid for every row.
     return matches.where("words_before >= lead").selectExpr(
         "row_key",
         "position - lead AS start",
-        "slice(around, words_before - lead + 1, length) AS words",
+        "slice(around, greatest(words_before - lead, 0) + 1, length) AS words",
     ).selectExpr("row_key", "start", "start + size(words) AS end", "array_join(words, ' ') AS window")
 
 
