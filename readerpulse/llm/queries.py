@@ -27,8 +27,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def is_held_out() -> Column:
-    """A fifth of the documents, whose labels are kept for measuring a model."""
-    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    """A fifth of the documents, whose labels are kept for measuring a model. A null id is not among them."""
+    return (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0)
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

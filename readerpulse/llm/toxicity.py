@@ -28,6 +28,9 @@ from readerpulse.storage.scratch import materialized
 # A word also counts by its first so many bytes, so that other forms of a toxic word are recognised.
 STEM_BYTES = (4, 6)
 
+# However toxic the corpus, a text without any toxic term is clean.
+_MAX_INTERCEPT = -1.0
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -41,22 +44,26 @@ class ToxicityModel:
 
 
 def fit_toxicity_model(
-    docs: DataFrame, reviews: DataFrame, toxic_share: float | None = None, sample: SampleBound = SampleBound()
+    docs: DataFrame, labels: DataFrame, toxic_share: float | None = None, sample: SampleBound = SampleBound()
 ) -> ToxicityModel:
-    """Train on one bounded ``sample`` of the texts that ``reviews`` (doc_id, toxic) marks 1, and one of all texts.
+    """Train on one bounded ``sample`` of the texts that ``labels`` (doc_id, toxic) marks 1, and one of all texts.
+
+    ``toxic_share`` is the class prior. Without it, the labelled texts are taken to be a random draw and their toxic
+    share is used; that is all that a label of 0 is used for. If there is no 0, only the confirmed texts' share of
+    the corpus is known, which errs towards finding too little.
 
-    ``toxic_share`` is the class prior. Without it, the reviews are taken to be a random draw and their toxic share
-    is used; that is all that a review of 0 is used for. Copies of a text count once, as toxic if any review says
-    so. Reviews with a null or unknown id or a null label are ignored. Without toxic examples, nothing is toxic.
+    Copies of a text count once, as toxic if any label says so. Labels that are null, or whose id is null or
+    unknown, are ignored. Without toxic examples, nothing is toxic.
     """
-    verdicts = broadcast_if_small(reviews.groupBy("doc_id").agg(F.max(F.col("toxic") == 1).alias("toxic")))
-    texts = docs.select("doc_id", *catalogue_columns()).join(verdicts, "doc_id", "left")
+    if toxic_share is not None and not 0 <= toxic_share < 1:
+        raise ValueError("toxic_share must be at least 0 and below 1")
+    marked = broadcast_if_small(labels.groupBy("doc_id").agg(F.max(F.col("toxic") == 1).alias("toxic")))
+    texts = docs.select("doc_id", *catalogue_columns()).join(marked, "doc_id", "left")
     distinct = texts.groupBy("text_hash", "text_bytes").agg(F.max("toxic").alias("toxic"))
-    with materialized(distinct, "reviewed") as catalogue:
+    with materialized(distinct, "labelled") as catalogue:
         if toxic_share is None:
-            toxic_share = catalogue.select(F.avg(F.col("toxic").cast("int"))).first()[0] or 0.0
-        if not 0 <= toxic_share < 1:
-            raise ValueError("toxic_share must be below 1; give it if the reviews list only toxic documents")
+            toxic, clean, total = catalogue.selectExpr("count_if(toxic)", "count_if(NOT toxic)", "count(*)").first()
+            toxic_share = toxic / (toxic + clean if clean else total + 1)
         confirmed = draw_sample(catalogue.where("toxic"), sample).select("text_hash", F.lit(True).alias("confirmed"))
         unlabelled = draw_sample(catalogue, sample).select("text_hash", F.lit(True).alias("unlabelled"))
         examples = fetch_sample(docs, confirmed.join(unlabelled, "text_hash", "full").fillna(False))
@@ -71,7 +78,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5
     """Add ``toxicity_score``, from 0 to 1, and ``is_toxic``: whether it reaches the threshold.
 
     Only the whole text counts, so copies score alike. A null or empty text gets the score of a text without
-    any toxic term.
+    any toxic term, which is below 0.5.
     """
     scored = docs.withColumn("toxicity_score", score_column(model.scores))
     return scored.withColumn("is_toxic", F.col("toxicity_score") >= threshold)
@@ -95,6 +102,7 @@ def fit_on_examples(
         slopes = risk_slopes(rows.times(weights) + weights[-1], confirmed, unlabelled, prior)
         optimiser.step(np.append(rows.gradient(slopes, len(terms)) + penalty / (1 + weights[:-1]), slopes.sum()))
         np.maximum(weights[:-1], 0, out=weights[:-1])
+        weights[-1] = min(weights[-1], _MAX_INTERCEPT)
     used = weights[:-1] > 0
     return ToxicityModel(Lexicon(terms.entries[used]), weights[np.append(used, True)])
 

@@ -161,12 +161,13 @@ def _write_package(folder: str, name: str, rows: Iterator[dict], captured: datet
                 if size >= package_bytes:
                     break
         index = "".join(sorted(lines)).encode()
-        package.writestr("indexes/index.cdxj", index)
+        package.writestr(zipfile.ZipInfo("indexes/index.cdxj"), index)
         resources = [
             {"name": part.rpartition("/")[2], "path": part, "bytes": length, "hash": f"sha256:{digest.hexdigest()}"}
             for part, length, digest in zip(package.namelist(), (size, len(index)), (checksum, sha256(index)))
         ]
-        package.writestr("datapackage.json", json.dumps({"profile": "data-package", "resources": resources}))
+        manifest = {"profile": "data-package", "wacz_version": "1.1.1", "resources": resources}
+        package.writestr(zipfile.ZipInfo("datapackage.json"), json.dumps(manifest))
     system.move(unfinished, f"{path}/{name}")
     return len(lines)
 

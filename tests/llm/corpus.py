@@ -41,5 +41,5 @@ def benchmark(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
     return documents(spark, rows, 1).selectExpr("doc_id AS item_id", "text")
 
 
-def reviews(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
+def labels(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
     return spark.createDataFrame(list(rows), "doc_id long, toxic int")

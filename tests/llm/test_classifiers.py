@@ -9,7 +9,7 @@ from readerpulse.llm.learning import SampleBound, catalogue_columns, draw_sample
 from readerpulse.llm.quality import fit_label_model
 from readerpulse.llm.toxicity import fit_toxicity_model, risk_slopes, score_toxicity
 from tests.compare import tuples
-from tests.llm.corpus import documents, prose, reviews
+from tests.llm.corpus import documents, labels, prose
 
 # Made-up words that stand in for insults.
 INSULTS = ["grxblat", "zzyfnik", "quorthg"]
@@ -47,22 +47,25 @@ def test_toxicity_is_found_in_held_out_documents(spark, large_sample_dir):
 
 def test_held_out_labels_have_no_effect_on_toxicity(spark, sample_dir, tmp_path):
     (tmp_path / "documents.parquet").symlink_to(f"{sample_dir}/documents.parquet")
-    labels = queries.read_table(spark, sample_dir, "labels").withColumn("held_out", queries.is_held_out())
-    labels.selectExpr("doc_id", "if(held_out, 1 - toxic, toxic) AS toxic").write.parquet(f"{tmp_path}/labels.parquet")
+    given = queries.read_table(spark, sample_dir, "labels").withColumn("held_out", queries.is_held_out())
+    given.selectExpr("doc_id", "if(held_out, 1 - toxic, toxic) AS toxic").write.parquet(f"{tmp_path}/labels.parquet")
     assert tuples(queries.toxicity_scores(spark, str(tmp_path))) == tuples(queries.toxicity_scores(spark, sample_dir))
 
 
 def test_confirmed_examples_and_a_prior_suffice_to_find_the_unconfirmed(spark):
     rows = [(n, prose(n, 40) + f" {INSULTS[n % 3]}" * (n % 5 == 0)) for n in range(1000)]
-    docs, confirmed = documents(spark, rows), reviews(spark, [(n, 1) for n in range(0, 300, 5)] * 2)
-    with pytest.raises(ValueError, match="toxic_share"):
-        fit_toxicity_model(docs, confirmed)
+    docs, confirmed = documents(spark, rows), labels(spark, [(n, 1) for n in range(0, 300, 5)] * 2)
     model = fit_toxicity_model(docs, confirmed, toxic_share=0.2)
     more = [(1000, f"{prose('padding', 100_000)} {INSULTS[0].upper()}S!"), (1001, None), (1002, "")]
     scored = score_toxicity(documents(spark, rows + more), model)
     assert tuples(scored.where("is_toxic"), "doc_id") == [(n,) for n in range(0, 1001, 5)]
 
 
+def test_a_corpus_of_nothing_but_confirmed_examples_condemns_no_other_text(spark):
+    model = fit_toxicity_model(documents(spark, enumerate(INSULTS)), labels(spark, [(0, 1), (1, 1), (2, 1)]))
+    assert tuples(score_toxicity(documents(spark, [(5, prose(5)), (6, None)]), model), "is_toxic") == [(False,)] * 2
+
+
 @pytest.mark.parametrize("prior", [0.1, 0.95])
 def test_slopes_are_those_of_the_risk_on_either_side_of_its_correction(prior):
     confirmed = np.arange(12) < 4

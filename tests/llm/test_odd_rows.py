@@ -12,7 +12,7 @@ from readerpulse.llm.quality import fit_quality_model, score_quality
 from readerpulse.llm.sharding import assign_shards
 from readerpulse.llm.toxicity import fit_toxicity_model, score_toxicity
 from tests.compare import tuples
-from tests.llm.corpus import benchmark, documents, prose, reviews
+from tests.llm.corpus import benchmark, documents, labels, prose
 
 LONG = prose("long", 200_000)
 ROWS = [
@@ -36,7 +36,7 @@ CASES = {
         {"null": (0, False), "empty": (0, False), "blank": (0, False)},
     ),
     "toxicity": (
-        lambda docs: score_toxicity(docs, fit_toxicity_model(docs, reviews(docs.sparkSession, [(None, 1), (4, None)]))),
+        lambda docs: score_toxicity(docs, fit_toxicity_model(docs, labels(docs.sparkSession, [(None, 1), (4, None)]))),
         ["toxicity_score", "is_toxic"],
         {"null": (0, False), "long": (0, False), "no id": (0, False)},
     ),
