@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from readerpulse.llm.columns import counting, let, literal_column, plain_words, unused_name, whole_text
 
 SAMPLE_DIGITS = 4
+# Samples are drawn in blocks, which keeps the generated code small enough for the JVM to compile cheaply.
+SAMPLES_PER_BLOCK = 8
 
 # The smallest draw of a text is exponential with its total weight as rate. It exceeds this many times its mean
 # once in 10^9 samples, so the logarithms of draws that are sure to be larger need not be worked out.
@@ -23,16 +25,24 @@ def fingerprint_documents(docs: DataFrame, samples: int = 32, seed: int = 0) ->
     fingerprints, and null texts and those without words share one. The other columns are carried along as grouping
     keys, nulls included, so rows that repeat in all columns become one.
     """
-    text_hash, term = unused_name(docs, "_text_hash"), unused_name(docs, "_term")
+    if samples < 1 or samples % SAMPLES_PER_BLOCK:
+        raise ValueError(f"samples must be a multiple of {SAMPLES_PER_BLOCK}")
+    text_hash, term, block, part = (unused_name(docs, name) for name in ("_text_hash", "_term", "_block", "_part"))
     hashed = docs.withColumn(text_hash, F.xxhash64(whole_text()))
-    terms = hashed.withColumn(term, F.explode_outer(_weighted_terms(seed))).drop("text")
-    keys = [literal_column(name) for name in terms.columns if name != term]
+    keys = [literal_column(name) for name in hashed.drop("text").columns]
+    terms = hashed.withColumn(term, F.explode_outer(_weighted_terms(seed)))
+    in_blocks = terms.withColumn(block, F.explode(F.lit(list(range(samples // SAMPLES_PER_BLOCK)))))
     # A draw depends only on the word and its step, so the smallest draw itself names the sample.
-    digits = [
-        F.expr(f"lpad(hex(xxhash64(min({_draw(term, sample)})) & {16**SAMPLE_DIGITS - 1}), {SAMPLE_DIGITS}, '0')")
-        for sample in range(samples)
-    ]
-    return terms.groupBy(*keys).agg(F.lower(F.concat(*digits)).alias("fingerprint")).drop(text_hash)
+    names = (f"xxhash64(min({_draw(term, block, sample)}))" for sample in range(SAMPLES_PER_BLOCK))
+    digits = " || ".join(f"lpad(hex({name} & {16**SAMPLE_DIGITS - 1}), {SAMPLE_DIGITS}, '0')" for name in names)
+    return (
+        in_blocks.groupBy(*keys, block)
+        .agg(F.expr(digits).alias(part))
+        .groupBy(*keys)
+        .agg(F.sort_array(F.collect_list(F.struct(block, part)))[part].alias(part))
+        .withColumn("fingerprint", F.lower(F.array_join(part, "")))
+        .drop(text_hash, part)
+    )
 
 
 def likeness(first: Column, second: Column) -> Column:
@@ -65,7 +75,7 @@ def _weighted_terms(seed: int) -> Column:
     return let(F.sort_array(F.transform(plain_words(whole_text()), lambda word: F.xxhash64(F.lit(seed), word))), runs)
 
 
-def _draw(term: str, sample: int) -> str:
+def _draw(term: str, block: str, sample: int) -> str:
     """SQL for the logarithm of a word's draw ``c / exp(r * (step - offset + 1))``.
 
     ``r`` and ``c`` are Gamma(2, 1), each as minus the logarithm of a product of two uniforms, ``offset`` is uniform,
@@ -74,7 +84,8 @@ def _draw(term: str, sample: int) -> str:
     """
 
     def uniform(number: int) -> str:
-        bits = f"shiftright(xxhash64({term}.word ^ {2 * sample + number // 4}), {16 * (number % 4)}) & 65535"
+        hashed = f"xxhash64({term}.word ^ shiftleft({block}, 8) ^ {2 * sample + number // 4})"
+        bits = f"shiftright({hashed}, {16 * (number % 4)}) & 65535"
         return f"((({bits}) + 0.5D) * {2.0**-16}D)"
 
     exp_minus_r, exp_minus_c, offset = f"({uniform(0)} * {uniform(1)})", f"({uniform(2)} * {uniform(3)})", uniform(4)
