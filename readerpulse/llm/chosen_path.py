@@ -85,9 +85,9 @@ def similar_groups(
     # Sets around one pivot share a home, so that a text travels once to meet all its candidates there.
     near_pivot = store(_near_pivots(members, crowd, search), "pivots")
     crowd = store(_with_homes(crowd, near_pivot, store), "homes")
-    pivot_homes = broadcast_if_small(crowd.select(F.col("set_id").alias("pivot"), "home"))
-    pivots = crowd.join(broadcast_if_small(near_pivot.select(F.col("pivot").alias("set_id"))), "set_id", "left_semi")
-    links = _confirmed(near_pivot.join(pivot_homes, "pivot"), pivots, texts, search, store)
+    pivots = crowd.join(broadcast_if_small(near_pivot.selectExpr("pivot AS set_id").distinct()), "set_id")
+    visits = lookup_join(near_pivot, crowd.selectExpr("set_id AS pivot", "home"), ["pivot"], spread_by=["set_id"])
+    links = _confirmed(visits, pivots, texts, search, store)
 
     groups = broadcast_if_small(linked_groups(links, store, search.links_per_task))
     crowd = crowd.join(groups, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
@@ -171,7 +171,7 @@ def _candidate_visits(leaves: DataFrame, crowd: DataFrame, search: Search, store
     sides = leaves.selectExpr(
         "node AS place", "set_id", "outside", "explode(if(outside, array(true, false), array(false))) AS is_left"
     )
-    payload = crowd.select("set_id", "text_bytes", "signature", "component", "home")
+    payload = broadcast_if_small(crowd.select("set_id", "text_bytes", "signature", "component", "home"))
     cells = _cells(store(sides, "leaves"), f"1 / {search.block_sets}", payload, store)
     return cells.applyInArrow(compare, "set_id long, text_bytes int, home long")
 
@@ -192,6 +192,7 @@ def _confirmed(visits: DataFrame, residents: DataFrame, texts: DataFrame, search
         return rows.select(F.col("home").alias("place"), "set_id", "text_bytes", F.lit(is_left).alias("is_left"))
 
     sides = store(side(visits, True).distinct().union(side(residents, False)), "visits")
+    # Near copies compress so well that their files say little about their size, so texts are never broadcast.
     cells = _cells(sides, f"greatest(text_bytes / {search.block_bytes}, 1 / {search.block_sets})", texts, store)
     return store(cells.applyInArrow(confirm, "a long, b long"), "links")
 
@@ -208,4 +209,4 @@ def _cells(sides: DataFrame, block_share: str, payload: DataFrame, store: Store)
         "pmod(xxhash64(set_id), if(is_left, lefts, rights)) AS own",
         "explode(sequence(0, if(is_left, rights, lefts) - 1)) AS other",
     ).selectExpr(*sides.columns, "if(is_left, own, other) AS left_block", "if(is_left, other, own) AS right_block")
-    return dealt.join(broadcast_if_small(payload), "set_id").groupBy("place", "left_block", "right_block")
+    return dealt.join(payload, "set_id").groupBy("place", "left_block", "right_block")

@@ -10,7 +10,7 @@ from readerpulse.llm.chosen_path import Search, similar_groups
 from readerpulse.llm.columns import row_key, unused_name, whole_text, with_findings
 from readerpulse.llm.set_sketches import sketch
 from readerpulse.llm.tokens import slices
-from readerpulse.operators.joins import broadcast_if_small, lookup_join
+from readerpulse.operators.joins import broadcast_if_small, lookup_join, prefilter
 from readerpulse.storage.scratch import materialize, scratch_tables
 
 
@@ -46,7 +46,8 @@ def _classes(docs: DataFrame, search: Search) -> DataFrame:
     first_row = F.expr("min_by(row_key, struct(isnull(row_key.doc_id), row_key))")
 
     def texts_of(wanted: DataFrame) -> DataFrame:
-        found = texts.join(broadcast_if_small(store(wanted.select("row_key", "set_id"), "wanted")), "row_key")
+        keys = store(wanted.select("row_key", "set_id"), "wanted")
+        found = prefilter(texts, keys, ["row_key"]).join(broadcast_if_small(keys), "row_key")
         return found.select("set_id", "text").dropDuplicates(["set_id"])
 
     with scratch_tables() as store:
