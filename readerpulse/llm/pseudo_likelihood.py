@@ -52,23 +52,23 @@ def fit_masked_model(
     classes: int = 48,
     embedded_words: int = 4096,
     common_words: int = 1 << 18,
-    rounds: int = 3,
+    turns: int = 3,
 ) -> MaskedModel:
     """Count all words, then train the network once on every word of every row.
 
-    The rows are dealt to ``rounds``. In each, every task trains a copy of the weights on its rows, and the copies
+    The rows are dealt to ``turns``. In each, every task trains a copy of the weights on its rows, and the copies
     are averaged by their numbers of words; so the weights depend a little on how the input is split. Null texts
     have no words. An empty corpus gives a model to which all words are the one unknown word.
     """
-    texts = docs.select(F.pmod(F.xxhash64(row_key()), F.lit(rounds)).alias("round"), whole_text().alias("text"))
+    texts = docs.select(F.pmod(F.xxhash64(row_key()), F.lit(turns)).alias("turn"), whole_text().alias("text"))
     counted = texts.select("text").mapInArrow(_count_words, "word long, count long")
     word_counts = materialize(counted.groupBy("word").agg(F.sum("count").alias("count")), "word-counts")
     vocabulary, class_shares = _vocabulary(word_counts, classes, embedded_words, common_words)
 
     network = WindowNetwork(int(vocabulary.inputs.max()) + 2, len(class_shares), radius)
     weights = network.initial_weights(class_shares)
-    for number in range(rounds):
-        weights = _train_round(texts.where(F.col("round") == number), vocabulary, network, weights)
+    for number in range(turns):
+        weights = _train_turn(texts.where(F.col("turn") == number), vocabulary, network, weights)
     return MaskedModel(word_counts, vocabulary, network, weights)
 
 
@@ -124,7 +124,7 @@ def _vocabulary(word_counts: DataFrame, classes: int, embedded: int, common: int
     return Vocabulary(Lexicon(top["word"].to_numpy()), inputs, class_of, log_shares), class_counts / class_counts.sum()
 
 
-def _train_round(texts: DataFrame, vocabulary: Vocabulary, network: WindowNetwork, start: np.ndarray) -> np.ndarray:
+def _train_turn(texts: DataFrame, vocabulary: Vocabulary, network: WindowNetwork, start: np.ndarray) -> np.ndarray:
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         optimiser, random, seen = Adam(start.copy(), _LEARNING_RATE, floor=1e-4), np.random.default_rng(0), 0
         for words in (_words(batch["text"][part]) for batch in batches for part in slices(batch["text"])):

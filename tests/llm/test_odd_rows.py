@@ -57,7 +57,7 @@ CASES = {
         {"null": (0, 0, False), "blank": (0, 0, False), "long": (200_000, 20, False), "no id": (80, 0, False)},
     ),
     "pseudo-likelihood": (
-        lambda docs: score_pseudo_likelihood(docs, fit_masked_model(docs, rounds=1)),
+        lambda docs: score_pseudo_likelihood(docs, fit_masked_model(docs, turns=1)),
         ["n_tokens", "pseudo_log_likelihood", "pseudo_perplexity"],
         {"null": (0, 0, None), "empty": (0, 0, None), "blank": (0, 0, None)},
     ),

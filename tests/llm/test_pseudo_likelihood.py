@@ -48,6 +48,6 @@ def test_an_untrained_network_gives_exact_unigram_scores_even_for_words_looked_u
     texts = [words(n % 40, 60) for n in range(50)]
     docs = documents(spark, [(n % 45, " ".join(texts[n % 45])) for n in range(50)])
     counts = Counter(word for n in range(50) for word in texts[n % 45])
-    model = fit_masked_model(docs, common_words=20, rounds=0)
+    model = fit_masked_model(docs, common_words=20, turns=0)
     for doc_id, score in tuples(score_pseudo_likelihood(docs, model), "doc_id", "pseudo_log_likelihood"):
         assert score == pytest.approx(sum(np.log(counts[word] / 3001) for word in texts[doc_id]), rel=1e-5)
