@@ -13,7 +13,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 from itertools import count
-from math import comb, log
+from math import comb, inf, log
 
 import numpy as np
 import pyarrow as pa
@@ -137,12 +137,7 @@ def _leaves(members: DataFrame, crowd: DataFrame, search: Search, store: Store)
     leaves = []
     for level in range(1, search.levels + 1):
         grouped = members.join(broadcast_if_small(crowd.select("set_id", "component")), "set_id")
-        census = grouped.groupBy("node", "component").count().groupBy("node").agg(
-            F.max(F.struct("count", "component"))["component"].alias("largest"),
-            (F.sum("count") - F.max("count")).alias("outsiders"),
-        )
-        is_small = (F.col("outsiders") <= search.small_node) | F.lit(level == search.levels)
-        mixed = store(census.where("outsiders > 0").select("node", "largest", is_small.alias("is_small")), "nodes")
+        mixed = store(_mixed_nodes(grouped, search.small_node if level < search.levels else inf), "nodes")
         placed = lookup_join(grouped, mixed, ["node"], spread_by=["set_id"], hot_keys_from=members)
         leaves.append(placed.where("is_small").selectExpr("node", "set_id", "component != largest AS outside"))
         if mixed.where("NOT is_small").count() == 0:
@@ -152,6 +147,21 @@ def _leaves(members: DataFrame, crowd: DataFrame, search: Search, store: Store)
     return reduce(DataFrame.union, leaves)
 
 
+def _mixed_nodes(grouped: DataFrame, small_node: float) -> DataFrame:
+    """The nodes with several groups, and the largest of these. Of small nodes with the same members, one will do."""
+    groups = grouped.groupBy("node", "component").agg(
+        F.expr("count(*) AS size"), F.expr("bit_xor(xxhash64(set_id)) AS members")
+    )
+    nodes = groups.groupBy("node").agg(
+        F.expr("max(struct(size, component)).component AS largest"),
+        F.expr("sum(size) - max(size) AS outsiders"),
+        F.expr("bit_xor(members) AS members"),
+    )
+    mixed = nodes.where("outsiders > 0").withColumn("is_small", F.col("outsiders") <= small_node)
+    alike = mixed.groupBy("largest", "is_small", F.expr("if(is_small, members, node) AS members"))
+    return alike.agg(F.min("node").alias("node")).drop("members")
+
+
 def _candidate_visits(leaves: DataFrame, crowd: DataFrame, search: Search, store: Store) -> DataFrame:
     """Compare each leaf's outsiders with all its members by signature, and list the homes where they have a match."""
     min_agreement = search.min_agreement()
