@@ -110,11 +110,16 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _vocabulary(word_counts: DataFrame, classes: int, embedded: int, common: int) -> tuple[Vocabulary, np.ndarray]:
     """Classes of about equal frequency, with one more for all other words. Also gives each class's share."""
-    top = word_counts.orderBy(F.desc("count"), "word").limit(common).toArrow()
+    # Words are taken by bands of similar counts, so that no task has to rank the whole table.
+    band = F.floor(16 * F.log2("count")).alias("band")
+    histogram = word_counts.groupBy(band).agg(F.count("*"), F.sum("count")).collect()
+    numbers, words, occurrences = np.array(sorted(histogram, reverse=True), np.int64).reshape(-1, 3).T
+    fitting = word_counts.where(band.isin(numbers[np.cumsum(words) <= common].tolist()))
+    top = fitting.toArrow().sort_by([("count", "descending"), ("word", "ascending")])
     counts = top["count"].to_numpy()
-    other_and_unknown = (word_counts.agg(F.sum("count")).first()[0] or 0) - counts.sum() + 1
-    bands = (np.cumsum(counts) - counts) / max(counts.sum(), 1) * (classes - 1)
-    class_of = np.unique(np.append(bands.astype(int), classes), return_inverse=True)[1]
+    other_and_unknown = occurrences.sum() - counts.sum() + 1
+    places = (np.cumsum(counts) - counts) / max(counts.sum(), 1) * (classes - 1)
+    class_of = np.unique(np.append(places.astype(int), classes), return_inverse=True)[1]
     class_counts = np.bincount(class_of, np.append(counts, other_and_unknown))
 
     # A word without an embedding of its own is seen as its class.
