@@ -1,6 +1,7 @@
 """Packing documents into training sequences by best fit, keeping related documents apart."""
 
 from bisect import bisect_left, insort
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from math import ceil
 
@@ -22,21 +23,23 @@ def pack_documents(
     n_tokens: Column | None = None,
     cluster: Column | None = None,
     pool_size: int = 4096,
+    per_source: int = 1,
 ) -> DataFrame:
     """Put every document into bins of ``capacity`` tokens, no two from one ``source`` or ``cluster`` together.
 
     ``n_tokens`` gives a document's length: its words by default, or else :func:`token_count`. ``cluster`` names
     its group of duplicates, such as a near-duplicate component; by default only equal texts are one. A document is
     only cut if it is longer than a bin. The pieces are dealt evenly to pools of about ``pool_size``, whatever their
-    source, and each pool is packed on its own.
+    source, and each pool is packed on its own. A source needs a bin for each of its pieces, so where one source
+    holds much of the corpus, bins only fill up if ``per_source`` lets them take more than one.
 
     Returns one row per piece: ``doc_id``, ``source``, ``cluster_hash``, the piece's ``token_start`` in the document
     and its ``n_tokens``, and its ``bin_id`` and ``bin_offset``. A null source or cluster conflicts with nothing. A
     document without tokens, such as a null text, gets one row without a bin. Every row is packed, whether or not
     its id is null or repeats. Other input columns are ignored.
     """
-    if capacity < 1:
-        raise ValueError("capacity must be at least 1")
+    if min(capacity, pool_size, per_source) < 1:
+        raise ValueError("capacity, pool_size and per_source must be at least 1")
     length = F.regexp_count(whole_text(), F.lit(SPACED_WORD)) if n_tokens is None else n_tokens
     cluster = whole_text() if cluster is None else cluster
     measured = docs.select(
@@ -53,7 +56,7 @@ def pack_documents(
         next_bin = key[0].as_py() * _BINS_PER_POOL
         # Only a row that repeats many times can swell a pool. It is then packed in several goes.
         for part in _at_most(batches, 2 * pool_size):
-            yield from _packed(part.drop_columns("pool"), capacity, next_bin).to_batches()
+            yield from _packed(part.drop_columns("pool"), capacity, per_source, next_bin).to_batches()
             next_bin += part.num_rows
 
     pools = max(1, ceil(pieces.count() / pool_size))
@@ -81,9 +84,13 @@ def token_count(tokenizer_file: str) -> Column:
 
 
 def best_fit(
-    lengths: Sequence[int], source_bits: Sequence[int], cluster_bits: Sequence[int], capacity: int
+    lengths: Sequence[int], source_bits: Sequence[int], cluster_bits: Sequence[int], capacity: int, per_source: int = 1
 ) -> Iterator[tuple[int, int]]:
-    """For each piece in turn, the fullest bin that has room and shares no bit with it, and its offset there."""
+    """For each piece in turn, the fullest bin that has room and shares no bit with it, and its offset there.
+
+    A bin takes on a cluster's bit with its first piece, and a source's once it holds ``per_source`` of its pieces.
+    """
+    held: Counter[tuple[int, int]] = Counter()
     by_room: list[tuple[int, int]] = []
     sources: list[int] = []
     clusters: list[int] = []
@@ -97,14 +104,16 @@ def best_fit(
             room, number = capacity, len(sources)
             sources.append(0)
             clusters.append(0)
-        sources[number] |= source
+        held[number, source] += 1
+        if held[number, source] == per_source:
+            sources[number] |= source
         clusters[number] |= cluster
         if room > length:
             insort(by_room, (room - length, number))
         yield number, capacity - room
 
 
-def _packed(pieces: pa.Table, capacity: int, first_bin: int) -> pa.Table:
+def _packed(pieces: pa.Table, capacity: int, per_source: int, first_bin: int) -> pa.Table:
     """Longest first, but the commonest source ahead of all: its pieces need a bin each, which the others then fill."""
 
     def numbers(name: str) -> np.ndarray:
@@ -119,7 +128,7 @@ def _packed(pieces: pa.Table, capacity: int, first_bin: int) -> pa.Table:
     commonest = 1 + np.bincount(sources, minlength=2)[1:].argmax()
     pieces = pieces.take(np.argsort(sources != commonest, kind="stable"))
     lengths = [length for length in pieces["n_tokens"].to_pylist() if length]
-    places = list(best_fit(lengths, bits("source"), bits("cluster_hash"), capacity))
+    places = list(best_fit(lengths, bits("source"), bits("cluster_hash"), capacity, per_source))
     unplaced = [None] * (pieces.num_rows - len(places))
     bins = pa.array([first_bin + number for number, _ in places] + unplaced, pa.int64())
     offsets = pa.array([offset for _, offset in places] + unplaced, pa.int64())

@@ -80,6 +80,11 @@ def test_every_word_is_packed_once_and_no_bin_holds_a_conflict(spark):
     assert fills.max() <= 100 and fills.mean() > 95
 
 
+def test_a_bin_can_be_allowed_several_pieces_of_a_source(spark):
+    packed = pack_documents(documents(spark, [(n, str(n), "only") for n in range(7)]), per_source=3)
+    assert tuples(packed.groupBy("bin_id").count()) == [(0, 3), (1, 3), (2, 1)]
+
+
 def test_packing_takes_odd_rows_and_clashing_columns(spark):
     rows = [(1, None, "s"), (2, "", None), (None, "a b", None), (3, "c", None), (4, "w " * 50_000, "s")]
     docs = documents(spark, rows).withColumns(dict.fromkeys(["length", "pool", "bin_id", "n_tokens"], F.lit("mine")))

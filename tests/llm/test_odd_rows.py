@@ -2,7 +2,9 @@
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from readerpulse.llm import queries
 from readerpulse.llm.decontamination import find_contamination
 from readerpulse.llm.fingerprints import fingerprint_documents
 from readerpulse.llm.line_dedup import drop_repeated_lines
@@ -83,3 +85,28 @@ def test_odd_rows_and_clashing_columns_have_a_defined_result(spark, name):
 def test_an_empty_table_gives_no_rows(spark, name):
     operator, added, _ = CASES[name]
     assert tuples(operator(documents(spark, [])), *added) == []
+
+
+@pytest.mark.parametrize("rows", [0, 3])
+def test_every_job_runs_on_tables_that_are_empty_or_all_null(spark, tmp_path, rows):
+    tables = {
+        "documents": "doc_id long, text string, source string",
+        "pages": "page_id long, url string, html string",
+        "labels": "doc_id long, toxic int",
+        "benchmark": "item_id long, text string",
+    }
+    for name, schema in tables.items():
+        nulls = spark.range(rows, numPartitions=1).select(F.lit(None).cast(StructType.fromDDL(schema)).alias("row"))
+        nulls.select("row.*").write.parquet(f"{tmp_path}/{name}.parquet")
+    for job in (
+        queries.quality_scores,
+        queries.packed_sequences,
+        queries.archived_pages,
+        queries.toxicity_scores,
+        queries.near_duplicate_groups,
+        queries.benchmark_contamination,
+        queries.language_model_scores,
+        queries.balanced_shards,
+        queries.deduplicated_lines,
+    ):
+        assert job(spark, str(tmp_path)).toArrow().num_rows == rows, job.__name__
