@@ -53,7 +53,7 @@ def place_hits(hits: DataFrame, lookup: DataFrame, store: Store = materialize) -
     """Listed hits once per ``final_section``: their product's forced one, their article's, or Other.
 
     Keeps the reader, the dates and the article. A row stands for ``hits`` hits, because they are counted up and
-    put in ``store`` first if the join needs a shuffle.
+    put in ``store`` first if the join needs a shuffle. A lookup with ``period_current`` is matched run by run.
     """
     keyed = _with_content_key(hits)
     if is_small(lookup):
@@ -87,10 +87,11 @@ def _with_content_key(hits: DataFrame) -> DataFrame:
 
 def _looked_up(reads: DataFrame, lookup: DataFrame) -> DataFrame:
     """If the join needs a shuffle, ``reads`` must be stored, and those without a key stay out of it."""
+    keys = [name for name in lookup.columns if name in reads.columns]
     if is_small(lookup):
-        return reads.join(F.broadcast(lookup), "content_key", "left")
+        return reads.join(F.broadcast(lookup), keys, "left")
     keyed = reads.where("content_key IS NOT NULL")
-    matched = lookup_join(keyed, lookup, ["content_key"], "left", spread_by=["userid"])
+    matched = lookup_join(keyed, lookup, keys, "left", spread_by=["userid"])
     return matched.unionByName(reads.where("content_key IS NULL"), allowMissingColumns=True)
 
 

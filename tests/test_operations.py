@@ -186,3 +186,11 @@ def test_a_stopped_erasure_is_finished_by_a_restart_and_leaves_no_copy(spark, wa
     assert {user for columns in stored for user in columns.get("userid", [])} == {"v"}
     assert tuples(warehouse.read("metrics_binned")) == others
     assert RunJournal(warehouse, RUN).vouches_for("dash_metrics")
+
+
+def test_several_dates_can_be_rebuilt_with_the_old_jobs_faults(spark, awkward_dir, tmp_path):
+    warehouse, dates = Warehouse(spark, str(tmp_path)), [RUN - WEEK, RUN]
+    history.rebuild_runs(Inputs(spark, awkward_dir), warehouse, dates, legacy_faults=True)
+    for table in EXTRACTS.values():
+        separate_runs = " UNION ALL ".join(f"({statement(f'{table}_legacy', run_date)})" for run_date in dates)
+        assert_same_rows(warehouse.read_runs(table), run_sql(separate_runs, awkward_dir))
