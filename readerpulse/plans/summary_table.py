@@ -7,9 +7,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from readerpulse.operators.joins import prefilter
+from readerpulse.operators.joins import broadcast_if_small, prefilter
 from readerpulse.storage.batch_table import BatchTable
-from readerpulse.storage.scratch import materialized
+from readerpulse.storage.scratch import materialized, scratch_tables
 
 # A week is summarised anew once a batch brings this share of its partials.
 REDO_SHARE = 0.2
@@ -71,9 +71,13 @@ class SummaryTable(_Summary):
 
     def read(self) -> DataFrame:
         amended = [week for week, batches in self._summary.batch_counts().items() if batches > 1]
+        untouched = self._summary.read(set(self._summary.splits()) - set(amended))
+        amendments = self._summary.read(layers=slice(1, None))
+        replaced = broadcast_if_small(amendments.select(*self._scope))
+        standing = self._summary.read(amended, layers=slice(1)).join(replaced, list(self._scope), "left_anti")
         newest = F.max("version").over(Window.partitionBy(*self._scope))
-        current = self._summary.read(amended).withColumn("newest", newest).where("version = newest").drop("newest")
-        return self._summary.read(set(self._summary.splits()) - set(amended)).union(current).drop("version")
+        current = amendments.withColumn("newest", newest).where("version = newest").drop("newest")
+        return untouched.unionByName(standing).unionByName(current).drop("version")
 
     def _refresh(self, weeks: list[date], new_partials: DataFrame) -> None:
         is_new = (F.col("version") > self._summary.last_batch).cast("int")
@@ -89,7 +93,10 @@ class SummaryTable(_Summary):
 
 
 class AdditiveSummary(_Summary):
-    """A summary per ``group`` whose other columns add up over the scopes. A batch stores only what it changes."""
+    """A summary per ``group`` whose other columns add up over the scopes. A batch stores only what it changes.
+
+    The last column of ``scope`` names a member, such as a reader, and those before it a day.
+    """
 
     def __init__(
         self,
@@ -106,11 +113,14 @@ class AdditiveSummary(_Summary):
         return self._added_up(self._summary.read().drop("version"))
 
     def _refresh(self, weeks: list[date], new_partials: DataFrame) -> None:
-        with materialized(new_partials.select(*self._scope).distinct(), "scopes") as touched:
-            partials = prefilter(self._partials.read(weeks), touched, self._scope)
-            before = self._summarize(partials.where(F.col("version") <= self._summary.last_batch))
+        earlier = self._partials.read(weeks).where(F.col("version") <= self._summary.last_batch)
+        known_days = F.broadcast(earlier.select(*self._scope[:-1]).distinct())
+        with scratch_tables() as store:
+            late = store(new_partials.join(known_days, known_days.columns).select(*self._scope).distinct(), "scopes")
+            relevant = store(prefilter(earlier, late, self._scope), "partials")
+            before = self._summarize(relevant)
             undone = before.withColumns({name: -F.col(name) for name in before.columns if name not in self._group})
-            change = self._added_up(self._summarize(partials).union(undone))
+            change = self._added_up(self._summarize(relevant.unionByName(new_partials)).union(undone))
             self._summary.append(self.last_batch, self._versioned(change))
 
     def _added_up(self, changes: DataFrame) -> DataFrame:

@@ -50,8 +50,10 @@ class BatchTable:
         stored = self._commit["splits"].items()
         return [date.fromisoformat(split) for split, batches in stored if max(batches) > after_batch]
 
-    def read(self, splits: Collection[date] | None = None, after_batch: int = NO_BATCH) -> DataFrame:
-        """The committed rows, or only those of some splits or written after some batch."""
+    def read(
+        self, splits: Collection[date] | None = None, after_batch: int = NO_BATCH, layers: slice = slice(None)
+    ) -> DataFrame:
+        """The committed rows, or only those of some splits, after some batch, or in some of each split's batches."""
         if not self.exists():
             raise FileNotFoundError(f"No batch has been committed to {self._path}")
         schema = StructType.fromJson(self._commit["schema"])
@@ -59,7 +61,7 @@ class BatchTable:
             self._folder(batch, split)
             for split, batches in self._commit["splits"].items()
             if splits is None or date.fromisoformat(split) in splits
-            for batch in batches
+            for batch in batches[layers]
             if batch > after_batch
         ]
         if not folders:

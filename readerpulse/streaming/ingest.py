@@ -39,7 +39,7 @@ class ActivityIngest(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if not self.quarantine.exists():
-            self._store(_first_deliveries(batch), batch_id)
+            self._store(batch_id, batch)
             return
         # Only a hit of a day that is already stored can be a copy, and only of a hit with the same id.
         day = F.col("activity_date")
@@ -50,7 +50,7 @@ class ActivityIngest(StreamJob):
             # Dates and ids alone tell the few stored hits that are worth comparing in full.
             nearby = prefilter(stored.select(*_SUSPECT), late, _SUSPECT)
             suspects = late if is_small(late) else store(late.join(nearby.distinct(), _SUSPECT), "suspects")
-            self._store(_first_deliveries(batch, prefilter(stored, suspects, _SUSPECT)), batch_id)
+            self._store(batch_id, batch, prefilter(stored, suspects, _SUSPECT))
 
     def result(self) -> DataFrame:
         """Stored hits, late hits and readers per day and destination."""
@@ -70,27 +70,26 @@ class ActivityIngest(StreamJob):
         quarantined = self.quarantine.read(weeks).withColumn("destination", F.lit("quarantine"))
         return clean.unionByName(quarantined.drop("period_active"))
 
-    def _store(self, hits: DataFrame, batch_id: int) -> None:
-        marked = mark_listed(hits, self.inputs.product_rules, F.lower("product"), "is_listed")
-        is_clean = F.expr("is_listed AND customer_id IS NOT NULL")
-        self.clean.append(batch_id, marked.where(is_clean).drop("is_listed"))
-        rejects = marked.where(~is_clean).drop("is_listed")
+    def _store(self, batch_id: int, hits: DataFrame, stored: DataFrame | None = None) -> None:
+        """Add the hits that are not stored yet, each once. One aggregation settles both questions.
+
+        Stored hits are judged by today's product list as well, so they meet their copies wherever they went.
+        """
+        deliveries = hits.withColumn("is_stored", F.lit(False))
+        if stored is not None:
+            deliveries = deliveries.unionByName(stored.drop("destination").withColumn("is_stored", F.lit(True)))
+        new = (
+            mark_listed(deliveries, self.inputs.product_rules, F.lower("product"), "is_listed")
+            .withColumn("is_clean", F.expr("is_listed AND customer_id IS NOT NULL"))
+            .groupBy("is_clean", *_IDENTITY)
+            .agg(F.expr("min(load_date) AS load_date"), F.expr("bool_or(is_stored) AS is_stored"))
+            .where("NOT is_stored")
+        )
+        self.clean.append(batch_id, new.where("is_clean").select(*hits.columns))
+        rejects = new.where("NOT is_clean").select(*hits.columns)
         self.quarantine.append(batch_id, rejects.withColumn("period_active", week_ending("activity_date")))
 
 
 def stream_activity_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream all hits into a clean and a quarantine table without redeliveries, and count them per day."""
     return replay(ActivityIngest(Inputs(spark, data_dir), scratch_folder(spark, "ingest")))
-
-
-def _first_deliveries(hits: DataFrame, stored: DataFrame | None = None) -> DataFrame:
-    """The hits that are not stored yet, each once. One aggregation settles both questions."""
-    deliveries = hits.withColumn("is_stored", F.lit(False))
-    if stored is not None:
-        deliveries = deliveries.unionByName(stored.drop("destination").withColumn("is_stored", F.lit(True)))
-    return (
-        deliveries.groupBy(*_IDENTITY)
-        .agg(F.expr("min(load_date) AS load_date"), F.expr("bool_or(is_stored) AS is_stored"))
-        .where("NOT is_stored")
-        .drop("is_stored")
-    )
