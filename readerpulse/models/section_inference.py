@@ -13,7 +13,7 @@ from readerpulse.functions.sections import OTHER
 from readerpulse.operators.joins import lookup_join
 from readerpulse.operators.ranking import top_rows
 from readerpulse.plans.run_plan import RunPlan
-from readerpulse.storage.scratch import materialize
+from readerpulse.storage.scratch import materialize, materialized, scratch_tables
 
 _SESSION = ["userid", "session_id"]
 
@@ -25,19 +25,21 @@ def spread_sections(views: DataFrame, known: DataFrame) -> DataFrame:
     Gives one row per viewed article that is not known. Only the articles placed in one step vote in the
     next: a neighbour of any earlier one would have been placed already.
     """
-    waiting = materialize(_without(views, known), "unplaced_views")
-    unknown_articles = waiting.select("content_id").distinct()
-    voters, voter_views, placements = known, views, []
-    for step in count(1):
-        placed = materialize(_strongest_sections(waiting, voter_views, voters), "placements")
-        placements.append(placed.withColumn("found_in_round", F.lit(step).cast("long")))
-        if placed.isEmpty():
-            break
-        voters, voter_views = placed, waiting
-        waiting = materialize(_without(waiting, placed), "unplaced_views")
-    return unknown_articles.join(reduce(DataFrame.unionByName, placements), "content_id", "left").selectExpr(
-        "content_id", "section AS inferred_section", "found_in_round", "support"
-    )
+    with scratch_tables() as store:
+        waiting = store(_without(views, known), "unplaced_views")
+        unknown_articles = waiting.select("content_id").distinct()
+        voters, voter_views, placements = known, views, []
+        for step in count(1):
+            with materialized(_ballots(voter_views, voters), "ballots") as ballots:
+                placed = store(_strongest_sections(waiting, ballots), "placements")
+            placements.append(placed.withColumn("found_in_round", F.lit(step).cast("long")))
+            if placed.isEmpty():
+                break
+            voters, voter_views = placed, waiting
+            waiting = store(_without(waiting, placed), "unplaced_views")
+        found = unknown_articles.join(reduce(DataFrame.unionByName, placements), "content_id", "left")
+        columns = ["content_id", "section AS inferred_section", "found_in_round", "support"]
+        return materialize(found.selectExpr(*columns), "inferred_sections")
 
 
 def section_inference(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
@@ -45,22 +47,26 @@ def section_inference(spark: SparkSession, data_dir: str, run_date: date = DEFAU
     plan = RunPlan.open(spark, data_dir, run_date)
     views = plan.audience.where(f"{IS_ARTICLE_VIEW} AND {HAS_SESSION}").select(*_SESSION, "content_id")
     known = plan.section_lookup.where(F.col("section") != OTHER).withColumnRenamed("content_key", "content_id")
-    return spread_sections(materialize(views.distinct(), "session_views"), known)
+    with materialized(views.distinct(), "session_views") as session_views:
+        return spread_sections(session_views, known)
 
 
 def _without(views: DataFrame, articles: DataFrame) -> DataFrame:
     return lookup_join(views, articles, ["content_id"], "left_anti", spread_by=_SESSION)
 
 
-def _strongest_sections(waiting: DataFrame, voter_views: DataFrame, voters: DataFrame) -> DataFrame:
-    """The section with the most support for each waiting article that shares a session with a voter.
+def _ballots(voter_views: DataFrame, voters: DataFrame) -> DataFrame:
+    """Each session's ``votes`` per section.
 
     Adding up shared sessions over an article's neighbours is the same as adding up neighbours over its
     sessions. So each session is reduced to a count per section, and no pairs of articles are formed.
     """
     votes = lookup_join(voter_views, voters, ["content_id"], spread_by=_SESSION)
-    # A join may be larger than its inputs, so only a stored copy shows whether the ballots can be broadcast.
-    ballots = materialize(votes.groupBy(*_SESSION, "section").agg(F.count("*").alias("votes")), "ballots")
+    return votes.groupBy(*_SESSION, "section").agg(F.count("*").alias("votes"))
+
+
+def _strongest_sections(waiting: DataFrame, ballots: DataFrame) -> DataFrame:
+    """The section with the most support for each waiting article that shares a session with a voter."""
     support = (
         lookup_join(waiting, ballots, _SESSION, spread_by=["content_id"])
         .groupBy("content_id", "section")
