@@ -12,6 +12,7 @@ from readerpulse.operators.audience import listed_hits, mark_listed
 from readerpulse.operators.joins import prefilter
 from readerpulse.operators.sections import content_sections, place_hits
 from readerpulse.operators.usage import USER_WEEK
+from readerpulse.plans.run_plan import OverallRunPlan
 from readerpulse.reports.subscriptions import spells
 from readerpulse.sources.inputs import Inputs
 from readerpulse.storage.scratch import materialize
@@ -61,21 +62,21 @@ def signin_stitching(spark: SparkSession, data_dir: str, run_date: date = DEFAUL
 
     An anonymous hit goes to whoever is next signed in on its session, at the same second or later.
     """
-    inputs = Inputs(spark, data_dir)
-    in_range = inputs.activity.where(within("activity_date", USAGE_DAYS, run_date))
-    hits = mark_listed(in_range, inputs.product_rules, F.lower("product"), "is_listed").where("is_listed")
+    plan = OverallRunPlan.open(spark, data_dir, run_date)
+    in_range = plan.inputs.activity.where(within("activity_date", USAGE_DAYS, run_date))
+    hits = mark_listed(in_range, plan.inputs.product_rules, F.lower("product"), "is_listed").where("is_listed")
     hits = hits.withColumn("period_active", week_ending("activity_date")).withColumnRenamed("customer_id", "userid")
     counts = [F.expr("count(*) AS events"), F.expr(f"count_if({IS_VIEW}) AS views")]
 
     moments = hits.where(f"userid IS NULL AND {HAS_SESSION}").groupBy("session_id", "hit_time", "period_active")
     anonymous = materialize(moments.agg(*counts, F.expr(f"sum({TIMED_SECS}) AS secs")), "anonymous_hits")
-    signed_in = hits.where("userid IS NOT NULL")
+    signed_in = prefilter(hits.where(f"userid IS NOT NULL AND {HAS_SESSION}"), anonymous, ["session_id"])
     gains = (
-        with_next_reader(anonymous, prefilter(signed_in.where(HAS_SESSION), anonymous, ["session_id"]))
+        with_next_reader(anonymous, signed_in)
         .groupBy(*USER_WEEK)
         .agg(*(F.expr(f"coalesce(sum({name}), 0) AS gained_{name}") for name in ("events", "views", "secs")))
     )
-    own = signed_in.groupBy(*USER_WEEK).agg(*counts)
+    own = plan.usage_master.select(*USER_WEEK, "events", "views")
     return own.join(gains, USER_WEEK, "right").fillna(0, ["events", "views"])
 
 

@@ -119,7 +119,11 @@ def _awkward_hits(rng: random.Random, users: list[str], articles: list[str]) ->
                 clock_time = rng.choice(["00:00", "00:10", "09:00", "09:30", "10:00:01", "23:45", "23:59:59"])
                 hits.append(hit(user, days_back, clock_time, **details))
     redelivered = [{**row, "load_date": row["load_date"] + timedelta(rng.choice([0, 50]))} for row in hits[::15]]
-    return rng.sample(hits + redelivered, len(hits) + len(redelivered))
+    before_sign_in = [
+        {**row, "customer_id": None, "hit_time": row["hit_time"] - timedelta(hours=number % 3)}
+        for number, row in enumerate(hits[::20])
+    ]
+    return rng.sample(hits + redelivered, len(hits) + len(redelivered)) + before_sign_in
 
 
 def _awkward_snapshots(rng: random.Random, users: list[str]) -> list[dict]:
