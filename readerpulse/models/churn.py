@@ -10,7 +10,7 @@ from pyspark.ml.linalg import Matrices
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from readerpulse.config import DEFAULT_RUN_DATE, FOUR_WEEKS, ONE_WEEK, USAGE_DAYS, WEEK
+from readerpulse.config import DEFAULT_RUN_DATE, FOUR_WEEKS, ONE_WEEK, WEEK
 from readerpulse.models.linear import LinearModel, fit_linear
 from readerpulse.operators.outcomes import outcome_status, run_contracts
 from readerpulse.operators.periods import of_window
