@@ -79,14 +79,15 @@ def score_pseudo_likelihood(docs: DataFrame, model: MaskedModel) -> DataFrame:
     counts as seen once. A null text or one without words has likelihood 0 and a null perplexity. Every row is
     scored by its own text, whether or not its id is null or repeats.
     """
-    with materialized(_network_scores(docs, model), "scores") as scores:
-        rare = scores.select("row_key", F.explode("rare_words").alias("word"))
-        counted = lookup_join(rare, model.word_counts.where("count > 1"), ["word"], spread_by=["row_key"])
-        parts = scores.selectExpr("row_key", "n_tokens", "part", "1 AS rows").unionByName(
-            counted.selectExpr("row_key", "ln(count) AS part"), allowMissingColumns=True
-        )
-        totals = parts.groupBy("row_key").agg(F.expr("max(n_tokens) AS n"), F.expr("sum(part) / sum(rows) AS sum"))
-        findings = materialize(totals, "likelihoods")
+    numbered = _network_scores(docs, model).withColumn("row", F.monotonically_increasing_id())
+    with materialized(numbered, "scores") as scores:
+        # A task has scored each rare word as if it had been seen once, so only the others need a correction.
+        repeated = model.word_counts.where("count > 1")
+        rare = scores.select("row", F.explode("rare_words").alias("word"))
+        counted = lookup_join(rare, repeated, ["word"], spread_by=["row"]).selectExpr("row", "ln(count) AS part")
+        parts = scores.select("row", "part").union(counted).groupBy("row").agg(F.sum("part").alias("sum"))
+        totals = scores.selectExpr("row", "row_key", "n_tokens AS n").join(parts, "row")
+        findings = materialize(totals.drop("row").dropDuplicates(["row_key"]), "likelihoods")
 
     def derive(found: Column) -> dict[str, Column]:
         perplexity = F.exp(-F.try_divide(found["sum"], found["n"]))
