@@ -74,7 +74,7 @@ class ChurnModel:
     @property
     def typical_log_odds(self) -> float:
         weights = self.log_odds.weights
-        return self.log_odds.intercept + sum(weights[name] * mean for name, mean in self.typical.items())
+        return self.log_odds.intercept + sum(weight * self.typical[name] for name, weight in weights.items())
 
 
 def churn_examples(plan: OverallRunPlan) -> DataFrame:

@@ -116,6 +116,11 @@ def test_reasons_raise_the_odds_and_come_strongest_first(spark, large_sample_dir
     assert labels[reasons.userid.unique()].mean() > 2 * labels.mean()
 
 
+def test_a_model_without_contract_features_gives_only_behaviours_as_reasons(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr("readerpulse.models.churn._CANDIDATES", [(["days_last_week", "share_of_days_lost"], 1.0)])
+    assert set(tuples(churn_score_reasons(spark, sample_dir), "kind")) == {("behaviour",)}
+
+
 @pytest.mark.parametrize("tables", ["awkward_dir", "large_sample_dir"])
 def test_odds_ratios_are_those_of_newtons_method(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
