@@ -105,10 +105,11 @@ class Inputs:
         source = self.source(table)
         if source.sharded:
             return [text_schema(header).add("dt", "date") for header in self._shards[table]]
-        stored = self.spark.read.parquet(source.location)
-        if len(files := stored.inputFiles()) == 1:
-            return [stored.schema]
-        return [stored.schema, self.spark.read.option("basePath", source.location).parquet(unquote(max(files))).schema]
+        files = sorted(self.read(table).inputFiles())
+        if len(files) == 1:
+            return [self.spark.read.parquet(source.location).schema]
+        reader = self.spark.read.option("basePath", source.location)
+        return [reader.parquet(unquote(file)).schema for file in files[:1] + files[-1:]]
 
     @cached_property
     def _shards(self) -> dict[str, dict[tuple[str, ...], list[str]]]:
