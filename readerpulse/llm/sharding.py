@@ -17,7 +17,7 @@ _MIN_PARTS = 8
 def assign_shards(
     docs: DataFrame, shards: int, row_overhead: int = 16, tolerance: float = 0.01, max_range_bytes: int = 256 * 2**20
 ) -> DataFrame:
-    """Add ``size`` (UTF-8 bytes plus ``row_overhead``), ``shard`` and ``slot``, both gapless from 0.
+    """Add ``size`` (UTF-8 bytes plus ``row_overhead``), ``shard``, and ``slot``: the place in it, gapless from 0.
 
     Rows are put in a pseudo-random order that depends only on their texts and ids, and that order is cut into
     ranges. A shard's bytes differ from an equal share by at most ``tolerance`` of it, or by the largest document if
