@@ -43,7 +43,6 @@ class Search:
     small_node: int = 512
     block_sets: int = 1024
     block_bytes: int = 2 * 2**20
-    links_per_task: int = 1_000_000
 
     def __post_init__(self) -> None:
         if not (20 <= self.similarity_percent <= 100 and 0 < self.recall < 1 and self.shingle_words >= 1):
@@ -89,10 +88,10 @@ def similar_groups(
     visits = lookup_join(near_pivot, crowd.selectExpr("set_id AS pivot", "home"), ["pivot"], spread_by=["set_id"])
     links = _confirmed(visits, pivots, texts, search, store)
 
-    groups = broadcast_if_small(linked_groups(links, store, search.links_per_task))
+    groups = broadcast_if_small(linked_groups(links, store))
     crowd = crowd.join(groups, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     visits = _candidate_visits(_leaves(members, crowd, search, store), crowd, search, store)
-    return linked_groups(links.union(_confirmed(visits, crowd, texts, search, store)), store, search.links_per_task)
+    return linked_groups(links.union(_confirmed(visits, crowd, texts, search, store)), store)
 
 
 def _branch(members: DataFrame, search: Search) -> DataFrame:

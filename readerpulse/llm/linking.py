@@ -1,12 +1,11 @@
 """From links between sets to the groups that they connect."""
 
-from collections.abc import Iterator
-
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from readerpulse.operators.components import connected_components
+from readerpulse.operators.joins import lookup_join
 from readerpulse.storage.scratch import Store
 
 
@@ -24,19 +23,18 @@ def spanning_links(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return nodes, nodes[root]
 
 
-def linked_groups(links: DataFrame, store: Store, links_per_task: int) -> DataFrame:
-    """``set_id`` and ``component`` for the ends of stored links (a, b).
+def linked_groups(links: DataFrame, store: Store) -> DataFrame:
+    """``set_id`` and ``component`` for the ends of stored links, each from a set ``a`` to a hub ``b``.
 
-    Links that are counted to fit one task are solved there. More are contracted by shuffles, to the same groups.
+    Most groups are one star around a hub, and a single aggregate settles those. A set in several stars is a bridge
+    between their hubs, and only the bridges go through the rounds of contraction.
     """
-
-    def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if found := list(batches):
-            ends = (column.to_numpy() for column in pa.Table.from_batches(found).columns)
-            yield pa.record_batch([*spanning_links(*ends)], ["node", "component"])
-
-    if links.count() > links_per_task:
-        groups = connected_components(links)
-    else:
-        groups = store(links.coalesce(1).mapInArrow(solve, "node long, component long"), "groups")
-    return groups.withColumnRenamed("node", "set_id")
+    stars = links.selectExpr("explode(array(a, b)) AS set_id", "b AS hub")
+    placed = store(stars.groupBy("set_id").agg(F.min("hub").alias("node"), F.max("hub").alias("last")), "stars")
+    bridging = placed.where("node < last")
+    if bridging.isEmpty():
+        return placed.selectExpr("set_id", "node AS component")
+    bridges = lookup_join(stars.distinct(), bridging, ["set_id"], spread_by=["hub"])
+    hubs = connected_components(bridges.selectExpr("node AS a", "hub AS b"))
+    grouped = lookup_join(placed, hubs, ["node"], "left", spread_by=["set_id"])
+    return store(grouped.selectExpr("set_id", "nvl(component, node) AS component"), "groups")

@@ -5,8 +5,9 @@ import numpy as np
 import pytest
 
 from readerpulse.llm.chosen_path import Search
-from readerpulse.llm.linking import spanning_links
+from readerpulse.llm.linking import linked_groups, spanning_links
 from readerpulse.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
+from readerpulse.storage.scratch import scratch_tables
 from tests.compare import tuples
 from tests.llm.corpus import documents, edited, prose, words
 from tests.work import measured
@@ -25,7 +26,7 @@ def brute_force(texts, width=5, percent=80):
 def test_deep_nodes_tiny_blocks_and_distributed_linking_lose_no_link(spark):
     original, passage = prose("original", 150), prose("passage", 100)
     texts = [edited(original, n, n % 7) for n in range(120)] + [f"{passage} {prose(n, 5 + n)}" for n in range(60)]
-    cramped = Search(small_node=3, block_sets=16, links_per_task=100)
+    cramped = Search(small_node=3, block_sets=16)
     found = tuples(find_near_duplicates(documents(spark, enumerate(texts)), cramped), "doc_id", "component_id")
     assert found == brute_force(texts)
     assert 20 < len({component for _, component in found}) < 160
@@ -69,3 +70,12 @@ def test_a_shuffled_chain_is_linked_to_its_smallest_node():
     chain = np.random.default_rng(0).permutation(1000) + 5
     nodes, roots = spanning_links(np.append(chain[:-1], 2), np.append(chain[1:], 1))
     assert Counter(roots.tolist()) == {5: 1000, 1: 2} and len(nodes) == 1002
+
+
+def test_stars_that_share_a_set_are_one_group_without_any_broadcast(spark, no_broadcast):
+    lone_star, hub_of_hubs = [(1, 0), (2, 0), (2, 0)], [(12, 11), (11, 10)]
+    stars_in_a_row = [(hub + step, hub) for hub in range(100, 112, 2) for step in (-1, 1)]
+    links = spark.createDataFrame(lone_star + hub_of_hubs + stars_in_a_row, "a long, b long")
+    with scratch_tables() as store:
+        groups = linked_groups(store(links, "links"), store).toPandas().groupby("component").set_id
+    assert sorted(sorted(members) for _, members in groups) == [[0, 1, 2], [10, 11, 12], list(range(99, 112))]
