@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from readerpulse.llm.columns import SPACED_WORD, whole_text
+from readerpulse.llm.columns import SPACED_WORD, let, whole_text
 from readerpulse.llm.tokens import slices
 from readerpulse.storage.scratch import materialize
 
@@ -24,6 +24,7 @@ def pack_documents(
     cluster: Column | None = None,
     pool_size: int = 4096,
     per_source: int = 1,
+    with_text: bool = False,
 ) -> DataFrame:
     """Put every document into bins of ``capacity`` tokens, no two from one ``source`` or ``cluster`` together.
 
@@ -37,9 +38,14 @@ def pack_documents(
     and its ``n_tokens``, and its ``bin_id`` and ``bin_offset``. A null source or cluster conflicts with nothing. A
     document without tokens, such as a null text, gets one row without a bin. Every row is packed, whether or not
     its id is null or repeats. Other input columns are ignored.
+
+    ``with_text`` adds each piece's ``text``, at the cost of shuffling it once. A document's pieces add up to its
+    text exactly, with null read as empty. The rows of a bin come one after another, in the order of their offsets.
     """
     if min(capacity, pool_size, per_source) < 1:
         raise ValueError("capacity, pool_size and per_source must be at least 1")
+    if with_text and n_tokens is not None:
+        raise ValueError("Texts are cut between words, so with_text cannot be combined with n_tokens")
     length = F.regexp_count(whole_text(), F.lit(SPACED_WORD)) if n_tokens is None else n_tokens
     cluster = whole_text() if cluster is None else cluster
     measured = docs.select(
@@ -47,10 +53,11 @@ def pack_documents(
         "source",
         F.when(cluster.isNotNull(), F.xxhash64(cluster)).alias("cluster_hash"),
         F.greatest(length.cast("long"), F.lit(0)).alias("length"),
+        whole_text().alias("text"),
     )
-    cut = measured.selectExpr("*", f"explode(sequence(0, greatest(length - 1, 0), {capacity})) AS token_start")
-    sized = cut.withColumn("n_tokens", F.expr(f"least(length - token_start, {capacity})")).drop("length")
-    pieces = materialize(sized, "pieces")
+    layout = materialize(_pieces(measured, capacity), "pieces")
+    # Texts are measured a second time rather than stored.
+    pieces = _pieces_with_text(measured, capacity) if with_text else layout
 
     def pack_pool(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         next_bin = key[0].as_py() * _BINS_PER_POOL
@@ -59,8 +66,8 @@ def pack_documents(
             yield from _packed(part.drop_columns("pool"), capacity, per_source, next_bin).to_batches()
             next_bin += part.num_rows
 
-    pools = max(1, ceil(pieces.count() / pool_size))
-    dealt = pieces.withColumn("pool", F.pmod(F.xxhash64(*pieces.columns), F.lit(pools)))
+    pools = max(1, ceil(layout.count() / pool_size))
+    dealt = pieces.withColumn("pool", F.pmod(F.xxhash64(*layout.columns), F.lit(pools)))
     return dealt.groupBy("pool").applyInArrow(pack_pool, f"{pieces.schema.toDDL()}, bin_id long, bin_offset long")
 
 
@@ -113,6 +120,26 @@ def best_fit(
         yield number, capacity - room
 
 
+def _pieces(measured: DataFrame, capacity: int) -> DataFrame:
+    cut = measured.withColumn("token_start", F.expr(f"explode(sequence(0, greatest(length - 1, 0), {capacity}))"))
+    return _sized(cut, capacity).drop("text")
+
+
+def _pieces_with_text(measured: DataFrame, capacity: int) -> DataFrame:
+    def joined(words: Column) -> Column:
+        firsts = F.sequence(F.lit(1), F.size(words), F.lit(capacity))
+        return F.transform(firsts, lambda first: F.array_join(F.slice(words, first, capacity), ""))
+
+    words_and_spaces = F.regexp_extract_all("text", F.lit(rf"\s*{SPACED_WORD}\s*"), 0)
+    parts = F.when(F.col("length") > capacity, let(words_and_spaces, joined)).otherwise(F.array("text"))
+    cut = measured.select(*measured.drop("text").columns, F.posexplode(parts).alias("token_start", "text"))
+    return _sized(cut.withColumn("token_start", F.col("token_start").cast("long") * capacity), capacity)
+
+
+def _sized(cut: DataFrame, capacity: int) -> DataFrame:
+    return cut.withColumn("n_tokens", F.expr(f"least(length - token_start, {capacity})")).drop("length")
+
+
 def _packed(pieces: pa.Table, capacity: int, per_source: int, first_bin: int) -> pa.Table:
     """Longest first, but the commonest source ahead of all: its pieces need a bin each, which the others then fill."""
 
@@ -132,7 +159,8 @@ def _packed(pieces: pa.Table, capacity: int, per_source: int, first_bin: int) ->
     unplaced = [None] * (pieces.num_rows - len(places))
     bins = pa.array([first_bin + number for number, _ in places] + unplaced, pa.int64())
     offsets = pa.array([offset for _, offset in places] + unplaced, pa.int64())
-    return pieces.append_column("bin_id", bins).append_column("bin_offset", offsets)
+    placed = pieces.append_column("bin_id", bins).append_column("bin_offset", offsets)
+    return placed.sort_by([("bin_id", "ascending"), ("bin_offset", "ascending")])
 
 
 def _at_most(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:

@@ -107,3 +107,28 @@ def test_lengths_and_clusters_can_come_from_other_columns(spark):
     docs = documents(spark, [(1, "Hello, world!"), (2, "Hello"), (3, "Hello there"), (4, None)])
     packed = pack_documents(docs, n_tokens=tokens, cluster=F.col("doc_id") % 2)
     assert tuples(packed, "doc_id", "n_tokens", "bin_id") == [(1, 4, 0), (2, 1, 0), (3, 2, 1), (4, 0, None)]
+
+
+def test_packed_texts_add_up_to_their_documents_and_lie_where_the_lengths_alone_would(spark):
+    texts = [None, "", " \n", "\t a\u00a0b \r\n" * 45, prose("full", 40), *(prose(n, 1 + n) for n in range(60))]
+    rows = [(n, text, f"source{n % 7}") for n, text in enumerate(texts)]
+    docs = documents(spark, [*rows, (None, "twice over", None), (None, "twice over", None)])
+    docs = docs.withColumns({name: docs.source for name in ("length", "token_start", "pool")})
+    layout = pack_documents(docs, capacity=20, pool_size=50)
+    packed = pack_documents(docs, capacity=20, pool_size=50, with_text=True)
+    assert tuples(packed, *layout.columns) == tuples(layout)
+
+    pieces = packed.collect()
+    assert all(len(piece.text.encode().split()) == piece.n_tokens for piece in pieces)
+    in_order = sorted(pieces, key=lambda piece: piece.token_start)
+    rebuilt = ["".join(piece.text for piece in in_order if piece.doc_id == n) for n in [*range(len(texts)), None]]
+    assert rebuilt == [*(text or "" for text in texts), "twice over" * 2]
+    for before, piece in zip([None, *pieces], pieces):
+        if piece.bin_offset:
+            assert (piece.bin_id, piece.bin_offset) == (before.bin_id, before.bin_offset + before.n_tokens)
+
+
+def test_texts_cannot_be_cut_by_a_length_of_the_callers_own(spark):
+    docs = documents(spark, [])
+    with pytest.raises(ValueError):
+        pack_documents(docs, n_tokens=docs.doc_id, with_text=True)
