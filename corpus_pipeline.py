@@ -5,6 +5,9 @@ without a bin. Rows with null or repeated ids are judged by their own texts, row
 reduced to one along with the near duplicates, and an empty table stays empty.
 """
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +18,8 @@ from readerpulse.llm.near_duplicates import drop_near_duplicates
 from readerpulse.llm.packing import pack_documents
 from readerpulse.llm.queries import is_held_out, read_table
 from readerpulse.llm.toxicity import fit_toxicity_model, score_toxicity
+from readerpulse.session import build_session
+from readerpulse.storage.files import Files
 from readerpulse.storage.scratch import materialize, scratch_tables
 
 
@@ -44,8 +49,8 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every document in sequences of 2,048 words, no two of one source together."""
-    return pack_documents(docs)
+    """Place every document in sequences of 2,048 words, no two of one source together. Pieces carry their text."""
+    return pack_documents(docs, with_text=True)
 
 
 STAGES = [
@@ -65,3 +70,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for name, stage in filters:
             docs = store(stage(spark, docs, sf_dir), name)
         return materialize(last_stage(spark, docs, sf_dir), last_name)
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run all stages and write the packed pieces. An output folder that exists is refused before any work is done."""
+    parser = ArgumentParser(description="Clean a corpus and pack it into training sequences.")
+    parser.add_argument("data_dir", help="folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output_dir", help="new folder for the packed pieces, as Parquet")
+    options = parser.parse_args(arguments)
+    spark = build_session()
+    if Files(spark).exists(options.output_dir):
+        parser.error(f"{options.output_dir} exists already")
+    run(spark, options.data_dir).write.parquet(options.output_dir)
+
+
+if __name__ == "__main__":
+    main()
