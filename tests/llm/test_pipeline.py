@@ -38,6 +38,15 @@ def test_planted_documents_go_and_clean_ones_are_packed_whole(spark, data_dir):
     assert packed == [*((n, 200) for n in range(200)), (300, 140), (301, 80)]
 
 
+def test_the_command_writes_the_cleaned_texts_and_overwrites_nothing(spark, data_dir, tmp_path):
+    output = str(tmp_path / "packed")
+    corpus_pipeline.main([data_dir, output])
+    with pytest.raises(SystemExit):
+        corpus_pipeline.main([data_dir, output])
+    cleaned = [*(row[:2] for row in CLEAN), (300, f"{prose(300)}\n{FOOTER}"), (301, prose(301)), (401, "")]
+    assert tuples(spark.read.parquet(output), "doc_id", "text") == cleaned
+
+
 def test_every_stage_takes_odd_rows_and_keeps_clashing_columns(spark, data_dir):
     rows = [(1, None), (2, ""), (None, prose("a")), (3, prose("b")), (3, prose("b")), (5, prose("c", 50_000))]
     names = ("is_toxic", "n_lines", "kept", "_repeats", "contaminated", "_0", "a.b")
