@@ -30,14 +30,17 @@ def find_near_duplicates(docs: DataFrame, search: Search = Search()) -> DataFram
 
 
 def drop_near_duplicates(docs: DataFrame, search: Search = Search()) -> DataFrame:
-    """The documents that :func:`find_near_duplicates` keeps, and just one of rows that repeat in id and text."""
-    kept = _classes(docs, search).where("kept").select("row_key", "repeats")
-    repeats = unused_name(docs, "_repeats")
-    marked = with_findings(docs, kept, lambda found: {repeats: found["repeats"]})
-    single = marked.where(F.col(repeats) == 1)
-    if kept.where("repeats > 1").count() == 0:
-        return single.drop(repeats)
-    return single.union(marked.where(F.col(repeats) > 1).dropDuplicates(["doc_id", "text"])).drop(repeats)
+    """The documents that :func:`find_near_duplicates` keeps, and just one of rows that repeat in id and text.
+
+    Only the rows that go or repeat are looked up, so texts are shuffled only if those are too many to broadcast.
+    """
+    copies = materialize(_classes(docs, search).where("NOT kept OR repeats > 1").select("row_key", "kept"), "copies")
+    kept = unused_name(docs, "_kept")
+    marked = with_findings(docs, copies, lambda found: {kept: found["kept"]})
+    single = marked.where(F.col(kept).isNull())
+    if copies.where("kept").count() == 0:
+        return single.drop(kept)
+    return single.union(marked.where(kept).dropDuplicates(["doc_id", "text"])).drop(kept)
 
 
 def _classes(docs: DataFrame, search: Search) -> DataFrame:

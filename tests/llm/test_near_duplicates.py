@@ -7,7 +7,8 @@ import pytest
 from readerpulse.llm.chosen_path import Search
 from readerpulse.llm.linking import linked_groups, spanning_links
 from readerpulse.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
-from readerpulse.storage.scratch import scratch_tables
+from readerpulse.operators.joins import BROADCAST_LIMIT_SETTING
+from readerpulse.storage.scratch import materialize, scratch_tables
 from tests.compare import tuples
 from tests.llm.corpus import documents, edited, prose, words
 from tests.work import measured
@@ -60,6 +61,15 @@ def test_one_row_of_each_group_stays_whatever_its_ids_are(spark):
     assert Counter((doc_id, text and text[:20]) for doc_id, text in kept) == Counter(expected)
 
 
+def test_dropping_a_few_copies_shuffles_no_text_though_the_ids_are_too_many_to_broadcast(spark, no_broadcast):
+    spark.conf.set(BROADCAST_LIMIT_SETTING, "20000")
+    docs = materialize(documents(spark, [(n, prose(n % 4000, 20)) for n in range(4005)]), "documents")
+    remaining = drop_near_duplicates(docs)
+    with measured(spark) as work:
+        assert tuples(remaining, "doc_id", "text") == [(n, prose(n, 20)) for n in range(4000)]
+    assert work.shuffled_rows() == 0
+
+
 def test_more_recall_takes_more_trees_and_nonsense_is_refused():
     assert Search(similarity_percent=100).trees() < Search(recall=0.9).trees() < Search(recall=0.9999).trees()
     with pytest.raises(ValueError):
