@@ -16,8 +16,9 @@ DEFAULT_BROADCAST_LIMIT = 16 * 1024 * 1024
 HOT_KEY_SHARE = 0.002
 SALTS = 256
 
-# The most 64-bit words in a Bloom filter. It lets a tenth of other keys through at about 25 million wanted ones.
+# The most 64-bit words in a Bloom filter, and the wanted keys at which it lets about a tenth of others through.
 FILTER_WORDS = 1 << 21
+FILTER_KEYS = 25_000_000
 
 
 def is_small(table: DataFrame) -> bool:
@@ -36,19 +37,19 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if is_small(table) else table
 
 
-def prefilter(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
+def prefilter(rows: DataFrame, wanted: DataFrame, on: Sequence[str], how: str = "left_semi") -> DataFrame:
     """Spare later steps most rows without a match in the stored table ``wanted``, without shuffling them.
 
     If its keys are too many to broadcast, a Bloom filter of bounded size stands in for them. That lets some other
-    keys through, each with all its rows.
+    keys through, each with all its rows. With ``how`` as left_anti, it gives exactly the rows that it would hold back.
     """
     if is_small(wanted):
-        return rows.join(F.broadcast(wanted.select(*on)), list(on), "left_semi")
+        return rows.join(F.broadcast(wanted.select(*on)), list(on), how)
     word = F.expr(f"{_key_hash(on)} & {FILTER_WORDS - 1}")
     bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({_key_hash(on)}, {at}) & 63))" for at in (40, 48, 56)))
     bloom = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    is_set = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
-    return rows.join(F.broadcast(bloom), is_set, "left_semi")
+    is_set = (word == bloom["_word"]) & (bits.bitwiseAND(bloom["_bits"]) == bits)
+    return rows.join(F.broadcast(bloom), is_set, how)
 
 
 def lookup_join(
