@@ -6,7 +6,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from readerpulse.operators.joins import broadcast_if_small
+from readerpulse.operators.joins import FILTER_KEYS, is_small, prefilter
 
 # A run of anything but ASCII white space, and a run of letters, digits and anything beyond ASCII.
 # Java matches these named classes ten times faster than the same sets written as negated ranges.
@@ -53,14 +53,26 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
-def with_findings(docs: DataFrame, findings: DataFrame, derive: Callable[[Column], Mapping[str, Column]]) -> DataFrame:
+def with_findings(
+    docs: DataFrame, findings: DataFrame, derive: Callable[[Column], Mapping[str, Column]], sparse: bool = False
+) -> DataFrame:
     """Add columns to every document from ``findings``, a stored table with at most one row per ``row_key``.
 
-    ``derive`` gets that row as a struct, which is null for a document without one.
+    ``derive`` gets that row as a struct, which is null for a document without one. ``sparse`` says that there are
+    many such documents. Where the findings are too large to broadcast but fit a Bloom filter, a second scan then
+    takes those documents past the shuffle. The rows are the same either way.
     """
     key, found = unused_name(docs, "_key"), unused_name(docs, "_found")
-    packed = broadcast_if_small(findings.select(F.col("row_key").alias(key), F.struct("*").alias(found)))
-    joined = docs.withColumn(key, row_key()).join(packed, key, "left")
+    keyed = docs.withColumn(key, row_key())
+    packed = findings.select(F.col("row_key").alias(key), F.struct("*").alias(found))
+    if is_small(packed):
+        joined = keyed.join(F.broadcast(packed), key, "left")
+    elif sparse and findings.count() <= FILTER_KEYS:
+        suspects, others = (prefilter(keyed, packed, [key], how) for how in ("left_semi", "left_anti"))
+        nothing = F.lit(None).cast(packed.schema[found].dataType)
+        joined = suspects.join(packed, key, "left").unionByName(others.withColumn(found, nothing))
+    else:
+        joined = keyed.join(packed, key, "left")
     return joined.withColumns(dict(derive(F.col(found)))).drop(key, found)
 
 

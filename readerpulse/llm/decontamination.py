@@ -59,7 +59,7 @@ def find_contamination(
         contaminated = F.when(n_hit > 0, 100 * n_hit >= min_hit_percent * n_words).otherwise(False)
         return {"n_words": n_words, "n_hit": n_hit, **listed, "contaminated": contaminated}
 
-    return with_findings(docs, findings, derive)
+    return with_findings(docs, findings, derive, sparse=True)
 
 
 def winnow(rows: DataFrame, spans: list[int]) -> DataFrame:

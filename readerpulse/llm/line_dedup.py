@@ -30,7 +30,7 @@ def drop_repeated_lines(
             confirmed = lookup_join(suspects, keepers, ["digest"], spread_by=["row_key"])
             lost = confirmed.where("row_key.doc_id != keeper").groupBy("row_key")
             drops = materialize(lost.agg(F.collect_set("line_number").alias("line_numbers")), "dropped-lines")
-    return with_findings(docs, drops, lambda found: _without_lines(found["line_numbers"]))
+    return with_findings(docs, drops, lambda found: _without_lines(found["line_numbers"]), sparse=True)
 
 
 def _keyed_lines(docs: DataFrame, min_key_length: int) -> DataFrame:

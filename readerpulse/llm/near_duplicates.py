@@ -32,11 +32,11 @@ def find_near_duplicates(docs: DataFrame, search: Search = Search()) -> DataFram
 def drop_near_duplicates(docs: DataFrame, search: Search = Search()) -> DataFrame:
     """The documents that :func:`find_near_duplicates` keeps, and just one of rows that repeat in id and text.
 
-    Only the rows that go or repeat are looked up, so texts are shuffled only if those are too many to broadcast.
+    Only the rows that go or repeat are looked up, so the lookup grows with the copies and not with the corpus.
     """
     copies = materialize(_classes(docs, search).where("NOT kept OR repeats > 1").select("row_key", "kept"), "copies")
     kept = unused_name(docs, "_kept")
-    marked = with_findings(docs, copies, lambda found: {kept: found["kept"]})
+    marked = with_findings(docs, copies, lambda found: {kept: found["kept"]}, sparse=True)
     single = marked.where(F.col(kept).isNull())
     if copies.where("kept").count() == 0:
         return single.drop(kept)
