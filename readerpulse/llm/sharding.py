@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from readerpulse.llm.columns import row_key, unused_name, whole_text
-from readerpulse.storage.scratch import materialized
+from readerpulse.storage.scratch import Store, scratch_tables
 
 # The upper bits of a key come from the text and these lower ones from the id, so equal texts are neighbours.
 _ID_BITS = 24
@@ -32,8 +32,8 @@ def assign_shards(
     size = F.octet_length(whole_text()).cast("long") + row_overhead
     key = F.xxhash64(whole_text()).bitwiseAND(-1 << _ID_BITS) + F.xxhash64("doc_id").bitwiseAND((1 << _ID_BITS) - 1)
     weights = docs.groupBy(key.alias("key")).agg(F.sum(size).alias("bytes"), F.count("*").alias("rows"))
-    with materialized(weights, "shard-keys") as keys:
-        ranges = _balanced_ranges(keys, shards, tolerance, max_range_bytes)
+    with scratch_tables() as store:
+        ranges = _balanced_ranges(store(weights, "shard-keys"), shards, tolerance, max_range_bytes, store)
 
     # A range goes to the shard that holds its middle.
     sizes, rows = ranges["bytes"], ranges["rows"]
@@ -53,8 +53,13 @@ def write_shards(assigned: DataFrame, folder: str) -> None:
     assigned.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
 
 
-def _balanced_ranges(keys: DataFrame, shards: int, tolerance: float, max_range_bytes: int) -> dict[str, np.ndarray]:
-    """Start from one range, and subdivide those that are too large to sort or to lie across a shard's border."""
+def _balanced_ranges(
+    keys: DataFrame, shards: int, tolerance: float, max_range_bytes: int, store: Store
+) -> dict[str, np.ndarray]:
+    """Start from one range, and subdivide those that are too large to sort or to lie across a shard's border.
+
+    A range that is small enough stays so, and its keys are left out of all later passes.
+    """
     ranges = _measure(keys, np.zeros(1, np.int64))
     share = ranges["bytes"].sum() / shards
     whole_group_bytes = min(max(tolerance * share, ranges["largest"].max(initial=0)), max_range_bytes)
@@ -66,12 +71,20 @@ def _balanced_ranges(keys: DataFrame, shards: int, tolerance: float, max_range_b
         overfull = (sizes > limit) & (ranges["first"] < ranges["last"]) & ~(one_text & (sizes <= whole_group_bytes))
         if not overfull.any():
             break
+        if not overfull.all():
+            is_open = _look_up(F.col("key"), ranges["first"], overfull=overfull.astype(np.int32))["overfull"] == 1
+            keys = store(keys.where(is_open), "shard-keys")
         parts = overfull * np.maximum(_MIN_PARTS, np.ceil(2 * sizes / min(share / _MIN_PARTS, max_range_bytes)))
         # The last key always splits a range, however the sample falls.
         splitters = np.append(_sampled_splitters(keys, ranges, parts.astype(int)), ranges["last"][overfull])
         within_text = one_text[_range_numbers(ranges["first"], splitters)]
         splitters = np.where(within_text, splitters, splitters >> _ID_BITS << _ID_BITS)
-        ranges = _measure(keys, np.union1d(ranges["first"], splitters))
+        # A text that draws several splitters is a large group of copies, and is cut off at its end as well.
+        texts, drawn = np.unique(splitters[~within_text], return_counts=True)
+        splitters = np.append(splitters, texts[drawn > 1] + (1 << _ID_BITS))
+        pieces = _measure(keys, np.union1d(ranges["first"], splitters))
+        order = np.argsort(np.append(ranges["first"][~overfull], pieces["first"]))
+        ranges = {name: np.append(values[~overfull], pieces[name])[order] for name, values in ranges.items()}
     return ranges
 
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from readerpulse.config import ACTIVE_DAYS, NO_USAGE
+from readerpulse.config import ACTIVE_DAYS, METRICS, NO_USAGE
 from readerpulse.functions.accounts import DIGITAL_PACK_TYPES
 from readerpulse.functions.numbers import rounded_share
 from readerpulse.operators.metrics import unpivot_metrics, with_bins
@@ -51,8 +51,20 @@ def pack_view(dash: DataFrame) -> DataFrame:
 
 
 def churn_rate_by_pack(dash: DataFrame) -> DataFrame:
-    """The churn rate of each bin for each digital pack type. A subscriber counts once per bin."""
-    members = dash.select(*_WINDOW, "mpc_type_current", *_BIN, "userid", "outcome_churn").distinct()
+    """The churn rate of each bin for each digital pack type. A subscriber counts once per bin.
+
+    The metrics that put a subscriber in a bin are shuffled as one bit mask rather than as a row each.
+    """
+    names = [NO_USAGE, *(metric.name for metric in METRICS)]
+    bits = " ".join(f"WHEN '{name}' THEN {1 << bit}L" for bit, name in enumerate(names))
+    metric_bit = f"CASE metric_name {bits} ELSE raise_error(concat('Unknown metric ', metric_name)) END"
+    segment = [*_WINDOW, "mpc_type_current", "metric_value_bin"]
+    members = (
+        dash.groupBy(*segment, "userid", "outcome_churn")
+        .agg(F.expr(f"bit_or({metric_bit}) AS metrics"))
+        .select("*", F.posexplode(F.lit(names)).alias("bit", "metric_name"))
+        .where("bit_get(metrics, bit) = 1")
+    )
     return _digital_churn_rates(members, "mpc_type_current").withColumnRenamed("mpc_type_current", "mpc_type")
 
 

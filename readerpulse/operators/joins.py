@@ -16,6 +16,9 @@ DEFAULT_BROADCAST_LIMIT = 16 * 1024 * 1024
 HOT_KEY_SHARE = 0.002
 SALTS = 256
 
+# A null key hashes to the seed of xxhash64.
+NULL_KEY_HASH = 42
+
 # The most 64-bit words in a Bloom filter, and the wanted keys at which it lets about a tenth of others through.
 FILTER_WORDS = 1 << 21
 FILTER_KEYS = 25_000_000
@@ -86,15 +89,16 @@ def salted_join(
     *,
     spread_by: Sequence[str],
     hot_keys: Sequence[int],
+    hot_on: Sequence[str] = (),
 ) -> DataFrame:
     """A shuffle join that spreads each hot key of ``facts``, null included, over many tasks.
 
     Only the lookup rows of hot keys are copied. The salt is a hash of the row, so a retried task sends every
-    row to the same place.
+    row to the same place. If ``hot_keys`` are hashes of only some of the key columns, ``hot_on`` names those.
     """
     if not hot_keys:
         return facts.join(lookup, list(on), how)
-    salts = f"if({_key_hash(on)} IN ({', '.join(f'{hot_key}L' for hot_key in hot_keys)}), {SALTS}, 1)"
+    salts = f"if({_key_hash(hot_on or on)} IN ({', '.join(f'{hot_key}L' for hot_key in hot_keys)}), {SALTS}, 1)"
     spread = facts.withColumn("_salt", F.expr(f"pmod(hash({', '.join(spread_by)}), {salts})"))
     copied = lookup.withColumn("_salt", F.expr(f"explode(sequence(0, {salts} - 1))"))
     return spread.join(copied, [*on, "_salt"], how).drop("_salt")

@@ -1,5 +1,6 @@
 """Assignment of rows to runs and to usage windows."""
 
+from collections import Counter
 from collections.abc import Sequence
 from datetime import date, timedelta
 from itertools import groupby
@@ -14,6 +15,9 @@ from readerpulse.functions.calendar import sunday_of, within
 # What identifies a reader or subscriber within one window of one run.
 USER_WINDOW = ["userid", "period_current", "product_usage_duration"]
 
+# Runs are numbered in groups of this many, so that any choice among a group's runs is a bit mask.
+RUNS_PER_GROUP = 32
+
 
 def in_runs(rows: DataFrame, day: str, days: DayRange, run_dates: Sequence[date]) -> DataFrame:
     """Each row once for every run whose range holds its ``day``, with that run as ``period_current``.
@@ -47,6 +51,23 @@ def spans_to_runs(rows: DataFrame, run_dates: Sequence[date]) -> DataFrame:
     return rows.join(_span_table(rows, "period_current", runs), "span").drop("span")
 
 
+def with_run_masks(hits: DataFrame, run_dates: Sequence[date]) -> DataFrame:
+    """Each hit once per ``run_group``, with the mask ``runs`` of that group's runs that take its day, if any do."""
+    masks: Counter[tuple[date, int]] = Counter()
+    for run, group, bit in _numbered(run_dates):
+        for age in range(USAGE_DAYS.newest, USAGE_DAYS.oldest + 1):
+            masks[run - timedelta(days=age), group] += 1 << bit
+    days, groups = zip(*masks)
+    table = _calendar_table(hits, activity_date=days, run_group=groups, runs=list(masks.values()))
+    return hits.where(F.col("activity_date").between(min(days), max(days))).join(table, "activity_date")
+
+
+def run_bits(rows: DataFrame, run_dates: Sequence[date]) -> DataFrame:
+    """Each ``period_current`` with its ``run_group`` and its ``run_bit`` in the masks, for joining with ``rows``."""
+    runs, groups, bits = zip(*_numbered(run_dates))
+    return _calendar_table(rows, period_current=runs, run_group=groups, run_bit=bits)
+
+
 def in_windows(weekly: DataFrame) -> DataFrame:
     """Each row once for every window that holds its ``roll_cont_weeks``, as ``product_usage_duration``."""
     labels = [f"'{window.label}'" for window in WINDOWS]
@@ -86,7 +107,15 @@ def _spans(run_dates: Sequence[date]) -> list[tuple[tuple[date, ...], list[date]
     return list(runs_of.items())
 
 
+def _numbered(run_dates: Sequence[date]) -> list[tuple[date, int, int]]:
+    return [(run, *divmod(number, RUNS_PER_GROUP)) for number, run in enumerate(sorted(set(run_dates)))]
+
+
 def _span_table(rows: DataFrame, name: str, pairs: list[tuple[date, int]]) -> DataFrame:
-    """The calendar bounds this table: it has at most one row per day and run."""
     days, spans = zip(*pairs)
-    return F.broadcast(rows.sparkSession.createDataFrame(pa.table({name: days, "span": spans})))
+    return _calendar_table(rows, **{name: days, "span": spans})
+
+
+def _calendar_table(rows: DataFrame, **columns: Sequence) -> DataFrame:
+    """The calendar bounds this table: it has at most one row per day and run."""
+    return F.broadcast(rows.sparkSession.createDataFrame(pa.table(columns)))

@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 from readerpulse.functions.calendar import week_offset
 from readerpulse.functions.phrases import first_match
 from readerpulse.functions.sections import CATALOGUE_RULES, OTHER, SECTION_COLUMNS, SECTIONS, TABLET_RULES
-from readerpulse.operators.joins import is_small, lookup_join
-from readerpulse.operators.periods import USER_WINDOW, in_windows, spans_to_runs
+from readerpulse.operators.joins import NULL_KEY_HASH, find_hot_keys, is_small, lookup_join, salted_join
+from readerpulse.operators.periods import RUNS_PER_GROUP, USER_WINDOW, in_windows, run_bits, with_run_masks
 from readerpulse.storage.scratch import Store, materialize
 
 # The section with the greatest weight, ties going to the first name, as an aggregate over section weights.
 FAVOURITE_SECTION = "min(struct(-weight, section)).section"
 
-_DATES = ("period_current", "period_active", "roll_cont_weeks", "activity_date", "span")
+_DATES = ("period_current", "period_active", "roll_cont_weeks", "activity_date", "span", "run_group", "runs")
 _PLACED_COLUMNS = ("userid", *_DATES, "content_id", "forced_section")
 _FINAL_SECTION = f"coalesce(forced_section, section, '{OTHER}') AS final_section"
 
@@ -49,35 +49,60 @@ def section_names(product_rules: DataFrame) -> list[str]:
     return sorted({*SECTIONS, *product_rules.agg(F.collect_set("forced_section")).first()[0]})
 
 
-def place_hits(hits: DataFrame, lookup: DataFrame, store: Store = materialize) -> DataFrame:
+def place_hits(
+    hits: DataFrame, lookup: DataFrame, store: Store = materialize, raw_hits: DataFrame | None = None
+) -> DataFrame:
     """Listed hits once per ``final_section``: their product's forced one, their article's, or Other.
 
     Keeps the reader, the dates and the article. A row stands for ``hits`` hits, because they are counted up and
     put in ``store`` first if the join needs a shuffle. A lookup with ``period_current`` is matched run by run.
+
+    That copy and its shuffle are spared with ``raw_hits``: a table that is cheap to scan, and whose ``content_id``
+    shows which articles draw many of the hits.
     """
     keyed = _with_content_key(hits)
-    if is_small(lookup):
+    if raw_hits is not None or is_small(lookup):
         reads = keyed.selectExpr("*", "1L AS hits")
     else:
         reads = store(keyed.groupBy(*keyed.columns).agg(F.count("*").alias("hits")), "reads")
-    return _looked_up(reads, lookup).selectExpr(*reads.columns, _FINAL_SECTION)
+    return _looked_up(reads, lookup, raw_hits).selectExpr(*reads.columns, _FINAL_SECTION)
 
 
-def place_reads_of_runs(span_hits: DataFrame, lookup: DataFrame, run_dates: Sequence[date]) -> DataFrame:
-    """Each reader's distinct articles of a week, once per run and ``final_section``, by each run's own lookup.
+def section_counts_of_runs(
+    hits: DataFrame, lookup: DataFrame, run_dates: Sequence[date], raw_hits: DataFrame
+) -> DataFrame:
+    """:func:`section_counts` of listed hits for several runs, by each run's own rows of the stored ``lookup``.
 
-    They are reduced, looked up and brought together by reader-week once, and only then copied to the runs.
+    A hit carries a mask of the runs that place it in a section, so articles are told apart once for all runs. Only
+    the finished counts are copied to the runs. ``raw_hits`` is the plain table that the hits come from.
     """
-    placements = lookup.groupBy("content_key", "section").agg(F.collect_set("period_current").alias("runs"))
-    by_article = placements.groupBy("content_key").agg(F.expr("collect_list(struct(section, runs)) AS placements"))
-    reads = _with_content_key(span_hits.drop("activity_date")).distinct()
-    matched = _looked_up(reads if is_small(by_article) else materialize(reads, "reads"), by_article)
-    own_sections = F.expr("explode_outer(filter(placements, p -> array_contains(p.runs, period_current)).section)")
-    return (
-        spans_to_runs(matched.repartition("userid", "period_active"), run_dates)
-        .withColumn("section", own_sections)
-        .selectExpr("userid", "period_current", "period_active", "content_id", _FINAL_SECTION)
+    reads = _with_content_key(with_run_masks(hits, run_dates))
+    week_section = ["userid", "period_active", "run_group", "final_section"]
+    placed = (
+        _looked_up(reads, _placements(lookup, run_dates), raw_hits)
+        .selectExpr(*week_section[:-1], _FINAL_SECTION, "content_id", "runs & coalesce(placed_by, -1) AS runs")
+        .where("runs != 0")
     )
+    bits = range(min(len(set(run_dates)), RUNS_PER_GROUP))
+    counters = ", ".join(f"sum(if(content_id IS NULL, 0, bit_get(runs, {bit})))" for bit in bits)
+    counts = (
+        placed.groupBy(*week_section, "content_id")
+        .agg(F.expr("bit_or(runs) AS runs"))
+        .groupBy(*week_section)
+        .agg(F.expr("bit_or(runs) AS runs"), F.expr(f"array({counters}) AS counts"))
+        .repartition("userid")
+    )
+    per_run = counts.join(run_bits(counts, run_dates), "run_group").where("bit_get(runs, run_bit) = 1")
+    return _count_columns(per_run.withColumn("art_cnt", F.expr("counts[run_bit]")))
+
+
+def _placements(lookup: DataFrame, run_dates: Sequence[date]) -> DataFrame:
+    """The mask of the runs that give an article each section. A null section has the runs that do not know it."""
+    numbered = lookup.join(run_bits(lookup, run_dates), "period_current")
+    mask = "bit_or(shiftleft(1L, run_bit))"
+    known = numbered.groupBy("content_key", "run_group", "section").agg(F.expr(f"{mask} AS placed_by"))
+    unknown = numbered.groupBy("content_key", "run_group").agg(F.expr(f"~{mask} AS placed_by"))
+    return known.unionByName(unknown, allowMissingColumns=True)
 
 
 def _with_content_key(hits: DataFrame) -> DataFrame:
@@ -85,11 +110,21 @@ def _with_content_key(hits: DataFrame) -> DataFrame:
     return hits.selectExpr(*kept, "if(forced_section IS NULL, content_id, NULL) AS content_key")
 
 
-def _looked_up(reads: DataFrame, lookup: DataFrame) -> DataFrame:
-    """If the join needs a shuffle, ``reads`` must be stored, and those without a key stay out of it."""
+def _looked_up(reads: DataFrame, lookup: DataFrame, raw_hits: DataFrame | None = None) -> DataFrame:
+    """A shuffled join finds its hot articles in ``raw_hits``. Without those, ``reads`` must be stored."""
     keys = [name for name in lookup.columns if name in reads.columns]
     if is_small(lookup):
         return reads.join(F.broadcast(lookup), keys, "left")
+    if raw_hits is not None:
+        return salted_join(
+            reads,
+            lookup.hint("shuffle_hash"),
+            keys,
+            "left",
+            spread_by=["userid", "activity_date"],
+            hot_keys=[NULL_KEY_HASH, *find_hot_keys(raw_hits, ["content_id"])],
+            hot_on=["content_key"],
+        )
     keyed = reads.where("content_key IS NOT NULL")
     matched = lookup_join(keyed, lookup, keys, "left", spread_by=["userid"])
     return matched.unionByName(reads.where("content_key IS NULL"), allowMissingColumns=True)
@@ -97,17 +132,18 @@ def _looked_up(reads: DataFrame, lookup: DataFrame) -> DataFrame:
 
 def section_counts(placed_hits: DataFrame) -> DataFrame:
     """The distinct articles that each reader opened per run, week and section."""
-    return (
-        placed_hits.groupBy("userid", "period_current", "period_active", "final_section")
-        .agg(F.count_distinct("content_id").alias("art_cnt"))
-        .select(
-            "userid",
-            "period_current",
-            "period_active",
-            week_offset("period_current", "period_active").alias("roll_cont_weeks"),
-            "final_section",
-            "art_cnt",
-        )
+    weeks = placed_hits.groupBy("userid", "period_current", "period_active", "final_section")
+    return _count_columns(weeks.agg(F.count_distinct("content_id").alias("art_cnt")))
+
+
+def _count_columns(counts: DataFrame) -> DataFrame:
+    return counts.select(
+        "userid",
+        "period_current",
+        "period_active",
+        week_offset("period_current", "period_active").alias("roll_cont_weeks"),
+        "final_section",
+        "art_cnt",
     )
 
 

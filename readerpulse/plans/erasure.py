@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from readerpulse.operators.joins import broadcast_if_small
 from readerpulse.plans.journal import ATTEMPT_MARKER
 from readerpulse.plans.tables import HISTORIES, PUBLISHED_TABLES
+from readerpulse.storage.concurrency import side_by_side
 from readerpulse.storage.scratch import materialize, materialized
 from readerpulse.storage.warehouse import UnfinishedTableError, Warehouse
 
@@ -30,9 +31,13 @@ def erase_readers(warehouse: Warehouse, ids: DataFrame) -> DataFrame:
         marked = _users(warehouse, parts).join(erased.withColumn("gone", F.col("userid")), "userid", "left")
         removed = materialize(_counts(marked, "gone", "removed"), "removed")
         touched = {tuple(row[:2]) for row in removed.where("rows_removed > 0").collect()}
-        for table, run_date in parts:
-            if any(name == table and run_date in (None, found) for name, found in touched):
-                _rewrite(warehouse, table, run_date, erased)
+
+        def erase_from(table: str) -> None:
+            for name, run_date in parts:
+                if name == table and (run_date is None or (table, run_date) in touched):
+                    _rewrite(warehouse, table, run_date, erased)
+
+        side_by_side(warehouse.spark, erase_from, sorted({table for table, _ in touched}))
 
     if leftovers := [folder for table in _PERSONAL_TABLES for folder in warehouse.abandoned_writes(table)]:
         raise UnfinishedTableError(f"The tables are erased, but these folders need to be removed too: {leftovers}")

@@ -1,13 +1,12 @@
 """How each table of the weekly run is published: replaced, added to a history, or extracted from one."""
 
-from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Sequence
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 
 from readerpulse.plans.run_plan import RunPlan
 from readerpulse.plans.tables import EXTRACTS, HISTORIES
+from readerpulse.storage.concurrency import side_by_side
 from readerpulse.storage.warehouse import Warehouse
 
 
@@ -23,15 +22,20 @@ def publish(plan: RunPlan, warehouse: Warehouse, table: str) -> DataFrame:
     return stored
 
 
-def publish_together(plan: RunPlan, warehouse: Warehouse, tables: Sequence[str]) -> None:
-    """Publish independent tables as concurrent Spark jobs. A failure is raised once all have ended."""
-    with ThreadPoolExecutor(len(tables)) as threads:
-        writes = [
-            threads.submit(inheritable_thread_target(warehouse.spark)(publish), plan, warehouse, table)
-            for table in tables
-        ]
-    for write in writes:
-        write.result()
+def publish_together(
+    plan: RunPlan, warehouse: Warehouse, tables: Sequence[str], after_each: Callable[[str], None] | None = None
+) -> None:
+    """Publish independent tables as concurrent Spark jobs. A failure is raised once all have ended.
+
+    ``after_each`` is told every table whose write succeeds, whatever becomes of the others.
+    """
+
+    def write(table: str) -> None:
+        publish(plan, warehouse, table)
+        if after_each:
+            after_each(table)
+
+    side_by_side(warehouse.spark, write, tables)
 
 
 def read_published(warehouse: Warehouse, table: str) -> DataFrame:

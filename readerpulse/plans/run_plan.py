@@ -7,7 +7,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from readerpulse.config import ALL, CATALOGUE_DAYS, NO_USAGE, UsageWindow
+from readerpulse.config import ALL, CATALOGUE_DAYS, NO_USAGE, USAGE_DAYS, UsageWindow
 from readerpulse.operators import audience, dashboard, legacy, metrics, outcomes, rollups, sections, usage
 from readerpulse.operators.joins import is_small
 from readerpulse.operators.periods import in_runs, in_spans, of_weeks, of_window
@@ -103,6 +103,12 @@ class RunPlan:
         weekly = usage.usage_master(of_weeks(self.audience, window, self.run_dates), by_product=False)
         return of_window(usage.window_usage(weekly), window)
 
+    @cached_property
+    def raw_hits(self) -> DataFrame:
+        """The clickstream from the runs' first usage day to their last."""
+        days = USAGE_DAYS.first_day(self.run_dates[0]), USAGE_DAYS.last_day(self.run_dates[-1])
+        return self.inputs.activity.where(F.col("activity_date").between(*days))
+
     @cached_property
     def audience(self) -> DataFrame:
         return audience.audience(self.inputs.activity, self.inputs.product_rules, self.run_dates)
@@ -172,14 +178,14 @@ class RunPlan:
 
     @cached_property
     def placed_hits(self) -> DataFrame:
-        return sections.place_hits(self.audience, self.section_lookup)
+        return sections.place_hits(self.audience, self.section_lookup, raw_hits=self.raw_hits)
 
     @cached_property
     def section_counts(self) -> DataFrame:
         if len(self.run_dates) == 1:
             return sections.section_counts(self.placed_hits)
-        reads = sections.place_reads_of_runs(self.span_hits, self.section_lookup, self.run_dates)
-        return sections.section_counts(reads)
+        hits = audience.listed_hits(self.inputs.activity, self.inputs.product_rules)
+        return sections.section_counts_of_runs(hits, self.section_lookup, self.run_dates, self.raw_hits)
 
     @cached_property
     def section_windows(self) -> DataFrame:

@@ -42,7 +42,7 @@ def publish_week(
 ) -> Warehouse:
     """Check the sources' columns, then publish every table for one run date, stopping at the first failure.
 
-    Running a failed date again continues after the last step that it finished, unless the sources or rules have
+    Running a failed date again continues with the tables that it did not finish, unless the sources or rules have
     changed. Running a completed date again rebuilds it, and replaces that date in the histories. ``after_step``
     is told each step's tables.
     """
@@ -53,13 +53,13 @@ def publish_week(
     try:
         plan.inputs.check()
         finished = list(takewhile(lambda tables: all(map(journal.has_published, tables)), steps))
-        for table in chain.from_iterable(finished):
+        # Tables of one step do not depend on each other, so those beside a failed one still stand.
+        kept = list(filter(journal.has_published, chain.from_iterable(steps[: len(finished) + 1])))
+        for table in kept:
             logger.info("Run %s already published %s", run_date, table)
             plan.reuse(warehouse, table)
         for tables in steps[len(finished) :]:
-            publish_together(plan, warehouse, tables)
-            for table in tables:
-                journal.note_published(table)
+            publish_together(plan, warehouse, [table for table in tables if table not in kept], journal.note_published)
             logger.info("Run %s published %s", run_date, ", ".join(tables))
             if after_step:
                 after_step(tables)

@@ -23,12 +23,16 @@ class BatchTable:
     A batch writes a folder of its own and then a commit file, which lists the batches that make up each split
     from now on. Until then readers see the previous state, and afterwards the batch number is refused, so a job
     may stop anywhere and simply be run again. Batch numbers must rise, and a table has one writer at a time.
+
+    Rows are shuffled by split before they are written, to keep the files few. ``clustered`` spares that shuffle,
+    for a writer whose tasks each hold rows of only a few splits already.
     """
 
-    def __init__(self, spark: SparkSession, path: str, split_by: str | None = None) -> None:
+    def __init__(self, spark: SparkSession, path: str, split_by: str | None = None, clustered: bool = False) -> None:
         self._spark = spark
         self._path = path
         self._split_by = split_by
+        self._clustered = clustered
         self._files = Files(spark)
         self._commit = self._latest_commit()
 
@@ -79,7 +83,10 @@ class BatchTable:
     def append(self, batch_id: int, rows: DataFrame, clock: date | None = None) -> None:
         """Add rows to the table."""
         crowded = self.crowded_splits()
-        self.replace(batch_id, rows.unionByName(self.read(crowded)) if crowded else rows, crowded, clock)
+        if crowded:
+            earlier = self.read(crowded)
+            rows = rows.unionByName(earlier.hint("rebalance", self._split_by) if self._clustered else earlier)
+        self.replace(batch_id, rows, crowded, clock)
 
     def upsert(self, batch_id: int, rows: DataFrame, keys: DataFrame, splits: Collection[date]) -> None:
         """Put ``rows`` in the place of the stored rows that match ``keys``. Both lie within ``splits``."""
@@ -112,7 +119,8 @@ class BatchTable:
 
     def _write(self, batch_id: int, rows: DataFrame) -> list[str]:
         if self._split_by:
-            writer = rows.hint("rebalance", self._split_by).write.partitionBy(self._split_by)
+            by_split = rows if self._clustered else rows.hint("rebalance", self._split_by)
+            writer = by_split.write.partitionBy(self._split_by)
         else:
             writer = rows.write
         writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(self._folder(batch_id))

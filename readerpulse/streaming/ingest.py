@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from readerpulse.functions.calendar import sunday_of, week_ending
 from readerpulse.operators.audience import mark_listed
-from readerpulse.operators.joins import is_small, prefilter
+from readerpulse.operators.joins import prefilter
 from readerpulse.sources.inputs import Inputs
 from readerpulse.sources.schemas import SCHEMAS
 from readerpulse.storage.batch_table import BatchTable
@@ -18,7 +18,8 @@ from readerpulse.streaming.replay import replay
 
 # Rows that agree in all of these columns are deliveries of the same hit.
 _IDENTITY = [name for name in SCHEMAS["activity"].names if name != "load_date"]
-_SUSPECT = ["activity_date", "hit_id"]
+_SUSPECT = ["day_and_id"]
+_IS_LATE = "datediff(load_date, activity_date) > 1"
 
 
 class ActivityIngest(StreamJob):
@@ -27,30 +28,32 @@ class ActivityIngest(StreamJob):
     A copy may come any time later, so copies are looked for in the stored tables, on the days that a
     batch has hits for, and not in streaming state. A hit stays where its first delivery went, even if the
     product list has changed by the time of a copy.
+
+    Only hits that come late, or share their day and id with another, are shuffled and compared in full. The other
+    clean hits are written by the task that reads them.
     """
 
     def __init__(self, inputs: Inputs, folder: str) -> None:
         super().__init__(inputs, folder)
-        self.clean = BatchTable(self.spark, f"{folder}/clean", "activity_date")
+        self.clean = BatchTable(self.spark, f"{folder}/clean", "activity_date", clustered=True)
         self.quarantine = BatchTable(self.spark, f"{folder}/quarantine", "period_active")
 
     def prepare(self, activity: DataFrame) -> DataFrame:
         return activity
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if not self.quarantine.exists():
-            self._store(batch_id, batch)
-            return
-        # Only a hit of a day that is already stored can be a copy, and only of a hit with the same id.
-        day = F.col("activity_date")
-        is_stored_day = day.isin(self.clean.splits()) | week_ending(day).isin(self.quarantine.splits())
+        hits, stored = _keyed(batch), None
+        ids = hits.selectExpr(*_SUSPECT, f"{_IS_LATE} AS is_late")
         with scratch_tables() as store:
-            late = store(batch.where(is_stored_day).select(*_SUSPECT).distinct(), "late_ids")
-            stored = self._stored({row.activity_date for row in late.select(day).distinct().collect()})
-            # Dates and ids alone tell the few stored hits that are worth comparing in full.
-            nearby = prefilter(stored.select(*_SUSPECT), late, _SUSPECT)
-            suspects = late if is_small(late) else store(late.join(nearby.distinct(), _SUSPECT), "suspects")
-            self._store(batch_id, batch, prefilter(stored, suspects, _SUSPECT))
+            if self.quarantine.exists():
+                # Only a hit of a day that is already stored can be a copy, and only of a hit with the same id.
+                day = F.col("activity_date")
+                is_stored_day = day.isin(self.clean.splits()) | week_ending(day).isin(self.quarantine.splits())
+                late = store(hits.where(is_stored_day).select(day, *_SUSPECT).distinct(), "late_ids")
+                stored = _keyed(self._stored({row.activity_date for row in late.select(day).distinct().collect()}))
+                ids = ids.unionByName(prefilter(stored.select(*_SUSPECT), late, _SUSPECT), allowMissingColumns=True)
+            judged = ids.groupBy(*_SUSPECT).agg(F.expr("count(*) > 1 OR bool_or(is_late) AS is_suspect"))
+            self._store(batch_id, hits, stored, store(judged.where("is_suspect").select(*_SUSPECT), "suspects"))
 
     def result(self) -> DataFrame:
         """Stored hits, late hits and readers per day and destination."""
@@ -59,7 +62,7 @@ class ActivityIngest(StreamJob):
             .groupBy("activity_date", "destination")
             .agg(
                 F.expr("count(*) AS hits"),
-                F.expr("count_if(datediff(load_date, activity_date) > 1) AS late_hits"),
+                F.expr(f"count_if({_IS_LATE}) AS late_hits"),
                 F.expr("count(DISTINCT customer_id) AS users"),
             )
         )
@@ -70,26 +73,39 @@ class ActivityIngest(StreamJob):
         quarantined = self.quarantine.read(weeks).withColumn("destination", F.lit("quarantine"))
         return clean.unionByName(quarantined.drop("period_active"))
 
-    def _store(self, batch_id: int, hits: DataFrame, stored: DataFrame | None = None) -> None:
-        """Add the hits that are not stored yet, each once. One aggregation settles both questions.
+    def _store(self, batch_id: int, hits: DataFrame, stored: DataFrame | None, suspects: DataFrame) -> None:
+        """Add the hits that are not stored yet, each once. One aggregation of the suspects settles both questions.
 
         Stored hits are judged by today's product list as well, so they meet their copies wherever they went.
         """
+        columns = SCHEMAS["activity"].names
         deliveries = hits.withColumn("is_stored", F.lit(False))
         if stored is not None:
             deliveries = deliveries.unionByName(stored.drop("destination").withColumn("is_stored", F.lit(True)))
-        new = (
-            mark_listed(deliveries, self.inputs.product_rules, F.lower("product"), "is_listed")
-            .withColumn("is_clean", F.expr("is_listed AND customer_id IS NOT NULL"))
+        compared = (
+            self._with_is_clean(prefilter(deliveries, suspects, _SUSPECT))
             .groupBy("is_clean", *_IDENTITY)
             .agg(F.expr("min(load_date) AS load_date"), F.expr("bool_or(is_stored) AS is_stored"))
             .where("NOT is_stored")
         )
-        self.clean.append(batch_id, new.where("is_clean").select(*hits.columns))
-        rejects = new.where("NOT is_clean").select(*hits.columns)
-        self.quarantine.append(batch_id, rejects.withColumn("period_active", week_ending("activity_date")))
+        single = self._with_is_clean(prefilter(hits, suspects, _SUSPECT, "left_anti"))
+
+        def new(condition: str) -> DataFrame:
+            by_day = compared.where(condition).select(*columns).hint("rebalance", "activity_date")
+            return single.where(condition).select(*columns).union(by_day)
+
+        self.clean.append(batch_id, new("is_clean"))
+        self.quarantine.append(batch_id, new("NOT is_clean").withColumn("period_active", week_ending("activity_date")))
+
+    def _with_is_clean(self, hits: DataFrame) -> DataFrame:
+        marked = mark_listed(hits, self.inputs.product_rules, F.lower("product"), "is_listed")
+        return marked.withColumn("is_clean", F.expr("is_listed AND customer_id IS NOT NULL"))
 
 
 def stream_activity_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream all hits into a clean and a quarantine table without redeliveries, and count them per day."""
     return replay(ActivityIngest(Inputs(spark, data_dir), scratch_folder(spark, "ingest")))
+
+
+def _keyed(hits: DataFrame) -> DataFrame:
+    return hits.withColumn(*_SUSPECT, F.xxhash64("activity_date", "hit_id"))

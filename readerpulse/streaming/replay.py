@@ -1,14 +1,20 @@
 """Feeds stored tables through a streaming job, to build up its tables from the archive."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from readerpulse.storage.concurrency import side_by_side
 from readerpulse.storage.files import Files
 from readerpulse.storage.scratch import short_lived_folder
 from readerpulse.streaming.job import StreamJob
 
 DEFAULT_DELIVERIES = 3
 
+# Many modest files let the job spread a delivery evenly over its tasks.
+_ROWS_PER_FILE = 250_000
+
 # The column that tells when a row of each feed arrived.
 _ARRIVAL_DATES = {"activity": "load_date", "account_snapshots": "dt"}
 
@@ -35,10 +41,18 @@ def replay(job: StreamJob, deliveries: int = DEFAULT_DELIVERIES) -> DataFrame:
 
 
 def _write_deliveries(rows: DataFrame, arrival: str, deliveries: int, folder: str) -> None:
-    first_day, last_day = rows.agg(F.min(arrival), F.max(arrival)).first()
-    if first_day is None:
+    """Each delivery is a range of days that is copied straight through, so no task has to hold and sort its rows."""
+    days = sorted(rows.agg(F.collect_set(arrival)).first()[0])
+    if not days:
         rows.write.parquet(f"{folder}/delivery=0")
         return
-    span = (last_day - first_day).days + 1
-    number = f"datediff({arrival}, DATE '{first_day}') * {deliveries} div {span}"
-    rows.withColumn("delivery", F.expr(number)).write.partitionBy("delivery").parquet(folder)
+    span = (days[-1] - days[0]).days + 1
+    days_of: dict[int, list[date]] = {}
+    for day in days:
+        days_of.setdefault((day - days[0]).days * deliveries // span, []).append(day)
+
+    def write(number: int) -> None:
+        delivery = rows.where(F.col(arrival).between(days_of[number][0], days_of[number][-1]))
+        delivery.write.option("maxRecordsPerFile", _ROWS_PER_FILE).parquet(f"{folder}/delivery={number}")
+
+    side_by_side(rows.sparkSession, write, days_of)

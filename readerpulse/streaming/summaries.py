@@ -12,7 +12,7 @@ from readerpulse.operators.usage import USER_WEEK
 from readerpulse.plans.incremental import WeeklyUsageTable
 from readerpulse.plans.summary_table import AdditiveSummary
 from readerpulse.sources.inputs import Inputs
-from readerpulse.storage.scratch import scratch_folder, scratch_tables
+from readerpulse.storage.scratch import scratch_folder
 from readerpulse.streaming.job import StreamJob
 from readerpulse.streaming.replay import replay
 
@@ -53,11 +53,10 @@ class SectionReadership(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         # Readers and articles are kept in separate rows, which are far fewer than their combinations.
         by_reader, by_article = [*self._DAY_SECTION, "userid"], [*self._DAY_SECTION, "content_id"]
-        with scratch_tables() as store:
-            placed = place_hits(batch, self._lookup, store)
-            groups = placed.groupingSets([by_reader, by_article], *by_reader, "content_id")
-            partials = groups.agg(F.sum("hits").alias("views"))
-            self._table.merge(batch_id, partials.withColumn("member", F.coalesce("userid", "content_id")))
+        placed = place_hits(batch, self._lookup, raw_hits=batch)
+        groups = placed.groupingSets([by_reader, by_article], *by_reader, "content_id")
+        partials = groups.agg(F.sum("hits").alias("views"))
+        self._table.merge(batch_id, partials.withColumn("member", F.coalesce("userid", "content_id")))
 
     def result(self) -> DataFrame:
         return self._table.read().drop("period_active")

@@ -16,6 +16,7 @@ from readerpulse.llm.packing import best_fit, pack_documents, token_count
 from readerpulse.llm.sharding import assign_shards, write_shards
 from tests.compare import tuples
 from tests.llm.corpus import documents, prose
+from tests.work import measured
 
 
 def assert_balanced(rows, shards):
@@ -46,6 +47,14 @@ def test_a_huge_group_of_copies_is_split_and_small_ones_stay_together(spark, tmp
     assert tuples(spark.read.parquet(f"{tmp_path}/shards"), *assigned.columns) == tuples(assigned)
 
 
+def test_the_neighbours_of_a_huge_group_of_copies_do_not_cost_a_pass_each(spark):
+    docs = spark.range(100_000).selectExpr("id AS doc_id", "if(id % 5 = 0, string(id), 'the same text') AS text")
+    with measured(spark) as work:
+        assigned = assign_shards(docs, 7)
+    assert work.scans("bytes") <= 15
+    assert_balanced(assigned.toPandas(), 7)
+
+
 def test_repeated_rows_get_a_slot_each_even_if_shards_stay_empty(spark):
     assert tuples(assign_shards(documents(spark, [(None, "a")] * 3), 40), "slot") == [(0,), (1,), (2,)]
 

@@ -176,3 +176,11 @@ def test_subscriber_state_accepts_batches_out_of_order_and_twice(spark, awkward_
         SubscriberStateTable(spark, str(tmp_path)).merge(snapshots.where(condition))
     expected = run_sql(statement("subscriber_state_upsert"), awkward_dir)
     assert_same_rows(SubscriberStateTable(spark, str(tmp_path)).read(), expected)
+
+
+def test_section_readership_stores_readers_and_articles_but_not_their_pairs(spark, feed_of, no_broadcast):
+    views = [hit(f"u{reader}", 3, content_id=f"a{number}") for reader in range(40) for number in range(50)]
+    with measured(spark) as work:
+        job = feed_of("section_readership").deliver(activity=views)
+    assert tuples(job.result()) == [(day(3), "Other", 2000, 40, 50)]
+    assert work.written_rows() < 100

@@ -3,6 +3,7 @@
 from dataclasses import replace
 from pathlib import Path
 from shutil import copytree
+from threading import Barrier
 
 import pyarrow.parquet as pq
 import pytest
@@ -194,3 +195,16 @@ def test_several_dates_can_be_rebuilt_with_the_old_jobs_faults(spark, awkward_di
     for table in EXTRACTS.values():
         separate_runs = " UNION ALL ".join(f"({statement(f'{table}_legacy', run_date)})" for run_date in dates)
         assert_same_rows(warehouse.read_runs(table), run_sql(separate_runs, awkward_dir))
+
+
+def test_an_erasure_rewrites_its_tables_side_by_side(spark, warehouse, monkeypatch):
+    both_extracts, write = Barrier(len(EXTRACTS), timeout=30), Warehouse.replace
+
+    def meet_then_write(self, table, rows):
+        if table in EXTRACTS:
+            both_extracts.wait()
+        return write(self, table, rows)
+
+    monkeypatch.setattr(Warehouse, "replace", meet_then_write)
+    erase_readers(warehouse, spark.sql("SELECT 'u' AS userid"))
+    assert [set(tuples(read_published(warehouse, table), "userid")) for table in ROLLUPS] == [{("v",)}] * 4

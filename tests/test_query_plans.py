@@ -91,3 +91,12 @@ def test_tables_split_by_date_are_pruned_and_give_the_same_rows(spark, plan, awk
     assert re.search(r"PartitionFilters: .*activity_date#\d+ >= 2023-11-06", explain(split_plan.usage_master))
     assert re.search(r"PartitionFilters: .*dt#\d+ <= 2024-02-04", explain(split_plan.outcome_status))
     assert_same_rows(split_plan.engagement_rollup, plan.engagement_rollup)
+
+
+def test_a_large_section_lookup_is_joined_without_storing_the_reads(spark, tmp_path, no_broadcast):
+    hits = [hit("u", 9, content_id=str(number)) for number in range(2000)] + [hit("v", 9)]
+    data_dir = write_inputs(tmp_path, activity=hits, content_catalogue=[article("1", "Law")])
+    with measured(spark) as work:
+        counts = tuples(RunPlan.open(spark, data_dir, RUN).section_counts, "userid", "final_section", "art_cnt")
+    assert counts == [("u", "Law", 1), ("u", "Other", 1999), ("v", "Other", 0)]
+    assert work.written_rows() < 100

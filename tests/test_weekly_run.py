@@ -121,3 +121,22 @@ def test_restatement_reports_late_hits_once_and_then_nothing(spark, tmp_path):
         ("punctual", "changed", 1, 1, 2),
     }
     assert tuples(history.history_restatement(spark, data_dir, output_dir=output_dir)) == []
+
+
+def test_a_restart_keeps_the_tables_that_were_written_beside_a_failed_one(spark, tmp_path, monkeypatch):
+    data_dir = write_inputs(tmp_path, activity=[hit("u", 9)], account_snapshots=[snapshot("u", 9)])
+    settings, write, attempts = load_settings("dev", str(tmp_path)), Warehouse.replace, []
+
+    def fail_once(self, table, rows):
+        attempts.append(table)
+        if table == "dash_metrics" and attempts.count(table) == 1:
+            raise OSError("made to fail")
+        return write(self, table, rows)
+
+    monkeypatch.setattr(Warehouse, "replace", fail_once)
+    with pytest.raises(OSError):
+        run_week(spark, data_dir, settings, RUN)
+    warehouse = run_week(spark, data_dir, settings, RUN)
+    assert (attempts.count("dash_metrics"), attempts.count("metrics_binned")) == (2, 1)
+    for table in ("dash_metrics", "metrics_binned", *EXTRACTS):
+        assert_same_rows(warehouse.read(table), run_sql(statement(EXTRACTS.get(table, table)), data_dir))
