@@ -16,6 +16,9 @@ MAX_FOLDERS_PER_SPLIT = 64
 
 _UNSPLIT = ""
 
+# Most bytes are ids of readers, sessions and articles, which hardly shrink under the default codec.
+_WRITE_OPTIONS = {"partitionOverwriteMode": "static", "compression": "zstd"}
+
 
 class BatchTable:
     """The sink of incremental and streaming jobs, optionally split by a date column.
@@ -123,7 +126,7 @@ class BatchTable:
             writer = by_split.write.partitionBy(self._split_by)
         else:
             writer = rows.write
-        writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(self._folder(batch_id))
+        writer.mode("overwrite").options(**_WRITE_OPTIONS).parquet(self._folder(batch_id))
         return self._written_splits(batch_id)
 
     def _written_splits(self, batch_id: int) -> list[str]:

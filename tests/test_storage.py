@@ -126,3 +126,11 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_batch_table_stores_hexadecimal_ids_in_little_more_than_half_their_length(spark, tmp_path):
+    ids = spark.range(20_000, numPartitions=1).selectExpr("left(md5(string(id)), 16) AS session_id")
+    table = BatchTable(spark, str(tmp_path))
+    table.append(0, ids)
+    assert sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) < 12 * 20_000
+    assert_same_rows(table.read(), ids)
