@@ -94,9 +94,7 @@ def history_backfill(
 
 def rebuild_runs(inputs: Inputs, warehouse: Warehouse, run_dates: Sequence[date], legacy_faults: bool = False) -> None:
     """Build some run dates anew in both histories, and in the extracts if they show one of these dates."""
-    plan = (LegacyRunPlan if legacy_faults else RunPlan)(inputs.for_runs(run_dates), *run_dates)
-    plan.inputs.check()
-    _publish_histories(plan, warehouse, list(EXTRACTS.values()))
+    _publish_histories(_checked_plan(inputs, run_dates, legacy_faults), warehouse, list(EXTRACTS.values()))
 
 
 def sync_histories(inputs: Inputs, warehouse: Warehouse, current: date, legacy_faults: bool = False) -> DataFrame:
@@ -109,7 +107,9 @@ def sync_histories(inputs: Inputs, warehouse: Warehouse, current: date, legacy_f
         raise UnfinishedTableError(f"No run has been written to {warehouse.root}")
     mismatches = materialize(history_mismatches(*stored), "mismatches")
     if run_dates := [row.period_current for row in mismatches.where("mismatches > 0").collect()]:
-        rebuild_runs(inputs, warehouse, run_dates, legacy_faults)
+        plan = _checked_plan(inputs, run_dates, legacy_faults)
+        for history in EXTRACTS.values():
+            publish(plan, warehouse, history)
     publish_together(RunPlan(inputs, current), warehouse, list(EXTRACTS))
     return mismatches
 
@@ -144,6 +144,12 @@ def history_restatement(
     return restate_run(Inputs(spark, data_dir), warehouse, run_date)
 
 
+def _checked_plan(inputs: Inputs, run_dates: Sequence[date], legacy_faults: bool) -> RunPlan:
+    plan = (LegacyRunPlan if legacy_faults else RunPlan)(inputs.for_runs(run_dates), *run_dates)
+    plan.inputs.check()
+    return plan
+
+
 def _publish_histories(plan: RunPlan, warehouse: Warehouse, histories: Sequence[str]) -> None:
     for history in histories:
         publish(plan, warehouse, history)

@@ -208,3 +208,17 @@ def test_an_erasure_rewrites_its_tables_side_by_side(spark, warehouse, monkeypat
     monkeypatch.setattr(Warehouse, "replace", meet_then_write)
     erase_readers(warehouse, spark.sql("SELECT 'u' AS userid"))
     assert [set(tuples(read_published(warehouse, table), "userid")) for table in ROLLUPS] == [{("v",)}] * 4
+
+
+def test_a_sync_writes_each_extract_once(warehouse, with_late_hit, monkeypatch):
+    publish(RunPlan(with_late_hit, RUN), warehouse, "engagement_rollup")
+    written, write = [], Warehouse.replace
+
+    def note_then_write(self, table, rows):
+        written.append(table)
+        return write(self, table, rows)
+
+    monkeypatch.setattr(Warehouse, "replace", note_then_write)
+    history.sync_histories(with_late_hit, warehouse, RUN)
+    assert sorted(written) == sorted(EXTRACTS)
+    assert [last_weeks_events(warehouse, table) for table in ROLLUPS] == [{(2,)}] * 4
