@@ -12,8 +12,8 @@ from readerpulse.streaming.job import StreamJob
 
 DEFAULT_DELIVERIES = 3
 
-# Many modest files let the job spread a delivery evenly over its tasks.
-_ROWS_PER_FILE = 250_000
+# Many modest files let the job spread a delivery evenly over its tasks. Ids hardly shrink under the default codec.
+_FILE_OPTIONS = {"maxRecordsPerFile": 250_000, "compression": "zstd"}
 
 # The column that tells when a row of each feed arrived.
 _ARRIVAL_DATES = {"activity": "load_date", "account_snapshots": "dt"}
@@ -53,6 +53,6 @@ def _write_deliveries(rows: DataFrame, arrival: str, deliveries: int, folder: st
 
     def write(number: int) -> None:
         delivery = rows.where(F.col(arrival).between(days_of[number][0], days_of[number][-1]))
-        delivery.write.option("maxRecordsPerFile", _ROWS_PER_FILE).parquet(f"{folder}/delivery={number}")
+        delivery.write.options(**_FILE_OPTIONS).parquet(f"{folder}/delivery={number}")
 
     side_by_side(rows.sparkSession, write, days_of)

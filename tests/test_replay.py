@@ -1,12 +1,14 @@
 """Feeding a stream from the archive."""
 
+from hashlib import sha256
+
 import pytest
 
 from readerpulse.jobs import STREAMS
 from readerpulse.sources.inputs import Inputs
 from readerpulse.sql_spec import statement
 from readerpulse.streaming.replay import replay
-from tests.compare import assert_same_rows, run_sql
+from tests.compare import assert_same_rows, run_sql, tuples
 from tests.tables import day, hit, snapshot, write_inputs
 from tests.work import measured
 
@@ -29,3 +31,12 @@ def test_deliveries_are_laid_out_without_a_sort_even_if_one_is_empty(spark, tmp_
     layouts = [plan for plan in plans if "/waiting/" in plan]
     assert layouts and not any("Sort" in plan or "Exchange" in plan for plan in layouts)
     assert_same_rows(result, run_sql(statement(f"stream_{name}"), data_dir))
+
+
+def test_deliveries_hold_hexadecimal_ids_in_fewer_bytes_than_their_length(spark, tmp_path):
+    hits = [hit("u", 9, hit_id=1, session_id=sha256(bytes(number)).hexdigest()) for number in range(5000)]
+    job = STREAMS["section_readership"](Inputs(spark, write_inputs(tmp_path, activity=hits)), str(tmp_path / "job"))
+    with measured(spark) as work:
+        result = replay(job)
+    assert work.written_bytes() < 48 * len(hits)
+    assert tuples(result) == [(day(9), "Other", 5000, 1, 0)]

@@ -27,6 +27,10 @@ class Work:
         tasks = (event["Task Metrics"] for event in self.events if event["Event"] == "SparkListenerTaskEnd")
         return sum(task["Output Metrics"]["Records Written"] for task in tasks)
 
+    def written_bytes(self) -> int:
+        tasks = (event["Task Metrics"] for event in self.events if event["Event"] == "SparkListenerTaskEnd")
+        return sum(task["Output Metrics"]["Bytes Written"] for task in tasks)
+
 
 @contextmanager
 def measured(spark: SparkSession) -> Iterator[Work]:
