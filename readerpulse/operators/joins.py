@@ -15,6 +15,7 @@ DEFAULT_BROADCAST_LIMIT = 16 * 1024 * 1024
 # pieces that are again below this share.
 HOT_KEY_SHARE = 0.002
 SALTS = 256
+SALT = "_salt"
 
 # A null key hashes to the seed of xxhash64.
 NULL_KEY_HASH = 42
@@ -89,19 +90,25 @@ def salted_join(
     *,
     spread_by: Sequence[str],
     hot_keys: Sequence[int],
-    hot_on: Sequence[str] = (),
 ) -> DataFrame:
     """A shuffle join that spreads each hot key of ``facts``, null included, over many tasks.
 
     Only the lookup rows of hot keys are copied. The salt is a hash of the row, so a retried task sends every
-    row to the same place. If ``hot_keys`` are hashes of only some of the key columns, ``hot_on`` names those.
+    row to the same place.
     """
     if not hot_keys:
         return facts.join(lookup, list(on), how)
-    salts = f"if({_key_hash(hot_on or on)} IN ({', '.join(f'{hot_key}L' for hot_key in hot_keys)}), {SALTS}, 1)"
-    spread = facts.withColumn("_salt", F.expr(f"pmod(hash({', '.join(spread_by)}), {salts})"))
-    copied = lookup.withColumn("_salt", F.expr(f"explode(sequence(0, {salts} - 1))"))
-    return spread.join(copied, [*on, "_salt"], how).drop("_salt")
+    spread, copied = with_salts(facts, lookup, on, spread_by=spread_by, hot_keys=hot_keys)
+    return spread.join(copied, [*on, SALT], how).drop(SALT)
+
+
+def with_salts(
+    facts: DataFrame, lookup: DataFrame, on: Sequence[str], *, spread_by: Sequence[str], hot_keys: Sequence[int]
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides of a :func:`salted_join` with their column ``SALT``. There must be at least one hot key."""
+    salts = f"if({_key_hash(on)} IN ({', '.join(f'{hot_key}L' for hot_key in hot_keys)}), {SALTS}, 1)"
+    spread = facts.withColumn(SALT, F.expr(f"pmod(hash({', '.join(spread_by)}), {salts})"))
+    return spread, lookup.withColumn(SALT, F.expr(f"explode(sequence(0, {salts} - 1))"))
 
 
 def _key_hash(on: Sequence[str]) -> str:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from readerpulse.functions.calendar import week_offset
 from readerpulse.functions.phrases import first_match
 from readerpulse.functions.sections import CATALOGUE_RULES, OTHER, SECTION_COLUMNS, SECTIONS, TABLET_RULES
-from readerpulse.operators.joins import NULL_KEY_HASH, find_hot_keys, is_small, lookup_join, salted_join
+from readerpulse.operators.joins import NULL_KEY_HASH, SALT, find_hot_keys, is_small, lookup_join, with_salts
 from readerpulse.operators.periods import RUNS_PER_GROUP, USER_WINDOW, in_windows, run_bits, with_run_masks
 from readerpulse.storage.scratch import Store, materialize
 
@@ -65,7 +65,8 @@ def place_hits(
         reads = keyed.selectExpr("*", "1L AS hits")
     else:
         reads = store(keyed.groupBy(*keyed.columns).agg(F.count("*").alias("hits")), "reads")
-    return _looked_up(reads, lookup, raw_hits).selectExpr(*reads.columns, _FINAL_SECTION)
+    placed = _looked_up(reads, lookup, raw_hits)
+    return placed.selectExpr(*(name for name in (*reads.columns, SALT) if name in placed.columns), _FINAL_SECTION)
 
 
 def section_counts_of_runs(
@@ -116,24 +117,36 @@ def _looked_up(reads: DataFrame, lookup: DataFrame, raw_hits: DataFrame | None =
     if is_small(lookup):
         return reads.join(F.broadcast(lookup), keys, "left")
     if raw_hits is not None:
-        return salted_join(
-            reads,
-            lookup.hint("shuffle_hash"),
-            keys,
-            "left",
-            spread_by=["userid", "activity_date"],
-            hot_keys=[NULL_KEY_HASH, *find_hot_keys(raw_hits, ["content_id"])],
-            hot_on=["content_key"],
-        )
+        return _joined_by_article(reads, lookup, raw_hits)
     keyed = reads.where("content_key IS NOT NULL")
     matched = lookup_join(keyed, lookup, keys, "left", spread_by=["userid"])
     return matched.unionByName(reads.where("content_key IS NULL"), allowMissingColumns=True)
 
 
+def _joined_by_article(reads: DataFrame, lookup: DataFrame, raw_hits: DataFrame) -> DataFrame:
+    """A salted join that brings together a reader's hits of one week on one article, forced section or not.
+
+    The salt stays in the result. Grouping by it and the article drops repeated reads without another shuffle.
+    """
+    spread, copied = with_salts(
+        reads,
+        lookup.withColumnRenamed("content_key", "content_id"),
+        ["content_id"],
+        spread_by=["userid", "if(content_id IS NULL, activity_date, period_active)"],
+        hot_keys=[NULL_KEY_HASH, *find_hot_keys(raw_hits, ["content_id"])],
+    )
+    keys = {name: f"lookup_{name}" for name in copied.columns if name in spread.columns}
+    matches = " AND ".join(["forced_section IS NULL", *(f"{own} = {other}" for own, other in keys.items())])
+    articles = copied.withColumnsRenamed(keys).hint("shuffle_hash")
+    return spread.join(articles, F.expr(matches), "left").drop(*keys.values())
+
+
 def section_counts(placed_hits: DataFrame) -> DataFrame:
     """The distinct articles that each reader opened per run, week and section."""
-    weeks = placed_hits.groupBy("userid", "period_current", "period_active", "final_section")
-    return _count_columns(weeks.agg(F.count_distinct("content_id").alias("art_cnt")))
+    week_section = ["userid", "period_current", "period_active", "final_section"]
+    article = [name for name in ("content_id", SALT) if name in placed_hits.columns]
+    reads = placed_hits.select(*week_section, *article).distinct()
+    return _count_columns(reads.groupBy(*week_section).agg(F.count("content_id").alias("art_cnt")))
 
 
 def _count_columns(counts: DataFrame) -> DataFrame:

@@ -11,7 +11,8 @@ from readerpulse.plans.run_plan import RunPlan
 from readerpulse.reports.readership import top_articles_by_section
 from readerpulse.sources.inputs import Inputs
 from readerpulse.sources.schemas import SCHEMAS
-from tests.compare import assert_same_rows, tuples
+from readerpulse.sql_spec import statement
+from tests.compare import assert_same_rows, run_sql, tuples
 from tests.tables import RUN, article, day, hit, snapshot, write_inputs
 from tests.work import measured
 
@@ -100,3 +101,15 @@ def test_a_large_section_lookup_is_joined_without_storing_the_reads(spark, tmp_p
         counts = tuples(RunPlan.open(spark, data_dir, RUN).section_counts, "userid", "final_section", "art_cnt")
     assert counts == [("u", "Law", 1), ("u", "Other", 1999), ("v", "Other", 0)]
     assert work.written_rows() < 100
+
+
+def test_a_large_section_lookup_and_the_count_of_articles_share_one_shuffle(spark, tmp_path, no_broadcast):
+    hits = [hit("u", 9, content_id=str(number)) for number in range(2000)]
+    repeats = [hit("u", 10, content_id="1"), *(hit("u", age, content_id="1", product="Crosswords") for age in (9, 10))]
+    catalogue = [article("1", "Law"), article("1", "World")]
+    data_dir = write_inputs(tmp_path, activity=hits + repeats, content_catalogue=catalogue)
+    counts = RunPlan.open(spark, data_dir, RUN).section_counts
+    with measured(spark) as work:
+        assert_same_rows(counts, run_sql(statement("section_counts"), data_dir))
+    # Without broadcasts, the product list takes a shuffle of the hits as well.
+    assert work.shuffled_rows() < 2.5 * len(hits)
