@@ -17,9 +17,13 @@ from readerpulse.storage.files import Files
 SHARD_PREFIXES = {"account_snapshots": "accounts", "content_catalogue": "catalogue"}
 
 
-def write_shards(table: str, rows: DataFrame, shard_dir: str) -> None:
-    """Lay out dated rows as the shards ``<prefix>_yyyyMMdd`` in a new folder. Large days get many files."""
-    write_csv(rows.select(*SCHEMAS[table].names).hint("rebalance", "dt"), shard_dir, split_by=["dt"])
+def write_shards(table: str, rows: DataFrame, shard_dir: str, gather_days: bool = True) -> None:
+    """Lay out dated rows as the shards ``<prefix>_yyyyMMdd`` in a new folder. Large days get many files.
+
+    Without ``gather_days`` nothing is shuffled, and a shard gets a file from every task that has rows of its day.
+    """
+    records = rows.select(*SCHEMAS[table].names)
+    write_csv(records.hint("rebalance", "dt") if gather_days else records, shard_dir, split_by=["dt"])
     files = Files(rows.sparkSession)
     for day in files.partition_dates(shard_dir, "dt"):
         files.rename(f"{shard_dir}/dt={day}", f"{shard_dir}/{SHARD_PREFIXES[table]}_{day:%Y%m%d}")
