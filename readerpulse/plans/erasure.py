@@ -28,9 +28,9 @@ def erase_readers(warehouse: Warehouse, ids: DataFrame) -> DataFrame:
         raise UnfinishedTableError(f"Nothing has been published to {warehouse.root}")
     with materialized(ids.select("userid").dropna().distinct(), "erased") as stored_ids:
         erased = broadcast_if_small(stored_ids)
-        marked = _users(warehouse, parts).join(erased.withColumn("gone", F.col("userid")), "userid", "left")
-        removed = materialize(_counts(marked, "gone", "removed"), "removed")
-        touched = {tuple(row[:2]) for row in removed.where("rows_removed > 0").collect()}
+        listed = _users(warehouse, parts).join(erased, "userid", "left_semi")
+        removed = materialize(_counts(listed, "removed"), "removed")
+        touched = {tuple(row[:2]) for row in removed.collect()}
 
         def erase_from(table: str) -> None:
             for name, run_date in parts:
@@ -41,8 +41,8 @@ def erase_readers(warehouse: Warehouse, ids: DataFrame) -> DataFrame:
 
     if leftovers := [folder for table in _PERSONAL_TABLES for folder in warehouse.abandoned_writes(table)]:
         raise UnfinishedTableError(f"The tables are erased, but these folders need to be removed too: {leftovers}")
-    left = _counts(_users(warehouse, parts), "userid", "left")
-    return materialize(removed.join(left, ["table_name", "period_current"], "left").fillna(0), "erasure")
+    left = _counts(_users(warehouse, parts), "left")
+    return materialize(removed.join(left, ["table_name", "period_current"], "full").fillna(0), "erasure")
 
 
 def _stored_parts(warehouse: Warehouse) -> list[tuple[str, date | None]]:
@@ -62,9 +62,9 @@ def _users(warehouse: Warehouse, parts: list[tuple[str, date | None]]) -> DataFr
     return reduce(DataFrame.union, map(of_table, dict(parts)))
 
 
-def _counts(users: DataFrame, column: str, suffix: str) -> DataFrame:
+def _counts(users: DataFrame, suffix: str) -> DataFrame:
     return users.groupBy("table_name", "period_current").agg(
-        F.count(column).alias(f"rows_{suffix}"), F.count_distinct(column).alias(f"users_{suffix}")
+        F.count("userid").alias(f"rows_{suffix}"), F.count_distinct("userid").alias(f"users_{suffix}")
     )
 
 
