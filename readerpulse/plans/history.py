@@ -16,6 +16,7 @@ from readerpulse.sources.inputs import Inputs
 from readerpulse.storage.csv_files import read_csv
 from readerpulse.storage.scratch import materialize, scratch_folder
 from readerpulse.storage.warehouse import UnfinishedTableError, Warehouse
+from readerpulse.tuning import sized_tasks
 
 # The five weekly runs up to the default run date, and a month-start run on a Thursday.
 DEFAULT_BACKFILL_DATES = (
@@ -77,7 +78,9 @@ def history_backfill(
     """
     plan = OverallRunPlan(Inputs(spark, data_dir), *run_dates)
     plan.inputs.check()
-    return publish(plan, Warehouse(spark, output_dir), "section_rollup").selectExpr(
+    with sized_tasks(plan.inputs):
+        stored = publish(plan, Warehouse(spark, output_dir), "section_rollup")
+    return stored.selectExpr(
         "period_current",
         "userid",
         "product_usage_duration",
@@ -108,8 +111,9 @@ def sync_histories(inputs: Inputs, warehouse: Warehouse, current: date, legacy_f
     mismatches = materialize(history_mismatches(*stored), "mismatches")
     if run_dates := [row.period_current for row in mismatches.where("mismatches > 0").collect()]:
         plan = _checked_plan(inputs, run_dates, legacy_faults)
-        for history in EXTRACTS.values():
-            publish(plan, warehouse, history)
+        with sized_tasks(inputs):
+            for history in EXTRACTS.values():
+                publish(plan, warehouse, history)
     publish_together(RunPlan(inputs, current), warehouse, list(EXTRACTS))
     return mismatches
 
@@ -151,8 +155,9 @@ def _checked_plan(inputs: Inputs, run_dates: Sequence[date], legacy_faults: bool
 
 
 def _publish_histories(plan: RunPlan, warehouse: Warehouse, histories: Sequence[str]) -> None:
-    for history in histories:
-        publish(plan, warehouse, history)
+    with sized_tasks(plan.inputs):
+        for history in histories:
+            publish(plan, warehouse, history)
     for extract in (name for name in EXTRACTS if EXTRACTS[name] in histories and warehouse.holds(name)):
         shown = warehouse.read(extract).selectExpr("date(period_current)").first()
         if shown and shown[0] in plan.run_dates:

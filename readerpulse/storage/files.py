@@ -48,6 +48,12 @@ class Files:
                 return False
         return True
 
+    def total_bytes(self, pattern: str) -> int:
+        """The size of all files at or below the paths that match; 0 if there are none."""
+        system, location = self._resolve(pattern)
+        matches = system.globStatus(location) or ()
+        return sum(system.getContentSummary(status.getPath()).getLength() for status in matches)
+
     def read_text(self, path: str) -> str:
         system, location = self._resolve(path)
         with closing(system.open(location)) as stream:
