@@ -19,6 +19,7 @@ from readerpulse.sources.inputs import Inputs
 from readerpulse.storage.csv_files import write_csv
 from readerpulse.storage.scratch import scratch_folder
 from readerpulse.storage.warehouse import UnfinishedTableError, Warehouse
+from readerpulse.tuning import many_small_groups
 
 logger = logging.getLogger(__name__)
 
@@ -59,7 +60,9 @@ def publish_week(
             logger.info("Run %s already published %s", run_date, table)
             plan.reuse(warehouse, table)
         for tables in steps[len(finished) :]:
-            publish_together(plan, warehouse, [table for table in tables if table not in kept], journal.note_published)
+            missing = [table for table in tables if table not in kept]
+            with many_small_groups(inputs.spark):
+                publish_together(plan, warehouse, missing, journal.note_published)
             logger.info("Run %s published %s", run_date, ", ".join(tables))
             if after_step:
                 after_step(tables)

@@ -32,6 +32,14 @@ def sized_tasks(inputs: Inputs) -> AbstractContextManager[None]:
     return _configured(spark, counts | _not_chosen(spark, merging))
 
 
+def many_small_groups(spark: SparkSession) -> AbstractContextManager[None]:
+    """Suit aggregations with a group per session or article read.
+
+    These soon fill the small table that Spark tries first, after which nearly every row would be hashed twice.
+    """
+    return _configured(spark, _not_chosen(spark, {"spark.sql.codegen.aggregate.map.twolevel.enabled": "false"}))
+
+
 def _not_chosen(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
     """The settings for which the session has no value of its own."""
     own = spark.conf.getAll

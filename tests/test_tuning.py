@@ -5,11 +5,14 @@ from hashlib import sha256
 import pytest
 
 from readerpulse.plans.history import history_backfill
+from readerpulse.plans.weekly_run import RunInterrupted, run_week
+from readerpulse.settings import load_settings
 from readerpulse.sources.inputs import Inputs
 from readerpulse.sql_spec import statement
 from readerpulse.tuning import SOURCE_BYTES_SETTING, sized_tasks
 from tests.compare import assert_same_rows, run_sql
-from tests.tables import article, hit, snapshot, write_inputs
+from tests.tables import RUN, article, hit, snapshot, write_inputs
+from tests.test_weekly_run import stop_after
 from tests.work import measured
 
 
@@ -52,3 +55,13 @@ def test_a_failed_job_leaves_the_session_as_it_was(spark, awkward_dir, tiny_task
         assert spark.conf.getAll != before
         raise OSError("made to fail")
     assert spark.conf.getAll == before
+
+
+def test_a_weekly_run_hashes_each_hit_once_and_gives_the_setting_back_when_stopped(spark, awkward_dir, tmp_path):
+    before = spark.conf.getAll
+    with measured(spark) as work, pytest.raises(RunInterrupted):
+        run_week(spark, awkward_dir, load_settings("dev", str(tmp_path)), RUN, stop_after("usage_master"))
+    queries = [event for event in work.events if event["Event"].endswith("SQLExecutionStart")]
+    (usage,) = (query for query in queries if "/usage_master" in query["physicalPlanDescription"])
+    assert usage["modifiedConfigs"].get("spark.sql.codegen.aggregate.map.twolevel.enabled") == "false"
+    assert spark.conf.getAll == before
