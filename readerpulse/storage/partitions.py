@@ -1,6 +1,6 @@
 """Replacing single partitions of a Parquet table."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame
 from readerpulse.storage.files import Files
 
 
-def replace_partitions(rows: DataFrame, path: str, column: str, values: Collection[date | str]) -> None:
+def replace_partitions(
+    rows: DataFrame, path: str, column: str, values: Collection[date | str], options: Mapping[str, str] | None = None
+) -> None:
     """Make ``rows`` all that the table holds for these values of a column, and keep every other partition.
 
     Spark writes the new rows aside and swaps them in once they are complete, so a partition's earlier rows stay
@@ -17,7 +19,8 @@ def replace_partitions(rows: DataFrame, path: str, column: str, values: Collecti
     files = Files(rows.sparkSession)
     files_before = {folder: files.names(folder) for folder in (f"{path}/{column}={value}" for value in values)}
 
-    rows.write.partitionBy(column).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
+    writer = rows.write.options(**(options or {})).partitionBy(column)
+    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
 
     # Dynamic overwrite passes over a partition without rows, which would leave its old rows in place.
     for folder, names in files_before.items():

@@ -14,6 +14,9 @@ _RUN_PARTITION = "run_date"
 # A table that is replaced whole has this one partition, because Spark only stages and swaps partitions.
 _EDITION_PARTITION, _EDITION = "edition", "current"
 
+# The text columns by which rows are looked up. The others hold labels, such as products, windows and bins.
+_TEXT_KEYS = ("userid", "content_key", "period_current")
+
 
 class UnfinishedTableError(RuntimeError):
     """A table is missing, or its last write did not complete."""
@@ -42,7 +45,7 @@ class Warehouse:
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Replace a whole table and return it as stored."""
         edition = rows.withColumn(_EDITION_PARTITION, F.lit(_EDITION))
-        replace_partitions(edition, self.path(table), _EDITION_PARTITION, [_EDITION])
+        replace_partitions(edition, self.path(table), _EDITION_PARTITION, [_EDITION], _file_options(rows))
         self.files.write_text(f"{self.rows_path(table)}/{SUCCESS_MARKER}")
         return self.spark.read.schema(rows.schema).parquet(self.rows_path(table))
 
@@ -60,7 +63,7 @@ class Warehouse:
         # A constant partition value spares the writer its sort.
         partition = F.lit(run_dates[0]) if len(folders) == 1 else F.to_date(date_column)
         dated = rows.withColumn(_RUN_PARTITION, partition)
-        replace_partitions(dated, self.path(history), _RUN_PARTITION, run_dates)
+        replace_partitions(dated, self.path(history), _RUN_PARTITION, run_dates, _file_options(rows))
         for folder in folders:
             self.files.write_text(f"{folder}/{SUCCESS_MARKER}")
         return self.spark.read.schema(rows.schema).parquet(*folders)
@@ -88,3 +91,10 @@ class Warehouse:
         if not self.files.exists(f"{folder}/{SUCCESS_MARKER}"):
             raise UnfinishedTableError(f"{folder} is missing or was not written completely")
         return folder
+
+
+def _file_options(rows: DataFrame) -> dict[str, str]:
+    """Every page holds nearly every label, so noting their ranges slows the write and lets no reader skip a page."""
+    labels = (name for name, kind in rows.dtypes if kind == "string" and name not in _TEXT_KEYS)
+    without_ranges = {f"parquet.column.statistics.enabled#{name}": "false" for name in labels}
+    return {**without_ranges, "parquet.size.statistics.enabled": "false"}
