@@ -85,9 +85,9 @@ class Inputs:
             raise ValueError(f"Neither the environment nor a data folder says where {table} is")
         return self.sources.get(table) or Source(f"{self.data_dir.rstrip('/')}/{table}.parquet")
 
-    def stored_bytes(self) -> int:
-        """The size of all sources as they lie in storage."""
-        return sum(Files(self.spark).total_bytes(self.source(table).location) for table in SCHEMAS)
+    def stored_bytes(self, *tables: str) -> int:
+        """The size of some or all sources as they lie in storage."""
+        return sum(Files(self.spark).total_bytes(self.source(table).location) for table in tables or SCHEMAS)
 
     def read(self, table: str) -> DataFrame:
         """A table with its declared schema."""

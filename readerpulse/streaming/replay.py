@@ -9,6 +9,7 @@ from readerpulse.storage.concurrency import side_by_side
 from readerpulse.storage.files import Files
 from readerpulse.storage.scratch import short_lived_folder
 from readerpulse.streaming.job import StreamJob
+from readerpulse.tuning import sized_tasks
 
 DEFAULT_DELIVERIES = 3
 
@@ -22,12 +23,13 @@ _ARRIVAL_DATES = {"activity": "load_date", "account_snapshots": "dt"}
 def replay(job: StreamJob, deliveries: int = DEFAULT_DELIVERIES) -> DataFrame:
     """Deliver the job's feeds in order of arrival, in equal spans of days, and return its result.
 
-    The job is started afresh from its checkpoint for each delivery, as a scheduled job would be.
+    The job is started afresh from its checkpoint for each delivery, as a scheduled job would be. A delivery holds
+    a fixed share of the archive, so the number of tasks follows the size of the feeds.
     """
     files = Files(job.spark)
     if files.exists(job.checkpoint):
         raise FileExistsError(f"{job.folder} has been fed before, so a replay would count its rows twice")
-    with short_lived_folder(job.spark, "replay") as folder:
+    with sized_tasks(job.inputs, *job.feeds), short_lived_folder(job.spark, "replay") as folder:
         waiting, landing = f"{folder}/waiting", f"{folder}/landing"
         for feed in job.feeds:
             _write_deliveries(job.inputs.read(feed), _ARRIVAL_DATES[feed], deliveries, f"{waiting}/{feed}")

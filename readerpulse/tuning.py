@@ -18,9 +18,12 @@ MAX_TASKS = 4096
 _TASK_COUNTS = ("spark.sql.shuffle.partitions", "spark.sql.files.minPartitionNum")
 
 
-def sized_tasks(inputs: Inputs) -> AbstractContextManager[None]:
-    """Give larger sources more tasks in every scan and shuffle, instead of larger tasks."""
-    spark, size = inputs.spark, inputs.stored_bytes()
+def sized_tasks(inputs: Inputs, *tables: str) -> AbstractContextManager[None]:
+    """Give larger sources more tasks in every scan and shuffle, instead of larger tasks.
+
+    ``tables`` names the sources that count, if not all do.
+    """
+    spark, size = inputs.spark, inputs.stored_bytes(*tables)
     cores = spark.sparkContext.defaultParallelism
     share = max(int(spark.conf.get(SOURCE_BYTES_SETTING, str(DEFAULT_SOURCE_BYTES))), ceil(size / MAX_TASKS))
     waves = ceil(size / share / cores)
