@@ -15,6 +15,7 @@ from readerpulse.sources.inputs import Inputs
 from readerpulse.storage.scratch import scratch_folder
 from readerpulse.streaming.job import StreamJob
 from readerpulse.streaming.replay import replay
+from readerpulse.tuning import sized_tasks
 
 LIVE_METRICS = [m for m in METRICS if m.name in ("Active Days", "Events", "Views", "Dwell_time")]
 
@@ -29,7 +30,8 @@ class LiveBins(StreamJob):
         super().__init__(inputs, folder)
         self._last_usage_day = USAGE_DAYS.last_day(run_date)
         last_week = RunPlan(inputs, run_date).overall_usage(ONE_WEEK)
-        self._thresholds = self.fixed_table("thresholds", metric_thresholds(metric_values(last_week, LIVE_METRICS)))
+        with sized_tasks(inputs, "activity"):
+            self._thresholds = self.fixed_table("thresholds", metric_thresholds(metric_values(last_week, LIVE_METRICS)))
         self._bins = SummaryTable(self.spark, f"{folder}/bins", USER_WEEK, self._binned)
 
     def prepare(self, activity: DataFrame) -> DataFrame:

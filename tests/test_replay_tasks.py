@@ -17,6 +17,7 @@ tiny_tasks = test_tuning.tiny_tasks
 
 SIZED = [
     "inactivity_alerts",
+    "live_bins",
 ]
 
 
