@@ -19,6 +19,7 @@ SIZED = [
     "inactivity_alerts",
     "live_bins",
     "visits",
+    "weekly_usage",
 ]
 
 
