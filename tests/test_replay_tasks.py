@@ -18,6 +18,7 @@ tiny_tasks = test_tuning.tiny_tasks
 SIZED = [
     "inactivity_alerts",
     "live_bins",
+    "subscriber_usage",
     "visits",
     "weekly_usage",
 ]
